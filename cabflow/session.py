@@ -1,0 +1,11 @@
+"""The Spark session for command-line runs."""
+
+from pyspark.sql import SparkSession
+
+
+def get_session(app_name: str = "cabflow") -> SparkSession:
+    """The running session, or a new one as ``spark-submit`` and ``spark-defaults.conf`` set it up.
+
+    No job depends on a setting made here: they work in any session and any session time zone.
+    """
+    return SparkSession.builder.appName(app_name).getOrCreate()
