@@ -43,7 +43,8 @@ class LogLinearModel:
         vector = array_to_vector(F.array(*features.values()).cast("array<double>"))
         examples = rows.select(vector.alias("features"), F.log(label).alias("label"))
         fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())), least, most)
+        weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
+        return cls(fitted.intercept, weights, least, most)
 
     def predict(self, features: Mapping[str, Column]) -> Column:
         """The prediction as a plain expression, for tables and streams alike."""

@@ -46,7 +46,7 @@ def cluster_zones(
 
     @inheritable_thread_target(rides.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=clusters, seed=seed, initSteps=4, maxIter=500, tol=1e-9)
+        kmeans = KMeans(k=clusters, seed=seed, solver="row", initSteps=4, maxIter=500, tol=1e-9)
         return kmeans.setPredictionCol("cluster_no").fit(points)
 
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
