@@ -1,17 +1,17 @@
 """Splitting a CSV line into cells, and strict conversion of a cell to its type.
 
-Spark's CSV reader is too lenient for billing data in some ways (it takes ``NaN`` or ``1,204.50``
-as a float and an empty cell as null) and too strict in others (it refuses extra columns), and it
-can't say which cell was wrong.
+Spark's CSV reader is too lenient for billing data in some ways (it takes ``NaN`` as a float and
+an empty cell as null) and too strict in others (it refuses extra columns), and it can't say
+which cell was wrong.
+
+These functions take and give SQL text. A line needs hundreds of expressions, and as text they
+reach the JVM in one call instead of several each.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType, IntegerType, StringType, TimestampType
 
-from cabflow.functions.rides import is_finite
 from cabflow.functions.times import LOCAL_ZONE
 
 # How a cell of each type must be spelled.
@@ -27,32 +27,30 @@ _COMMA_AND_CELL = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
 _QUOTED_CELL = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
 
 
-def split_cells(line: Column) -> Column:
+def split_cells(line: str) -> str:
     """The cells of a line, unquoted. An unclosed quote runs to the line's end."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CELL), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(cell: Column) -> Column:
-    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(cell, _QUOTED_CELL, 2)
-    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
+    inside, after = (f"regexp_extract(cell, r'{_QUOTED_CELL}', {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(cell, '"'), replace({inside}, '""', '"') || {after}, cell)"""
+    raw_cells = f"regexp_extract_all(',' || {line}, r'{_COMMA_AND_CELL}', 1)"
+    with_quotes = f"transform({raw_cells}, cell -> {unquoted})"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def is_plain_line(line: Column, types: Iterable[DataType]) -> Column:
+def is_plain_line(line: str, types: Iterable[DataType]) -> str:
     """Whether a line starts with unquoted, rightly spelled cells of these types.
 
     Nearly all lines do, and this one match then stands in for a match per cell.
     """
-    return line.rlike("^" + ",".join(_SPELLINGS[data_type] for data_type in types) + r"(?:,|\z)")
+    cells = ",".join(_SPELLINGS[data_type] for data_type in types)
+    return rf"{line} RLIKE r'^{cells}(?:,|\z)'"
 
 
-def typed_cell(cell: Column, data_type: DataType, known_plain: Column) -> Column:
+def typed_cell(cell: str, data_type: DataType, known_plain: str) -> str:
     """The cell's value, or null if it is misspelled or out of range. Times are local."""
     if data_type == StringType():
         return cell
-    spelled = F.when(known_plain | cell.rlike(rf"^{_SPELLINGS[data_type]}\z"), cell)
+    spelled = rf"if({known_plain} OR {cell} RLIKE r'^{_SPELLINGS[data_type]}\z', {cell}, NULL)"
     if data_type == TimestampType():
-        return F.concat(spelled, F.lit(LOCAL_ZONE)).try_cast(data_type)
-    number = spelled.try_cast(data_type)
-    return F.when(is_finite(number), number) if data_type == FloatType() else number
+        return f"try_cast({spelled} || '{LOCAL_ZONE}' AS timestamp_ltz)"
+    number = f"try_cast({spelled} AS {data_type.simpleString()})"
+    return f"if(abs({number}) < float('inf'), {number}, NULL)" if data_type == FloatType() else number

@@ -32,7 +32,7 @@ def precedes_arrival(time: str) -> Column:
 
 def null_field_count() -> Column:
     """How many of the ride fields are null."""
-    return sum(F.col(name).isNull().cast("int") for name in RIDE_FIELDS)
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in RIDE_FIELDS))
 
 
 def is_undecoded() -> Column:
@@ -56,9 +56,6 @@ def total_discrepancy() -> Column:
     Terms are added from the largest down, so two huge amounts cancel before they can swallow
     the small ones.
     """
-    terms = [F.col("total_amount"), *(-F.col(name) for name in CHARGES)]
-    by_size = F.sort_array(
-        F.array(*(F.struct(F.abs(term).alias("size"), term.alias("term")) for term in terms)),
-        asc=False,
-    )
-    return F.aggregate(by_size["term"], F.lit(0.0), lambda total, term: total + term)
+    terms = ("+total_amount", *(f"-{name}" for name in CHARGES))
+    by_size = f"sort_array(array({', '.join(f'(abs({term}), {term})' for term in terms)}), false)"
+    return F.expr(f"aggregate({by_size}.col2, 0d, (total, term) -> total + term)")

@@ -1,10 +1,11 @@
 """From numbered CSV lines to typed rides."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, TimestampType
 
 from cabflow.functions.csv_cells import is_plain_line, split_cells, typed_cell
+from cabflow.operators.skew import spread_if_small
 from cabflow.operators.split import Split
 from cabflow.schemas import LINE_POSITION, RIDE_FIELDS, RIDE_SCHEMA
 
@@ -21,41 +22,37 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
     Gives the line's place and the ride fields. A malformed line also has a ``reason``, the
     leftmost ``bad_field`` and its ``line_text``; these are null for the others.
     """
-    text = F.col("line_text")
-    cells = lines.where(F.col("line_no") != 1).select(
-        *LINE_POSITION,
-        "line_text",
-        is_plain_line(text, (field.dataType for field in RIDE_SCHEMA)).alias("_plain"),
-        split_cells(text).alias("_cells"),
-    )
+    kept = (*LINE_POSITION, "line_text")
+    plain = is_plain_line("line_text", (field.dataType for field in RIDE_SCHEMA))
     values = (
-        typed_cell(F.get("_cells", at), field.dataType, F.col("_plain")).alias(field.name)
+        f"{typed_cell(f'get(cells, {at})', field.dataType, 'plain')} AS {field.name}"
         for at, field in enumerate(RIDE_SCHEMA)
     )
-    # Filters can't be pushed through a generator, so none of them repeats the parsing.
-    typed = cells.withColumn("_ride", F.array(F.struct(*values))).select(
-        *LINE_POSITION, "line_text", "_cells", F.inline_outer("_ride")
-    )
-    return typed.withColumn("_fault", _first_fault()).select(
-        *LINE_POSITION,
-        *RIDE_FIELDS,
-        "_fault.reason",
-        "_fault.bad_field",
-        F.when(F.col("_fault").isNotNull(), text).alias("line_text"),
+    return (
+        spread_if_small(lines, LINE_POSITION)
+        .where("line_no != 1")
+        .selectExpr(*kept, f"{plain} AS plain", f"{split_cells('line_text')} AS cells")
+        .selectExpr(*kept, "cells", *values)
+        # A filter on a generator's output stays above it, and so does not repeat the parsing.
+        .selectExpr(*kept, *RIDE_FIELDS, f"inline_outer({_first_fault()}) AS (reason, bad_field)")
+        .selectExpr(
+            *LINE_POSITION,
+            *RIDE_FIELDS,
+            "reason",
+            "bad_field",
+            "if(reason IS NULL, NULL, line_text) AS line_text",
+        )
     )
 
 
-def _first_fault() -> Column:
-    def fault(reason: Column, field_name: str | None) -> Column:
-        return F.struct(reason.alias("reason"), F.lit(field_name).cast("string").alias("bad_field"))
-
-    first = F.when(F.size("_cells") < len(RIDE_FIELDS), fault(F.lit("short_row"), None))
+def _first_fault() -> str:
+    """SQL for an array that holds a line's reason and bad field; null if it has no fault."""
+    cases = [f"WHEN size(cells) < {len(RIDE_FIELDS)} THEN array(('short_row', string(NULL)))"]
     for at, field in enumerate(RIDE_SCHEMA):
-        if field.dataType in _BAD_CELL_REASONS:
-            is_empty = F.trim(F.get("_cells", at)) == ""
-            reason = F.when(is_empty, "empty_cell").otherwise(_BAD_CELL_REASONS[field.dataType])
-            first = first.when(F.col(field.name).isNull(), fault(reason, field.name))
-    return first
+        if misspelled := _BAD_CELL_REASONS.get(field.dataType):
+            reason = f"if(trim(cells[{at}]) = '', 'empty_cell', '{misspelled}')"
+            cases.append(f"WHEN {field.name} IS NULL THEN array(({reason}, '{field.name}'))")
+    return f"CASE {' '.join(cases)} END"
 
 
 def split_parsed_lines(parsed: DataFrame) -> Split:

@@ -13,14 +13,33 @@ BROADCAST_LIMIT_BYTES = 16 << 20
 # A key is split this many ways, one per bit of a mask. Adaptive execution splits it further.
 SALTS = 63
 
+# Spark cuts files no finer than the first size; costly work repays a task from the second on.
+_LEAST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 256 << 10
+
 _SALT = "_salt"
 _SALT_MASK = "_salt_mask"
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives from the files behind ``rows``; huge where it can't tell."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files that ``rows`` is read from prove it small. Unknown sizes count as large."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_LIMIT_BYTES
+    """Whether the files behind ``rows`` prove it small enough to send to every executor."""
+    return stored_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
+def spread_if_small(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Before costly work per row, deal out an input that is too small to be split over all cores.
+
+    Large inputs are left alone, so this never shuffles much.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = stored_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *identity) if tasks > 1 + size // _LEAST_SPLIT_BYTES else rows
 
 
 def join_lookup(

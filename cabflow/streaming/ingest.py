@@ -140,8 +140,7 @@ def first_sightings(rides: DataFrame, sink: Sink) -> list[Output]:
     # In a stream, the current time is the batch's time, and a replayed batch gets the same again.
     batch_time = F.col("batch_time")
     seen = (
-        rides.where(~is_undecoded())
-        .withColumn("batch_time", F.current_timestamp())
+        rides.withColumn("batch_time", F.current_timestamp())
         .groupBy(*RIDE_FIELDS)
         .agg(
             (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
@@ -151,4 +150,6 @@ def first_sightings(rides: DataFrame, sink: Sink) -> list[Output]:
     )
     as_sent = {name: F.col(f"sent_{name}") for name in RIDE_FLOATS}
     new = seen.where("is_new").withColumns(as_sent).select(*RIDE_FIELDS)
-    return [Output("first_sightings", new, "update", sink)]
+    # Inside the stream's plan, a test of all fields makes constraint inference take minutes.
+    decoded = Through(lambda batch: batch.where(~is_undecoded()), sink)
+    return [Output("first_sightings", new, "update", decoded)]
