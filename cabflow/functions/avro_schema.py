@@ -88,6 +88,15 @@ def derive_schema(columns: T.StructType, name: str, namespace: str = NAMESPACE)
     return json.dumps({"namespace": namespace, "type": "record", "name": name, "fields": fields})
 
 
+def required_schema(columns: T.StructType, name: str, namespace: str = NAMESPACE) -> str:
+    """As ``derive_schema``, for a record in which no field may be null."""
+    schema = json.loads(derive_schema(columns, name, namespace))
+    for field in schema["fields"]:
+        if isinstance(field["type"], list):
+            field["type"] = field["type"][0]
+    return json.dumps(schema)
+
+
 def _derived_field(column: T.StructField) -> dict[str, Any]:
     return {"name": column.name, "type": _derived_type(column.dataType, column.name)}
 

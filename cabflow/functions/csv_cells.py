@@ -8,18 +8,27 @@ These functions take and give SQL text. A line needs hundreds of expressions, an
 reach the JVM in one call instead of several each.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql.types import DataType, FloatType, IntegerType, StringType, TimestampType
 
 from cabflow.functions.times import LOCAL_ZONE
 
+_TIME = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
+
 # How a cell of each type must be spelled.
 _SPELLINGS = {
-    IntegerType(): r" *+[+-]?[0-9]++ *+",
-    FloatType(): r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+",
-    TimestampType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
-    StringType(): r'[^,"]*+',
+    IntegerType(): r" *+[+-]?\d++ *+",
+    FloatType(): r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+",
+    TimestampType(): _TIME,
+}
+
+# Unquoted cells on which a cast is as strict as those spellings. The range is "-./" and digits.
+_PLAIN_CELLS = {
+    IntegerType(): r"[\--9]*",
+    FloatType(): r"[\--9]*",
+    TimestampType(): _TIME,
+    StringType(): r'[^,"]*',
 }
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -29,28 +38,35 @@ _QUOTED_CELL = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
 
 def split_cells(line: str) -> str:
     """The cells of a line, unquoted. An unclosed quote runs to the line's end."""
-    inside, after = (f"regexp_extract(cell, r'{_QUOTED_CELL}', {group})" for group in (1, 2))
-    unquoted = f"""if(startswith(cell, '"'), replace({inside}, '""', '"') || {after}, cell)"""
+    inside, after = (f"regexp_extract(raw, r'{_QUOTED_CELL}', {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(raw, '"'), replace({inside}, '""', '"') || {after}, raw)"""
     raw_cells = f"regexp_extract_all(',' || {line}, r'{_COMMA_AND_CELL}', 1)"
-    with_quotes = f"transform({raw_cells}, cell -> {unquoted})"
+    with_quotes = f"transform({raw_cells}, raw -> {unquoted})"
     return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def is_plain_line(line: str, types: Iterable[DataType]) -> str:
-    """Whether a line starts with unquoted, rightly spelled cells of these types.
+def checked_cells(line: str, types: Sequence[DataType]) -> str:
+    """The cells of a line, with null for each one that is neither blank nor spelled as its type.
 
-    Nearly all lines do, and this one match then stands in for a match per cell.
+    Nearly all lines are plain, and one quick match then stands in for a match per cell.
     """
-    cells = ",".join(_SPELLINGS[data_type] for data_type in types)
-    return rf"{line} RLIKE r'^{cells}(?:,|\z)'"
+    plain = ",".join(_PLAIN_CELLS[data_type] for data_type in types)
+    cases = " ".join(
+        rf"WHEN {at} THEN if(cell RLIKE r'^(?:{_SPELLINGS[data_type]}| *+)\z', cell, NULL)"
+        for at, data_type in enumerate(types)
+        if data_type in _SPELLINGS
+    )
+    checked = f"transform({split_cells(line)}, (cell, place) -> CASE place {cases} ELSE cell END)"
+    return rf"if({line} RLIKE r'^{plain}(?:,|\z)', split({line}, ','), {checked})"
 
 
-def typed_cell(cell: str, data_type: DataType, known_plain: str) -> str:
-    """The cell's value, or null if it is misspelled or out of range. Times are local."""
+def typed_cell(cell: str, data_type: DataType) -> str:
+    """A checked cell's value, or null if it is blank or out of range. Times are local."""
     if data_type == StringType():
         return cell
-    spelled = rf"if({known_plain} OR {cell} RLIKE r'^{_SPELLINGS[data_type]}\z', {cell}, NULL)"
     if data_type == TimestampType():
-        return f"try_cast({spelled} || '{LOCAL_ZONE}' AS timestamp_ltz)"
-    number = f"try_cast({spelled} AS {data_type.simpleString()})"
-    return f"if(abs({number}) < float('inf'), {number}, NULL)" if data_type == FloatType() else number
+        return f"try_cast({cell} || '{LOCAL_ZONE}' AS timestamp_ltz)"
+    number = f"try_cast({cell} AS {data_type.simpleString()})"
+    if data_type == FloatType():
+        return f"if(abs({number}) < float('inf'), {number}, NULL)"
+    return number

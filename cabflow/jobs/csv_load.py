@@ -1,11 +1,14 @@
-"""Loading ride CSV files, line by line or file by file."""
+"""Loading ride CSV files, line by line or file by file.
+
+Each output parses the lines for itself. That takes as long as caching the parsed rides would,
+and needs no room on the executors.
+"""
 
 from pyspark.sql import DataFrame
 
 from cabflow.operators.csv_rides import file_verdicts, parse_ride_lines, split_parsed_lines
 from cabflow.operators.skew import join_lookup
 from cabflow.sources.filesystem import materialize
-from cabflow.sources.sinks import cached
 from cabflow.sources.stores import Sink
 
 
@@ -14,16 +17,18 @@ def load_csv(lines: DataFrame, rides: Sink, quarantine: Sink, label: str | None
 
     Returns whether either sink took its rows, which is not so when ``label`` is repeated.
     """
-    with cached(parse_ride_lines(lines)) as parsed:
-        accepted, rejected = split_parsed_lines(parsed)
-        return any([quarantine.write(rejected, label), rides.write(accepted, label)])
-
-
-def load_whole_files(lines: DataFrame, rides: Sink, label: str | None = None) -> DataFrame:
-    """Write the rides of those files that have no malformed line, and return each file's verdict."""
-    with cached(parse_ride_lines(lines)) as parsed:
-        accepted, rejected = split_parsed_lines(parsed)
-        verdicts = materialize(file_verdicts(lines, rejected))
-        clean_files = verdicts.where("accepted").select("file_name")
-        rides.write(join_lookup(accepted, clean_files, ["file_name"], spread_by=["line_no"]), label)
+    accepted, rejected = split_parsed_lines(parse_ride_lines(lines))
+    return any([quarantine.write(rejected, label), rides.write(accepted, label)])
+
+
+def load_whole_files(
+    lines: DataFrame, rides: Sink, quarantine: Sink, label: str | None = None
+) -> DataFrame:
+    """As ``load_csv``, but one malformed line keeps its file out. Returns each file's verdict."""
+    accepted, rejected = split_parsed_lines(parse_ride_lines(lines))
+    rejected = materialize(rejected)
+    quarantine.write(rejected, label)
+    verdicts = materialize(file_verdicts(lines, rejected))
+    clean_files = verdicts.where("accepted").select("file_name")
+    rides.write(join_lookup(accepted, clean_files, ["file_name"], spread_by=["line_no"]), label)
     return verdicts

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, TimestampType
 
-from cabflow.functions.csv_cells import is_plain_line, split_cells, typed_cell
+from cabflow.functions.csv_cells import checked_cells, typed_cell
 from cabflow.operators.skew import spread_if_small
 from cabflow.operators.split import Split
 from cabflow.schemas import LINE_POSITION, RIDE_FIELDS, RIDE_SCHEMA
@@ -23,38 +23,36 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
     leftmost ``bad_field`` and its ``line_text``; these are null for the others.
     """
     kept = (*LINE_POSITION, "line_text")
-    plain = is_plain_line("line_text", (field.dataType for field in RIDE_SCHEMA))
+    cells = checked_cells("line_text", [field.dataType for field in RIDE_SCHEMA])
     values = (
-        f"{typed_cell(f'get(cells, {at})', field.dataType, 'plain')} AS {field.name}"
+        f"{typed_cell(f'get(cells, {at})', field.dataType)} AS {field.name}"
         for at, field in enumerate(RIDE_SCHEMA)
     )
+    first_null = " ".join(f"WHEN {name} IS NULL THEN {at}" for at, name in enumerate(RIDE_FIELDS))
+    is_short, bad_at = F.size("cells") < len(RIDE_FIELDS), F.col("bad_at")
+    misspellings = F.lit([_BAD_CELL_REASONS.get(field.dataType) for field in RIDE_SCHEMA])
+    reason = (
+        F.when(is_short, "short_row")
+        .when(F.trim(F.get("cells", bad_at)) == "", "empty_cell")
+        .otherwise(F.get(misspellings, bad_at))
+    )
     return (
         spread_if_small(lines, LINE_POSITION)
         .where("line_no != 1")
-        .selectExpr(*kept, f"{plain} AS plain", f"{split_cells('line_text')} AS cells")
+        .selectExpr(*kept, f"{cells} AS cells")
         .selectExpr(*kept, "cells", *values)
         # A filter on a generator's output stays above it, and so does not repeat the parsing.
-        .selectExpr(*kept, *RIDE_FIELDS, f"inline_outer({_first_fault()}) AS (reason, bad_field)")
-        .selectExpr(
+        .selectExpr("*", f"explode(array(CASE {first_null} END)) AS bad_at")
+        .select(
             *LINE_POSITION,
             *RIDE_FIELDS,
-            "reason",
-            "bad_field",
-            "if(reason IS NULL, NULL, line_text) AS line_text",
+            reason.alias("reason"),
+            F.when(~is_short, F.get(F.lit(list(RIDE_FIELDS)), bad_at)).alias("bad_field"),
+            F.when(bad_at.isNotNull(), F.col("line_text")).alias("line_text"),
         )
     )
 
 
-def _first_fault() -> str:
-    """SQL for an array that holds a line's reason and bad field; null if it has no fault."""
-    cases = [f"WHEN size(cells) < {len(RIDE_FIELDS)} THEN array(('short_row', string(NULL)))"]
-    for at, field in enumerate(RIDE_SCHEMA):
-        if misspelled := _BAD_CELL_REASONS.get(field.dataType):
-            reason = f"if(trim(cells[{at}]) = '', 'empty_cell', '{misspelled}')"
-            cases.append(f"WHEN {field.name} IS NULL THEN array(({reason}, '{field.name}'))")
-    return f"CASE {' '.join(cases)} END"
-
-
 def split_parsed_lines(parsed: DataFrame) -> Split:
     """The rides of well-formed lines, and the malformed lines with what is wrong in them."""
     is_ride = F.col("reason").isNull()

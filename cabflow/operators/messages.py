@@ -1,10 +1,10 @@
 """Between framed Avro messages and typed rows. Only ``drop_redeliveries`` shuffles."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from cabflow.functions.avro import decode_by_id, decode_record, encode_record
 from cabflow.functions.avro_schema import Layout, derive_schema
@@ -18,9 +18,13 @@ from cabflow.schemas import (
     RIDE_KEY_SCHEMA,
     RIDE_SCHEMA,
     WINDOW_STATS_SCHEMA,
+    struct_of,
 )
 from cabflow.sources.registry import SchemaRegistry, SchemaVersion, key_subject, value_subject
 
+# A body is checked as a whole whichever fields are asked for. No schema has this one.
+_NO_FIELDS = struct_of(_nothing=BooleanType())
+
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
     """Each message once. A redelivery is an exact copy, so tasks drop theirs before the shuffle."""
@@ -49,7 +53,7 @@ def read_frame(frame: str, layouts: Mapping[int, Layout], fields: StructType) ->
 
 
 def inspect_values(
-    messages: DataFrame, layouts: Mapping[int, Layout], fields: StructType
+    messages: DataFrame, layouts: Mapping[int, Layout], fields: StructType = _NO_FIELDS
 ) -> DataFrame:
     """Add each value's ``schema_id``, and its decoded ``record`` or the ``reason`` it has none."""
     value = F.col("msg_value")
@@ -67,12 +71,28 @@ def inspect_values(
     )
 
 
-def _split_inspected(inspected: DataFrame, skip_null_values: bool = False) -> Split:
-    rejected = inspected.where(F.col("reason").isNotNull()).drop("record")
-    if skip_null_values:
-        rejected = rejected.where(F.col("msg_value").isNotNull())
-    accepted = inspected.where(F.col("reason").isNull()).select("*", "record.*")
-    return Split(accepted.drop("record", "reason"), rejected)
+def _accepted(inspected: DataFrame) -> DataFrame:
+    readable = inspected.where(F.col("reason").isNull())
+    return readable.select("*", "record.*").drop("record", "reason")
+
+
+def _rejected(inspected: DataFrame) -> DataFrame:
+    return inspected.where(F.col("reason").isNotNull()).drop("record")
+
+
+def _read_values(
+    messages: DataFrame,
+    layouts: Mapping[int, Layout],
+    fields: StructType,
+    required: Collection[str] = (),
+) -> Split:
+    """The rejected side only checks bodies, which costs less than caching decoded rows would."""
+    lacking = [key for key, layout in layouts.items() if not set(required) <= set(layout.names)]
+    reason = F.coalesce("reason", F.when(F.col("schema_id").isin(lacking), "missing_field"))
+    return Split(
+        _accepted(inspect_values(messages, layouts, fields).withColumn("reason", reason)),
+        _rejected(inspect_values(messages, layouts).withColumn("reason", reason)),
+    )
 
 
 def read_rides(messages: DataFrame, registry: SchemaRegistry, topic: str) -> Split:
@@ -81,27 +101,30 @@ def read_rides(messages: DataFrame, registry: SchemaRegistry, topic: str) -> Spl
     Values that are unreadable, or whose schema lacks a ride field, are rejected. Null values
     carry nothing and are skipped. An unreadable key only makes ``key_vendor_id`` null.
     """
-    layouts = registry.layouts(value_subject(topic))
-    lacking = [key for key, layout in layouts.items() if not set(RIDE_FIELDS) <= set(layout.names)]
-    reason = F.coalesce("reason", F.when(F.col("schema_id").isin(lacking), "missing_field"))
-    inspected = inspect_values(messages, layouts, RIDE_SCHEMA).withColumn("reason", reason)
-    rides, rejected = _split_inspected(inspected, skip_null_values=True)
+    filled, layouts = messages.dropna(subset="msg_value"), registry.layouts(value_subject(topic))
+    rides, rejected = _read_values(filled, layouts, RIDE_SCHEMA, required=RIDE_FIELDS)
     key = read_frame("msg_key", registry.layouts(key_subject(topic)), RIDE_KEY_SCHEMA)
     return Split(rides.withColumn("key_vendor_id", key["vendor_id"]), rejected)
 
 
+def read_results(
+    messages: DataFrame, registry: SchemaRegistry, topic: str, fields: StructType
+) -> Split:
+    """Messages of a result topic with ``fields``, matched by name. Null values are skipped."""
+    filled = messages.dropna(subset="msg_value")
+    return _read_values(filled, registry.layouts(value_subject(topic)), fields)
+
+
 def read_window_stats(messages: DataFrame, registry: SchemaRegistry, topic: str) -> Split:
     """Messages with their window, route and figures. Null values are skipped."""
-    layouts = registry.layouts(value_subject(topic))
-    inspected = inspect_values(messages, layouts, WINDOW_STATS_SCHEMA)
-    return _split_inspected(inspected, skip_null_values=True)
+    return read_results(messages, registry, topic, WINDOW_STATS_SCHEMA)
 
 
 def read_all_versions(messages: DataFrame, registry: SchemaRegistry, topic: str) -> Split:
     """Messages of any schema version with its ``version_no``; fields that it lacks are null."""
     subject = value_subject(topic)
     fields = StructType([*RIDE_SCHEMA, *RIDE_EXTRAS_SCHEMA])
-    rides, rejected = _split_inspected(inspect_values(messages, registry.layouts(subject), fields))
+    rides, rejected = _read_values(messages, registry.layouts(subject), fields)
     newest = {version.schema_id: version.version_no for version in registry.versions(subject)}
     version_nos = F.map_from_arrays(
         F.lit(list(newest)).cast("array<long>"), F.lit(list(newest.values())).cast("array<int>")
@@ -127,13 +150,12 @@ def upgrade_rides(messages: DataFrame, registry: SchemaRegistry, topic: str) ->
         .withColumn("record", record)
         .withColumn("reason", F.coalesce("reason", F.when(incomplete, "missing_field")))
     )
-    rides, rejected = _split_inspected(inspected)
-    upgraded = rides.select(
+    upgraded = _accepted(inspected).select(
         "msg_key",
         encode_frame(latest).alias("msg_value"),
         *(F.col(name).alias(f"old_{name}") for name in (*MESSAGE_POSITION, "schema_id")),
     )
-    return Split(upgraded, rejected)
+    return Split(upgraded, _rejected(inspected))
 
 
 def encode_frame(version: SchemaVersion) -> Column:

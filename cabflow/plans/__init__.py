@@ -6,14 +6,14 @@ is used up. Whatever a plan writes goes into a new folder under ``spark.checkpoi
 Where standard SQL can state a plan's result, ``sql/<plan>.sql`` does so for DuckDB.
 """
 
+import re
 from importlib import resources
 
 
 def plan_sql(name: str) -> str:
-    """The DuckDB statement of a plan's result, over views that are named after the tables."""
-    folder = resources.files(__name__) / "sql"
-    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
-    for shared in ("ride_facts", "parsed_lines"):
-        fragment = (folder / f"{shared}.sql").read_text(encoding="utf-8")
-        text = text.replace(f"{{{shared}}}", f"(\n{fragment})")
-    return text
+    """The DuckDB statement of a plan's result, over views that are named after the tables.
+
+    In a file, ``{other}`` stands for the statement of that name as a subquery.
+    """
+    text = (resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{plan_sql(other[1])})", text)

@@ -33,7 +33,7 @@ def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files all or nothing, and report per file what the written table holds of it."""
     work = Workspace(spark, data_dir, "csv_strict_load")
     rides = work.log("rides")
-    verdicts = load_whole_files(work.table("ride_csv_lines"), rides)
+    verdicts = load_whole_files(work.table("ride_csv_lines"), rides, work.quarantine)
     loaded = (
         rides.read()
         .groupBy("file_name")

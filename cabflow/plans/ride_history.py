@@ -32,16 +32,36 @@ def route_stats_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_window(ride_stats.window_stats(_rides(spark, data_dir), LOCAL_DAYS))
 
 
+def route_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute route statistics per half hour, as the stream would have published them."""
+    return flatten_window(ride_stats.window_stats(_rides(spark, data_dir)))
+
+
 def route_window_stats_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute route statistics in half hours that slide by 15 minutes."""
     return flatten_window(ride_stats.window_stats(_rides(spark, data_dir), SLIDING_HALF_HOURS))
 
 
+def pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count pickups per zone and half hour."""
+    return flatten_window(ride_stats.pickup_counts(_rides(spark, data_dir)))
+
+
 def pickup_counts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count pickups per zone in half hours that slide by 15 minutes."""
     return flatten_window(ride_stats.pickup_counts(_rides(spark, data_dir), SLIDING_HALF_HOURS))
 
 
+def dropoff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count dropoffs per zone and half hour."""
+    return flatten_window(ride_stats.dropoff_counts(_rides(spark, data_dir)))
+
+
+def dropoff_counts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count dropoffs per zone in half hours that slide by 15 minutes."""
+    return flatten_window(ride_stats.dropoff_counts(_rides(spark, data_dir), SLIDING_HALF_HOURS))
+
+
 def backfill_route_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the half-hour route statistics into a table that can be reloaded day by day."""
     work = Workspace(spark, data_dir, "backfill_route_window_stats")

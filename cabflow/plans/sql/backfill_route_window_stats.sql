@@ -1,11 +1,3 @@
--- Route statistics per half hour of dropoff.
-SELECT dropoff_day AS local_day,
-       dropoff_window AS window_start, window_start + INTERVAL 30 MINUTES AS window_end,
-       pu_location_id, do_location_id,
-       avg(duration)::FLOAT AS avg_window_trip_duration_in_sec,
-       coalesce(round(try_cast(avg(total_amount)::VARCHAR AS DECIMAL(38, 20)), 2)::DOUBLE,
-                avg(total_amount))::FLOAT AS avg_window_total_amount,
-       count(*) AS window_trip_count
-FROM {ride_facts}
-WHERE dropoff IS NOT NULL
-GROUP BY ALL
+-- Route statistics per half hour of dropoff, with the local day that they are stored under.
+SELECT (timezone('UTC', window_start) + INTERVAL 330 MINUTES)::DATE AS local_day, *
+FROM {route_window_stats}

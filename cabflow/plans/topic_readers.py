@@ -1,5 +1,7 @@
 """Plans that read, rewrite and audit the captured topics."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
@@ -64,10 +66,10 @@ def resume_ride_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_all_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode a topic of mixed schema versions into one table that has every version's fields."""
     work = Workspace(spark, data_dir, "decode_all_schema_versions")
-    once = messages.drop_redeliveries(work.ride_topic.read())
-    rides, unreadable = messages.read_all_versions(once, work.registry, RIDE_TOPIC)
-    work.quarantine.write(unreadable)
-    return rides.select(
+    captured = work.ride_topic.read()
+    read = partial(messages.read_all_versions, registry=work.registry, topic=RIDE_TOPIC)
+    work.quarantine.write(messages.drop_redeliveries(read(captured).rejected))
+    return read(messages.drop_redeliveries(captured)).accepted.select(
         *MESSAGE_POSITION, "schema_id", "version_no", *RIDE_FIELDS, *RIDE_EXTRAS_SCHEMA.names
     )
 

@@ -43,8 +43,8 @@ class Workspace:
     @cached_property
     def registry(self) -> TableRegistry:
         """The data folder's registry; new schemas go into a copy."""
-        source = table_path(self.data_dir, "schema_versions")
-        return TableRegistry(self.spark, source, copy_path=self.path("registry"))
+        seed = table_path(self.data_dir, "schema_versions")
+        return TableRegistry(self.spark, self.path("registry"), seed)
 
     @property
     def ride_topic(self) -> FolderTopic:

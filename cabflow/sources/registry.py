@@ -11,7 +11,7 @@ from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.functions.avro_schema import Layout, parse_layout
 from cabflow.schemas import REGISTRY_SCHEMA
@@ -44,7 +44,7 @@ class SchemaVersion:
 
 
 class SchemaRegistry(ABC):
-    """Looks up and registers schemas. Jobs ask it when they start, never from a task."""
+    """Looks up and registers schemas. Jobs ask it while they plan, never from a task."""
 
     @abstractmethod
     def versions(self, subject: str) -> list[SchemaVersion]:
@@ -72,42 +72,49 @@ class SchemaRegistry(ABC):
 
 
 class TableRegistry(SchemaRegistry):
-    """A registry kept as a Parquet table, which is never changed.
+    """A registry kept as a Parquet table under ``path``.
 
-    New schemas go into a copy of it under ``copy_path``. Once that copy exists it is read
-    instead, so a restarted job finds the ids it was given.
+    It starts out empty, or with the rows of the table at ``seed``, which is never changed. The
+    first new schema writes the whole registry to ``path``, where a restarted job finds its ids.
     """
 
-    def __init__(self, spark: SparkSession, path: str, copy_path: str | None = None):
-        self._spark = spark
-        self._copy = Snapshot(spark, copy_path) if copy_path else None
-        if self._copy and self._copy.commits():
-            table = self._copy.read()
-        else:
-            table = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
-        rows = table.take(MAX_REGISTRY_ROWS + 1)
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError(f"the registry at {path} has over {MAX_REGISTRY_ROWS} rows")
-        self._versions = [SchemaVersion(**row.asDict()) for row in rows]
+    def __init__(self, spark: SparkSession, path: str, seed: str | None = None):
+        self._table = Snapshot(spark, path)
+        self._known_commits: list[str] = []
+        self._known: list[SchemaVersion] = []
+        if seed is not None and not self._table.commits():
+            self._known = _versions_in(spark.read.schema(REGISTRY_SCHEMA).parquet(seed))
 
     def versions(self, subject: str) -> list[SchemaVersion]:
-        found = (version for version in self._versions if version.subject == subject)
+        found = (version for version in self._all_versions() if version.subject == subject)
         return sorted(found, key=lambda version: version.version_no)
 
     def _add(self, subject: str, schema_text: str) -> SchemaVersion:
-        if self._copy is None:
-            raise PermissionError(f"registering under {subject!r} needs a copy_path to write to")
+        known = self._all_versions()
         added = SchemaVersion(
-            schema_id=max((v.schema_id for v in self._versions), default=0) + 1,
+            schema_id=max((v.schema_id for v in known), default=0) + 1,
             subject=subject,
-            version_no=max((v.version_no for v in self.versions(subject)), default=0) + 1,
+            version_no=max((v.version_no for v in known if v.subject == subject), default=0) + 1,
             schema_text=schema_text,
         )
-        table = pa.Table.from_pylist([asdict(version) for version in (*self._versions, added)])
-        self._copy.write(self._spark.createDataFrame(table, REGISTRY_SCHEMA).coalesce(1))
-        self._versions.append(added)
+        table = pa.Table.from_pylist([asdict(version) for version in (*known, added)])
+        self._table.write(self._table.spark.createDataFrame(table, REGISTRY_SCHEMA).coalesce(1))
+        self._known_commits, self._known = self._table.commits(), [*known, added]
         return added
 
+    def _all_versions(self) -> list[SchemaVersion]:
+        """The table is read again only if another job has added to it."""
+        if (commits := self._table.commits()) != self._known_commits:
+            self._known_commits, self._known = commits, _versions_in(self._table.read())
+        return self._known
+
+
+def _versions_in(table: DataFrame) -> list[SchemaVersion]:
+    rows = table.take(MAX_REGISTRY_ROWS + 1)
+    if len(rows) > MAX_REGISTRY_ROWS:
+        raise ValueError(f"a registry may have at most {MAX_REGISTRY_ROWS} rows")
+    return [SchemaVersion(**row.asDict()) for row in rows]
+
 
 class HttpRegistry(SchemaRegistry):
     """A registry service that speaks the usual ``/subjects`` REST protocol."""
@@ -115,6 +122,7 @@ class HttpRegistry(SchemaRegistry):
     def __init__(self, url: str, timeout_seconds: float = 30):
         self._url = url.rstrip("/")
         self._timeout_seconds = timeout_seconds
+        self._fetched: dict[tuple[str, int], SchemaVersion] = {}
 
     def versions(self, subject: str) -> list[SchemaVersion]:
         try:
@@ -123,7 +131,12 @@ class HttpRegistry(SchemaRegistry):
             if error.code != HTTPStatus.NOT_FOUND:
                 raise
             return []
-        return [_from_reply(self._call(subject, f"/versions/{n}")) for n in sorted(numbers)]
+        return [self._version(subject, number) for number in sorted(numbers)]
+
+    def _version(self, subject: str, number: int) -> SchemaVersion:
+        if (subject, number) not in self._fetched:
+            self._fetched[subject, number] = _from_reply(self._call(subject, f"/versions/{number}"))
+        return self._fetched[subject, number]
 
     def _add(self, subject: str, schema_text: str) -> SchemaVersion:
         self._call(subject, "/versions", {"schema": schema_text})

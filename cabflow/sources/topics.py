@@ -1,7 +1,8 @@
 """Topics of messages: on a Kafka cluster, or in a Parquet folder that stands for one.
 
 Both kinds read as ``MESSAGE_SCHEMA``. Both are sinks for rows with ``msg_value`` and, if the
-topic is keyed, ``msg_key``. Any further columns travel along as message headers.
+topic is keyed, ``msg_key``. The topic gives each message its place and time. Columns that are
+not part of ``MESSAGE_SCHEMA`` travel along as message headers.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +17,6 @@ from cabflow.schemas import MESSAGE_SCHEMA
 from cabflow.sources.stores import CommitFolder, Sink
 from cabflow.sources.tables import stream_parquet
 
-_PAYLOAD = ("msg_key", "msg_value")
 _CREATE_TIME = 0
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
@@ -143,7 +143,7 @@ def _key_of(rows: DataFrame) -> Column:
 
 
 def _header_names(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in _PAYLOAD]
+    return [name for name in rows.columns if name not in MESSAGE_SCHEMA.names]
 
 
 def _header_column(header: StructField) -> Column:

@@ -15,7 +15,6 @@ from cabflow.schemas import (
     MESSAGE_SCHEMA,
     RIDE_FIELDS,
     RIDE_FLOATS,
-    RIDE_KEY_SCHEMA,
     RIDE_SCHEMA,
     struct_of,
 )
@@ -28,13 +27,10 @@ from cabflow.sources.topics import Topic
 from cabflow.streaming.runner import Output
 
 
-def dead_letters(
-    topic: Topic, registry: SchemaRegistry, passed: Sink, dead: Sink
-) -> list[Output]:
+def dead_letters(topic: Topic, registry: SchemaRegistry, passed: Sink, dead: Sink) -> list[Output]:
     """Pass readable messages on unchanged, and divert the others with their bytes and a reason."""
     layouts = registry.layouts(value_subject(topic.name))
-    # Whole bodies are checked whichever fields are asked for, so one is enough.
-    inspected = inspect_values(topic.read_stream(), layouts, RIDE_KEY_SCHEMA).drop("record")
+    inspected = inspect_values(topic.read_stream(), layouts).drop("record")
     readable = F.col("reason").isNull()
     sink = Tee(
         Through(lambda batch: batch.where(readable).select(MESSAGE_SCHEMA.names), passed),

@@ -1,8 +1,10 @@
 """Reading tables without Spark, and comparing results."""
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
+from contextlib import redirect_stdout
 from functools import cache
 from typing import Any
 
@@ -39,6 +41,12 @@ def rows_of(result: DataFrame) -> Rows:
     return result.toArrow().to_pylist()
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def grouped(rows: Iterable[dict], key: Callable[[dict], Hashable]) -> dict[Any, Rows]:
     groups = defaultdict(list)
     for row in rows:

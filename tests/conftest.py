@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cabflow.plans.workspace import Workspace
 from tests import builders, edge_cases
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -16,6 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Tests run many short queries, which don't repay the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -59,3 +65,25 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def rides_of(spark: SparkSession) -> Callable[[list[dict]], DataFrame]:
     return lambda rides: builders.frame(spark, "rides", builders.numbered(rides))
+
+
+@pytest.fixture
+def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting until the test ends."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def work(spark: SparkSession, tmp_path: Path, set_conf: Callable[[str, str], None]) -> Workspace:
+    """A workspace over ``tmp_path``, which holds a registry. Tests add the other tables' files."""
+    set_conf("spark.sql.shuffle.partitions", "2")
+    builders.add_file(tmp_path, "schema_versions", builders.REGISTRY_ROWS)
+    return Workspace(spark, str(tmp_path), "test")
