@@ -43,7 +43,8 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add(commands.publish, _csv_files, _topics, _quarantine)
-    add(commands.stream, _topics, _streaming, _printing, _aggregates)
+    stream = add(commands.stream, _topics, _streaming, _printing, _aggregates)
+    stream.add_argument("--landed", help="follow this table of the land command, not the topic")
     add(commands.read_rides, _topics, _streaming, _printing, _quarantine)
     results = add(commands.read_results, _topics, _streaming, _printing, _quarantine)
     results.set_defaults(topic=WINDOW_STATS_TOPIC)

@@ -45,8 +45,12 @@ def watch(args: Namespace) -> None:
 def stream(args: Namespace) -> None:
     """Decode the ride topic, and run the raw feed and the four aggregates side by side."""
     registry = _registry(args)
+    if args.landed is None:
+        feed = topic_feed(_topic(args, args.topic), registry)
+    else:
+        feed = ingest.LandingTable(_spark(), args.landed).read_stream().select
     outputs = ride_app(
-        topic_feed(_topic(args, args.topic), registry),
+        feed,
         registry,
         topics={result: _topic(args, topic) for result, topic in args.publish},
         names=args.results,
@@ -71,7 +75,9 @@ def read_results(args: Namespace) -> None:
 def validate(args: Namespace) -> None:
     """Pass readable messages on to another topic, and quarantine the others with a reason."""
     source, target = _topic(args, args.topic), _topic(args, args.to_topic)
-    _run(args, ingest.dead_letters(source, _registry(args), target, _quarantine(args)))
+    registry = _registry(args)
+    registry.share(source.name, target.name)
+    _run(args, ingest.dead_letters(source, registry, target, _quarantine(args)))
 
 
 def upgrade(args: Namespace) -> None:

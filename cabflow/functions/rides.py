@@ -53,9 +53,11 @@ def is_positive(name: str) -> Column:
 def total_discrepancy() -> Column:
     """``total_amount`` minus the charges it should be the sum of.
 
-    Terms are added from the largest down, so two huge amounts cancel before they can swallow
-    the small ones.
+    Where an amount is huge, terms are added from the largest down, so that two huge amounts cancel
+    before they can swallow the small ones.
     """
-    terms = ("+total_amount", *(f"-{name}" for name in CHARGES))
+    terms = ("+double(total_amount)", *(f"-double({name})" for name in CHARGES))
+    largest = f"greatest({', '.join(f'abs({term})' for term in terms)})"
     by_size = f"sort_array(array({', '.join(f'(abs({term}), {term})' for term in terms)}), false)"
-    return F.expr(f"aggregate({by_size}.col2, 0d, (total, term) -> total + term)")
+    careful_sum = f"aggregate({by_size}.col2, 0d, (total, term) -> total + term)"
+    return F.expr(f"if({largest} < 1e6, {' '.join(terms)}, {careful_sum})")

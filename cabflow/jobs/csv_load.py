@@ -1,14 +1,18 @@
-"""Loading ride CSV files, line by line or file by file.
-
-Each output parses the lines for itself. That takes as long as caching the parsed rides would,
-and needs no room on the executors.
-"""
+"""Loading ride CSV files, line by line or file by file."""
 
 from pyspark.sql import DataFrame
-
-from cabflow.operators.csv_rides import file_verdicts, parse_ride_lines, split_parsed_lines
-from cabflow.operators.skew import join_lookup
+from pyspark.sql import functions as F
+
+from cabflow.operators.csv_rides import (
+    REJECT_COLUMNS,
+    RIDE_COLUMNS,
+    file_verdicts,
+    parse_ride_lines,
+    split_parsed_lines,
+)
+from cabflow.operators.sizing import join_lookup
 from cabflow.sources.filesystem import materialize
+from cabflow.sources.sinks import Branch, Fork
 from cabflow.sources.stores import Sink
 
 
@@ -17,18 +21,21 @@ def load_csv(lines: DataFrame, rides: Sink, quarantine: Sink, label: str | None
 
     Returns whether either sink took its rows, which is not so when ``label`` is repeated.
     """
-    accepted, rejected = split_parsed_lines(parse_ride_lines(lines))
-    return any([quarantine.write(rejected, label), rides.write(accepted, label)])
+    fork = Fork(_malformed_to(quarantine), Branch(rides, RIDE_COLUMNS))
+    return fork.write(parse_ride_lines(lines), label)
 
 
 def load_whole_files(
     lines: DataFrame, rides: Sink, quarantine: Sink, label: str | None = None
 ) -> DataFrame:
     """As ``load_csv``, but one malformed line keeps its file out. Returns each file's verdict."""
-    accepted, rejected = split_parsed_lines(parse_ride_lines(lines))
-    rejected = materialize(rejected)
-    quarantine.write(rejected, label)
-    verdicts = materialize(file_verdicts(lines, rejected))
-    clean_files = verdicts.where("accepted").select("file_name")
-    rides.write(join_lookup(accepted, clean_files, ["file_name"], spread_by=["line_no"]), label)
+    parsed = parse_ride_lines(lines)
+    verdicts = materialize(file_verdicts(lines, split_parsed_lines(parsed).rejected))
+    by_file = verdicts.select("file_name", "accepted")
+    fork = Fork(_malformed_to(quarantine), Branch(rides, RIDE_COLUMNS, F.col("accepted")))
+    fork.write(join_lookup(parsed, by_file, ["file_name"], spread_by=["line_no"]), label)
     return verdicts
+
+
+def _malformed_to(quarantine: Sink) -> Branch:
+    return Branch(quarantine, REJECT_COLUMNS, F.col("reason").isNotNull())

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.quality import KEPT, with_verdicts
-from cabflow.sources.sinks import cached
+from cabflow.sources.sinks import Branch, Fork
 from cabflow.sources.stores import Sink
 
 
 def curate(rides: DataFrame, kept: Sink, quarantine: Sink, label: str | None = None) -> None:
     """Write each ride, with its duration and verdict, to exactly one of the two sinks."""
+    judged = with_verdicts(rides)
     is_kept = F.col("verdict") == KEPT
-    with cached(with_verdicts(rides)) as judged:
-        quarantine.write(judged.where(~is_kept), label)
-        kept.write(judged.where(is_kept), label)
+    fork = Fork(Branch(kept, judged.columns, is_kept), Branch(quarantine, judged.columns))
+    fork.write(judged, label)

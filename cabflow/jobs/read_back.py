@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.messages import drop_redeliveries, read_rides
-from cabflow.operators.skew import join_lookup
+from cabflow.operators.sizing import join_lookup
 from cabflow.operators.topic_health import latest_commits
 from cabflow.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA, RIDE_FIELDS
 from cabflow.sources.filesystem import materialize

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.rides import duration_seconds, null_field_count, total_discrepancy
 from cabflow.functions.times import is_weekend, local_day, local_hour, seconds_between
-from cabflow.operators.skew import join_lookup
+from cabflow.operators.sizing import join_lookup
 from cabflow.schemas import DROPOFF, PICKUP, ROUTE
 
 # A ride is anomalous if one of its measures lies this many spreads from the norm.
@@ -51,13 +51,18 @@ def _checks() -> dict[str, _Check]:
 
 
 def _with_measures(rides: DataFrame, checks: dict[str, _Check]) -> DataFrame:
-    columns = {}
-    for name, check in checks.items():
+    measures = {f"{name}_measure": check.measure for name, check in checks.items()}
+    contexts = {
+        f"{name}_context": F.xxhash64(F.lit(name), *check.context) for name, check in checks.items()
+    }
+
+    def bounded(name: str) -> Column:
         # NaN sorts above every number, so it ends up at the limit as infinities do.
-        bounded = F.greatest(F.least(check.measure, F.lit(_MEASURE_LIMIT)), F.lit(-_MEASURE_LIMIT))
-        columns[f"{name}_measure"] = F.when(check.measure.isNotNull(), bounded)
-        columns[f"{name}_context"] = F.xxhash64(F.lit(name), *check.context)
-    return rides.withColumns(columns).select("record_id", *columns)
+        within = F.greatest(F.least(name, F.lit(_MEASURE_LIMIT)), F.lit(-_MEASURE_LIMIT))
+        return F.when(F.col(name).isNotNull(), within).alias(name)
+
+    measured = rides.withColumns(measures | contexts)
+    return measured.select("record_id", *map(bounded, measures), *contexts)
 
 
 def learn_norms(rides: DataFrame) -> DataFrame:
@@ -91,7 +96,8 @@ def learn_norms(rides: DataFrame) -> DataFrame:
         .groupBy("check", "context", "bin")
         .agg(F.sum("rides").alias("rides"))
         .withColumn(
-            "share_up_to_here", F.sum("rides").over(group.orderBy("bin")) / F.sum("rides").over(group)
+            "share_up_to_here",
+            F.sum("rides").over(group.orderBy("bin")) / F.sum("rides").over(group),
         )
         .groupBy("check", "context")
         .agg(

@@ -62,7 +62,8 @@ def forecast_demand(
         total("usual", alike).alias("alike"),
     )
     slots = F.explode(F.sequence(F.lit(0), F.lit(HALF_HOURS_PER_DAY - 1))).alias("slot")
-    grid = zones.select("location_id", slots).join(record, ["location_id", "slot"], "left").fillna(0)
+    every_slot = zones.select("location_id", slots)
+    grid = every_slot.join(record, ["location_id", "slot"], "left").fillna(0)
     return _with_expected_total(grid).select(
         "location_id",
         half_hour_start(half_hour_no(local_midnight(F.lit(day))) + F.col("slot")).alias(
@@ -82,7 +83,7 @@ def _without_spikes(days: int) -> Column:
 
 
 def _with_expected_total(grid: DataFrame) -> DataFrame:
-    """Add ``expected``: a zone's pickups in a slot over all alike days, with the noise taken out."""
+    """Add ``expected``: a zone's pickups in a slot over all alike days, without the noise."""
     city, zone = Window.partitionBy("slot"), Window.partitionBy("location_id")
     hour = Window.partitionBy("location_id", truncating_div(F.col("slot"), 2))
     share = F.try_divide(F.sum("past").over(zone), F.sum("city_past").over(zone))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.rides import has_route
-from cabflow.operators.skew import join_lookup
+from cabflow.operators.sizing import join_lookup
 from cabflow.schemas import DROPOFF_ZONE, PICKUP, PICKUP_ZONE, ROUTE
 from cabflow.sources.filesystem import materialize
 

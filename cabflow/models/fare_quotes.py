@@ -1,11 +1,11 @@
 """What a ride will cost, from what is known when the passenger gets in."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.rides import has_route, is_finite
 from cabflow.functions.times import local_hour
-from cabflow.models.log_linear import LogLinearModel, indicator
+from cabflow.models.log_linear import LogLinearModel, log_miles
 from cabflow.operators.zones import with_route_zones
 from cabflow.schemas import DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 
@@ -15,6 +15,8 @@ MAX_PLAUSIBLE_TOTAL = 500
 # Tariffs that get a price curve of their own. All others are quoted as the standard one.
 SPECIAL_RATE_CODES = (2, 3, 4, 5, 6)
 
+_INPUTS = ("_log_miles", "_hour", "_within_zone", "pu_is_airport", "do_is_airport", "rate_code_id")
+
 
 def priced_rides(rides: DataFrame) -> DataFrame:
     """The rides with a pickup time, a route and a plausible total."""
@@ -26,8 +28,8 @@ def priced_rides(rides: DataFrame) -> DataFrame:
 def train_fare_model(rides: DataFrame, zones: DataFrame) -> LogLinearModel:
     """Learn from those of these rides that were priced plausibly."""
     examples = _with_inputs(priced_rides(rides), zones)
-    total = F.col("total_amount")
-    return LogLinearModel.fit(examples, _features(), total, MIN_QUOTE, MAX_PLAUSIBLE_TOTAL)
+    bounds = (MIN_QUOTE, MAX_PLAUSIBLE_TOTAL)
+    return LogLinearModel.fit(examples, _INPUTS, _features(), F.col("total_amount"), bounds)
 
 
 def quote_fares(rides: DataFrame, zones: DataFrame, model: LogLinearModel) -> DataFrame:
@@ -37,28 +39,32 @@ def quote_fares(rides: DataFrame, zones: DataFrame, model: LogLinearModel) -> Da
 
 
 def _with_inputs(rides: DataFrame, zones: DataFrame) -> DataFrame:
-    east, north = (F.col(f"do_{axis}_miles") - F.col(f"pu_{axis}_miles") for axis in ("east", "north"))
-    beeline = F.hypot(east, north)
+    spans = (F.col(f"do_{axis}_miles") - F.col(f"pu_{axis}_miles") for axis in ("east", "north"))
+    beeline = F.hypot(*spans)
     return with_route_zones(rides, zones, ["east_miles", "north_miles", "is_airport"]).withColumns(
-        {"_log_miles": F.when(is_finite(beeline), F.log1p(beeline)), "_hour": local_hour(PICKUP)}
+        {
+            "_log_miles": F.when(is_finite(beeline), log_miles(beeline)),
+            "_hour": local_hour(PICKUP),
+            "_within_zone": F.col(PICKUP_ZONE) == F.col(DROPOFF_ZONE),
+        }
     )
 
 
-def _features() -> dict[str, Column]:
-    log_miles, hour = F.coalesce("_log_miles", F.lit(0.0)), F.col("_hour")
+def _features() -> dict[str, str]:
     curve = {
-        "log_miles": log_miles,
-        "log_miles_squared": log_miles * log_miles,
-        "distance_unknown": indicator(F.col("_log_miles").isNull()),
+        "log_miles": "_log_miles",
+        "log_miles_squared": "_log_miles * _log_miles",
+        "distance_unknown": "_log_miles IS NULL",
     }
     features = {
         **curve,
-        "within_zone": indicator(F.col(PICKUP_ZONE) == F.col(DROPOFF_ZONE)),
-        "from_airport": indicator(F.col("pu_is_airport")),
-        "to_airport": indicator(F.col("do_is_airport")),
-        **{f"hour_{number}": indicator(hour == number) for number in range(24)},
+        "within_zone": "_within_zone",
+        "from_airport": "pu_is_airport",
+        "to_airport": "do_is_airport",
+        **{f"hour_{hour}": f"_hour = {hour}" for hour in range(24)},
     }
     for code in SPECIAL_RATE_CODES:
-        features[f"rate_{code}"] = applies = indicator(F.col("rate_code_id") == code)
-        features |= {f"rate_{code}_{name}": applies * term for name, term in curve.items()}
+        features[f"rate_{code}"] = applies = f"rate_code_id = {code}"
+        for name, term in curve.items():
+            features[f"rate_{code}_{name}"] = f"if({applies}, {term}, NULL)"
     return features

@@ -13,4 +13,5 @@ def in_holdout(rides: DataFrame, days: int = 3) -> Column:
     The cut is looked up now, so the test reaches file scans and also works on a stream.
     """
     _, last_day = arrival_span(rides)
-    return F.col("received_at") >= local_midnight(F.date_sub(F.lit(last_day).cast("date"), days - 1))
+    first_day = F.date_sub(F.lit(last_day).cast("date"), days - 1)
+    return F.col("received_at") >= local_midnight(first_day)

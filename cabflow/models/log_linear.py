@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.sources.filesystem import Folder
+from cabflow.sources.filesystem import Folder, materialize
 
 _MODEL_FILE = "model.json"
 
@@ -23,6 +23,7 @@ class LogLinearModel:
     """``exp(intercept + sum of weight * feature)``, kept between ``least`` and ``most``.
 
     Fitting the logarithm aims at the median, which keeps faulty meters from pulling it far.
+    Features are SQL expressions by name. True counts as 1, and false and null as 0.
     """
 
     intercept: float
@@ -32,24 +33,36 @@ class LogLinearModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Mapping[str, Column], label: Column, least: float, most: float
+        cls,
+        rows: DataFrame,
+        inputs: Sequence[str],
+        features: Mapping[str, str],
+        label: Column,
+        bounds: tuple[float, float],
     ) -> "LogLinearModel":
-        """Solve the normal equations, which tasks sum up in one pass without a shuffle of rows.
+        """Fit features that are made of the ``inputs`` columns, which should have few values.
 
-        Without any rows the model gives the geometric middle of its range.
+        Rows with equal inputs are summed up first. Weighted by their number, these cells have the
+        same least-squares solution as the rows. Without rows, the model gives the geometric middle
+        of its bounds.
         """
-        if rows.isEmpty():
-            return cls(math.log(least * most) / 2, {}, least, most)
-        vector = array_to_vector(F.array(*features.values()).cast("array<double>"))
-        examples = rows.select(vector.alias("features"), F.log(label).alias("label"))
-        fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+        cells = materialize(
+            rows.groupBy(*inputs).agg(
+                F.count("*").alias("size"), F.avg(F.log(label)).alias("label")
+            )
+        )
+        if cells.isEmpty():
+            return cls(math.log(math.prod(bounds)) / 2, {}, *bounds)
+        vector = array_to_vector(F.expr(f"array({', '.join(map(_number, features.values()))})"))
+        regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="size")
+        fitted = regression.fit(cells.withColumn("features", vector))
         weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-        return cls(fitted.intercept, weights, least, most)
+        return cls(fitted.intercept, weights, *bounds)
 
-    def predict(self, features: Mapping[str, Column]) -> Column:
+    def predict(self, features: Mapping[str, str]) -> Column:
         """The prediction as a plain expression, for tables and streams alike."""
-        terms = (features[name] * weight for name, weight in self.weights.items())
-        estimate = F.exp(sum(terms, F.lit(self.intercept)))
+        terms = (f"{weight}d * {_number(features[name])}" for name, weight in self.weights.items())
+        estimate = F.exp(F.expr(" + ".join([f"{self.intercept}d", *terms])))
         return F.least(F.greatest(estimate, F.lit(self.least)), F.lit(self.most))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -61,6 +74,10 @@ class LogLinearModel:
         return cls(**json.loads(Folder(spark, path).read_text(_MODEL_FILE)))
 
 
-def indicator(condition: Column) -> Column:
-    """1 where the condition holds; 0 where it does not or is unknown."""
-    return F.when(condition, 1.0).otherwise(0.0)
+def log_miles(miles: Column) -> Column:
+    """A distance as a model input: its logarithm, in steps of about one percent."""
+    return F.rint(F.log1p(miles) * 100) / 100
+
+
+def _number(feature: str) -> str:
+    return f"coalesce(double({feature}), 0d)"

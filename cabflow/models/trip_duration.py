@@ -1,15 +1,23 @@
 """How long a ride takes, from its distance and the traffic at its hour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.rides import MAX_PLAUSIBLE_SECONDS, duration_seconds, has_plausible_duration
 from cabflow.functions.times import is_weekend, local_day, local_hour
-from cabflow.models.log_linear import LogLinearModel, indicator
+from cabflow.models.log_linear import LogLinearModel, log_miles
 from cabflow.schemas import PICKUP
 
 MAX_PLAUSIBLE_MILES = 100
 
+_INPUTS = ("_log_miles", "_period")
+_FEATURES = {
+    "log_miles": "_log_miles",
+    "log_miles_squared": "_log_miles * _log_miles",
+    **{f"weekday_hour_{hour}": f"_period = {hour}" for hour in range(24)},
+    **{f"weekend_hour_{hour}": f"_period = {24 + hour}" for hour in range(24)},
+}
+
 
 def measured_rides(rides: DataFrame) -> DataFrame:
     """The rides whose duration and distance are both plausible."""
@@ -19,30 +27,20 @@ def measured_rides(rides: DataFrame) -> DataFrame:
 
 def train_duration_model(rides: DataFrame) -> LogLinearModel:
     """Learn from those of these rides that were measured plausibly."""
-    examples = _with_inputs(measured_rides(rides))
-    return LogLinearModel.fit(examples, _features(), duration_seconds(), 1, MAX_PLAUSIBLE_SECONDS)
+    examples, bounds = _with_inputs(measured_rides(rides)), (1, MAX_PLAUSIBLE_SECONDS)
+    return LogLinearModel.fit(examples, _INPUTS, _FEATURES, duration_seconds(), bounds)
 
 
 def predict_durations(rides: DataFrame, model: LogLinearModel) -> DataFrame:
     """Add ``predicted_sec``, using only the pickup time and the distance."""
-    predicted = model.predict(_features()).alias("predicted_sec")
+    predicted = model.predict(_FEATURES).alias("predicted_sec")
     return _with_inputs(rides).select(*rides.columns, predicted)
 
 
 def _with_inputs(rides: DataFrame) -> DataFrame:
     return rides.withColumns(
         {
-            "_log_miles": F.log1p("trip_distance"),
+            "_log_miles": log_miles(F.col("trip_distance")),
             "_period": local_hour(PICKUP) + F.when(is_weekend(local_day(PICKUP)), 24).otherwise(0),
         }
     )
-
-
-def _features() -> dict[str, Column]:
-    log_miles, period = F.col("_log_miles"), F.col("_period")
-    hours = (f"{kind}_hour_{hour}" for kind in ("weekday", "weekend") for hour in range(24))
-    return {
-        "log_miles": log_miles,
-        "log_miles_squared": log_miles * log_miles,
-        **{name: indicator(period == number) for number, name in enumerate(hours)},
-    }

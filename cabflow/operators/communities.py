@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.operators.skew import join_lookup
+from cabflow.operators.sizing import join_lookup, unsplit_if_small
 from cabflow.operators.zones import with_zone
 from cabflow.schemas import DROPOFF_ZONE, PICKUP_ZONE, ROUTE
 from cabflow.sources.filesystem import materialize
@@ -30,7 +30,7 @@ def zone_communities(rides: DataFrame, zones: DataFrame, min_gain: float = 0.000
 
     A community is named after its least zone id.
     """
-    edges = materialize(_edges(rides))
+    edges = _stored(_edges(rides))
     nodes = edges.groupBy("location_id").agg(F.sum("rides").alias("ride_count"))
     (ride_ends,) = edges.select(F.sum("rides")).first()
     edges = edges.withColumn("weight", F.col("rides") / F.lit(ride_ends or 1))
@@ -42,20 +42,25 @@ def zone_communities(rides: DataFrame, zones: DataFrame, min_gain: float = 0.000
         (F.col("ride_count") / F.lit(ride_ends or 1)).alias("degree"),
         F.min("location_id").over(Window.partitionBy("district", alone)).alias("community"),
     )
-    grouping = _assess(by_district, edges)
+    grouping = _assess(_stored(by_district), edges)
     while True:
-        while grouping.best_gain > min_gain:
-            grouping = _move_zones(grouping, edges)
-        merges = _best_merges(grouping.zones, edges, min_gain)
-        if merges.isEmpty():
+        merged = _merge_groups(grouping.zones, edges, min_gain)
+        if not merged.dropna(subset="into").isEmpty():
+            grouping = _assess(merged, edges)
+        elif grouping.best_gain <= min_gain:
             break
-        merged = join_lookup(grouping.zones, merges, ["community"], "left")
-        grouping = _assess(merged.withColumn("community", F.coalesce("into", "community")), edges)
+        else:
+            while grouping.best_gain > min_gain:
+                grouping = _move_zones(grouping, edges)
 
     least_zone = F.min("location_id").over(Window.partitionBy("community"))
     return grouping.zones.select("location_id", least_zone.alias("community"), "ride_count")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    return unsplit_if_small(materialize(rows))
+
+
 def _edges(rides: DataFrame) -> DataFrame:
     """Rides between each two different zones in either direction, once from each end."""
     pairs = (
@@ -81,12 +86,12 @@ def _ties(members: DataFrame, edges: DataFrame) -> DataFrame:
 def _assess(members: DataFrame, edges: DataFrame) -> _Grouping:
     """Score a grouping. Weights are shares of all ride ends; a volume sums a group's degrees."""
     volume = F.sum("degree").over(Window.partitionBy("community")).alias("volume")
-    members = materialize(members.select("location_id", "ride_count", "degree", "community", volume))
+    members = members.select("location_id", "ride_count", "degree", "community", volume)
     at_home, degree = F.col("target") == F.col("community"), F.col("degree")
     # A group's pull on a zone is the weight between them beyond what chance would give.
     pull = F.when(~at_home, F.col("weight") - degree * F.col("target_volume"))
     contribution = F.zeroifnull(F.sum(F.when(at_home, F.col("weight")))) - degree * F.col("volume")
-    scored = materialize(
+    scored = _stored(
         _ties(members, edges)
         .groupBy(*members.columns, "target", "target_volume")
         .agg(F.sum("weight").alias("weight"))
@@ -119,8 +124,8 @@ def _move_zones(grouping: _Grouping, edges: DataFrame) -> _Grouping:
     return moving(F.col("location_id") == grouping.best_zone)
 
 
-def _best_merges(members: DataFrame, edges: DataFrame, min_gain: float) -> DataFrame:
-    """Groups that are each other's best partner. Such merges share no group, so all can be made."""
+def _merge_groups(members: DataFrame, edges: DataFrame, min_gain: float) -> DataFrame:
+    """Merge all groups that are each other's best partner; ``into`` marks the zones that moved."""
     offer = F.struct("gain", F.col("community").alias("into"), F.col("target").alias("community"))
     offers = (
         _ties(members, edges)
@@ -130,11 +135,12 @@ def _best_merges(members: DataFrame, edges: DataFrame, min_gain: float) -> DataF
         .where(F.col("gain") > min_gain)
         .select(F.explode(F.array("community", "target")).alias("party"), offer.alias("offer"))
     )
-    return materialize(
+    merges = (
         offers.groupBy("party")
         .agg(F.max("offer").alias("offer"))
         .groupBy("offer.community", "offer.into")
         .count()
         .where(F.col("count") == 2)
-        .drop("count")
     )
+    merged = members.join(merges, "community", "left")
+    return _stored(merged.withColumn("community", F.coalesce("into", "community")))

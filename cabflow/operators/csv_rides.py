@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, TimestampType
 
 from cabflow.functions.csv_cells import checked_cells, typed_cell
-from cabflow.operators.skew import spread_if_small
+from cabflow.operators.sizing import spread_if_small
 from cabflow.operators.split import Split
 from cabflow.schemas import LINE_POSITION, RIDE_FIELDS, RIDE_SCHEMA
 
+RIDE_COLUMNS = (*LINE_POSITION, *RIDE_FIELDS)
+REJECT_COLUMNS = (*LINE_POSITION, "reason", "bad_field", "line_text")
+
 _BAD_CELL_REASONS = {
     IntegerType(): "bad_integer",
     FloatType(): "bad_float",
@@ -44,8 +47,7 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
         # A filter on a generator's output stays above it, and so does not repeat the parsing.
         .selectExpr("*", f"explode(array(CASE {first_null} END)) AS bad_at")
         .select(
-            *LINE_POSITION,
-            *RIDE_FIELDS,
+            *RIDE_COLUMNS,
             reason.alias("reason"),
             F.when(~is_short, F.get(F.lit(list(RIDE_FIELDS)), bad_at)).alias("bad_field"),
             F.when(bad_at.isNotNull(), F.col("line_text")).alias("line_text"),
@@ -57,8 +59,7 @@ def split_parsed_lines(parsed: DataFrame) -> Split:
     """The rides of well-formed lines, and the malformed lines with what is wrong in them."""
     is_ride = F.col("reason").isNull()
     return Split(
-        parsed.where(is_ride).select(*LINE_POSITION, *RIDE_FIELDS),
-        parsed.where(~is_ride).select(*LINE_POSITION, "reason", "bad_field", "line_text"),
+        parsed.where(is_ride).select(*RIDE_COLUMNS), parsed.where(~is_ride).select(*REJECT_COLUMNS)
     )
 
 

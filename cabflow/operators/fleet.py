@@ -28,7 +28,8 @@ def rides_in_progress(rides: DataFrame) -> DataFrame:
     opens = F.col("half_hour") * _HALF_HOUR_MICROS
 
     def event(instant: Column, change: int) -> Column:
-        return F.struct(F.greatest(instant - opens, F.lit(0)).alias("at"), F.lit(change).alias("by"))
+        at = F.greatest(instant - opens, F.lit(0))
+        return F.struct(at.alias("at"), F.lit(change).alias("by"))
 
     instants = (
         rides.where(has_plausible_duration())

@@ -15,13 +15,13 @@ from cabflow.functions.rides import (
     total_discrepancy,
 )
 from cabflow.functions.times import local_day
-from cabflow.operators.skew import join_lookup, join_summary, salts_used, with_salt
+from cabflow.operators.sizing import join_lookup
+from cabflow.operators.skew import STAND_IN, Lanes, leave_lanes
 from cabflow.operators.zones import with_route_zones
 from cabflow.schemas import (
     CHARGES,
     DROPOFF,
     DROPOFF_ZONE,
-    PICKUP,
     PICKUP_ZONE,
     RIDE_FIELDS,
     ROUTE,
@@ -66,41 +66,34 @@ def with_verdicts(rides: DataFrame) -> DataFrame:
     ``incomplete``: vendor, times, zones or a finite total are missing. ``copy``: an equal ride
     arrived before. ``reversal``: the total is negative. ``reversed``: a reversal cancels it.
     ``impossible``: the duration is implausible, or it arrived before it ended. Else ``kept``.
+
+    A charge, its reversals and all their copies meet in one window, so rides are shuffled once.
     """
-    charge = [*TRIP_IDENTITY, "total_amount"]
-    complete = reduce(and_, (F.col(name).isNotNull() for name in charge)) & is_finite("total_amount")
-    cancelled = materialize(
-        rides.where(complete & (F.col("total_amount") < 0))
-        .select(*TRIP_IDENTITY, (-F.col("total_amount")).alias("total_amount"))
-        .distinct()
-        .withColumn("_cancelled", F.lit(True))
-    )
-    salted = with_salt(rides, ["record_id"])
-    # This aggregate sorts, which is quickest with the most varied field in front.
-    fields = [PICKUP, *(name for name in RIDE_FIELDS if name != PICKUP)]
-    resent = (
-        salted.where(complete)
-        .groupBy(fields)
-        .agg(
-            F.min(F.struct("received_at", "record_id"))["record_id"].alias("_original"),
-            F.count("*").alias("_copies"),
-            salts_used(),
-        )
-        .where(F.col("_copies") > 1)
+    known = (F.col(name).isNotNull() for name in (*TRIP_IDENTITY, "total_amount"))
+    complete = reduce(and_, known) & is_finite("total_amount")
+    others = [name for name in RIDE_FIELDS if name not in (*TRIP_IDENTITY, "total_amount")]
+    details, arrival = ["total_amount", *others], ["received_at", "record_id"]
+
+    sized = rides.withColumn("_size", F.abs("total_amount"))
+    lanes = Lanes(sized, [*TRIP_IDENTITY, "_size"], identity=["record_id"])
+    originals = (
+        lanes.crowded.groupBy(*RIDE_FIELDS, "_size")
+        .agg(F.min(F.struct(*arrival)).alias("first"))
+        .select(*RIDE_FIELDS, "_size", "first.*")
     )
+    # Reversals sort first, and an original comes just before its stand-in and its copies.
+    in_order = lanes.window.orderBy(*details, *arrival, STAND_IN)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     verdict = (
         F.when(~complete, "incomplete")
-        .when(F.col("record_id") != F.col("_original"), "copy")
+        .when(F.lag(F.struct(*details)).over(in_order) == F.struct(*details), "copy")
         .when(F.col("total_amount") < 0, "reversal")
-        .when(F.col("_cancelled"), "reversed")
+        .when(F.first("total_amount").over(so_far) < 0, "reversed")
         .when(~has_plausible_duration() | (F.col(DROPOFF) > F.col("received_at")), "impossible")
         .otherwise(KEPT)
     )
-    compared = join_summary(salted, resent, fields, "left")
-    return join_lookup(
-        compared.select(*rides.columns, "_original"), cancelled, charge, "left", ["record_id"]
-    ).select(
-        *rides.columns, duration_seconds().alias("trip_duration_in_sec"), verdict.alias("verdict")
+    return leave_lanes(lanes.fill(originals).withColumn("verdict", verdict)).select(
+        *rides.columns, duration_seconds().alias("trip_duration_in_sec"), "verdict"
     )
 
 

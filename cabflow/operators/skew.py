@@ -1,123 +1,84 @@
-"""Joins and running totals that stay balanced when one key holds much of the data."""
+"""Windows that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.times import floor_div
+from cabflow.functions.times import MICROS_PER_SECOND, floor_div
 
-# The largest stored table that is sent to every executor.
-BROADCAST_LIMIT_BYTES = 16 << 20
+STAND_IN = "_stand_in"
 
-# A key is split this many ways, one per bit of a mask. Adaptive execution splits it further.
-SALTS = 63
+# No key is split into parts smaller than this.
+LEAST_LANE_ROWS = 20_000
 
-# Spark cuts files no finer than the first size; costly work repays a task from the second on.
-_LEAST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
+_LANE = "_lane"
+_BUCKETS_PER_TASK = 32
+_MINUTE_MICROS = 60 * MICROS_PER_SECOND
 
-_SALT = "_salt"
-_SALT_MASK = "_salt_mask"
 
+class Lanes:
+    """Salting for windows, applied only to the keys that need it.
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size that Spark derives from the files behind ``rows``; huge where it can't tell."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    A first pass counts ``rows`` in hash buckets of their ``keys``. The buckets' number depends on
+    the cluster and not on the data, so that pass hardly shuffles. A bucket with over half a task's
+    share is crowded, and its rows are dealt over as many lanes as it takes, by the ``identity``
+    columns that tell them apart. Every other key has a single lane.
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` prove it small enough to send to every executor."""
-    return stored_bytes(rows) <= BROADCAST_LIMIT_BYTES
-
-
-def spread_if_small(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Before costly work per row, deal out an input that is too small to be split over all cores.
-
-    Large inputs are left alone, so this never shuffles much.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = stored_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, *identity) if tasks > 1 + size // _LEAST_SPLIT_BYTES else rows
-
-
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """An inner or left join to a stored table that is much smaller than ``rows``.
-
-    The lookup is broadcast if its size allows. Otherwise each key's rows are spread over many
-    tasks by ``spread_by``, all columns unless given, and its lookup rows are copied to each.
+    ``window`` sees one lane at a time. What it has to know of the others must be summed up from
+    ``crowded`` into a few stand-in rows, which ``fill`` copies into every lane of their key.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    spread = with_salt(rows, spread_by or rows.columns)
-    return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Give each row a salt from the columns that tell it apart, the same on every retry."""
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*identity), F.lit(SALTS)).cast("int"))
-
 
-def salts_used() -> Column:
-    """The aggregate that a summary of salted rows must carry for ``join_summary``."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(_SALT))).alias(
-        _SALT_MASK
-    )
-
-
-def join_summary(
-    salted: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a per-group summary that may be as large as they are. Null keys match.
-
-    This does what a window over ``keys`` would, without putting a group in one task: a summary
-    row is copied only to the salts that its group uses, so a lone row costs one copy.
-    """
-    mask = F.col(_SALT_MASK)
-    every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
-    salts = F.when(F.bit_count(mask) == 1, F.array(F.bit_count(mask - 1))).otherwise(
-        F.filter(every_salt, lambda salt: F.getbit(mask, salt) == 1)
-    )
-    twins = {name: f"_same_{name}" for name in (*keys, _SALT)}
-    copies = summary.withColumn(_SALT, F.explode(salts)).drop(_SALT_MASK).withColumnsRenamed(twins)
-    matches = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return salted.join(copies, matches, how).drop(*twins.values())
+    def __init__(self, rows: DataFrame, keys: Sequence[str], identity: Sequence[str]):
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._key_hash = F.xxhash64(*keys)
+        bucket = F.pmod(self._key_hash, F.lit(_BUCKETS_PER_TASK * tasks))
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        room = max(sum(sizes.values()) / (2 * tasks), LEAST_LANE_ROWS)
+        split = [f"{at}L, {math.ceil(size / room)}" for at, size in sizes.items() if size > room]
+        self._lanes = F.lit(1)
+        if split:
+            self._lanes = F.coalesce(F.expr(f"map({', '.join(split)})")[bucket], self._lanes)
+        self._dealt = rows.withColumn(_LANE, F.pmod(F.hash(*identity), self._lanes))
+        self.crowded = rows.where(self._lanes > 1)
+        self.window = Window.partitionBy(_LANE, *keys)
+
+    def fill(self, *stand_ins: DataFrame) -> DataFrame:
+        """Each row in one lane of its key, and each stand-in, marked ``STAND_IN``, in all."""
+        filled = self._dealt.withColumn(STAND_IN, F.lit(False))
+        every_lane = F.explode(F.sequence(F.lit(0), self._lanes - 1)).alias(_LANE)
+        for rows in stand_ins:
+            copies = rows.select("*", every_lane, F.lit(True).alias(STAND_IN))
+            filled = filled.unionByName(copies, allowMissingColumns=True)
+        # With the key's hash in it, the lane alone settles nearly every comparison in the sort.
+        return filled.withColumn(_LANE, F.xxhash64(self._key_hash, _LANE))
+
+
+def leave_lanes(filled: DataFrame) -> DataFrame:
+    """The rows without their stand-ins."""
+    return filled.where(~F.col(STAND_IN)).drop(_LANE, STAND_IN)
 
 
 def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], time: str, value: str, name: str
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among rows of the same keys at a strictly earlier time.
 
-    Each minute is sorted on its own and told the maximum of all earlier minutes, so no task
-    sorts a key's whole history. Keys must not be null. Aggregate rows that share an instant
-    first, if there can be many.
+    Each minute is sorted on its own and told the maximum of all earlier minutes, so no task sorts
+    a key's whole history. A minute that holds a burst of rows is split further.
     """
     block = [*keys, "_minute"]
-    rows = rows.withColumn("_minute", floor_div(F.unix_seconds(time), 60))
-    earlier_minutes = (
-        Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    rows = rows.withColumn("_minute", floor_div(F.unix_micros(time), _MINUTE_MICROS))
+    top, up_to_previous = F.max(value).alias(value), (Window.unboundedPreceding, -1)
+    earlier_minutes = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(*up_to_previous)
+    just_before = F.timestamp_micros(F.col("_minute") * _MINUTE_MICROS - 1)
     carried = (
-        rows.groupBy(*block)
-        .agg(F.max(value).alias("_top"))
-        .select(*block, F.max("_top").over(earlier_minutes).alias("_carried"))
-    )
-    earlier_in_minute = (
-        Window.partitionBy(*block)
-        .orderBy(F.unix_micros(time))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        rows.join(carried, block)
-        .withColumn(name, F.greatest("_carried", F.max(value).over(earlier_in_minute)))
-        .drop("_minute", "_carried")
+        rows.groupBy(block)
+        .agg(top)
+        .select(*block, just_before.alias(time), F.max(value).over(earlier_minutes).alias(value))
     )
+    lanes = Lanes(rows, block, identity)
+    filled = lanes.fill(carried, lanes.crowded.groupBy(*block, time).agg(top))
+    earlier = lanes.window.orderBy(F.unix_micros(time)).rangeBetween(*up_to_previous)
+    return leave_lanes(filled.withColumn(name, F.max(value).over(earlier))).drop("_minute")

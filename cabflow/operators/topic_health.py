@@ -7,16 +7,26 @@ are cut into blocks, and only one summary row per block meets the others.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow.functions.avro import decode_record
 from cabflow.functions.frames import (
     HEADER_BYTES,
     MAGIC_BYTE,
+    frame_body,
     frame_magic,
     frame_schema_id,
     has_header,
 )
-from cabflow.operators.messages import drop_redeliveries, read_frame
-from cabflow.operators.skew import join_summary, salts_used, with_salt
-from cabflow.schemas import LINE_POSITION, MESSAGE_POSITION, RIDE_FIELDS, RIDE_KEY_SCHEMA
+from cabflow.operators.messages import drop_redeliveries, inspect_values, read_frame
+from cabflow.operators.sizing import join_lookup
+from cabflow.operators.skew import Lanes, leave_lanes
+from cabflow.schemas import (
+    LINE_POSITION,
+    MESSAGE_POSITION,
+    RIDE_FIELDS,
+    RIDE_KEY_SCHEMA,
+    RIDE_SCHEMA,
+)
+from cabflow.sources.filesystem import materialize
 from cabflow.sources.registry import SchemaRegistry, key_subject, value_subject
 
 _PARTITION = ("topic", "partition_id")
@@ -55,6 +65,29 @@ def schema_id_counts(messages: DataFrame, schema_versions: DataFrame) -> DataFra
     )
 
 
+def misreadings(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
+    """What becomes of each schema's messages when all are decoded as if they had the latest.
+
+    The ``outcome`` of a readable message is ``exact``, ``garbled`` or ``lost``. An unreadable one
+    is ``ignored``, unless a ride is ``invented`` from it. Unregistered ids are shown as null.
+    """
+    layouts, latest = registry.layouts(value_subject(topic)), registry.latest(value_subject(topic))
+    own, assumed, schema_id = F.col("record"), F.col("assumed"), F.col("schema_id")
+    outcome = (
+        F.when(own.isNull(), F.when(assumed.isNull(), "ignored").otherwise("invented"))
+        .when(assumed.isNull(), "lost")
+        .when(own == assumed, "exact")
+        .otherwise("garbled")
+    )
+    registered_id = F.when(schema_id.isin(*layouts), schema_id).alias("schema_id")
+    return (
+        inspect_values(messages, layouts, RIDE_SCHEMA)
+        .withColumn("assumed", decode_record(frame_body("msg_value"), latest.layout, RIDE_SCHEMA))
+        .groupBy(registered_id, outcome.alias("outcome"))
+        .agg(F.count("*").alias("message_count"), F.max("msg_timestamp").alias("last_seen"))
+    )
+
+
 def _deliveries(messages: DataFrame) -> DataFrame:
     """One row per message, with its block and how often it was captured."""
     return messages.groupBy(
@@ -109,7 +142,9 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     """Each group's last commit per partition, the furthest on ties. A group may have gone back."""
     last = F.max(F.struct("committed_at", "next_offset")).alias("last")
     return (
-        commits.groupBy(*_READER).agg(last).select(*_READER, "last.next_offset", "last.committed_at")
+        commits.groupBy(*_READER)
+        .agg(last)
+        .select(*_READER, "last.next_offset", "last.committed_at")
     )
 
 
@@ -119,12 +154,17 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     Offsets have gaps, so the lag is counted and not subtracted. Blocks past a commit count by
     their summaries; single messages are only looked at in the block that holds the commit.
     """
-    present = _deliveries(messages)
-    blocks = present.groupBy(*_PARTITION, "block").agg(
-        F.count("*").alias("size"), F.min("msg_timestamp").alias("oldest")
+    blocks = materialize(
+        _deliveries(messages)
+        .groupBy(*_PARTITION, "block")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("msg_timestamp").alias("oldest"),
+            F.max("msg_offset").alias("last_offset"),
+        )
     )
-    ends = messages.groupBy(*_PARTITION).agg((F.max("msg_offset") + 1).alias("end_offset"))
-    readers = (
+    ends = blocks.groupBy(*_PARTITION).agg((F.max("last_offset") + 1).alias("end_offset"))
+    readers = materialize(
         commits.select("group_name", "topic")
         .distinct()
         .join(ends, "topic")
@@ -132,26 +172,28 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
         .select(*_READER, F.col("next_offset").alias("committed_offset"), "end_offset")
     )
     commit_block = _offset_block("committed_offset")
-    whole = readers.join(blocks, list(_PARTITION)).withColumn(
-        "is_pending", F.coalesce(F.col("block") > commit_block, F.lit(True))
-    )
-    partial = (
-        readers.select("*", commit_block)
-        .join(present, [*_PARTITION, "block"])
-        .withColumns(
-            {
-                "size": F.lit(1),
-                "oldest": F.col("msg_timestamp"),
-                "is_pending": F.col("msg_offset") >= F.col("committed_offset"),
-            }
-        )
+    whole_blocks = join_lookup(blocks, readers, _PARTITION).where(
+        F.col("committed_offset").isNull() | (F.col("block") > commit_block)
+    )
+    singles = messages.select(
+        *_PARTITION,
+        _offset_block("msg_offset"),
+        "msg_offset",
+        F.col("msg_timestamp").alias("oldest"),
+    )
+    rest_of_block = (
+        join_lookup(singles, readers.select("*", commit_block), [*_PARTITION, "block"])
+        .where(F.col("msg_offset") >= F.col("committed_offset"))
+        .distinct()
+        .withColumn("size", F.lit(1))
     )
     return (
-        whole.unionByName(partial.select(whole.columns))
+        readers.unionByName(whole_blocks, allowMissingColumns=True)
+        .unionByName(rest_of_block, allowMissingColumns=True)
         .groupBy(readers.columns)
         .agg(
-            F.sum(F.when(F.col("is_pending"), F.col("size")).otherwise(0)).alias("pending_count"),
-            F.min(F.when(F.col("is_pending"), F.col("oldest"))).alias("oldest_pending_at"),
+            F.zeroifnull(F.sum("size")).alias("pending_count"),
+            F.min("oldest").alias("oldest_pending_at"),
         )
     )
 
@@ -168,12 +210,14 @@ def key_skew(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataF
         vendor_in("msg_value", value_subject(topic)).alias("vendor_id"),
         F.coalesce(F.length("msg_value"), F.lit(0)).alias("size"),
     )
-    loads = vendors.groupBy("partition_id", "key_vendor_id").agg(
-        F.count("*").alias("message_count"),
-        F.sum("size").alias("value_bytes"),
-        F.count_if(F.col("key_vendor_id") != F.col("vendor_id")).alias("mismatch_count"),
+    loads = materialize(
+        vendors.groupBy("partition_id", "key_vendor_id").agg(
+            F.count("*").alias("message_count"),
+            F.sum("size").alias("value_bytes"),
+            F.count_if(F.col("key_vendor_id") != F.col("vendor_id")).alias("mismatch_count"),
+        )
     )
-    share = F.col("message_count") / F.sum("message_count").over(Window.partitionBy())
+    share = F.col("message_count") / loads.select(F.sum("message_count")).scalar()
     return loads.select(
         "partition_id",
         "key_vendor_id",
@@ -186,16 +230,22 @@ def key_skew(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataF
 
 def reconcile(csv_rides: DataFrame, topic_rides: DataFrame) -> DataFrame:
     """For each CSV ride: how many equal rides the files and the topic hold, and the verdict."""
-    salted = with_salt(csv_rides, LINE_POSITION)
-    copies = (
-        salted.unionByName(topic_rides.select(*RIDE_FIELDS), allowMissingColumns=True)
-        .groupBy(*RIDE_FIELDS)
-        .agg(
-            F.count("line_no").alias("csv_copies"),
-            F.count_if(F.col("line_no").isNull()).alias("topic_copies"),
-            salts_used(),
-        )
+    both = csv_rides.unionByName(topic_rides.select(*RIDE_FIELDS), allowMissingColumns=True)
+    # Stored, so that lines are parsed and messages decoded only once, and rows keep their ids.
+    rides = materialize(both.withColumn("row_id", F.monotonically_increasing_id()))
+    tallies = {
+        "csv_copies": F.count("line_no"),
+        "topic_copies": F.count_if(F.col("line_no").isNull()),
+    }
+    lanes = Lanes(rides, RIDE_FIELDS, identity=["row_id"])
+    over_all_lanes = lanes.crowded.groupBy(*RIDE_FIELDS).agg(
+        *(tally.alias(name) for name, tally in tallies.items())
     )
+    copies = {
+        name: F.coalesce(F.max(name).over(lanes.window), tally.over(lanes.window))
+        for name, tally in tallies.items()
+    }
+    counted = leave_lanes(lanes.fill(over_all_lanes).withColumns(copies))
     sent, delivered = F.col("csv_copies"), F.col("topic_copies")
     status = (
         F.when(delivered == 0, "missing")
@@ -203,6 +253,6 @@ def reconcile(csv_rides: DataFrame, topic_rides: DataFrame) -> DataFrame:
         .when(delivered > sent, "surplus")
         .otherwise("ok")
     )
-    return join_summary(salted, copies, RIDE_FIELDS).select(
+    return counted.dropna(subset="line_no").select(
         *LINE_POSITION, sent, delivered, status.alias("status")
     )

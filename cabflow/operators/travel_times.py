@@ -13,7 +13,7 @@ from cabflow.functions.times import (
     local_day,
     local_hour,
 )
-from cabflow.operators.skew import join_summary, salts_used, with_salt
+from cabflow.operators.skew import Lanes, leave_lanes
 from cabflow.schemas import DROPOFF, PICKUP, ROUTE
 
 
@@ -33,7 +33,8 @@ def travel_time_matrix(rides: DataFrame) -> DataFrame:
     whole_cell = Window.partitionBy(*cell)
     histogram = (
         timed_rides(rides)
-        .withColumns({"is_weekend": is_weekend(local_day(PICKUP)), "pickup_hour": local_hour(PICKUP)})
+        .withColumn("is_weekend", is_weekend(local_day(PICKUP)))
+        .withColumn("pickup_hour", local_hour(PICKUP))
         .groupBy(*cell, "duration")
         .agg(F.count("*").alias("rides"))
         .withColumn("up_to_here", F.sum("rides").over(whole_cell.orderBy("duration")))
@@ -91,7 +92,7 @@ def eta_as_of(rides: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataF
     """Each ride's duration beside its route's last half-hour mean that was out at its pickup.
 
     A half hour is published ``delay_seconds`` after its end, from the rides received by then.
-    The as-of match runs on one row per route and half hour; rides only join its outcome.
+    The as-of join sorts a route's rides in among its figures and carries the last figure forward.
     """
     timed = timed_rides(rides)
     published_at = add_seconds(half_hour_start(half_hour_no(DROPOFF) + 1), delay_seconds)
@@ -102,21 +103,12 @@ def eta_as_of(rides: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataF
         .withColumn("basis_window_start", half_hour_start(F.col("half_hour")))
     )
     last_published = half_hour_no(add_seconds(PICKUP, -delay_seconds)) - 1
-    salted = with_salt(timed.withColumn("half_hour", last_published), ["record_id"])
-    keys = (*ROUTE, "half_hour")
-    so_far = Window.partitionBy(*ROUTE).orderBy("half_hour")
-    estimates = (
-        salted.groupBy(*keys)
-        .agg(salts_used(), F.lit(True).alias("asked"))
-        .unionByName(figures, allowMissingColumns=True)
-        .withColumns(
-            {
-                name: F.last(name, ignorenulls=True).over(so_far)
-                for name in ("basis_window_start", "estimate_sec")
-            }
-        )
-        .where("asked")
-    )
-    return join_summary(salted, estimates, keys).select(
-        "record_id", "basis_window_start", "estimate_sec", F.col("duration").alias("actual_sec")
+    lanes = Lanes(timed.withColumn("half_hour", last_published), ROUTE, identity=["record_id"])
+    so_far = lanes.window.orderBy("half_hour")
+    basis = {
+        name: F.last(name, ignorenulls=True).over(so_far)
+        for name in ("basis_window_start", "estimate_sec")
+    }
+    return leave_lanes(lanes.fill(figures).withColumns(basis)).select(
+        "record_id", *basis, F.col("duration").alias("actual_sec")
     )

@@ -1,30 +1,36 @@
 """The city as a graph of zones and routes: rank, shortest paths and balanced flows.
 
-Rides are aggregated to routes once. Every step after that is a Spark join or window on the
-routes, and loops cut their lineage in the shared checkpoint folder.
+Rides are aggregated to routes once, and every step after that works on the routes. Loops cut
+their lineage in the shared checkpoint folder.
 """
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.rides import has_route
 from cabflow.functions.times import local_day
-from cabflow.operators.skew import fits_broadcast, join_lookup
+from cabflow.operators.sizing import fits_broadcast, join_lookup, unsplit_if_small
 from cabflow.operators.travel_times import timed_rides
 from cabflow.schemas import DROPOFF_ZONE, PICKUP_ZONE, ROUTE
-from cabflow.sources.filesystem import cut_lineage, materialize
+from cabflow.sources.filesystem import materialize
 
 # An id that no 32-bit zone id can equal.
 _DISPATCH = 1 << 32
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 12
+
+_ESTIMATE = "estimated_trips"
 
 
 def zone_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Weighted PageRank: where a cab that follows fare after fare spends its stops.
 
-    Iterates until no score moves by more than ``tolerance`` of itself in eight steps.
+    Iterates until no score moves by more than ``tolerance`` of itself in a dozen steps.
     """
-    routes = cut_lineage(rides.where(has_route()).groupBy(*ROUTE).agg(F.count("*").alias("rides")))
+    counts = rides.where(has_route()).groupBy(*ROUTE).agg(F.count("*").alias("rides"))
+    routes = unsplit_if_small(materialize(counts))
     ends = routes.unpivot("rides", list(ROUTE), "end", "location_id")
     zones = ends.groupBy("location_id").agg(
         *(
@@ -32,18 +38,16 @@ def zone_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
             for end, name in ((PICKUP_ZONE, "rides_out"), (DROPOFF_ZONE, "rides_in"))
         )
     )
-    moves = cut_lineage(_cab_moves(routes, zones, damping))
-    scores = zones.select(F.col("location_id").cast("long").alias("node"), F.lit(1.0).alias("score"))
+    moves = materialize(_cab_moves(routes, zones, damping))
+    # Beyond that size, scores are already partitioned by node and the moves' shuffle is reused.
+    moves = F.broadcast(moves) if fits_broadcast(moves) else moves
+    scores = zones.selectExpr("bigint(location_id) AS node", "1d AS score")
+    received = F.sum(F.col("score") * F.col("chance")).alias("score")
     while True:
         before = scores.withColumnRenamed("score", "before")
         for _ in range(_STEPS_PER_CHECK):
-            # Scores are already partitioned by node, and the moves' shuffle is reused.
-            scores = (
-                moves.join(scores.hint("shuffle_hash"), "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
-        scores = cut_lineage(scores)
+            scores = scores.join(moves, "node").groupBy(F.col("target").alias("node")).agg(received)
+        scores = unsplit_if_small(materialize(scores))
         moved = F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")
         if scores.join(before, "node").where(moved).isEmpty():
             break
@@ -68,7 +72,7 @@ def _cab_moves(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame
         routes.select(*ROUTE, damping * share)
         .union(zones.select(zone, dispatch, no_fare))
         .union(zones.select(dispatch, zone, F.lit((1 - wait) / max(zones.count(), 1))))
-        .union(routes.sparkSession.range(1, numPartitions=1).select(dispatch, dispatch, F.lit(wait)))
+        .union(zones.limit(1).select(dispatch, dispatch, F.lit(wait)))
         .toDF("node", "target", "chance")
     )
 
@@ -104,7 +108,7 @@ def fastest_paths(rides: DataFrame, min_rides: int = 3) -> DataFrame:
             .where(F.col("from_zone") != F.col("to_zone"))
             .select(*pair, (F.col("link_sec") + F.col("best_sec")).alias("best_sec"), "next_zone")
         )
-        merged = cut_lineage(
+        merged = materialize(
             paths.withColumn("before_sec", F.col("best_sec"))
             .unionByName(longer, allowMissingColumns=True)
             .groupBy(pair)
@@ -136,19 +140,30 @@ def balanced_flows(rides: DataFrame, sweeps: int = 20) -> DataFrame:
     def totals(keys: tuple[str, ...], name: str) -> DataFrame:
         return actual.groupBy(*keys).agg(F.sum("actual_trips").cast("double").alias(name))
 
-    pattern = materialize(totals(ROUTE, "estimated_trips"))
+    pattern = materialize(totals(ROUTE, _ESTIMATE))
     flows = (
         totals((day, PICKUP_ZONE), "pickups")
         .join(pattern, PICKUP_ZONE)
         .join(totals((day, DROPOFF_ZONE), "dropoffs"), [day, DROPOFF_ZONE])
         .join(actual, [day, *ROUTE], "left")
+        .fillna(0, ["actual_trips"])
     )
+    scalings = [(PICKUP_ZONE, "pickups"), (DROPOFF_ZONE, "dropoffs")] * sweeps
     if fits_broadcast(pattern):
-        # A day has no more rows than the pattern. With each day in one task no sweep shuffles.
-        flows = flows.repartition(rides.sparkSession.sparkContext.defaultParallelism, day)
-    estimate = F.col("estimated_trips")
-    for _ in range(sweeps):
-        for zone, target in ((PICKUP_ZONE, "pickups"), (DROPOFF_ZONE, "dropoffs")):
-            current = F.sum(estimate).over(Window.partitionBy(zone, day))
-            flows = flows.withColumn("estimated_trips", estimate * F.col(target) / current)
-    return flows.select(day, *ROUTE, estimate, F.zeroifnull("actual_trips").alias("actual_trips"))
+        # A day has no more rows than the pattern, so one task can take it through all sweeps.
+        by_day = flows.repartition(rides.sparkSession.sparkContext.defaultParallelism, day)
+        flows = by_day.groupBy(day).applyInPandas(_day_fitter(scalings), flows.schema)
+    else:
+        for zone, target in scalings:
+            current = F.sum(_ESTIMATE).over(Window.partitionBy(zone, day))
+            flows = flows.withColumn(_ESTIMATE, F.col(_ESTIMATE) * F.col(target) / current)
+    return flows.select(day, *ROUTE, _ESTIMATE, "actual_trips")
+
+
+def _day_fitter(scalings: list[tuple[str, str]]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def fit(routes: pd.DataFrame) -> pd.DataFrame:
+        for zone, target in scalings:
+            routes[_ESTIMATE] *= routes[target] / routes.groupby(zone)[_ESTIMATE].transform("sum")
+        return routes
+
+    return fit

@@ -17,7 +17,15 @@ from cabflow.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (csv_ingest, ride_topic, topic_readers, publishing, ride_streams, ride_history, predictions)
+_MODULES = (
+    csv_ingest,
+    ride_topic,
+    topic_readers,
+    publishing,
+    ride_streams,
+    ride_history,
+    predictions,
+)
 
 
 def all_plans() -> dict[str, Plan]:

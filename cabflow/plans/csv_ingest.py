@@ -43,7 +43,7 @@ def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_rides_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each well-formed CSV line as a framed Avro ride keyed by vendor; list the messages."""
+    """Publish each well-formed CSV line as a framed Avro ride, keyed by vendor."""
     work = Workspace(spark, data_dir, "publish_rides_from_csv")
     topic = work.new_topic(RIDE_TOPIC)
     load_csv(work.table("ride_csv_lines"), ride_publisher(topic, work.registry), work.quarantine)

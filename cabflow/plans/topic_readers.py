@@ -128,6 +128,12 @@ def frame_schema_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.schema_id_counts(_both_topics(spark, data_dir), registered)
 
 
+def misread_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rides that assuming the latest schema loses, garbles or invents."""
+    work = Workspace(spark, data_dir, "misread_messages")
+    return topic_health.misreadings(work.ride_topic.read(), work.registry, RIDE_TOPIC)
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition for lost offsets, redeliveries and clocks that run backward."""
     return topic_health.offset_audit(_both_topics(spark, data_dir))

@@ -21,8 +21,9 @@ def struct_of(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-# Default topic names: the ride feed and the four results computed from it.
+# Default topic names: the ride feed, its replay, and the four results computed from it.
 RIDE_TOPIC = "rides_avro"
+REPLAY_TOPIC = "rides_replay"
 ROUTE_STATS_TOPIC = "trip_stats"
 PICKUP_COUNTS_TOPIC = "trip_pick_up_count_window"
 DROPOFF_COUNTS_TOPIC = "trip_drop_off_count_window"

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.operators.skew import join_lookup
+from cabflow.operators.sizing import join_lookup
 from cabflow.sources.filesystem import materialize
 from cabflow.sources.sinks import cached
 from cabflow.sources.tables import batch_bytes

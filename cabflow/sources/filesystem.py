@@ -23,6 +23,9 @@ class Folder:
     def is_on_local_disk(self) -> bool:
         return self._fs.getScheme() == "file"
 
+    def shares_file_system(self, other: "Folder") -> bool:
+        return self._fs.getUri() == other._fs.getUri()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -73,7 +76,6 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cabflow-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
 
@@ -83,14 +85,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/cabflow/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """As ``cut_lineage``, but as Parquet: its size is known and readers can prune columns."""
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    This cuts their lineage and makes their size known.
+    """
     path = new_work_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

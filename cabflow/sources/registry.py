@@ -70,6 +70,16 @@ class SchemaRegistry(ABC):
         known = [version for version in self.versions(subject) if version.layout == layout]
         return known[-1] if known else self._add(subject, schema_text)
 
+    def share(self, source_topic: str, target_topic: str) -> None:
+        """Register a topic's schemas for another, so that messages copied there stay readable."""
+        for subject in (key_subject, value_subject):
+            # The same text keeps its id under any subject.
+            newest = {v.schema_id: v for v in self.versions(subject(source_topic))}
+            present = self.layouts(subject(target_topic))
+            for version in sorted(newest.values(), key=lambda version: version.version_no):
+                if version.schema_id not in present:
+                    self._add(subject(target_topic), version.schema_text)
+
 
 class TableRegistry(SchemaRegistry):
     """A registry kept as a Parquet table under ``path``.
@@ -91,8 +101,9 @@ class TableRegistry(SchemaRegistry):
 
     def _add(self, subject: str, schema_text: str) -> SchemaVersion:
         known = self._all_versions()
+        new_id = max((v.schema_id for v in known), default=0) + 1
         added = SchemaVersion(
-            schema_id=max((v.schema_id for v in known), default=0) + 1,
+            schema_id=next((v.schema_id for v in known if v.schema_text == schema_text), new_id),
             subject=subject,
             version_no=max((v.version_no for v in known if v.subject == subject), default=0) + 1,
             schema_text=schema_text,

@@ -1,15 +1,17 @@
 """Sinks that print rows or hand them on to other sinks."""
 
 import sys
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.times import LOCAL_ZONE
-from cabflow.sources.stores import CommitFolder, Sink
+from cabflow.sources.stores import AppendLog, CommitFolder, Sink
 
 
 @contextmanager
@@ -65,3 +67,51 @@ class Tee:
         with cached(rows):
             taken = [sink.write(rows, label) for sink in self.sinks]
         return any(taken)
+
+
+class Branch(NamedTuple):
+    """A sink, the columns it is given, and the rows it takes; without a condition, all the rest."""
+
+    sink: Sink
+    columns: Sequence[str]
+    condition: Column | None = None
+
+
+class Fork:
+    """Sends each row to the first branch that takes it.
+
+    If all sinks are logs on one file system, one partitioned write fills them all, and their files
+    then share one set of columns. Otherwise each sink computes the rows for itself.
+    """
+
+    def __init__(self, *branches: Branch):
+        self.branches = branches
+
+    def write(self, rows: DataFrame, label: str | None = None) -> bool:
+        choices = (
+            F.lit(number) if branch.condition is None else F.when(branch.condition, number)
+            for number, branch in enumerate(self.branches)
+        )
+        routed = rows.withColumn("branch", F.coalesce(*choices))
+        shares = [
+            (branch.sink, routed.where(f"branch = {number}").select(*branch.columns))
+            for number, branch in enumerate(self.branches)
+        ]
+        if not self._are_neighbouring_logs():
+            return any([sink.write(share, label) for sink, share in shares])
+        if all(log.has(label) for log, _ in shares):
+            return False
+        staged = self.branches[0].sink.folder / f"_fork-{uuid.uuid4().hex}"
+        routed.dropna(subset="branch").write.partitionBy("branch").parquet(staged.path)
+        taken = [
+            log.adopt((staged / f"branch={number}").create(), share, label)
+            for number, (log, share) in enumerate(shares)
+        ]
+        return any(taken)
+
+    def _are_neighbouring_logs(self) -> bool:
+        sinks = [branch.sink for branch in self.branches]
+        return all(
+            isinstance(sink, AppendLog) and sink.folder.shares_file_system(sinks[0].folder)
+            for sink in sinks
+        )

@@ -10,7 +10,7 @@ import datetime
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +34,12 @@ class CommitFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
 
     def commits(self) -> list[str]:
         """The folder names of all writes, oldest first."""
-        return self._folder.names()
+        return self.folder.names()
 
     def has(self, label: str | None) -> bool:
         return any(commit.partition("-")[2] == label for commit in self.commits())
@@ -58,8 +58,8 @@ class CommitFolder:
         if self.has(label):
             return False
         attempt = uuid.uuid4().hex
-        target = self._folder / f"{self.next_number():010d}-{label or attempt}"
-        pending = self._folder / f"_pending-{attempt}"
+        target = self.folder / f"{self.next_number():010d}-{label or attempt}"
+        pending = self.folder.create() / f"_pending-{attempt}"
         write_files(pending.path)
         for name, text in (notes or {}).items():
             pending.write_text(name, text)
@@ -69,22 +69,25 @@ class CommitFolder:
     def note(self, name: str) -> str:
         """A text file of the newest commit; empty if there is no commit."""
         commits = self.commits()
-        return (self._folder / commits[-1]).read_text(name) if commits else ""
+        return (self.folder / commits[-1]).read_text(name) if commits else ""
 
 
 class _ParquetStore(CommitFolder):
-    """Commits carry their schema, so opening one runs no job and an empty one has columns."""
+    """A commit names its columns and the older parts that it builds on, so opening runs no job."""
 
-    _SCHEMA_FILE = "_schema.json"
+    _COMMIT_FILE = "_commit.json"
 
-    def _schema_note(self, rows: DataFrame) -> dict[str, str]:
-        return {self._SCHEMA_FILE: rows.schema.json()}
+    def _describe(self, rows: DataFrame, beneath: Sequence[str] = ()) -> dict[str, str]:
+        description = {"schema": rows.schema.jsonValue(), "beneath": beneath}
+        return {self._COMMIT_FILE: json.dumps(description)}
+
+    def _description(self) -> dict[str, Any]:
+        return json.loads(self.note(self._COMMIT_FILE) or "{}")
 
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:
-        schema = self.note(self._SCHEMA_FILE)
-        if not schema:
+        if not (description := self._description()):
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+        reader = self.spark.read.schema(StructType.fromJson(description["schema"]))
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
 
@@ -94,7 +97,12 @@ class AppendLog(_ParquetStore):
     def write(
         self, rows: DataFrame, label: str | None = None, notes: Mapping[str, str] | None = None
     ) -> bool:
-        return self.commit(rows.write.parquet, label, {**self._schema_note(rows), **(notes or {})})
+        return self.commit(rows.write.parquet, label, {**self._describe(rows), **(notes or {})})
+
+    def adopt(self, files: Folder, rows: DataFrame, label: str | None = None) -> bool:
+        """As ``write``, for rows that already lie in ``files`` on the same file system."""
+        notes = self._describe(rows)
+        return self.commit(lambda path: files.move_to(Folder(self.spark, path)), label, notes)
 
     def read(self) -> DataFrame:
         return self._read_parts(self.live_commits())
@@ -114,11 +122,10 @@ class Snapshot(AppendLog):
 class KeyedTable(_ParquetStore):
     """A table with one row per key. A write upserts its rows and costs only what they cost.
 
-    Writes are kept side by side and the newest wins when the table is read. After
-    ``compact_every`` of them they are folded into one, which bounds the readers' work.
+    Writes are kept side by side and the newest wins when the table is read. When there are over
+    ``compact_every`` of them the recent ones are folded into one, which bounds the readers' work.
     """
 
-    _COMPACTED = "compacted"
     _VERSION = "_version"
 
     def __init__(
@@ -130,13 +137,22 @@ class KeyedTable(_ParquetStore):
 
     def write(self, rows: DataFrame, label: str | None = None) -> bool:
         """Upsert rows whose keys are distinct; null keys match each other."""
-        written = self._add_version(rows, label)
-        if len(self.live_commits()) > self.compact_every:
-            self._add_version(self.read(), f"{self.next_number()}-{self._COMPACTED}")
+        written = self._add_version(rows, label, beneath=self.live_commits())
+        if len(live := self.live_commits()) > self.compact_every:
+            # A commit is only rewritten once those after it have together grown to its size.
+            sizes = [(self.folder / commit).size_in_bytes() for commit in live]
+            first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), 0)
+            self._add_version(self._newest_rows(live[first:]), None, beneath=live[:first])
         return written
 
     def read(self) -> DataFrame:
-        commits = self.live_commits()
+        return self._newest_rows(self.live_commits())
+
+    def live_commits(self) -> list[str]:
+        """The commits that make up the current content. Others may be expired."""
+        return [*self._description().get("beneath", ()), *self.commits()[-1:]]
+
+    def _newest_rows(self, commits: Sequence[str]) -> DataFrame:
         rows = self._read_parts(commits)
         columns = [name for name in rows.columns if name != self._VERSION]
         if len(commits) > 1:
@@ -146,15 +162,9 @@ class KeyedTable(_ParquetStore):
             )
         return rows.select(columns)
 
-    def live_commits(self) -> list[str]:
-        """The last folded commit and those after it. Older ones may be expired."""
-        commits = self.commits()
-        folded = [at for at, name in enumerate(commits) if name.endswith(self._COMPACTED)]
-        return commits[max(folded, default=0) :]
-
-    def _add_version(self, rows: DataFrame, label: str | None) -> bool:
+    def _add_version(self, rows: DataFrame, label: str | None, beneath: Sequence[str]) -> bool:
         rows = rows.withColumn(self._VERSION, F.lit(self.next_number()).cast("long"))
-        return self.commit(rows.write.parquet, label, self._schema_note(rows))
+        return self.commit(rows.write.parquet, label, self._describe(rows, beneath))
 
 
 class DayTable(_ParquetStore):
@@ -170,7 +180,7 @@ class DayTable(_ParquetStore):
             for day in days:
                 Folder(self.spark, f"{path}/day={day}").create()
 
-        return self.commit(write_files, label, self._schema_note(rows))
+        return self.commit(write_files, label, self._describe(rows, beneath=self.live_parts()))
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """All rows, or those of some days without touching the files of the others."""
@@ -178,8 +188,8 @@ class DayTable(_ParquetStore):
 
     def live_parts(self, days: Collection[Day] | None = None) -> list[str]:
         """The subfolder that holds each day's current rows. Others may be expired."""
-        newest = {
-            part: commit for commit in self.commits() for part in (self._folder / commit).names()
-        }
+        newest = {part.partition("/")[2]: part for part in self._description().get("beneath", ())}
+        for commit in self.commits()[-1:]:
+            newest |= {day: f"{commit}/{day}" for day in (self.folder / commit).names()}
         wanted = newest.keys() if days is None else newest.keys() & {f"day={d}" for d in days}
-        return [f"{newest[part]}/{part}" for part in sorted(wanted)]
+        return [newest[day] for day in sorted(wanted)]

@@ -18,6 +18,7 @@ from cabflow.sources.stores import CommitFolder, Sink
 from cabflow.sources.tables import stream_parquet
 
 _CREATE_TIME = 0
+_BATCH_MESSAGES_PER_CORE = 2_000_000
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
@@ -94,8 +95,10 @@ class KafkaTopic:
         return from_kafka_records(self.spark.read.load(format="kafka", **options), headers)
 
     def read_stream(self) -> DataFrame:
-        records = self.spark.readStream.load(format="kafka", **self._read_options())
-        return from_kafka_records(records)
+        # Without a limit, the first batch would be the topic's whole backlog.
+        batch = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": str(batch)} | self._read_options()
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
     def write(self, rows: DataFrame, label: str | None = None) -> bool:
         options = self._connection() | {"topic": self.name}

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.rides import is_positive
 from cabflow.functions.times import WATERMARK_SECONDS, add_seconds, seconds_between
+from cabflow.operators.history import last_arrival
 from cabflow.operators.lateness import unusable_time_reason
-from cabflow.operators.skew import join_summary, salts_used, with_earlier_max, with_salt
+from cabflow.operators.skew import with_earlier_max
 from cabflow.operators.split import split_by_reason
 from cabflow.schemas import DROPOFF, TRIP_IDENTITY
-from cabflow.sources.sinks import Through, cached
+from cabflow.sources.sinks import Branch, Fork, Tee, Through
 from cabflow.sources.stores import Sink, Snapshot
 from cabflow.streaming.runner import Output
 
+_FRONT = "vendor_front"
+
 # Copies of one charge are spread over this many keys of the join's state.
 _CHARGE_SALTS = 16
 
@@ -52,38 +55,35 @@ class _LateRideRouter:
         # The fronts are committed last, so a half-finished batch is redone from the old ones.
         if self.fronts.has(label):
             return False
-        no_vendor = F.when(F.col("vendor_id").isNull(), "null_vendor")
-        usable, unusable = split_by_reason(rows, F.coalesce(no_vendor, unusable_time_reason(DROPOFF)))
-        self.quarantine.write(unusable, label)
-        is_late = F.coalesce(
-            add_seconds(DROPOFF, self.grace_seconds) < F.col("vendor_front"), F.lit(False)
-        )
-        behind = seconds_between(DROPOFF, "vendor_front")
-        with cached(self._with_fronts(usable)) as judged:
-            self.late.write(judged.where(is_late).withColumn("behind_sec", behind), label)
-            self.on_time.write(judged.where(~is_late).drop("vendor_front"), label)
-            return self.fronts.write(self._fronts_after(judged), label)
-
-    def _with_fronts(self, rides: DataFrame) -> DataFrame:
-        keys = ["vendor_id", "received_at"]
-        salted = with_salt(rides, ["record_id"])
-        instants = salted.groupBy(keys).agg(F.max(DROPOFF).alias("top"), salts_used())
-        if self.fronts.commits():
-            # The batch may go on at the very instant at which the last one ended.
-            just_before = F.timestamp_micros(F.unix_micros("received_at") - 1)
-            carried = F.stack(F.lit(2), just_before, "vendor_front", "received_at", DROPOFF)
-            earlier = self.fronts.read().select("vendor_id", carried.alias("received_at", "top"))
-            instants = instants.unionByName(earlier, allowMissingColumns=True)
-        instants = with_earlier_max(instants, ["vendor_id"], "received_at", "top", "vendor_front")
-        return join_summary(salted, instants, keys).select(*rides.columns, "vendor_front")
-
-    def _fronts_after(self, judged: DataFrame) -> DataFrame:
-        """Per vendor: its last arrival, its front just before that, and its greatest dropoff."""
-        marks = ("received_at", "vendor_front", DROPOFF)
-        seen = judged.select("vendor_id", *marks)
+        reason = F.when(F.col("vendor_id").isNull(), "null_vendor")
+        seen, unusable = split_by_reason(rows, reason.otherwise(unusable_time_reason(DROPOFF)))
         if self.fronts.commits():
-            seen = seen.unionByName(self.fronts.read())
-        return seen.groupBy("vendor_id").agg(*(F.max(mark).alias(mark) for mark in marks))
+            seen = seen.unionByName(self.fronts.read(), allowMissingColumns=True)
+        judged = (
+            with_earlier_max(seen, ["vendor_id"], ["record_id"], "received_at", DROPOFF, _FRONT)
+            .dropna(subset="record_id")
+            .withColumn("behind_sec", seconds_between(DROPOFF, _FRONT))
+        )
+        is_late = add_seconds(DROPOFF, self.grace_seconds) < F.col(_FRONT)
+        Fork(
+            Branch(self.quarantine, [*rows.columns, "reason"], F.col("reason").isNotNull()),
+            Branch(self.late, judged.columns, is_late),
+            Branch(self.on_time, rows.columns),
+        ).write(judged.unionByName(unusable, allowMissingColumns=True), label)
+        return self.fronts.write(_fronts_after(seen), label)
+
+
+def _fronts_after(seen: DataFrame) -> DataFrame:
+    """Up to two rows per vendor that stand for all its rides so far.
+
+    The last instant is kept apart, because the next batch may go on at that very instant.
+    """
+    just_before_last = F.timestamp_micros(F.unix_micros(last_arrival(seen)) - 1)
+    return (
+        seen.withColumn("received_at", F.greatest("received_at", just_before_last))
+        .groupBy("vendor_id", "received_at")
+        .agg(F.max(DROPOFF).alias(DROPOFF))
+    )
 
 
 def vendor_silences(rides: DataFrame, alerts: Sink, quiet_seconds: int = 600) -> list[Output]:
@@ -98,17 +98,17 @@ def vendor_silences(rides: DataFrame, alerts: Sink, quiet_seconds: int = 600) ->
 
     def silences(known: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("vendor_id").orderBy("last_seen")
-        until = F.coalesce("resumed_at", "now")
+        until = F.coalesce("resumed_at", known.select(F.max("last_seen")).scalar())
         return (
-            known.withColumn("now", F.max("last_seen").over(Window.partitionBy()))
-            .where(F.col("vendor_id").isNotNull())
+            known.where(F.col("vendor_id").isNotNull())
             .withColumn("resumed_at", F.lead("session_window.start").over(in_order))
             .where(until > add_seconds("last_seen", quiet_seconds))
             .withColumn("silent_sec", seconds_between("last_seen", until))
             .select("vendor_id", "last_seen", "resumed_at", "silent_sec")
         )
 
-    return [Output("vendor_spells", spells, "complete", Through(silences, alerts))]
+    # The spells are read twice, and the tee keeps that from running the stateful step twice.
+    return [Output("vendor_spells", spells, "complete", Tee(Through(silences, alerts)))]
 
 
 def match_reversals(rides: DataFrame, log: Sink, within_hours: int = 24) -> list[Output]:

@@ -21,8 +21,9 @@ from cabflow.schemas import (
 from cabflow.sources.csv_files import number_lines, watch_csv_folder
 from cabflow.sources.filesystem import Folder
 from cabflow.sources.registry import SchemaRegistry, SchemaVersion, value_subject
-from cabflow.sources.sinks import Tee, Through
+from cabflow.sources.sinks import Branch, Fork, Through
 from cabflow.sources.stores import Sink
+from cabflow.sources.tables import stream_parquet
 from cabflow.sources.topics import Topic
 from cabflow.streaming.runner import Output
 
@@ -32,10 +33,7 @@ def dead_letters(topic: Topic, registry: SchemaRegistry, passed: Sink, dead: Sin
     layouts = registry.layouts(value_subject(topic.name))
     inspected = inspect_values(topic.read_stream(), layouts).drop("record")
     readable = F.col("reason").isNull()
-    sink = Tee(
-        Through(lambda batch: batch.where(readable).select(MESSAGE_SCHEMA.names), passed),
-        Through(lambda batch: batch.where(~readable), dead),
-    )
+    sink = Fork(Branch(passed, MESSAGE_SCHEMA.names, readable), Branch(dead, inspected.columns))
     return [Output("validation", inspected, "append", sink)]
 
 
@@ -56,6 +54,11 @@ class LandingTable:
     def read(self) -> DataFrame:
         return self._read([self._folder.path])
 
+    def read_stream(self) -> DataFrame:
+        """The rides as they land, without their ``landing_day``."""
+        rides = stream_parquet(self._folder.spark, self._folder.path, self.SCHEMA)
+        return rides.drop("landing_day")
+
     def land(self, messages: DataFrame, version: SchemaVersion) -> None:
         """Append the messages that the table does not hold yet.
 
@@ -115,7 +118,8 @@ class _Lander:
 
 def load_csv_folder(spark: SparkSession, path: str, rides: Sink, quarantine: Sink) -> list[Output]:
     """Load each CSV file that appears in a folder once. Files must be moved in whole."""
-    return [Output("csv_files", watch_csv_folder(spark, path), "append", _Loader(rides, quarantine))]
+    text = watch_csv_folder(spark, path)
+    return [Output("csv_files", text, "append", _Loader(rides, quarantine))]
 
 
 @dataclass(frozen=True)

@@ -2,12 +2,12 @@
 
 import logging
 import threading
-import time
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ DEFAULT_TRIGGER = "1 second"
 
 _log = logging.getLogger(__name__)
 _settings_lock = threading.Lock()
-_POLL_SECONDS = 0.01
+_POLL_SECONDS = 0.2
 
 # State lives off the heap, and a commit uploads only what changed.
 _STREAM_DEFAULTS = {
@@ -26,6 +26,8 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Tasks merge their own rows into sessions first, so a busy key shuffles few rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Unlike the default INT96, this type has the statistics that let readers skip files.
@@ -92,7 +94,8 @@ def supervise(queries: Sequence[StreamingQuery], until_all_end: bool) -> None:
     """Wait for the first or the last of these queries to end, and report each end."""
     active = list(queries)
     while active and (until_all_end or len(active) == len(queries)):
-        time.sleep(_POLL_SECONDS)
+        with suppress(StreamingQueryException):
+            active[0].awaitTermination(_POLL_SECONDS)
         for query in [query for query in active if not query.isActive]:
             active.remove(query)
             if (error := query.exception()) is not None:

@@ -48,7 +48,8 @@ def flat(row: dict) -> dict:
     """A row with ``window_start`` and ``window_end`` in the place of its window."""
     flattened = {}
     for name, value in row.items():
-        bounds = {f"window_{edge}": time for edge, time in value.items()} if name == "window" else {}
+        edges = value if name == "window" else {}
+        bounds = {f"window_{edge}": time for edge, time in edges.items()}
         flattened |= bounds or {name: value}
     return flattened
 
@@ -114,7 +115,10 @@ def csv_rides(lines: Rows) -> Rows:
         # Python's reader would take a carriage return for the end of the line.
         cells = next(csv.reader([line["line_text"].replace("\r", "?")]))
         try:
-            ride = {f.name: _typed(cells[at], f.dataType.typeName()) for at, f in enumerate(RIDE_SCHEMA)}
+            ride = {
+                field.name: _typed(cells[at], field.dataType.typeName())
+                for at, field in enumerate(RIDE_SCHEMA)
+            }
         except (IndexError, ValueError):
             continue
         if line["line_no"] != 1:

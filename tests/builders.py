@@ -29,8 +29,9 @@ def at(minutes: float = 0, seconds: float = 0) -> datetime.datetime:
 
 def ride(end: float = 20, minutes: float = 10, route: tuple = (1, 2), **changes: Any) -> dict:
     """A faultless ride that ends, and is received, ``end`` minutes after ``START``."""
-    values = (1, at(end - minutes), at(end), 1, 2.5, 1, "N", *route, 1, 9.0, 0.5, 0.5, 2.0, 0.0)
-    return {"received_at": at(end), **dict(zip(RIDE_FIELDS, (*values, 0.25, 14.75, 2.5))), **changes}
+    trip = (1, at(end - minutes), at(end), 1, 2.5, 1, "N", *route, 1)
+    amounts = (9.0, 0.5, 0.5, 2.0, 0.0, 0.25, 14.75, 2.5)
+    return {"received_at": at(end), **dict(zip(RIDE_FIELDS, (*trip, *amounts))), **changes}
 
 
 def numbered(rides: Iterable[dict]) -> list[dict]:
@@ -107,7 +108,8 @@ REGISTRY_ROWS = [
         (OLD_ID, "rides_avro-value", 1),
         (LATEST_ID, "rides_avro-value", 2),
         (WIDE_ID, "rides_avro-value", 3),
-        (LATEST_ID, "rides_copy-value", 9),
+        (KEY_ID, "rides_replay-key", 1),
+        (LATEST_ID, "rides_replay-value", 9),
         (STATS_ID, "trip_stats_window-value", 1),
     )
 ]
@@ -129,5 +131,8 @@ def add_file(folder: Path, table: str, rows: list[dict]) -> str:
     """Add one Parquet file of rows to a table in a data folder, and return the table's path."""
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"part-{len(list(path.iterdir()))}.parquet")
+    name = f"part-{len(list(path.iterdir()))}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(arrow_table(table, rows), folder / name)
+    (folder / name).rename(path / name)
     return str(path)

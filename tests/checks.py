@@ -1,10 +1,11 @@
-"""Reading tables without Spark, and comparing results."""
+"""Reading tables without Spark, comparing results, and making jobs fail."""
 
 import io
 import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
 from contextlib import redirect_stdout
+from dataclasses import dataclass
 from functools import cache
 from typing import Any
 
@@ -13,11 +14,26 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from cabflow.sources.stores import Sink
 from cabflow.sources.tables import TABLE_SCHEMAS, table_path
 
 Rows = list[dict[str, Any]]
 
 
+@dataclass(frozen=True)
+class Crash:
+    """A sink that fails, after it has let another take the batch if there is one."""
+
+    MESSAGE = "a crash that the test arranged"
+
+    after: Sink | None = None
+
+    def write(self, rows: DataFrame, label: str | None = None) -> bool:
+        if self.after is not None:
+            self.after.write(rows, label)
+        raise RuntimeError(self.MESSAGE)
+
+
 @cache
 def _table(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(table_path(data_dir, name))

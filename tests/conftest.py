@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cabflow.plans.workspace import Workspace
 from tests import builders, edge_cases
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+# Tests run many tiny queries, which don't repay the optimizing compiler or large memory pages.
+QUICK_QUERIES = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,9 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Tests run many short queries, which don't repay the optimizing compiler.
-        .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_QUERIES)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -73,12 +80,15 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     before = {}
 
     def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

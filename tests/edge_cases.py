@@ -23,7 +23,8 @@ def _seconds(seconds: float) -> datetime.timedelta:
 
 
 def _ride(draw: random.Random) -> dict:
-    end = draw.choice([0, 1, 2, 4, 6, 7, 8]) * DAY + draw.choice([-30, -1, 0, 1, 10, 20, 30, 31, 60])
+    midnight = draw.choice([0, 1, 2, 4, 6, 7, 8]) * DAY
+    end = midnight + draw.choice([-30, -1, 0, 1, 10, 20, 30, 31, 60])
     ride = builders.ride(end, route=(draw.choice(_ZONES), draw.choice(_ZONES)))
     ride["received_at"] += _seconds(draw.choice([0, 0, 0, 60, 60.001, 600, -5, 3 * 86_400]))
     ride[DROPOFF] -= draw.choice([0, 0, 0, 1]) * _TICK
@@ -99,7 +100,8 @@ def ride_messages() -> list[dict]:
 def _damaged(value: bytes) -> list[bytes | None]:
     header, body = value[:5], value[5:]
     cut = [None, b"", value[:4], header, value[:-1]]
-    return [*cut, b"\xff" + value[1:], b"\0\xff\xff\xff\xff" + body, header + b"\xff" * 40, value * 2]
+    wrong = [b"\xff" + value[1:], b"\0\xff\xff\xff\xff" + body, header + b"\xff" * 40]
+    return [*cut, *wrong, value * 2]
 
 
 def stat_messages() -> list[dict]:
@@ -146,7 +148,10 @@ def commits() -> list[dict]:
 
 def csv_lines() -> list[dict]:
     cells = {
-        "vendor_id": ["+1", " 01 ", '"2"', "0", "2147483647", "2147483648", "1.0", "١", "", "  ", "\t1"],
+        "vendor_id": [
+            *("+1", " 01 ", '"2"', "0", "2147483647"),
+            *("2147483648", "1.0", "١", "", "  ", "\t1"),
+        ],
         PICKUP: [
             *("2024-02-29 23:59:59", "1969-12-31 00:00:00", "2025-02-30 00:00:00"),
             *("2025-03-03 24:00:00", "2025-03-03 00:00:60", "2025-3-3 00:10:00"),
@@ -156,7 +161,10 @@ def csv_lines() -> list[dict]:
             *("5.", ".5", "-0", "1475e-2", " 14.750 ", "1E+3", "1e39", "1e-60", ".", "1e"),
             *("NaN", "Infinity", "1f", "0x10", '"1,204.50"', "1 2", '""'),
         ],
-        "store_and_fwd_flag": ["", " y ", '"a,b"', '"say ""hi"""', '"open', 'a"b', '"a"b"', '""', "Ｎ"],
+        "store_and_fwd_flag": [
+            *("", " y ", '"a,b"', '"say ""hi"""'),
+            *('"open', 'a"b', '"a"b"', '""', "Ｎ"),
+        ],
         "congestion_surcharge": ['2.5,more,"cells', '"2.5', "2.5,", "", "2.5\r"],
     }
     odd = [csv_line(**{name: cell}) for name, values in cells.items() for cell in values]

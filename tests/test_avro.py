@@ -56,7 +56,8 @@ EXAMPLE = {
 }
 
 ints = st.integers(-(1 << 31), (1 << 31) - 1)
-times = st.integers(-(1 << 45), 1 << 45).map(lambda n: plain_avro.EPOCH + n * plain_avro.MILLISECOND)
+millis = st.integers(-(1 << 45), 1 << 45)
+times = millis.map(lambda count: plain_avro.EPOCH + count * plain_avro.MILLISECOND)
 records = st.fixed_dictionaries(
     {
         "number": ints,
@@ -157,7 +158,9 @@ def test_unsupported_column_types_are_refused(spark, column_type):
         derive_schema(StructType.fromDDL(f"fine int, odd {column_type}"), "Any")
 
 
-@pytest.mark.parametrize("avro_type", ["bytes", ["int", "string"], {"type": "map", "values": "int"}])
+@pytest.mark.parametrize(
+    "avro_type", ["bytes", ["int", "string"], {"type": "map", "values": "int"}]
+)
 def test_unsupported_avro_types_are_refused(avro_type):
     with pytest.raises(UnsupportedTypeError):
         parse_layout(json.dumps(record("Odd", field=avro_type)))

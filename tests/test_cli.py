@@ -60,6 +60,8 @@ def test_from_the_topic_to_a_backfilled_table(spark, cabflow, tmp_path):
     for topic in ("valid", "upgraded"):
         cabflow(f"land TOPICS --topic {topic} --output ~/{topic} --checkpoint ~/c/{topic} --once")
         assert spark.read.parquet(str(tmp_path / topic)).dropna(subset=DROPOFF).count() == 2
+    printed = cabflow("stream TOPICS --landed ~/valid --results trip_stats --checkpoint ~/c --once")
+    assert [stats["trip_count"] for stats in printed["trip_stats"]] == [2]
     cabflow("backfill --rides ~/valid --output ~/stats --days 2025-03-03")
     assert DayTable(spark, str(tmp_path / "stats")).read().first().window_trip_count == 2
 
@@ -67,7 +69,8 @@ def test_from_the_topic_to_a_backfilled_table(spark, cabflow, tmp_path):
 def test_a_refused_file_fails_the_load_but_not_the_other_files(spark, cabflow, tmp_path):
     cabflow("load --input ~/csv --output ~/rides --quarantine ~/bad --whole-files", status=1)
     cabflow("watch --input ~/csv --output ~/watched --quarantine ~/bad2 --checkpoint ~/c --once")
-    counts = [AppendLog(spark, str(tmp_path / name)).read().count() for name in ("rides", "watched")]
+    tables = (AppendLog(spark, str(tmp_path / name)) for name in ("rides", "watched"))
+    counts = [table.read().count() for table in tables]
     assert counts == [1, 2]
 
 

@@ -50,7 +50,8 @@ class Tables:
 
     def unchecked_ride(self, message: dict) -> dict:
         body = message["msg_value"] and message["msg_value"][5:]
-        return pick(plain_avro.decode(body, self.registry.latest(RIDE_VALUE)["schema"]), RIDE_FIELDS)
+        latest = self.registry.latest(RIDE_VALUE)["schema"]
+        return pick(plain_avro.decode(body, latest), RIDE_FIELDS)
 
     def readable(self, messages: Rows, needed: tuple[str, ...] = ()) -> Rows:
         decoded = ((row, self.registry.read(row["msg_value"], RIDE_VALUE)) for row in messages)
@@ -223,13 +224,39 @@ def test_partition_key_skew(spark, tables):
             "message_count": len(load),
             "value_bytes": sum(len(row["msg_value"] or b"") for row in load),
             "topic_share": len(load) / len(messages),
-            "mismatch_count": sum(vendor not in (None, r["vendor_id"]) for r in tables.readable(load)),
+            "mismatch_count": sum(
+                vendor not in (None, ride["vendor_id"]) for ride in tables.readable(load)
+            ),
         }
         for (partition, vendor), load in loads.items()
     ]
     assert_same_rows(topic_readers.partition_key_skew(spark, tables.dir), expected)
 
 
+def test_misread_messages(spark, tables):
+    def schema_and_outcome(row: dict) -> tuple:
+        version = tables.registry.named_by(row["msg_value"], RIDE_VALUE)
+        own = tables.registry.read(row["msg_value"], RIDE_VALUE)
+        assumed = tables.unchecked_ride(row)
+        if assumed["vendor_id"] is None:
+            outcome = "lost" if own else "ignored"
+        elif own:
+            outcome = "exact" if str(pick(own, RIDE_FIELDS)) == str(assumed) else "garbled"
+        else:
+            outcome = "invented"
+        return version and version["schema_id"], outcome
+
+    expected = [
+        {
+            **dict(zip(("schema_id", "outcome"), key)),
+            "message_count": len(group),
+            "last_seen": max(row["msg_timestamp"] for row in group),
+        }
+        for key, group in grouped(tables.messages, schema_and_outcome).items()
+    ]
+    assert_same_rows(topic_readers.misread_messages(spark, tables.dir), expected)
+
+
 def test_compact_window_stats(spark, tables):
     expected = [
         pick(newest, (*WINDOW_BOUNDS, *ROUTE, *WINDOW_FIGURES))
@@ -269,7 +296,9 @@ def test_stream_rollup_published_stats(spark, tables):
         return sum(mean * count for mean, count in known) / weight if weight else None
 
     newest = (history[-1] for history in tables.stat_histories)
-    days = grouped(newest, lambda w: (brute_force.local_day(w["window_start"]), *brute_force.route(w)))
+    days = grouped(
+        newest, lambda w: (brute_force.local_day(w["window_start"]), *brute_force.route(w))
+    )
     expected = [
         {
             **dict(zip(("local_day", *ROUTE), key)),
@@ -311,11 +340,25 @@ def test_reconcile_csv_with_topic(spark, tables):
     for ride in tables.csv_rides:
         here, there = sent[fields(ride)], delivered[fields(ride)]
         status = "ok" if there == here else "surplus" if there > here else "short"
-        counts = {"csv_copies": here, "topic_copies": there, "status": status if there else "missing"}
+        status = status if there else "missing"
+        counts = {"csv_copies": here, "topic_copies": there, "status": status}
         expected.append(pick(ride, LINE_POSITION) | counts)
     assert_same_rows(csv_ingest.reconcile_csv_with_topic(spark, tables.dir), expected)
 
 
+def test_republish_landed_rides(spark, tables):
+    expected = [
+        {
+            "record_id": ride["record_id"],
+            "key_hex": as_hex(tables.registry.write(ride, "rides_replay-key")),
+            "value_hex": as_hex(tables.registry.write(ride, "rides_replay-value")),
+        }
+        for ride in tables.rides
+        if None not in ride.values()
+    ]
+    assert_same_rows(publishing.republish_landed_rides(spark, tables.dir), expected)
+
+
 def test_publish_with_derived_schema(spark, tables):
     zones = {zone["location_id"]: zone for zone in table_rows(tables.dir, "taxi_zones")}
     text, double = ["string", "null"], ["double", "null"]

@@ -89,7 +89,8 @@ def test_rows_with_a_null_time_are_quarantined_instead_of_published(work, rides_
 def test_the_ride_reader_accounts_for_every_value_but_null(spark, work):
     # The last three values are damaged on purpose.
     values = [framed(ride()), framed(ride(), OLD_ID), None, b"", framed(ride())[:-1]]
-    messages = builders.frame(spark, "ride_messages", [message(*each) for each in enumerate(values)])
+    rows = [message(offset, value) for offset, value in enumerate(values)]
+    messages = builders.frame(spark, "ride_messages", rows)
     rides, rejected = read_rides(messages, work.registry, RIDE_TOPIC)
     assert rides.select("msg_offset").collect() == [(0,)]
     reasons = dict(rejected.select("msg_offset", "reason").collect())
@@ -112,7 +113,7 @@ def test_a_reader_that_has_caught_up_finds_nothing_pending(spark, work, tmp_path
     commits = builders.frame(spark, "consumer_commits", edge_cases.commits())
     delivered = []
     for run in ("first", "second"):
-        rides, rejects, new = (work.log(f"{run}_{name}") for name in ("rides", "rejects", "commits"))
+        rides, rejects, new = (work.log(f"{run}/{log}") for log in ("rides", "rejects", "commits"))
         resume_reading(work.ride_topic, work.registry, "ride-console", commits, rides, rejects, new)
         commits = new.read()
         delivered.append([not log.read().isEmpty() for log in (rides, rejects)])
