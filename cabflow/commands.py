@@ -2,6 +2,8 @@
 
 import inspect
 import logging
+import signal
+import threading
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
@@ -140,7 +142,15 @@ def _printer(args: Namespace, name: str) -> Printer:
 
 
 def _run(args: Namespace, outputs: list[runner.Output]) -> None:
-    runner.run(outputs, runner.StreamOptions(args.checkpoint, None if args.once else args.trigger))
+    options = runner.StreamOptions(args.checkpoint, None if args.once else args.trigger)
+    stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        runner.run(outputs, options, stop)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def _load_files(args: Namespace, rides: Sink) -> None:
@@ -151,3 +161,4 @@ def _load_files(args: Namespace, rides: Sink) -> None:
                 raise RefusedFilesError(f"refused {refused} file(s); see {args.quarantine}")
         elif not load_csv(lines, rides, _quarantine(args), args.label):
             _log.warning("a load labelled %r was done before, so this one was skipped", args.label)
+    _log.info("%s now holds %d line(s)", args.quarantine, _quarantine(args).read().count())

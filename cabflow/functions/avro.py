@@ -50,7 +50,9 @@ def encode_record(layout: Layout) -> Column:
     It is null if a field is null that the layout gives no null branch.
     """
 
-    def encode_avro(records: pa.Array) -> pa.Array:
-        return avro_arrays.encode(records, layout)
+    def encode_avro(*fields: pa.Array) -> pa.Array:
+        return avro_arrays.encode(pa.StructArray.from_arrays(fields, layout.names), layout)
 
-    return F.arrow_udf(encode_avro, BinaryType())(F.struct(*layout.names).cast(layout.spark_type()))
+    # Spark hands over single columns faster than a struct of them.
+    columns = (F.col(field.name).cast(field.dataType) for field in layout.spark_type())
+    return F.arrow_udf(encode_avro, BinaryType())(*columns)

@@ -1,6 +1,6 @@
 """Reading the ride topic on from where a reader group left off."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.messages import drop_redeliveries, read_rides
@@ -12,6 +12,8 @@ from cabflow.sources.registry import SchemaRegistry
 from cabflow.sources.stores import Sink
 from cabflow.sources.topics import Topic
 
+_PARTITIONS_IN_SCAN_FILTER = 100
+
 
 def resume_reading(
     topic: Topic,
@@ -30,8 +32,9 @@ def resume_reading(
     """
     own = commits.where((F.col("group_name") == group) & (F.col("topic") == topic.name))
     positions = materialize(latest_commits(own).drop("group_name", "topic"))
+    messages = topic.read().where(_not_yet_read(positions))
     unread = (
-        join_lookup(topic.read(), positions, ["partition_id"], "left", spread_by=["msg_offset"])
+        join_lookup(messages, positions, ["partition_id"], "left", spread_by=["msg_offset"])
         .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
         .select(MESSAGE_SCHEMA.names)
     )
@@ -51,3 +54,13 @@ def resume_reading(
             F.greatest(F.max("committed_at"), F.current_timestamp()).alias("committed_at"),
         )
     )
+
+
+def _not_yet_read(positions: DataFrame) -> Column:
+    """A filter by which the scan skips what was read. The join covers any partitions it omits."""
+    furthest = positions.select("partition_id", "next_offset").orderBy(F.desc("next_offset"))
+    tests = (
+        f"(partition_id != {partition} OR msg_offset >= {offset})"
+        for partition, offset in furthest.take(_PARTITIONS_IN_SCAN_FILTER)
+    )
+    return F.expr(" AND ".join(["true", *tests]))

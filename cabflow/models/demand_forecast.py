@@ -21,6 +21,11 @@ from cabflow.schemas import PICKUP, PICKUP_ZONE
 # The city's rhythm weighs as much as this many of a zone's own pickups in an hour.
 _PRIOR_PICKUPS = 2
 
+_FORECAST_COLUMNS = (
+    "location_id long, window_start timestamp_ltz, actual_count long, last_week_count long,"
+    " forecast_count double"
+)
+
 
 def forecast_demand(
     rides: DataFrame, zones: DataFrame, day: datetime.date | None = None, history_days: int = 28
@@ -29,11 +34,12 @@ def forecast_demand(
 
     A zone starts from its share of the city's rhythm on days of the same kind, weekday or
     weekend, and moves toward its own hourly record the more pickups that record has.
-    ``actual_count`` and ``last_week_count`` stand beside the forecast to judge it by.
+    ``actual_count`` and ``last_week_count`` stand beside the forecast to judge it by. Without any
+    rides there is no forecast.
     """
     first_day, last_day = arrival_span(rides)
     if last_day is None:
-        raise ValueError("there are no rides to forecast from")
+        return rides.sparkSession.createDataFrame([], _FORECAST_COLUMNS)
     day = day or last_day
     week_before = day - datetime.timedelta(weeks=1)
     ages = range(1, min(history_days, (day - first_day).days) + 1)

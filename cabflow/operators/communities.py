@@ -44,14 +44,13 @@ def zone_communities(rides: DataFrame, zones: DataFrame, min_gain: float = 0.000
     )
     grouping = _assess(_stored(by_district), edges)
     while True:
+        # Zones move first, because no later step could part groups that were merged too early.
+        while grouping.best_gain > min_gain:
+            grouping = _move_zones(grouping, edges)
         merged = _merge_groups(grouping.zones, edges, min_gain)
-        if not merged.dropna(subset="into").isEmpty():
-            grouping = _assess(merged, edges)
-        elif grouping.best_gain <= min_gain:
+        if merged.dropna(subset="into").isEmpty():
             break
-        else:
-            while grouping.best_gain > min_gain:
-                grouping = _move_zones(grouping, edges)
+        grouping = _assess(merged, edges)
 
     least_zone = F.min("location_id").over(Window.partitionBy("community"))
     return grouping.zones.select("location_id", least_zone.alias("community"), "ride_count")

@@ -85,11 +85,10 @@ def revenue_rollup(rides: DataFrame) -> DataFrame:
             *(F.sum(amount).alias(name) for name, amount in amounts.items()),
         )
     )
-    return (
-        finest.rollup(*keys)
-        .agg(
-            (len(keys) - F.bit_count(F.grouping_id())).alias("depth"),
-            *(F.sum(name).alias(name) for name in ("trip_count", *amounts)),
-        )
-        .select("depth", *keys, "trip_count", *amounts)
-    )
+    sums = [F.sum(name).alias(name) for name in ("trip_count", *amounts)]
+    depth = (len(keys) - F.bit_count(F.grouping_id())).alias("depth")
+    subtotals = finest.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(depth, *sums)
+    # Unlike a rollup's, this row is there even without rides.
+    grand_total = finest.agg(F.lit(0).alias("depth"), *sums).fillna(0, ["trip_count"])
+    report = subtotals.unionByName(grand_total, allowMissingColumns=True)
+    return report.select("depth", *keys, "trip_count", *amounts)

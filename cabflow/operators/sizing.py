@@ -27,13 +27,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
+def tasks_worth(size_in_bytes: int, at_most: int) -> int:
+    """How many tasks this much stored data can repay the start of."""
+    return max(1, min(at_most, size_in_bytes // _BYTES_WORTH_A_TASK))
+
+
 def spread_if_small(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Before costly work per row, deal out an input that is too small to be split over all cores.
 
     Large inputs are left alone, so this never shuffles much.
     """
     size = stored_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    tasks = tasks_worth(size, at_most=rows.sparkSession.sparkContext.defaultParallelism)
     splits = 1 + size // LEAST_SPLIT_BYTES
     return rows.repartition(tasks, *identity) if tasks >= 2 * splits else rows
 

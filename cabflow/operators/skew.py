@@ -10,7 +10,8 @@ from cabflow.functions.times import MICROS_PER_SECOND, floor_div
 
 STAND_IN = "_stand_in"
 
-# No key is split into parts smaller than this.
+# A lane has room for this part of a task's share of the rows, but for no fewer rows than this.
+LANES_PER_TASK = 4
 LEAST_LANE_ROWS = 20_000
 
 _LANE = "_lane"
@@ -22,9 +23,9 @@ class Lanes:
     """Salting for windows, applied only to the keys that need it.
 
     A first pass counts ``rows`` in hash buckets of their ``keys``. The buckets' number depends on
-    the cluster and not on the data, so that pass hardly shuffles. A bucket with over half a task's
-    share is crowded, and its rows are dealt over as many lanes as it takes, by the ``identity``
-    columns that tell them apart. Every other key has a single lane.
+    the cluster and not on the data, so that pass hardly shuffles. A bucket with more rows than a
+    lane has room for is crowded, and its rows are dealt over as many lanes as it takes, by the
+    ``identity`` columns that tell them apart. Every other key has a single lane.
 
     ``window`` sees one lane at a time. What it has to know of the others must be summed up from
     ``crowded`` into a few stand-in rows, which ``fill`` copies into every lane of their key.
@@ -35,7 +36,7 @@ class Lanes:
         self._key_hash = F.xxhash64(*keys)
         bucket = F.pmod(self._key_hash, F.lit(_BUCKETS_PER_TASK * tasks))
         sizes = dict(rows.groupBy(bucket).count().collect())
-        room = max(sum(sizes.values()) / (2 * tasks), LEAST_LANE_ROWS)
+        room = max(sum(sizes.values()) / (LANES_PER_TASK * tasks), LEAST_LANE_ROWS)
         split = [f"{at}L, {math.ceil(size / room)}" for at, size in sizes.items() if size > room]
         self._lanes = F.lit(1)
         if split:

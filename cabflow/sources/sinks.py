@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cabflow.functions.times import LOCAL_ZONE
 from cabflow.sources.stores import AppendLog, CommitFolder, Sink
 
+_BRANCH = "fork_branch"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -92,9 +94,9 @@ class Fork:
             F.lit(number) if branch.condition is None else F.when(branch.condition, number)
             for number, branch in enumerate(self.branches)
         )
-        routed = rows.withColumn("branch", F.coalesce(*choices))
+        routed = rows.withColumn(_BRANCH, F.coalesce(*choices))
         shares = [
-            (branch.sink, routed.where(f"branch = {number}").select(*branch.columns))
+            (branch.sink, routed.where(F.col(_BRANCH) == number).select(*branch.columns))
             for number, branch in enumerate(self.branches)
         ]
         if not self._are_neighbouring_logs():
@@ -102,9 +104,9 @@ class Fork:
         if all(log.has(label) for log, _ in shares):
             return False
         staged = self.branches[0].sink.folder / f"_fork-{uuid.uuid4().hex}"
-        routed.dropna(subset="branch").write.partitionBy("branch").parquet(staged.path)
+        routed.dropna(subset=_BRANCH).write.partitionBy(_BRANCH).parquet(staged.path)
         taken = [
-            log.adopt((staged / f"branch={number}").create(), share, label)
+            log.adopt((staged / f"{_BRANCH}={number}").create(), share, label)
             for number, (log, share) in enumerate(shares)
         ]
         return any(taken)

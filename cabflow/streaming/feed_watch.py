@@ -21,9 +21,6 @@ from cabflow.streaming.runner import Output
 
 _FRONT = "vendor_front"
 
-# Copies of one charge are spread over this many keys of the join's state.
-_CHARGE_SALTS = 16
-
 
 def divert_late_rides(
     rides: DataFrame,
@@ -111,12 +108,15 @@ def vendor_silences(rides: DataFrame, alerts: Sink, quiet_seconds: int = 600) ->
     return [Output("vendor_spells", spells, "complete", Tee(Through(silences, alerts)))]
 
 
-def match_reversals(rides: DataFrame, log: Sink, within_hours: int = 24) -> list[Output]:
+def match_reversals(
+    rides: DataFrame, log: Sink, within_hours: int = 24, salts: int = 16
+) -> list[Output]:
     """Log each reversal when it arrives, and again with every charge that it cancels.
 
     A stream-stream join that forgets charges after ``within_hours``. An outer join would hold
     unmatched reversals back until later rides move the watermark, and lose those at the stream's
-    end; here ``settled_reversals`` shows them at once.
+    end; here ``settled_reversals`` shows them at once. Copies of one charge are spread over
+    ``salts`` keys of the join's state, and each reversal is sent to all of these.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -131,9 +131,9 @@ def match_reversals(rides: DataFrame, log: Sink, within_hours: int = 24) -> list
     reversals = side(rides.where(F.col("total_amount") < 0), "reversal")
     deadline = F.col("charge_at") + F.make_interval(hours=F.lit(within_hours))
     matches = (
-        reversals.withColumn("salt", F.explode(F.lit(list(range(_CHARGE_SALTS)))))
+        reversals.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .join(
-            charges.withColumn("salt", F.pmod(F.hash("charge_id"), F.lit(_CHARGE_SALTS))),
+            charges.withColumn("salt", F.pmod(F.hash("charge_id"), F.lit(salts))),
             [*TRIP_IDENTITY, "refunded_amount", "salt"],
         )
         .where(F.col("reversal_at").between(F.col("charge_at"), deadline))

@@ -32,13 +32,13 @@ class Replay:
 
     def daily_batches(self) -> list[list[str]]:
         """One batch for each day that has not been released yet."""
-        return [[day] for day in self._staged.names()]
+        return [[day] for day in self._staged.names()] or [[]]
 
     def sized_batches(self, at_least: int) -> list[list[str]]:
         """Runs of whole days that suit the cluster's size, for jobs that any cut will do for."""
         days = self._staged.names()
         by_size = math.ceil(self._staged.size_in_bytes() / batch_bytes(self._rows.sparkSession))
-        count = min(len(days), max(at_least, by_size))
+        count = min(len(days), max(at_least, by_size)) or 1
         return [days[n * len(days) // count : (n + 1) * len(days) // count] for n in range(count)]
 
     def release(self, days: Sequence[str]) -> None:
@@ -52,15 +52,18 @@ class Replay:
         batch.move_to(self._feed / name)
 
     def play(
-        self, outputs: Iterable[Output], batches: Iterable[Sequence[str]], checkpoint_root: str
+        self, outputs: Iterable[Output], batches: Sequence[Sequence[str]], checkpoint_root: str
     ) -> None:
         """Start the outputs, give them exactly one micro-batch per batch of days, and stop them.
 
         Spark closes windows one batch after the watermark passed them, so end with an empty
         batch to have the last ones emitted.
         """
+        sizes = (sum((self._staged / day).size_in_bytes() for day in days) for days in batches)
         # Idle batches would move the watermark at moments that depend on timing.
-        options = StreamOptions(checkpoint_root, trigger="0 seconds", idle_batches=False)
+        options = StreamOptions(
+            checkpoint_root, "0 seconds", idle_batches=False, batch_bytes=max(sizes, default=0)
+        )
         with running(outputs, options) as queries:
             for days in batches:
                 self.release(days)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cabflow.operators.sizing import tasks_worth
 from cabflow.sources.filesystem import Folder
 from cabflow.sources.stores import Sink
 
@@ -51,11 +52,13 @@ class StreamOptions:
     Each query keeps its checkpoint in its own subfolder of ``checkpoint_root``. ``trigger`` is
     the time between micro-batches; with ``None`` the queries work off the input that is there
     and end. ``idle_batches`` lets Spark run a batch without input to act on a new watermark.
+    Where ``batch_bytes`` is known in advance, state gets no more partitions than a batch can use.
     """
 
     checkpoint_root: str
     trigger: str | None = DEFAULT_TRIGGER
     idle_batches: bool = True
+    batch_bytes: int | None = None
 
 
 @dataclass(frozen=True)
@@ -68,13 +71,15 @@ class Output:
     sink: Sink
 
 
-def run(outputs: Iterable[Output], options: StreamOptions) -> None:
+def run(
+    outputs: Iterable[Output], options: StreamOptions, stop: threading.Event | None = None
+) -> None:
     """Run the outputs side by side until the input is used up or, under a trigger, one stops.
 
-    If one fails, the others are stopped and its error is raised.
+    If one fails, the others are stopped and its error is raised. Setting ``stop`` ends them all.
     """
     with running(outputs, options) as queries:
-        supervise(queries, until_all_end=options.trigger is None)
+        supervise(queries, until_all_end=options.trigger is None, stop=stop)
 
 
 @contextmanager
@@ -90,10 +95,15 @@ def running(outputs: Iterable[Output], options: StreamOptions) -> Iterator[list[
             query.stop()
 
 
-def supervise(queries: Sequence[StreamingQuery], until_all_end: bool) -> None:
+def supervise(
+    queries: Sequence[StreamingQuery], until_all_end: bool, stop: threading.Event | None = None
+) -> None:
     """Wait for the first or the last of these queries to end, and report each end."""
     active = list(queries)
     while active and (until_all_end or len(active) == len(queries)):
+        if stop is not None and stop.is_set():
+            _log.info("asked to stop; a new run goes on from the checkpoints")
+            return
         with suppress(StreamingQueryException):
             active[0].awaitTermination(_POLL_SECONDS)
         for query in [query for query in active if not query.isActive]:
@@ -132,12 +142,16 @@ def _query_settings(
 ) -> dict[str, str]:
     """What a query needs, and defaults for what the session leaves open."""
     defaults = _STREAM_DEFAULTS | (_LOCAL_DISK_DEFAULTS if checkpoint.is_on_local_disk() else {})
-    # A checkpoint fixes the number of state partitions for good, so a cluster gets room to grow.
-    floor = 1 if checkpoint.is_on_local_disk() else 200
-    partitions = max(floor, spark.sparkContext.defaultParallelism)
-    defaults["spark.sql.shuffle.partitions"] = str(partitions)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    return unset | {"spark.sql.streaming.noDataMicroBatches.enabled": str(options.idle_batches)}
+    # A checkpoint fixes the number of state partitions for good, so a cluster gets room to grow.
+    roomy = max(1 if checkpoint.is_on_local_disk() else 200, spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or roomy)
+    if options.batch_bytes is not None:
+        partitions = tasks_worth(options.batch_bytes, at_most=partitions)
+    return unset | {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(options.idle_batches),
+    }
 
 
 @contextmanager

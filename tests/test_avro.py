@@ -134,12 +134,17 @@ def test_times_are_floored_to_milliseconds(spark):
     assert offsets == [datetime.timedelta(milliseconds=count) for count in (-1, 1)]
 
 
-def test_the_codec_runs_where_this_package_is_not_installed(tmp_path):
-    values = pa.array([EXAMPLE], ARROW_TYPE)
-    task = cloudpickle.dumps((avro_arrays.encode, values, LAYOUT))
-    script = "import pickle, sys; f, *args = pickle.load(sys.stdin.buffer); print(len(f(*args)))"
-    output = subprocess.check_output([sys.executable, "-I", "-c", script], input=task, cwd=tmp_path)
-    assert output.strip() == b"1"
+def test_the_codec_runs_where_this_package_is_not_installed():
+    def round_trip() -> bool:
+        bodies = avro_arrays.encode(pa.array([EXAMPLE], ARROW_TYPE), LAYOUT)
+        decoded = avro_arrays.decode(pa.array([0]), bodies, {0: LAYOUT}, ARROW_TYPE)
+        return decoded.to_pylist() == [EXAMPLE]
+
+    worker = (
+        "import pickle, sys; sys.modules['cabflow'] = None; print(pickle.load(sys.stdin.buffer)())"
+    )
+    task = cloudpickle.dumps(round_trip)
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task).strip() == b"True"
 
 
 def test_derived_schemas_have_the_registered_layouts():

@@ -1,6 +1,9 @@
 """The commands, chained as an operator would chain them. The bad lines are made up."""
 
 import json
+import os
+import signal
+import threading
 
 import pytest
 
@@ -74,6 +77,24 @@ def test_a_refused_file_fails_the_load_but_not_the_other_files(spark, cabflow, t
     assert counts == [1, 2]
 
 
+def test_an_interrupt_ends_a_live_command_cleanly(spark, cabflow, tmp_path):
+    ended = threading.Event()
+
+    def interrupt_after_the_first_batch() -> None:
+        while not ended.wait(0.1):
+            if (tmp_path / "c/csv_files/commits/0").exists():
+                os.kill(os.getpid(), signal.SIGINT)
+                return
+
+    threading.Thread(target=interrupt_after_the_first_batch).start()
+    try:
+        cabflow("watch --input ~/csv --output ~/rides --quarantine ~/bad --checkpoint ~/c")
+    finally:
+        ended.set()
+    assert AppendLog(spark, str(tmp_path / "rides")).read().count() == 2
+    assert spark.streams.active == []
+
+
 def test_plans_are_listed_and_run_by_name(spark, cabflow, tmp_path, small_dir, capsys):
     printed = cabflow(f"run route_stats --data {small_dir}")["route_stats"]
     cabflow(f"run route_stats --data {small_dir} --output ~/result")

@@ -38,9 +38,9 @@ def test_a_key_with_a_third_of_all_rows_is_split_and_no_other(spark):
         "reconcile_csv_with_topic",
     ],
 )
-def test_splitting_crowded_keys_changes_no_result(spark, edge_dir, monkeypatch, set_conf, name):
+def test_splitting_crowded_keys_changes_no_result(spark, edge_dir, monkeypatch, name):
     unsplit = rows_of(all_plans()[name](spark, edge_dir))
-    set_conf("spark.sql.shuffle.partitions", "1000")
+    monkeypatch.setattr(skew, "LANES_PER_TASK", 10_000)
     monkeypatch.setattr(skew, "LEAST_LANE_ROWS", 1)
     assert_same_rows(all_plans()[name](spark, edge_dir), unsplit)
 

@@ -7,6 +7,7 @@ import urllib.request
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType
 
 from cabflow.jobs.publish import publish_table, upgrade_topic
@@ -14,7 +15,7 @@ from cabflow.jobs.read_back import resume_reading
 from cabflow.operators.messages import read_rides
 from cabflow.schemas import DROPOFF, MESSAGE_SCHEMA, RIDE_TOPIC, struct_of
 from cabflow.sources.registry import HttpRegistry, TableRegistry
-from cabflow.sources.topics import from_kafka_records, to_kafka_records
+from cabflow.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
 from tests import builders, edge_cases
 from tests.builders import LATEST_ID, OLD_ID, at, framed, message, record, ride
 from tests.checks import rows_of
@@ -78,6 +79,35 @@ def test_messages_survive_the_shape_of_sparks_kafka_connector(spark):
     assert rows_of(received) == [expected]
 
 
+def test_kafka_is_followed_from_the_earliest_offset_in_bounded_batches(spark, monkeypatch):
+    asked = {}
+
+    def load(_, **options):
+        asked.update(options)
+        place = "topic string, partition int, offset long, timestamp timestamp, timestampType int"
+        return spark.createDataFrame([], f"key binary, value binary, {place}")
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    topic = KafkaTopic(spark, "rides", "broker.invalid:9092", {"minPartitions": "64"})
+    assert topic.read_stream().schema == MESSAGE_SCHEMA
+    assert int(asked.pop("maxOffsetsPerTrigger")) > 0
+    assert asked == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "subscribe": "rides",
+        "startingOffsets": "earliest",
+        "minPartitions": "64",
+    }
+
+
+def test_a_copied_topic_gets_the_schemas_and_ids_of_its_source(work):
+    for _ in range(2):
+        work.registry.share(RIDE_TOPIC, "copy")
+    ids = [version.schema_id for version in work.registry.versions("copy-value")]
+    assert ids == [OLD_ID, builders.WIDE_ID, LATEST_ID]
+    assert work.registry.latest("copy-key").schema_id == builders.KEY_ID
+
+
 def test_rows_with_a_null_time_are_quarantined_instead_of_published(work, rides_of):
     rows = rides_of([ride(), ride(**{DROPOFF: None})]).select("record_id", DROPOFF)
     topic = work.new_topic("ends")
