@@ -32,7 +32,7 @@ class _Check(NamedTuple):
     least_spread: float
 
 
-def _checks() -> dict[str, _Check]:
+def _criteria() -> dict[str, _Check]:
     # asinh works like a logarithm for large values, and also takes zero and negative ones.
     miles, fare = F.asinh("trip_distance"), F.asinh("fare_amount")
     band = F.floor(F.least(miles, F.lit(_MEASURE_LIMIT)) * 2)
@@ -70,7 +70,7 @@ def learn_norms(rides: DataFrame) -> DataFrame:
 
     Measures are counted in narrow bins first, so a context sorts its bins and not its rides.
     """
-    checks = _checks()
+    checks = _criteria()
     readings = F.array(
         *(
             F.struct(
@@ -115,7 +115,7 @@ def score_rides(rides: DataFrame, norms: DataFrame) -> DataFrame:
     ``main_cause`` names the check behind ``anomaly_score``. A ride in a rare context is compared
     with all rides. A check whose inputs are missing has a null score. ``norms`` should be stored.
     """
-    checks = _checks()
+    checks = _criteria()
     one_per_check = norms.where(F.col("context") == _ANY_CONTEXT).collect()
     overall = {row.check: (row.centre, row.spread) for row in one_per_check}
     scored, scores = _with_measures(rides, checks), {}

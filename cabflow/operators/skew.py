@@ -10,8 +10,10 @@ from cabflow.functions.times import MICROS_PER_SECOND, floor_div
 
 STAND_IN = "_stand_in"
 
-# A lane has room for this part of a task's share of the rows, but for no fewer rows than this.
+# Several full lanes make one task's share of the rows, so two that meet don't overload it.
 LANES_PER_TASK = 4
+
+# A key with fewer rows than this is not worth splitting.
 LEAST_LANE_ROWS = 20_000
 
 _LANE = "_lane"

@@ -39,7 +39,7 @@ def zone_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         )
     )
     moves = materialize(_cab_moves(routes, zones, damping))
-    # Beyond that size, scores are already partitioned by node and the moves' shuffle is reused.
+    # Moves that are too many to broadcast are shuffled once, and the steps reuse that shuffle.
     moves = F.broadcast(moves) if fits_broadcast(moves) else moves
     scores = zones.selectExpr("bigint(location_id) AS node", "1d AS score")
     received = F.sum(F.col("score") * F.col("chance")).alias("score")

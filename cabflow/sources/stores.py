@@ -8,6 +8,7 @@ that renames folders atomically.
 
 import datetime
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, Protocol
@@ -44,9 +45,12 @@ class CommitFolder:
     def has(self, label: str | None) -> bool:
         return any(commit.partition("-")[2] == label for commit in self.commits())
 
+    def newest(self) -> str | None:
+        return max(self.commits(), default=None)
+
     def next_number(self) -> int:
-        commits = self.commits()
-        return int(commits[-1].partition("-")[0]) + 1 if commits else 0
+        newest = self.newest()
+        return int(newest.partition("-")[0]) + 1 if newest else 0
 
     def commit(
         self,
@@ -55,6 +59,8 @@ class CommitFolder:
         notes: Mapping[str, str] | None = None,
     ) -> bool:
         """Let ``write_files`` fill a new folder, add small text files, and make it the newest."""
+        if label is not None and not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label may hold only letters, digits and '_.-': {label!r}")
         if self.has(label):
             return False
         attempt = uuid.uuid4().hex
@@ -68,8 +74,8 @@ class CommitFolder:
 
     def note(self, name: str) -> str:
         """A text file of the newest commit; empty if there is no commit."""
-        commits = self.commits()
-        return (self.folder / commits[-1]).read_text(name) if commits else ""
+        newest = self.newest()
+        return (self.folder / newest).read_text(name) if newest else ""
 
 
 class _ParquetStore(CommitFolder):
@@ -81,13 +87,13 @@ class _ParquetStore(CommitFolder):
         description = {"schema": rows.schema.jsonValue(), "beneath": beneath}
         return {self._COMMIT_FILE: json.dumps(description)}
 
-    def _description(self) -> dict[str, Any]:
-        return json.loads(self.note(self._COMMIT_FILE) or "{}")
+    def _description(self, commit: str) -> dict[str, Any]:
+        return json.loads((self.folder / commit).read_text(self._COMMIT_FILE))
 
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:
-        if not (description := self._description()):
+        if (newest := self.newest()) is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(description["schema"]))
+        reader = self.spark.read.schema(StructType.fromJson(self._description(newest)["schema"]))
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
 
@@ -150,7 +156,8 @@ class KeyedTable(_ParquetStore):
 
     def live_commits(self) -> list[str]:
         """The commits that make up the current content. Others may be expired."""
-        return [*self._description().get("beneath", ()), *self.commits()[-1:]]
+        newest = self.newest()
+        return [*self._description(newest)["beneath"], newest] if newest else []
 
     def _newest_rows(self, commits: Sequence[str]) -> DataFrame:
         rows = self._read_parts(commits)
@@ -188,8 +195,9 @@ class DayTable(_ParquetStore):
 
     def live_parts(self, days: Collection[Day] | None = None) -> list[str]:
         """The subfolder that holds each day's current rows. Others may be expired."""
-        newest = {part.partition("/")[2]: part for part in self._description().get("beneath", ())}
-        for commit in self.commits()[-1:]:
-            newest |= {day: f"{commit}/{day}" for day in (self.folder / commit).names()}
-        wanted = newest.keys() if days is None else newest.keys() & {f"day={d}" for d in days}
-        return [newest[day] for day in sorted(wanted)]
+        if (newest := self.newest()) is None:
+            return []
+        parts = {part.partition("/")[2]: part for part in self._description(newest)["beneath"]}
+        parts |= {day: f"{newest}/{day}" for day in (self.folder / newest).names()}
+        wanted = parts.keys() if days is None else parts.keys() & {f"day={day}" for day in days}
+        return [parts[day] for day in sorted(wanted)]

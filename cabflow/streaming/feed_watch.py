@@ -33,8 +33,8 @@ def divert_late_rides(
     """Send rides that end over ``grace_seconds`` behind their vendor's front to ``late``.
 
     The front is the greatest dropoff that the vendor had sent before. It is carried from batch to
-    batch in ``fronts``, one row per vendor, because a stateful operator keyed by vendor would
-    put the largest vendor's whole feed through one task.
+    batch in ``fronts``, because a stateful operator keyed by vendor would put the largest vendor's
+    whole feed through one task.
     """
     router = _LateRideRouter(fronts, on_time, late, quarantine, grace_seconds)
     return [Output("late_rides", rides, "append", router)]
