@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """Its full address, which also holds for clients that lack Hadoop's configuration."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def is_on_local_disk(self) -> bool:
         return self._fs.getScheme() == "file"
 
