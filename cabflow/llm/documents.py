@@ -52,12 +52,11 @@ def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def unboxed(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
     """The caller's columns out of ``row``, then the results, which replace their namesakes."""
-    results = {name: F.col(name) for name in names} | results
-    own = (name for name in rows.schema["row"].dataType.names if name.lower() not in results)
-    return rows.select(
-        *(F.col("row").getField(name).alias(name) for name in own),
-        *(column.alias(name) for name, column in results.items()),
-    )
+    added = [*names, *results]
+    own = (name for name in rows.schema["row"].dataType.names if name.lower() not in added)
+    # The results are computed first, while no column of the caller can be mistaken for their input.
+    computed = rows.withColumns(results)
+    return computed.select(*(F.col("row").getField(name).alias(name) for name in own), *added)
 
 
 def join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:

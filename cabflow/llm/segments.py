@@ -54,15 +54,16 @@ class Gumbel:
     decay: float
 
     @classmethod
-    def fit(cls, best_scores: np.ndarray, lengths: np.ndarray) -> "Gumbel":
+    def fit(cls, best_scores: np.ndarray, lengths: np.ndarray, floor: float) -> "Gumbel":
         """The most likely law for these sequences. A best score of 0 means no segment at all.
 
-        One imagined segment of score 1 is added, so that there is a law even without any.
+        No segment can score below ``floor``. One at that score is imagined, so that there is a law
+        even without any. Exact log-odds would decay at 1, and estimated ones can only do so slower.
         """
-        best_scores, lengths = np.append(best_scores, 1.0), np.append(lengths, 1.0)
-        hits = np.count_nonzero(best_scores)
-        decays = np.geomspace(0.01, 2.0, 200)
-        rates = np.array([hits / (lengths * np.exp(-d * best_scores)).sum() for d in decays])
+        best_scores, lengths = np.append(best_scores, floor), np.append(lengths, 1.0)
+        hits, unreached = np.count_nonzero(best_scores), np.maximum(best_scores, floor)
+        decays = np.geomspace(0.01, 1.0, 200)
+        rates = np.array([hits / (lengths * np.exp(-decay * unreached)).sum() for decay in decays])
         best = np.argmax(hits * np.log(rates * decays) - decays * best_scores.sum())
         return cls(float(rates[best]), float(decays[best]))
 

@@ -12,14 +12,15 @@ import math
 import re
 from array import array
 from collections.abc import Callable, Hashable, Iterator
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabflow.llm.byte_arrays import flat_bytes
 from cabflow.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 _WORD_START = re.compile(r"(?<! ) ")
@@ -133,21 +134,23 @@ class Decoder:
         surfaces = [special.get(kind, p).encode() for p, kind in zip(model.pieces, model.kinds)]
         for byte, token in model.byte_ids().items():
             surfaces[token] = bytes([byte])
-        self._model, self._surfaces = model, pa.array(surfaces, pa.binary())
-        codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
+        self._surfaces, self._kinds = pa.array(surfaces, pa.binary()), np.uint8(model.kinds)
+        self._leading = " " * model.leading_space
+        codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        surfaces = pa.ListArray.from_arrays(ids.offsets, self._surfaces.take(ids.values))
-        joined = pc.binary_join(surfaces, pa.scalar(b""))
-        return pa.array(map(self._text, ids, joined), pa.string(), size=len(ids))
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        return pa.array((self._text(ids.values) for ids in lists), pa.string(), size=len(lists))
 
-    def _text(self, ids: pa.ListScalar, joined: pa.BinaryScalar) -> str | None:
-        if not (ids.is_valid and joined.is_valid):
+    def _text(self, ids: pa.Array | None) -> str | None:
+        if ids is None or ids.null_count:
             return None
-        text = joined.as_py().decode(errors="replace_each_byte")
-        kinds = (self._model.kinds[token.as_py()] for token in ids.values)
+        data, bounds = flat_bytes(self._surfaces.take(ids))
+        kinds = self._kinds[ids.to_numpy()]
+        # A control id shows nothing, but the bytes on its two sides can't form one character.
+        cuts = [0, *bounds[:-1][kinds == CONTROL], len(data)]
+        text = "".join(str(data[a:b], "utf-8", "replace_each_byte") for a, b in pairwise(cuts))
         opens_with_piece = next((kind for kind in kinds if kind != CONTROL), None) == NORMAL
-        return text.removeprefix(" ") if self._model.leading_space and opens_with_piece else text
+        return text.removeprefix(self._leading) if opens_with_piece else text
 
 
 def encode(text: Column, model: PieceModel) -> Column:

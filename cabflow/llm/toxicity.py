@@ -204,7 +204,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     scorer = F.arrow_udf(cross_score, "struct<length long, scores array<double>>")
     scored = examples.select("toxic", scorer("fold", "text").alias("found"))
     rows = sorted(map(tuple, scored.select("toxic", "found.*").collect()))
-    return ToxicityModel(lexicon, _calibrate(rows, weights, settings.significance))
+    return ToxicityModel(lexicon, _calibrate(rows, weights, settings))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, list[float]]:
@@ -307,12 +307,13 @@ def _lexicons(counts: DataFrame, settings: Training) -> list[Lexicon]:
     return [Lexicon(tokens[own > 0], own[own > 0], ordinary) for own in log_odds.T]
 
 
-def _calibrate(rows: list[tuple], class_weights: list[float], significance: float) -> Calibration:
+def _calibrate(rows: list[tuple], class_weights: list[float], settings: Training) -> Calibration:
     """Fit the law on the clean examples, then a logistic curve from evidence to the label."""
     labels = np.array([toxic for toxic, _, _ in rows], int)
     lengths = np.array([length for _, length, _ in rows], float)
     best = np.array([max(scores, default=0.0) for _, _, scores in rows])
-    bare = Calibration(Gumbel.fit(best[labels == 0], lengths[labels == 0]), significance)
+    law = Gumbel.fit(best[labels == 0], lengths[labels == 0], settings.least_log_odds)
+    bare = Calibration(law, settings.significance)
 
     evidence = [bare.evidence(scores, length) for _, length, scores in rows]
     inputs = np.column_stack([np.ones(len(rows)), evidence])
