@@ -65,12 +65,12 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     model = PieceModel.load(PIECE_MODEL)
     docs = read_corpus_table(spark, data_dir)
-    encoded = docs.select("doc_id", tokenizing.encode(F.col("text"), model).alias("ids"))
-    return encoded.select(
+    trips = docs.select("doc_id", tokenizing.round_trip(F.col("text"), model).alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizing.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,7 +11,7 @@ import codecs
 import math
 import re
 from array import array
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import pairwise
 
 import ahocorasick
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabflow.llm.byte_arrays import flat_bytes
+from cabflow.llm.byte_arrays import chunks, flat_bytes
 from cabflow.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 _WORD_START = re.compile(r"(?<! ) ")
@@ -75,6 +75,14 @@ class Encoder:
         head, *words = _WORD_START.split(text) if "  " in text else text.split(" ")
         return self._ids(head) + b"".join(map(self._words.__getitem__, words))
 
+    def encode_all(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        """The ids of each text, in batches that are small enough to be handed on at once."""
+        for texts in batches:
+            for chunk in chunks(texts.fill_null("")):
+                packed = [self.encode(text) for text in chunk.to_pylist()]
+                ends = np.cumsum([0, *map(len, packed)], dtype=np.int32) // 4
+                yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+
     def _ids(self, text: str) -> bytes:
         packed = self._packed
         return b"".join([packed.get(piece) or self._spelt(piece) for piece in self._pieces(text)])
@@ -160,14 +168,7 @@ def encode(text: Column, model: PieceModel) -> Column:
     """
 
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
-        for texts in batches:
-            packed, ends = bytearray(), [0]
-            for value in texts:
-                packed += encoder.encode(value.as_py() or "")
-                ends.append(len(packed) // 4)
-            ids = np.frombuffer(packed, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        return Encoder(model).encode_all(batches)
 
     # Without the flag, Catalyst repeats the call wherever its result is used.
     return F.arrow_udf(encode_texts, "array<int>").asNondeterministic()(text)
@@ -184,3 +185,15 @@ def decode(ids: Column, model: PieceModel) -> Column:
         return map(Decoder(model).decode, batches)
 
     return F.arrow_udf(decode_ids, "string")(ids)
+
+
+def round_trip(text: Column, model: PieceModel) -> Column:
+    """A struct of the text's ``ids`` and of what they are ``decoded`` to, from one Python worker."""
+
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(model)
+        for ids in Encoder(model).encode_all(batches):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    both = F.arrow_udf(encode_and_decode, "struct<ids array<int>, decoded string>")
+    return both.asNondeterministic()(text)

@@ -8,7 +8,7 @@ documents of that length, and a document's evidence is the sum over its signific
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -327,4 +327,4 @@ def _calibrate(rows: list[tuple], class_weights: list[float], settings: Training
         curvature = (inputs.T * (weights * chances * (1 - chances))) @ inputs + pull * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         curve = curve + step / max(1.0, np.abs(step).max())
-    return Calibration(bare.law, significance, float(curve[0]), max(0.0, float(curve[1])))
+    return replace(bare, intercept=float(curve[0]), slope=max(0.0, float(curve[1])))
