@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm import line_dedup, mixing, near_dedup, quality, tokenizing
-from cabflow.llm.documents import boxed
+from cabflow.llm.documents import boxed, whole_text
 from cabflow.llm.minhash import Likeness
 from cabflow.llm.piece_model import PieceModel
 from cabflow.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_corpus_table
@@ -47,13 +47,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``source``, its token ``ids``, and whether they decode to its text."""
-    model = PieceModel.load(PIECE_MODEL)
-    ids = tokenizing.encode(F.col("text"), model)
-    encoded = docs.select("doc_id", "source", "text", ids.alias("ids"))
-    restored = tokenizing.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("ids").cast("long")
-    return encoded.select(
-        "doc_id", "source", "ids", n_tokens.alias("n_tokens"), restored.alias("round_trips")
+    trip = tokenizing.round_trip(F.col("text"), PieceModel.load(PIECE_MODEL))
+    return docs.select("doc_id", "source", "text", trip.alias("trip")).select(
+        "doc_id",
+        "source",
+        "trip.ids",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        (F.col("trip.decoded") == whole_text()).alias("round_trips"),
     )
 
 
