@@ -9,14 +9,15 @@ from cabflow.functions.times import (
     HALF_HOURS_PER_DAY,
     half_hour_no,
     half_hour_start,
+    is_weekend,
     local_day,
     local_half_hour,
     local_midnight,
-    on_local_days,
     truncating_div,
 )
 from cabflow.operators.history import arrival_span
 from cabflow.schemas import PICKUP, PICKUP_ZONE
+from cabflow.sources.filesystem import materialize
 
 # The city's rhythm weighs as much as this many of a zone's own pickups in an hour.
 _PRIOR_PICKUPS = 2
@@ -28,44 +29,47 @@ _FORECAST_COLUMNS = (
 
 
 def forecast_demand(
-    rides: DataFrame, zones: DataFrame, day: datetime.date | None = None, history_days: int = 28
+    rides: DataFrame, zones: DataFrame, day: datetime.date | None = None
 ) -> DataFrame:
-    """Forecast a local day, by default that of the last arrival, from rides received before it.
+    """Forecast a local day, by default that of the last arrival, from all rides received before.
 
     A zone starts from its share of the city's rhythm on days of the same kind, weekday or
     weekend, and moves toward its own hourly record the more pickups that record has.
     ``actual_count`` and ``last_week_count`` stand beside the forecast to judge it by. Without any
     rides there is no forecast.
     """
-    first_day, last_day = arrival_span(rides)
+    _, last_day = arrival_span(rides)
     if last_day is None:
         return rides.sparkSession.createDataFrame([], _FORECAST_COLUMNS)
     day = day or last_day
-    week_before = day - datetime.timedelta(weeks=1)
-    ages = range(1, min(history_days, (day - first_day).days) + 1)
-    past = [day - datetime.timedelta(days=age) for age in ages]
-    alike = [other for other in past if (other.weekday() < 5) == (day.weekday() < 5)] or past
-
-    known = (F.col("received_at") < local_midnight(F.lit(day))) & on_local_days(PICKUP, past)
-    counts = (
-        rides.where(on_local_days(PICKUP, {day, week_before, *past}))
+    today, midnight = F.lit(day), local_midnight(F.lit(day))
+    known = (F.col("received_at") < midnight) & (F.col(PICKUP) < midnight)
+    counts = materialize(
+        rides.where(F.col(PICKUP) < local_midnight(F.date_add(today, 1)))
         .groupBy(
             F.col(PICKUP_ZONE).cast("long").alias("location_id"),
             local_half_hour(PICKUP).alias("slot"),
             local_day(PICKUP).alias("day"),
         )
         .agg(F.count("*").alias("pickups"), F.count_if(known).alias("known"))
-        .withColumn("usual", _without_spikes(len(past)))
     )
+    alike = is_weekend("day") == is_weekend(today)
+    past_days, alike_days = _effective_days(counts, F.lit(True), alike)
+    if not alike_days:
+        alike, alike_days = F.lit(True), past_days
 
-    def total(name: str, days: list[datetime.date]) -> Column:
-        return F.sum(F.when(F.col("day").isin(days), F.col(name)))
+    def total(name: str, days: Column) -> Column:
+        return F.sum(F.when(days, F.col(name)))
 
-    record = counts.groupBy("location_id", "slot").agg(
-        total("pickups", [day]).alias("actual_count"),
-        total("pickups", [week_before]).alias("last_week_count"),
-        total("usual", past).alias("past"),
-        total("usual", alike).alias("alike"),
+    record = (
+        counts.withColumn("usual", _without_spikes(round(past_days)))
+        .groupBy("location_id", "slot")
+        .agg(
+            total("pickups", F.col("day") == today).alias("actual_count"),
+            total("pickups", F.col("day") == F.date_sub(today, 7)).alias("last_week_count"),
+            F.sum("usual").alias("past"),
+            total("usual", alike).alias("alike"),
+        )
     )
     slots = F.explode(F.sequence(F.lit(0), F.lit(HALF_HOURS_PER_DAY - 1))).alias("slot")
     every_slot = zones.select("location_id", slots)
@@ -77,10 +81,29 @@ def forecast_demand(
         ),
         "actual_count",
         "last_week_count",
-        (F.col("expected") / max(len(alike), 1)).alias("forecast_count"),
+        (F.col("expected") / max(alike_days, 1)).alias("forecast_count"),
     )
 
 
+def _effective_days(counts: DataFrame, *kinds: Column) -> list[float]:
+    """For each kind of day, how many such days the known pickups amount to.
+
+    The measure is the day that an average pickup lies on. Gaps in the history thus count for
+    nothing, and the stray dates of wrong clocks for next to nothing. A kind that has less than a
+    tenth of an ordinary day counts as absent.
+    """
+    daily = counts.groupBy("day").agg(F.sum("known").cast("double").alias("size"))
+
+    def typical_size(size: Column) -> Column:
+        return F.try_divide(F.sum(size * size), F.sum(size))
+
+    def days(size: Column) -> Column:
+        is_present = F.sum(size) >= typical_size(F.col("size")) / 10
+        return F.when(is_present, F.sum(size) / typical_size(size)).otherwise(0.0)
+
+    return list(daily.agg(*(days(F.when(kind, F.col("size"))) for kind in kinds)).first())
+
+
 def _without_spikes(days: int) -> Column:
     """A count, capped well above the other days' mean so that one-off events don't recur."""
     others = F.sum("known").over(Window.partitionBy("location_id", "slot")) - F.col("known")

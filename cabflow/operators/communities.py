@@ -1,145 +1,151 @@
 """Service areas: groups of zones within which rides tend to stay.
 
-A hill climb on modularity that starts from the districts. Each pass scores every possible move
-of a zone in one Spark job, and only three numbers per pass leave the executors.
+A hill climb on modularity that starts from the districts. Each zone is one row with its ``ties``
+to other zones. Weights are shares of all ride ends, a zone's ``degree`` sums those of its ties, and
+a group's ``volume`` its zones' degrees. A pass makes many moves at once, chosen so that they can't
+spoil each other, and nothing but "is there any?" leaves the executors.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.operators.sizing import join_lookup, unsplit_if_small
+from cabflow.operators.sizing import join_lookup
 from cabflow.operators.zones import with_zone
 from cabflow.schemas import DROPOFF_ZONE, PICKUP_ZONE, ROUTE
 from cabflow.sources.filesystem import materialize
 
+_ZONE = ("location_id", "ride_count", "degree", "ties")
 
-@dataclass(frozen=True)
-class _Grouping:
-    """Each zone's ``community``, with the ``target`` and ``gain`` of its best move."""
 
-    zones: DataFrame
-    modularity: float
-    best_gain: float
-    best_zone: int | None
-
-
-def zone_communities(rides: DataFrame, zones: DataFrame, min_gain: float = 0.0005) -> DataFrame:
+def zone_communities(rides: DataFrame, zones: DataFrame, min_gain: float = 0.00099) -> DataFrame:
     """Group zones until neither moving a zone nor merging two groups gains ``min_gain``.
 
     A community is named after its least zone id.
     """
-    edges = _stored(_edges(rides))
-    nodes = edges.groupBy("location_id").agg(F.sum("rides").alias("ride_count"))
-    (ride_ends,) = edges.select(F.sum("rides")).first()
-    edges = edges.withColumn("weight", F.col("rides") / F.lit(ride_ends or 1))
-
     alone = F.when(F.col("district").isNull(), F.col("location_id"))
-    by_district = with_zone(nodes, zones, "location_id", ["district"]).select(
-        "location_id",
-        "ride_count",
-        (F.col("ride_count") / F.lit(ride_ends or 1)).alias("degree"),
-        F.min("location_id").over(Window.partitionBy("district", alone)).alias("community"),
-    )
-    grouping = _assess(_stored(by_district), edges)
+    by_district = F.min("location_id").over(Window.partitionBy("district", alone))
+    listed = with_zone(_graph(rides), zones, "location_id", ["district"])
+    members = _assess(listed.withColumn("community", by_district))
     while True:
         # Zones move first, because no later step could part groups that were merged too early.
-        while grouping.best_gain > min_gain:
-            grouping = _move_zones(grouping, edges)
-        merged = _merge_groups(grouping.zones, edges, min_gain)
-        if merged.dropna(subset="into").isEmpty():
+        while not members.where(F.col("gain") > min_gain).isEmpty():
+            members = _assess(_move_zones(members))
+        merges = materialize(_merges(members, min_gain))
+        if merges.isEmpty():
             break
-        grouping = _assess(merged, edges)
+        merged = join_lookup(members, merges, ["community"], "left", spread_by=["location_id"])
+        members = _assess(merged.withColumn("community", F.coalesce("into", "community")))
 
     least_zone = F.min("location_id").over(Window.partitionBy("community"))
-    return grouping.zones.select("location_id", least_zone.alias("community"), "ride_count")
+    return members.select("location_id", least_zone.alias("community"), "ride_count")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return unsplit_if_small(materialize(rows))
-
-
-def _edges(rides: DataFrame) -> DataFrame:
-    """Rides between each two different zones in either direction, once from each end."""
+def _graph(rides: DataFrame) -> DataFrame:
+    """Each zone with a tie for every other zone that rides connect it with, in either direction."""
     pairs = (
         rides.where(F.col(PICKUP_ZONE) != F.col(DROPOFF_ZONE))
         .groupBy(F.least(*ROUTE).alias("low"), F.greatest(*ROUTE).alias("high"))
         .agg(F.count("*").alias("rides"))
     )
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("location_id", "neighbour")
-    return pairs.select(both_ways, "rides")
+    edges = materialize(pairs).select(both_ways, "rides")
+    weighted = edges.withColumn("weight", F.col("rides") / edges.select(F.sum("rides")).scalar())
+    return weighted.groupBy("location_id").agg(
+        F.sum("rides").alias("ride_count"),
+        F.sum("weight").alias("degree"),
+        F.collect_list(F.struct("neighbour", "weight")).alias("ties"),
+    )
 
 
-def _ties(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge with its zone's community and its neighbour's, the ``target``."""
-    neighbours = members.select(
-        F.col("location_id").alias("neighbour"),
-        F.col("community").alias("target"),
-        F.col("volume").alias("target_volume"),
+def _with_neighbours(zones: DataFrame, *fields: str) -> DataFrame:
+    """Add ``neighbours``: each tie's ``weight``, and these fields of the zone at its other end."""
+    to_itself = F.struct(F.col("location_id").alias("neighbour"), F.lit(0.0).alias("weight"))
+    sent = zones.select("*", F.inline(F.concat("ties", F.array(to_itself))))
+    is_own = F.col("neighbour") == F.col("location_id")
+    received = sent.groupBy("neighbour").agg(
+        F.any_value(F.when(is_own, F.struct(*zones.columns)), True).alias("own"),
+        F.collect_list(F.when(~is_own, F.struct("weight", *fields))).alias("neighbours"),
     )
-    own = members.select("location_id", "ride_count", "degree", "community", "volume")
-    return join_lookup(join_lookup(edges, neighbours, ["neighbour"]), own, ["location_id"])
+    return received.select("own.*", F.sort_array("neighbours").alias("neighbours"))
+
 
+def _over_neighbours(term: Callable[[Column], Column]) -> Column:
+    return F.aggregate("neighbours", F.lit(0.0), lambda total, other: total + term(other))
 
-def _assess(members: DataFrame, edges: DataFrame) -> _Grouping:
-    """Score a grouping. Weights are shares of all ride ends; a volume sums a group's degrees."""
+
+def _assess(zones: DataFrame) -> DataFrame:
+    """Store each zone with its ``links`` to groups, and the ``target`` and ``gain`` of its best move."""
     volume = F.sum("degree").over(Window.partitionBy("community")).alias("volume")
-    members = members.select("location_id", "ride_count", "degree", "community", volume)
-    at_home, degree = F.col("target") == F.col("community"), F.col("degree")
-    # A group's pull on a zone is the weight between them beyond what chance would give.
-    pull = F.when(~at_home, F.col("weight") - degree * F.col("target_volume"))
-    contribution = F.zeroifnull(F.sum(F.when(at_home, F.col("weight")))) - degree * F.col("volume")
-    scored = _stored(
-        _ties(members, edges)
-        .groupBy(*members.columns, "target", "target_volume")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(members.columns)
-        .agg(
-            contribution.alias("contribution"),
-            F.max_by("target", F.struct(pull, -F.col("target").cast("long"))).alias("target"),
-            (2 * (F.max(pull) - contribution - degree * degree)).alias("gain"),
-        )
-    )
-    summary = scored.select(
-        F.zeroifnull(F.sum("contribution")),
-        F.zeroifnull(F.max("gain")),
-        F.max_by("location_id", "gain"),
-    )
-    return _Grouping(scored, *summary.first())
+    informed = _with_neighbours(zones.select(*_ZONE, "community", volume), "community", "volume")
+    degree = F.col("degree")
 
+    def weight_to(community: Column) -> Column:
+        return _over_neighbours(lambda tie: (tie["community"] == community).cast("int") * tie["weight"])
 
-def _move_zones(grouping: _Grouping, edges: DataFrame) -> _Grouping:
-    """Move as many zones at once as pays. Moves can spoil each other; the best alone can't fail."""
+    def link(group: Column) -> Column:
+        """A group's pull on a zone is the weight between them beyond what chance would give."""
+        weight = weight_to(group["community"])
+        pull = weight - degree * group["volume"]
+        return F.struct(pull.alias("pull"), group.alias("group"), weight.alias("weight"))
 
-    def moving(movers: Column) -> _Grouping:
-        community = F.when(movers, F.col("target")).otherwise(F.col("community"))
-        return _assess(grouping.zones.withColumn("community", community), edges)
+    groups = F.array_distinct(F.transform("neighbours", lambda tie: tie.dropFields("weight")))
+    links = F.transform(F.filter(groups, lambda group: group["community"] != F.col("community")), link)
+    home_pull = weight_to(F.col("community")) - degree * (F.col("volume") - degree)
+    best = F.array_max("links")
+    moves = {"target": best["group"]["community"], "gain": 2 * (best["pull"] - home_pull)}
+    return materialize(informed.withColumn("links", links).withColumns(moves).drop("neighbours"))
 
-    for least_gain in (0.0, grouping.best_gain / 2):
-        moved = moving(F.col("gain") > least_gain)
-        if moved.modularity >= grouping.modularity + grouping.best_gain / 2:
-            return moved
-    return moving(F.col("location_id") == grouping.best_zone)
 
+def _move_zones(members: DataFrame) -> DataFrame:
+    """Move every zone whose gain outweighs all the harm that better moves could do to it.
 
-def _merge_groups(members: DataFrame, edges: DataFrame, min_gain: float) -> DataFrame:
-    """Merge all groups that are each other's best partner; ``into`` marks the zones that moved."""
-    offer = F.struct("gain", F.col("community").alias("into"), F.col("target").alias("community"))
-    offers = (
-        _ties(members, edges)
-        .where(F.col("community") < F.col("target"))
-        .groupBy("community", "target", "volume", "target_volume")
-        .agg((2 * (F.sum("weight") - F.col("volume") * F.col("target_volume"))).alias("gain"))
-        .where(F.col("gain") > min_gain)
-        .select(F.explode(F.array("community", "target")).alias("party"), offer.alias("offer"))
+    Two moves from or to the same group lose what chance gives the two zones beyond their tie. A
+    move into the group that another one leaves loses their tie beyond chance. The best move has
+    nothing to fear, so every pass gains at least as much as it alone would.
+    """
+
+    def degree_of_better(same: str) -> Column:
+        better = Window.partitionBy(same).orderBy(F.desc("gain"), F.desc("location_id"))
+        return F.sum("degree").over(better) - F.col("degree")
+
+    def harm_beyond_chance(other: Column) -> Column:
+        def matches(ours: str, theirs: str) -> Column:
+            return other[theirs].eqNullSafe(F.col(ours)).cast("int")
+
+        alongside = matches("community", "community") + matches("target", "target")
+        across = matches("community", "target") + matches("target", "community")
+        common = F.least(other["weight"], other["degree"] * F.col("degree"))
+        harm = across * (other["weight"] - common) - alongside * common
+        return F.when(other["merit"] > F.col("merit"), harm).otherwise(0.0)
+
+    crowding = F.col("degree") * (degree_of_better("community") + degree_of_better("target"))
+    ranked = members.withColumns({"crowding": crowding, "merit": F.struct("gain", "location_id")})
+    informed = _with_neighbours(ranked, "community", "target", "degree", "merit")
+    is_safe = F.col("gain") > 2 * (F.col("crowding") + _over_neighbours(harm_beyond_chance))
+    community = F.when(is_safe, F.col("target")).otherwise(F.col("community"))
+    return informed.withColumn("community", community)
+
+
+def _merges(members: DataFrame, min_gain: float) -> DataFrame:
+    """The groups that are each other's best partner: one ``community`` goes ``into`` the other."""
+    pair = ("community", "partner")
+    gain = 2 * (F.sum("weight") - F.max("volume") * F.max("group.volume"))
+    offer = F.struct(
+        # Both partners must rank an offer alike, in whatever order they added up its weights.
+        F.round("gain", 10).alias("gain"),
+        F.greatest(*pair).alias("community"),
+        F.least(*pair).alias("into"),
     )
-    merges = (
-        offers.groupBy("party")
-        .agg(F.max("offer").alias("offer"))
+    return (
+        members.select("community", "volume", F.inline("links"))
+        .groupBy("community", F.col("group.community").alias("partner"))
+        .agg(gain.alias("gain"))
+        .where(F.col("gain") > min_gain)
+        .groupBy("community")
+        .agg(F.max(offer).alias("offer"))
         .groupBy("offer.community", "offer.into")
         .count()
-        .where(F.col("count") == 2)
+        .where("count = 2")
     )
-    merged = members.join(merges, "community", "left")
-    return _stored(merged.withColumn("community", F.coalesce("into", "community")))

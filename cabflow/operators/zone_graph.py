@@ -4,15 +4,12 @@ Rides are aggregated to routes once, and every step after that works on the rout
 their lineage in the shared checkpoint folder.
 """
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.rides import has_route
 from cabflow.functions.times import local_day
-from cabflow.operators.sizing import fits_broadcast, join_lookup, unsplit_if_small
+from cabflow.operators.sizing import fits_broadcast, join_lookup
 from cabflow.operators.travel_times import timed_rides
 from cabflow.schemas import DROPOFF_ZONE, PICKUP_ZONE, ROUTE
 from cabflow.sources.filesystem import materialize
@@ -20,8 +17,7 @@ from cabflow.sources.filesystem import materialize
 # An id that no 32-bit zone id can equal.
 _DISPATCH = 1 << 32
 _STEPS_PER_CHECK = 12
-
-_ESTIMATE = "estimated_trips"
+_SWEEPS_PER_CUT = 4
 
 
 def zone_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -30,7 +26,7 @@ def zone_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     Iterates until no score moves by more than ``tolerance`` of itself in a dozen steps.
     """
     counts = rides.where(has_route()).groupBy(*ROUTE).agg(F.count("*").alias("rides"))
-    routes = unsplit_if_small(materialize(counts))
+    routes = materialize(counts)
     ends = routes.unpivot("rides", list(ROUTE), "end", "location_id")
     zones = ends.groupBy("location_id").agg(
         *(
@@ -47,7 +43,7 @@ def zone_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         before = scores.withColumnRenamed("score", "before")
         for _ in range(_STEPS_PER_CHECK):
             scores = scores.join(moves, "node").groupBy(F.col("target").alias("node")).agg(received)
-        scores = unsplit_if_small(materialize(scores))
+        scores = materialize(scores)
         moved = F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")
         if scores.join(before, "node").where(moved).isEmpty():
             break
@@ -128,7 +124,8 @@ def balanced_flows(rides: DataFrame, sweeps: int = 20) -> DataFrame:
     """Each day's flows between zones, estimated from its zone totals and the long-run pattern.
 
     Iterative proportional fitting: a sweep scales routes to match the day's pickups per zone,
-    then its dropoffs per zone.
+    then its dropoffs per zone. An estimate is thus its route's pattern times a factor for each of
+    its ends, and the sweeps pass on only these factors, one per day and zone.
     """
     day = "received_day"
     actual = materialize(
@@ -138,32 +135,35 @@ def balanced_flows(rides: DataFrame, sweeps: int = 20) -> DataFrame:
     )
 
     def totals(keys: tuple[str, ...], name: str) -> DataFrame:
-        return actual.groupBy(*keys).agg(F.sum("actual_trips").cast("double").alias(name))
+        return materialize(actual.groupBy(*keys).agg(F.sum("actual_trips").alias(name)))
+
+    pattern = totals(ROUTE, "usual")
+    wanted = {zone: totals((day, zone), "wanted") for zone in ROUTE}
+
+    def rescaled(zone: str, other: str, other_factors: DataFrame) -> DataFrame:
+        """The factors that make the routes add up at one end, given those of the other end."""
+        flows = join_lookup(other_factors, pattern, [other])
+        reached = F.sum(F.col("factor") * F.col("usual"))
+        return (
+            flows.unionByName(wanted[zone], allowMissingColumns=True)
+            .groupBy(day, zone)
+            .agg((F.sum("wanted") / reached).alias("factor"))
+            .dropna(subset="factor")
+        )
 
-    pattern = materialize(totals(ROUTE, _ESTIMATE))
-    flows = (
-        totals((day, PICKUP_ZONE), "pickups")
-        .join(pattern, PICKUP_ZONE)
-        .join(totals((day, DROPOFF_ZONE), "dropoffs"), [day, DROPOFF_ZONE])
+    arriving = wanted[DROPOFF_ZONE].select(day, DROPOFF_ZONE, F.lit(1.0).alias("factor"))
+    leaving = wanted[PICKUP_ZONE].select(day, PICKUP_ZONE, F.lit(1.0).alias("factor"))
+    for still_to_come in reversed(range(sweeps)):
+        leaving = rescaled(PICKUP_ZONE, DROPOFF_ZONE, arriving)
+        if still_to_come % _SWEEPS_PER_CUT == 0:
+            leaving = materialize(leaving)
+        arriving = rescaled(DROPOFF_ZONE, PICKUP_ZONE, leaving)
+
+    flows = join_lookup(leaving.withColumnRenamed("factor", "leaving"), pattern, [PICKUP_ZONE])
+    estimate = (F.col("leaving") * F.col("usual") * F.col("factor")).alias("estimated_trips")
+    return (
+        flows.join(arriving, [day, DROPOFF_ZONE])
         .join(actual, [day, *ROUTE], "left")
         .fillna(0, ["actual_trips"])
+        .select(day, *ROUTE, estimate, "actual_trips")
     )
-    scalings = [(PICKUP_ZONE, "pickups"), (DROPOFF_ZONE, "dropoffs")] * sweeps
-    if fits_broadcast(pattern):
-        # A day has no more rows than the pattern, so one task can take it through all sweeps.
-        by_day = flows.repartition(rides.sparkSession.sparkContext.defaultParallelism, day)
-        flows = by_day.groupBy(day).applyInPandas(_day_fitter(scalings), flows.schema)
-    else:
-        for zone, target in scalings:
-            current = F.sum(_ESTIMATE).over(Window.partitionBy(zone, day))
-            flows = flows.withColumn(_ESTIMATE, F.col(_ESTIMATE) * F.col(target) / current)
-    return flows.select(day, *ROUTE, _ESTIMATE, "actual_trips")
-
-
-def _day_fitter(scalings: list[tuple[str, str]]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def fit(routes: pd.DataFrame) -> pd.DataFrame:
-        for zone, target in scalings:
-            routes[_ESTIMATE] *= routes[target] / routes.groupby(zone)[_ESTIMATE].transform("sum")
-        return routes
-
-    return fit
