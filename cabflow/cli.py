@@ -45,14 +45,19 @@ def _parser() -> ArgumentParser:
     add(commands.publish, _csv_files, _topics, _quarantine)
     stream = add(commands.stream, _topics, _streaming, _printing, _aggregates)
     stream.add_argument("--landed", help="follow this table of the land command, not the topic")
-    add(commands.read_rides, _topics, _streaming, _printing, _quarantine)
-    results = add(commands.read_results, _topics, _streaming, _printing, _quarantine)
+    stream.add_argument(
+        "--retention", help="how long decoded rides wait for a lagging result, such as 6h"
+    )
+    add(commands.read_rides, _topics, _streaming, _group, _printing, _quarantine)
+    results = add(commands.read_results, _topics, _streaming, _group, _printing, _quarantine)
     results.set_defaults(topic=WINDOW_STATS_TOPIC)
     add(commands.load, _csv_files, _table, _quarantine)
     watch = add(commands.watch, _table, _streaming, _quarantine)
     watch.add_argument("--input", required=True, help="the folder that whole files are moved into")
     add(commands.validate, _topics, _target_topic, _streaming, _quarantine)
     add(commands.upgrade, _topics, _target_topic, _quarantine)
+    add(commands.rekey, _topics, _target_topic, _quarantine)
+    add(commands.retract, _topics, _target_topic, _streaming, _quarantine)
     add(commands.land, _topics, _table, _streaming)
     backfill = add(commands.backfill, _table)
     backfill.add_argument("--rides", required=True, help="a Parquet table of rides")
@@ -113,6 +118,17 @@ def _streaming(parser: ArgumentParser) -> None:
     pace = group.add_mutually_exclusive_group()
     pace.add_argument("--trigger", default=DEFAULT_TRIGGER, help="time between batches" + _DEFAULT)
     pace.add_argument("--once", action="store_true", help="work off the present input and end")
+    group.add_argument(
+        "--state-partitions", type=int, help="fixed at the first start (default: as for shuffles)"
+    )
+
+
+def _group(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--group",
+        help="read as this named group: catch up from its commits, which are kept in the"
+        " checkpoint folder, then commit and end",
+    )
 
 
 def _printing(parser: ArgumentParser) -> None:
@@ -152,6 +168,12 @@ def _aggregates(parser: ArgumentParser) -> None:
         metavar="SECONDS",
         help="how long update and append mode wait for late rides" + _DEFAULT,
     )
+    group.add_argument(
+        "--watermark-on",
+        choices=("dropoff", "pickup"),
+        default="dropoff",
+        help="with pickup, update mode also closes the windows of pickup counts" + _DEFAULT,
+    )
 
 
 def _result_and_topic(text: str) -> tuple[str, str]:

@@ -5,21 +5,26 @@ import logging
 import signal
 import threading
 from argparse import Namespace
+from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 from cabflow.functions.times import Windows
 from cabflow.jobs.csv_load import load_csv, load_whole_files
-from cabflow.jobs.publish import ride_publisher, upgrade_topic
+from cabflow.jobs.migrate import rekey_topic, upgrade_topic
+from cabflow.jobs.publish import ride_publisher
+from cabflow.jobs.read_back import Decoding, read_as_groups, result_decoding, ride_decoding
 from cabflow.jobs.stats_tables import backfill_window_stats
 from cabflow.plans.catalog import all_plans
+from cabflow.schemas import COMMIT_SCHEMA
 from cabflow.sources.csv_files import open_csv_lines
 from cabflow.sources.registry import HttpRegistry, SchemaRegistry, TableRegistry, value_subject
 from cabflow.sources.sinks import Printer
-from cabflow.sources.stores import AppendLog, DayTable, Sink
+from cabflow.sources.stores import AppendLog, DayTable, Sink, Snapshot
 from cabflow.sources.topics import FolderTopic, KafkaTopic, Topic
-from cabflow.streaming import ingest, readers, runner
-from cabflow.streaming.ride_app import Aggregation, ride_app, topic_feed
+from cabflow.streaming import ingest, readers, retractions, runner
+from cabflow.streaming.ride_app import Aggregation, decoded_once, ride_app, topic_feed
 
 _log = logging.getLogger(__name__)
 
@@ -46,32 +51,35 @@ def watch(args: Namespace) -> None:
 
 def stream(args: Namespace) -> None:
     """Decode the ride topic, and run the raw feed and the four aggregates side by side."""
-    registry = _registry(args)
-    if args.landed is None:
-        feed = topic_feed(_topic(args, args.topic), registry)
-    else:
+    registry, outputs = _registry(args), []
+    if args.landed is not None:
         feed = ingest.LandingTable(_spark(), args.landed).read_stream().select
-    outputs = ride_app(
+    else:
+        feed = topic_feed(_topic(args, args.topic), registry)
+        if len(args.results) > 1:
+            log = runner.SharedLog(f"{args.checkpoint}/decoded", retention=args.retention)
+            decoder, feed = decoded_once(feed, log)
+            outputs.append(decoder)
+    windows = Windows(args.window, args.slide)
+    outputs += ride_app(
         feed,
         registry,
         topics={result: _topic(args, topic) for result, topic in args.publish},
         names=args.results,
         display=lambda name: _printer(args, name),
-        aggregation=Aggregation(Windows(args.window, args.slide), args.mode, args.watermark),
+        aggregation=Aggregation(windows, args.mode, args.watermark, args.watermark_on),
     )
     _run(args, outputs)
 
 
 def read_rides(args: Namespace) -> None:
     """Print the key and the ride of every message in the ride topic."""
-    topic, printer = _topic(args, args.topic), _printer(args, args.topic)
-    _run(args, readers.follow_rides(topic, _registry(args), printer, _quarantine(args)))
+    _read(args, readers.follow_rides, ride_decoding)
 
 
 def read_results(args: Namespace) -> None:
     """Print every message in a topic of published results."""
-    topic, printer = _topic(args, args.topic), _printer(args, args.topic)
-    _run(args, readers.follow_results(topic, _registry(args), printer, _quarantine(args)))
+    _read(args, readers.follow_results, result_decoding)
 
 
 def validate(args: Namespace) -> None:
@@ -88,6 +96,27 @@ def upgrade(args: Namespace) -> None:
     upgrade_topic(source, target, _registry(args), _quarantine(args))
 
 
+def rekey(args: Namespace) -> None:
+    """Move the ride topic's new messages to another topic, keyed by route instead of vendor."""
+    source, target = _topic(args, args.topic), _topic(args, args.to_topic)
+    if isinstance(target, FolderTopic):
+        target.create()
+    rekey_topic(source, target, _registry(args), _quarantine(args))
+
+
+def retract(args: Namespace) -> None:
+    """Publish keyed half-hour statistics, and correct them when a ride's reversal arrives."""
+    outputs = retractions.retract_reversed_rides(
+        _topic(args, args.topic).read_stream(),
+        args.topic,
+        _topic(args, args.to_topic),
+        _registry(args),
+        f"{args.checkpoint}/memory",
+        _quarantine(args),
+    )
+    _run(args, outputs)
+
+
 def land(args: Namespace) -> None:
     """Land each message of the ride topic exactly once in a table of decoded rides."""
     latest = _registry(args).latest(value_subject(args.topic))
@@ -141,8 +170,25 @@ def _printer(args: Namespace, name: str) -> Printer:
     return Printer(name, args.print_to and f"{args.print_to.rstrip('/')}/{name}")
 
 
+def _read(
+    args: Namespace,
+    follow: Callable[[Topic, SchemaRegistry, Sink, Sink], list[runner.Output]],
+    decoding: Callable[[SchemaRegistry, str], Decoding],
+) -> None:
+    """Follow a topic from a checkpoint, or let a named group catch up on it."""
+    topic, registry, printer = _topic(args, args.topic), _registry(args), _printer(args, args.topic)
+    if args.group is None:
+        _run(args, follow(topic, registry, printer, _quarantine(args)))
+        return
+    positions = Snapshot(_spark(), f"{args.checkpoint}/group={quote(args.group, safe='')}/{topic.name}")
+    commits = positions.read() if positions.newest() else _spark().createDataFrame([], COMMIT_SCHEMA)
+    decode = decoding(registry, topic.name)
+    read_as_groups(topic, decode, {args.group: printer}, commits, _quarantine(args), positions)
+
+
 def _run(args: Namespace, outputs: list[runner.Output]) -> None:
-    options = runner.StreamOptions(args.checkpoint, None if args.once else args.trigger)
+    trigger = None if args.once else args.trigger
+    options = runner.StreamOptions(args.checkpoint, trigger, state_partitions=args.state_partitions)
     stop = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}

@@ -20,6 +20,9 @@ HALF_HOURS_PER_DAY = DAY_SECONDS // HALF_HOUR_SECONDS
 # How long a stream waits for stragglers before it closes a window.
 WATERMARK_SECONDS = 60
 
+# Timestamps are 64-bit microseconds. This leaves room for any window around them: 285,000 years.
+_WINDOWABLE_MICROS = 9 * 10**18
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -34,6 +37,11 @@ class Windows:
         return F.window(time, self.duration, self.slide or self.duration, self.offset)
 
 
+def fits_in_windows(time: str) -> Column:
+    """Whether the windows around a time can be represented. For others, ``over`` overflows."""
+    return F.unix_micros(time).between(-_WINDOWABLE_MICROS, _WINDOWABLE_MICROS)
+
+
 HALF_HOURS = Windows("30 minutes")
 SLIDING_HALF_HOURS = Windows("30 minutes", slide="15 minutes")
 LOCAL_DAYS = Windows("1 day", offset=f"{DAY_SECONDS - LOCAL_OFFSET_SECONDS} seconds")

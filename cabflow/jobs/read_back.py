@@ -1,66 +1,113 @@
-"""Reading the ride topic on from where a reader group left off."""
+"""Reading a topic as named groups, each of which goes on from its own commits."""
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.operators.messages import drop_redeliveries, read_rides
-from cabflow.operators.sizing import join_lookup
+from cabflow.operators.messages import drop_redeliveries, inspect_values, key_vendor, result_fields
 from cabflow.operators.topic_health import latest_commits
-from cabflow.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA, RIDE_FIELDS
+from cabflow.schemas import COMMIT_SCHEMA, MESSAGE_POSITION, RIDE_FIELDS, RIDE_SCHEMA
 from cabflow.sources.filesystem import materialize
-from cabflow.sources.registry import SchemaRegistry
+from cabflow.sources.registry import SchemaRegistry, value_subject
 from cabflow.sources.stores import Sink
 from cabflow.sources.topics import Topic
 
-_PARTITIONS_IN_SCAN_FILTER = 100
+# Adds to messages their ``record``, and the ``reason`` to reject those that can't be delivered.
+Decoding = Callable[[DataFrame], DataFrame]
+
+
+def ride_decoding(registry: SchemaRegistry, topic: str) -> Decoding:
+    """The ride fields and ``key_vendor_id``. A schema must have all the ride fields."""
+
+    def decode(messages: DataFrame) -> DataFrame:
+        layouts = registry.layouts(value_subject(topic))
+        rides = inspect_values(messages, layouts, RIDE_SCHEMA, required=RIDE_FIELDS)
+        keyed = rides.withColumn("key_vendor_id", key_vendor(registry, topic))
+        record = F.col("record").withField("key_vendor_id", F.col("key_vendor_id"))
+        return keyed.withColumn("record", record).drop("key_vendor_id")
+
+    return decode
 
 
-def resume_reading(
+def result_decoding(registry: SchemaRegistry, topic: str) -> Decoding:
+    """The fields of the topic's newest schema."""
+    layouts, fields = registry.layouts(value_subject(topic)), result_fields(registry, topic)
+    return lambda messages: inspect_values(messages, layouts, fields)
+
+
+def read_as_groups(
     topic: Topic,
-    registry: SchemaRegistry,
-    group: str,
+    decode: Decoding,
+    outputs: Mapping[str, Sink],
     commits: DataFrame,
-    rides: Sink,
     quarantine: Sink,
     new_commits: Sink,
-) -> None:
-    """Deliver the rides that ``group`` has not read, then commit past them.
+) -> DataFrame:
+    """Deliver to each group's output the records that it has not read, then commit past them.
 
-    Partitions without a commit are read from their earliest message. ``new_commits`` gets the
-    group's position on every partition, moved or not, so it alone is enough for the next run.
-    It is written last: a failed run delivers again but loses nothing.
+    The topic is read and decoded once for all groups. A partition without a commit is read from
+    its earliest message, and null values are skipped. ``new_commits`` gets each group's position
+    on every partition, moved or not, so it alone is enough for the next run. It is written last:
+    a failed run delivers again but loses nothing.
+
+    Returns each group's pending messages, with their ``record`` and their ``outcome``.
     """
-    own = commits.where((F.col("group_name") == group) & (F.col("topic") == topic.name))
-    positions = materialize(latest_commits(own).drop("group_name", "topic"))
-    messages = topic.read().where(_not_yet_read(positions))
-    unread = (
-        join_lookup(messages, positions, ["partition_id"], "left", spread_by=["msg_offset"])
-        .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
-        .select(MESSAGE_SCHEMA.names)
+    own = commits.where(F.col("group_name").isin(*outputs) & (F.col("topic") == topic.name))
+    positions = materialize(latest_commits(own))
+    starts = defaultdict(dict)
+    for position in positions.drop("committed_at").collect():
+        starts[position.group_name][position.partition_id] = position.next_offset
+
+    known = [starts[group] for group in outputs]
+    everywhere = set.intersection(*map(set, known)) if known else ()
+    earliest = {partition: min(start[partition] for start in known) for partition in everywhere}
+    readers = F.array(*(F.when(from_offsets(starts[group]), group) for group in outputs))
+    outcome = (
+        F.when(F.col("msg_value").isNull(), "skipped")
+        .when(F.col("reason").isNull(), "delivered")
+        .otherwise("rejected")
     )
     # The topic may grow meanwhile, and the commits must cover exactly what was delivered.
-    pending = materialize(drop_redeliveries(unread))
-    accepted, rejected = read_rides(pending, registry, topic.name)
-    rides.write(accepted.select(*MESSAGE_POSITION, *RIDE_FIELDS))
-    quarantine.write(rejected)
+    pending = materialize(
+        decode(drop_redeliveries(topic.read().where(from_offsets(earliest)))).withColumns(
+            {"readers": F.array_compact(readers.cast("array<string>")), "outcome": outcome}
+        )
+    )
 
-    reached = pending.select("partition_id", (F.col("msg_offset") + 1).alias("next_offset"))
+    for group, output in outputs.items():
+        delivered = pending.where("outcome = 'delivered'").where(F.array_contains("readers", group))
+        output.write(delivered.select(*MESSAGE_POSITION, "record.*"))
+    readings = pending.withColumn("group_name", F.explode("readers")).drop("readers")
+    quarantine.write(readings.where("outcome = 'rejected'").drop("record", "outcome"))
+
+    reached = readings.selectExpr("group_name", "partition_id", "msg_offset + 1 AS next_offset")
     new_commits.write(
         reached.unionByName(positions, allowMissingColumns=True)
-        .groupBy(F.lit(group).alias("group_name"), F.lit(topic.name).alias("topic"), "partition_id")
+        .groupBy("group_name", F.lit(topic.name).alias("topic"), "partition_id")
         .agg(
             F.max("next_offset").alias("next_offset"),
             # Never older than the commit it replaces, even if that one's clock ran ahead.
             F.greatest(F.max("committed_at"), F.current_timestamp()).alias("committed_at"),
         )
+        .select(COMMIT_SCHEMA.names)
     )
+    return readings
 
 
-def _not_yet_read(positions: DataFrame) -> Column:
-    """A filter by which the scan skips what was read. The join covers any partitions it omits."""
-    furthest = positions.select("partition_id", "next_offset").orderBy(F.desc("next_offset"))
-    tests = (
-        f"(partition_id != {partition} OR msg_offset >= {offset})"
-        for partition, offset in furthest.take(_PARTITIONS_IN_SCAN_FILTER)
-    )
-    return F.expr(" AND ".join(["true", *tests]))
+def next_offsets(messages: DataFrame) -> dict[int, int]:
+    """For each partition, the offset after the last of these messages."""
+    return dict(messages.groupBy("partition_id").agg(F.max("msg_offset") + 1).collect())
+
+
+def from_offsets(starts: Mapping[int, int]) -> Column:
+    """Whether a message lies at or past its partition's start, if any. A scan can skip by this."""
+
+    def all_of(tests: Sequence[str]) -> str:
+        """Nested by halves, so that thousands of partitions don't make the expression deep."""
+        half = len(tests) // 2
+        return f"({all_of(tests[:half])} AND {all_of(tests[half:])})" if half else tests[0]
+
+    tests = (f"(partition_id != {at} OR msg_offset >= {start})" for at, start in starts.items())
+    return F.expr(all_of(["true", *tests]))

@@ -56,7 +56,7 @@ class RouteStatsTable:
         """Merge those of these days' loads that are new, and return which they were."""
         merged = self.loads()
         new = set(days) - merged
-        if not new and self._totals.commits():
+        if not new and self._totals.newest():
             return new
         totals = route_totals(
             rides.where(on_local_days("received_at", new)),

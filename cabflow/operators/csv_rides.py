@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, TimestampType
 
 from cabflow.functions.csv_cells import checked_cells, typed_cell
-from cabflow.operators.sizing import spread_if_small
 from cabflow.operators.split import Split
 from cabflow.schemas import LINE_POSITION, RIDE_FIELDS, RIDE_SCHEMA
 
@@ -40,8 +39,7 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.get(misspellings, bad_at))
     )
     return (
-        spread_if_small(lines, LINE_POSITION)
-        .where("line_no != 1")
+        lines.where("line_no != 1")
         .selectExpr(*kept, f"{cells} AS cells")
         .selectExpr(*kept, "cells", *values)
         # A filter on a generator's output stays above it, and so does not repeat the parsing.

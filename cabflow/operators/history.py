@@ -1,12 +1,15 @@
 """The span of the landed ride history."""
 
 import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.times import local_day
 
+_SCAN_RANGES = 32
+
 
 def first_arrival(rides: DataFrame) -> Column:
     """When the first ride arrived, as a scalar subquery."""
@@ -28,3 +31,20 @@ def local_days(rows: DataFrame, time: str) -> list[datetime.date]:
     """The local days that a time column touches, in order. The calendar bounds their number."""
     days = rows.select(local_day(time).alias("day")).dropna().distinct()
     return sorted(row.day for row in days.collect())
+
+
+def around_times_of(rows: DataFrame, first: str, last: str, column: str) -> Column:
+    """A test of ``column`` by which a scan skips the files that are far in time from all rows.
+
+    It holds at least from each row's time ``first`` to its time ``last``. A few stray times don't
+    widen it to all that lies between them: each day has a range of its own, and only the nearest
+    of these are joined, to keep the test short.
+    """
+    bounds = F.min(F.unix_micros(first)), F.max(F.unix_micros(last))
+    by_day = rows.where(F.col(first).isNotNull()).groupBy(local_day(first)).agg(*bounds)
+    days = sorted(row[1:] for row in by_day.collect())
+    gaps = sorted(range(1, len(days)), key=lambda at: days[at - 1][1] - days[at][0])
+    cuts = [0, *sorted(gaps[: _SCAN_RANGES - 1]), len(days)] if days else []
+    ranges = ((days[a][0], max(end for _, end in days[a:b])) for a, b in pairwise(cuts))
+    tests = (f"{column} BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for a, b in ranges)
+    return F.expr(" OR ".join(tests) or "false")

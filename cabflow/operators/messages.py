@@ -1,4 +1,4 @@
-"""Between framed Avro messages and typed rows. Only ``drop_redeliveries`` shuffles."""
+"""Between framed Avro messages and typed rows. Decoding and encoding need no shuffle."""
 
 from collections.abc import Collection, Mapping, Sequence
 
@@ -31,6 +31,12 @@ def drop_redeliveries(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def in_topic_order(messages: DataFrame) -> DataFrame:
+    """Each message once, by partition and offset. A busy partition is spread over many tasks."""
+    ranges = drop_redeliveries(messages).repartitionByRange(*MESSAGE_POSITION)
+    return ranges.sortWithinPartitions(*MESSAGE_POSITION)
+
+
 def decode_rides_unchecked(
     messages: DataFrame,
     version: SchemaVersion,
@@ -53,10 +59,18 @@ def read_frame(frame: str, layouts: Mapping[int, Layout], fields: StructType) ->
 
 
 def inspect_values(
-    messages: DataFrame, layouts: Mapping[int, Layout], fields: StructType = _NO_FIELDS
+    messages: DataFrame,
+    layouts: Mapping[int, Layout],
+    fields: StructType = _NO_FIELDS,
+    required: Collection[str] = (),
 ) -> DataFrame:
-    """Add each value's ``schema_id``, and its decoded ``record`` or the ``reason`` it has none."""
+    """Add each value's ``schema_id``, its decoded ``record``, and the ``reason`` to reject it.
+
+    There is one if it can't be read, or if its schema lacks a ``required`` field.
+    """
     value = F.col("msg_value")
+    lacking = [key for key, layout in layouts.items() if not set(required) <= set(layout.names)]
+    incomplete = F.when(F.col("schema_id").isin(lacking), "missing_field")
     reason = (
         F.when(value.isNull(), "null_value")
         .when(~has_header(value), "short_frame")
@@ -67,7 +81,7 @@ def inspect_values(
     return (
         messages.withColumn("schema_id", F.when(has_magic(value), frame_schema_id(value)))
         .withColumn("record", decode_by_id(F.col("schema_id"), frame_body(value), layouts, fields))
-        .withColumn("reason", F.when(F.col("record").isNull(), reason))
+        .withColumn("reason", F.when(F.col("record").isNull(), reason).otherwise(incomplete))
     )
 
 
@@ -87,11 +101,9 @@ def _read_values(
     required: Collection[str] = (),
 ) -> Split:
     """The rejected side only checks bodies, which costs less than caching decoded rows would."""
-    lacking = [key for key, layout in layouts.items() if not set(required) <= set(layout.names)]
-    reason = F.coalesce("reason", F.when(F.col("schema_id").isin(lacking), "missing_field"))
     return Split(
-        _accepted(inspect_values(messages, layouts, fields).withColumn("reason", reason)),
-        _rejected(inspect_values(messages, layouts).withColumn("reason", reason)),
+        _accepted(inspect_values(messages, layouts, fields, required)),
+        _rejected(inspect_values(messages, layouts, required=required)),
     )
 
 
@@ -103,8 +115,18 @@ def read_rides(messages: DataFrame, registry: SchemaRegistry, topic: str) -> Spl
     """
     filled, layouts = messages.dropna(subset="msg_value"), registry.layouts(value_subject(topic))
     rides, rejected = _read_values(filled, layouts, RIDE_SCHEMA, required=RIDE_FIELDS)
-    key = read_frame("msg_key", registry.layouts(key_subject(topic)), RIDE_KEY_SCHEMA)
-    return Split(rides.withColumn("key_vendor_id", key["vendor_id"]), rejected)
+    return Split(rides.withColumn("key_vendor_id", key_vendor(registry, topic)), rejected)
+
+
+def key_vendor(registry: SchemaRegistry, topic: str) -> Column:
+    """The vendor that a ride message's key names; null if the key is unreadable."""
+    return read_frame("msg_key", registry.layouts(key_subject(topic)), RIDE_KEY_SCHEMA)["vendor_id"]
+
+
+def result_fields(registry: SchemaRegistry, topic: str) -> StructType:
+    """The fields of a result topic's newest schema that can be decoded."""
+    subject = value_subject(topic)
+    return (registry.supported(subject) or [registry.latest(subject)])[-1].layout.spark_type()
 
 
 def read_results(
@@ -132,30 +154,25 @@ def read_all_versions(messages: DataFrame, registry: SchemaRegistry, topic: str)
     return Split(rides.withColumn("version_no", version_nos[F.col("schema_id")]), rejected)
 
 
-def upgrade_rides(messages: DataFrame, registry: SchemaRegistry, topic: str) -> Split:
-    """Messages rewritten under the latest schema, with headers that say where they came from.
+def inspect_for_upgrade(
+    messages: DataFrame, layouts: Mapping[int, Layout], latest: SchemaVersion
+) -> DataFrame:
+    """As ``inspect_values``, with each ``record`` brought to the fields of the ``latest`` schema.
 
     Amounts that a message's own version lacks become 0. Any other field that the latest version
-    requires can't be made up, and a message without it is rejected.
+    requires can't be made up, and is a reason to reject a message without it.
     """
-    layouts, latest = registry.layouts(value_subject(topic)), registry.latest(value_subject(topic))
     record = F.col("record")
     for name in set(RIDE_FLOATS).intersection(latest.layout.names):
         if lacking := [key for key, layout in layouts.items() if name not in layout.names]:
             zero = F.when(F.col("schema_id").isin(lacking), F.lit(0).cast("float"))
             record = record.withField(name, F.coalesce(zero, f"record.{name}"))
     incomplete = lacks_required_field(latest.layout, prefix="record.")
-    inspected = (
+    return (
         inspect_values(messages, layouts, latest.layout.spark_type())
         .withColumn("record", record)
         .withColumn("reason", F.coalesce("reason", F.when(incomplete, "missing_field")))
     )
-    upgraded = _accepted(inspected).select(
-        "msg_key",
-        encode_frame(latest).alias("msg_value"),
-        *(F.col(name).alias(f"old_{name}") for name in (*MESSAGE_POSITION, "schema_id")),
-    )
-    return Split(upgraded, _rejected(inspected))
 
 
 def encode_frame(version: SchemaVersion) -> Column:

@@ -1,16 +1,17 @@
 """The core ride aggregates. Each works unchanged on a table and on a stream.
 
 All are sums and counts, which Spark combines inside each task before the one shuffle, so a busy
-zone or route costs no more than a quiet one. Null zones form groups of their own.
+zone or route costs no more than a quiet one. Null zones form groups of their own. A time that is
+null, or so extreme that its window can't be represented, falls in no window.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cabflow.functions.rides import duration_seconds
-from cabflow.functions.times import HALF_HOURS, Windows
+from cabflow.functions.times import HALF_HOURS, Windows, fits_in_windows
 from cabflow.schemas import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE, ROUTE
 
 _TOTALS = ("duration_sum", "duration_count", "amount_sum", "amount_count", "trip_count")
@@ -28,23 +29,25 @@ def route_stats(rides: DataFrame, *further: Column) -> DataFrame:
 
 def pickup_counts(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:
     """Rides per window of pickup time and pickup zone."""
-    return _zone_counts(rides, windows.over(PICKUP), PICKUP_ZONE, "trip_pickup_count")
+    groups = _by_window(rides, windows, PICKUP, [PICKUP_ZONE])
+    return groups.agg(F.count("*").alias("trip_pickup_count"))
 
 
 def dropoff_counts(rides: DataFrame, windows: Windows = HALF_HOURS) -> DataFrame:
     """Rides per window of dropoff time and dropoff zone."""
-    return _zone_counts(rides, windows.over(DROPOFF), DROPOFF_ZONE, "trip_dropoff_count")
+    groups = _by_window(rides, windows, DROPOFF, [DROPOFF_ZONE])
+    return groups.agg(F.count("*").alias("trip_dropoff_count"))
 
 
-def _zone_counts(rides: DataFrame, window: Column, zone: str, name: str) -> DataFrame:
-    return rides.groupBy(window, zone).agg(F.count("*").alias(name))
+def _by_window(rides: DataFrame, windows: Windows, time: str, keys: Sequence[str]) -> GroupedData:
+    return rides.where(fits_in_windows(time)).groupBy(windows.over(time), *keys)
 
 
 def window_stats(
     rides: DataFrame, windows: Windows = HALF_HOURS, keys: Sequence[str] = ROUTE
 ) -> DataFrame:
     """Mean duration, mean total in whole cents and ride count per dropoff window and ``keys``."""
-    return rides.groupBy(windows.over(DROPOFF), *keys).agg(
+    return _by_window(rides, windows, DROPOFF, keys).agg(
         F.avg(duration_seconds()).cast("float").alias("avg_window_trip_duration_in_sec"),
         F.round(F.avg("total_amount"), 2).cast("float").alias("avg_window_total_amount"),
         F.count("*").alias("window_trip_count"),

@@ -1,4 +1,4 @@
-"""Choices that depend on how large a stored table is. Each has a way that works at any size."""
+"""Joins to a lookup table, which is broadcast only where its files prove it small."""
 
 from collections.abc import Sequence
 
@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 # The largest stored table that is sent to every executor.
 BROADCAST_LIMIT_BYTES = 16 << 20
 
-# Spark cuts files no finer than this.
-LEAST_SPLIT_BYTES = 4 << 20
-
-_BYTES_WORTH_A_TASK = 256 << 10
-
 # A key of a lookup join is split this many ways. Adaptive execution splits it further.
 _SALTS = 16
 
@@ -27,27 +22,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
-def tasks_worth(size_in_bytes: int, at_most: int) -> int:
-    """How many tasks this much stored data can repay the start of."""
-    return max(1, min(at_most, size_in_bytes // _BYTES_WORTH_A_TASK))
-
-
-def spread_if_small(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Before costly work per row, deal out an input that is too small to be split over all cores.
-
-    Large inputs are left alone, so this never shuffles much.
-    """
-    size = stored_bytes(rows)
-    tasks = tasks_worth(size, at_most=rows.sparkSession.sparkContext.defaultParallelism)
-    splits = 1 + size // LEAST_SPLIT_BYTES
-    return rows.repartition(tasks, *identity) if tasks >= 2 * splits else rows
-
-
-def unsplit_if_small(summary: DataFrame) -> DataFrame:
-    """Tell the planner when a table makes a single split anyway, which spares it all shuffles."""
-    return summary.coalesce(1) if stored_bytes(summary) <= LEAST_SPLIT_BYTES else summary
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

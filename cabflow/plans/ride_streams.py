@@ -14,6 +14,9 @@ from cabflow.streaming.runner import Output
 
 _EMPTY_BATCH = ()
 
+# The days per batch of the replays whose results don't depend on where batches are cut.
+_WEEK = 7
+
 
 def stream_dropoff_counts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep dropoff counts per zone in half hours that slide by 15 minutes."""
@@ -80,16 +83,16 @@ def stream_dropoff_counts_append(spark: SparkSession, data_dir: str) -> DataFram
     work = Workspace(spark, data_dir, "stream_dropoff_counts_append")
     replay, counts = _replay(work, DROPOFF, DROPOFF_ZONE), work.log("dropoff_counts")
     outputs = closing_windows.closed_dropoff_counts(replay.stream, counts, work.quarantine)
-    replay.play(outputs, [*replay.daily_batches(), _EMPTY_BATCH], work.checkpoints)
+    replay.play(outputs, [*replay.batches(), _EMPTY_BATCH], work.checkpoints)
     return counts.read()
 
 
 def stream_pickup_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay in a few batches, emitting each half hour's pickup counts when it closes."""
+    """Replay day by day, emitting each half hour's pickup counts when it closes."""
     work = Workspace(spark, data_dir, "stream_pickup_counts_append")
     replay, counts = _replay(work, PICKUP, PICKUP_ZONE), work.log("pickup_counts")
     outputs = closing_windows.closed_pickup_counts(replay.stream, counts, work.quarantine)
-    replay.play(outputs, [*replay.sized_batches(at_least=3), _EMPTY_BATCH], work.checkpoints)
+    replay.play(outputs, [*replay.batches(), _EMPTY_BATCH], work.checkpoints)
     return counts.read()
 
 
@@ -99,7 +102,7 @@ def stream_window_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay(work, *STATS_FIELDS)
     table = work.keyed_table("window_stats", ("window_start", *ROUTE))
     outputs = closing_windows.upserted_window_stats(replay.stream, table, work.quarantine)
-    replay.play(outputs, replay.daily_batches(), work.checkpoints)
+    replay.play(outputs, replay.batches(), work.checkpoints)
     return table.read()
 
 
@@ -108,7 +111,7 @@ def stream_route_stats_changelog(spark: SparkSession, data_dir: str) -> DataFram
     work = Workspace(spark, data_dir, "stream_route_stats_changelog")
     replay, log = _replay(work, *STATS_FIELDS), work.log("route_changes")
     outputs = route_updates.route_changelog(replay.stream, log)
-    replay.play(outputs, replay.daily_batches(), work.checkpoints)
+    replay.play(outputs, replay.batches(), work.checkpoints)
     return log.read()
 
 
@@ -119,7 +122,7 @@ def stream_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = feed_watch.divert_late_rides(
         replay.stream, work.snapshot("fronts"), work.log("on_time"), late, work.quarantine
     )
-    replay.play(outputs, replay.sized_batches(at_least=2), work.checkpoints)
+    replay.play(outputs, replay.batches(_WEEK), work.checkpoints)
     return late.read().select("record_id", "vendor_id", DROPOFF, "vendor_front", "behind_sec")
 
 
@@ -128,7 +131,7 @@ def stream_vendor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "stream_vendor_silences")
     replay, alerts = _replay(work, "vendor_id"), work.snapshot("alerts")
     outputs = feed_watch.vendor_silences(replay.stream, alerts)
-    replay.play(outputs, replay.sized_batches(at_least=2), work.checkpoints)
+    replay.play(outputs, replay.batches(_WEEK), work.checkpoints)
     return alerts.read()
 
 
@@ -137,7 +140,7 @@ def stream_match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "stream_match_reversals")
     replay, log = _replay(work, "vendor_id", *STATS_FIELDS), work.log("reversals")
     outputs = feed_watch.match_reversals(replay.stream, log)
-    replay.play(outputs, replay.sized_batches(at_least=2), work.checkpoints)
+    replay.play(outputs, replay.batches(_WEEK), work.checkpoints)
     return feed_watch.settled_reversals(log.read())
 
 

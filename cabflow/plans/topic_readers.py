@@ -1,18 +1,19 @@
 """Plans that read, rewrite and audit the captured topics."""
 
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
 
-from cabflow.jobs.publish import upgrade_topic
-from cabflow.jobs.read_back import resume_reading
+from cabflow.jobs.migrate import ORIGIN_HEADERS, rekey_topic, upgrade_topic
+from cabflow.jobs.read_back import read_as_groups, result_decoding, ride_decoding
 from cabflow.jobs.stats_tables import StatsCompactor
 from cabflow.operators import messages, published_stats, topic_health
 from cabflow.operators.ride_stats import flatten_window
 from cabflow.plans.workspace import Workspace
 from cabflow.schemas import (
+    DROPOFF,
     MESSAGE_POSITION,
     RIDE_EXTRAS_SCHEMA,
     RIDE_FIELDS,
@@ -21,7 +22,6 @@ from cabflow.schemas import (
     WINDOW_BOUNDS,
     WINDOW_FIGURES,
     WINDOW_STATS_TOPIC,
-    struct_of,
 )
 from cabflow.sources.tables import read_table
 from cabflow.streaming.runner import Output
@@ -51,16 +51,44 @@ def resume_ride_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rides past the reader group's committed offsets, and commit new offsets."""
     work = Workspace(spark, data_dir, "resume_ride_read_back")
     rides = work.log("rides")
-    resume_reading(
+    read_as_groups(
         work.ride_topic,
-        work.registry,
-        READER_GROUP,
+        ride_decoding(work.registry, RIDE_TOPIC),
+        {READER_GROUP: rides},
         work.table("consumer_commits"),
-        rides,
         work.quarantine,
         new_commits=work.log("commits"),
     )
-    return rides.read()
+    return rides.read().drop("key_vendor_id")
+
+
+def read_topics_as_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let every reader group catch up on both topics, and report what became of each message."""
+    work = Workspace(spark, data_dir, "read_topics_as_groups")
+    commits = work.table("consumer_commits")
+    groups = sorted(name for (name,) in commits.select("group_name").distinct().collect())
+    reports = []
+    for topic, decoding, time, amount in (
+        (work.ride_topic, ride_decoding, DROPOFF, "total_amount"),
+        (work.stats_topic, result_decoding, "window.start", "avg_window_total_amount"),
+    ):
+        folders = {group: f"delivered/group={quote(group, safe='')}" for group in groups}
+        readings = read_as_groups(
+            topic,
+            decoding(work.registry, topic.name),
+            {group: work.log(f"{folder}/{topic.name}") for group, folder in folders.items()},
+            commits,
+            work.quarantine,
+            new_commits=work.log("commits"),
+        )
+        shown = dict(zip(ROUTE, ROUTE)) | {"event_time": time, "amount": amount}
+        fields = (
+            F.when(F.col("outcome") == "delivered", F.col(f"record.{field}")).alias(name)
+            for name, field in shown.items()
+        )
+        name = F.lit(topic.name).alias("topic")
+        reports.append(readings.select("group_name", name, *MESSAGE_POSITION, "outcome", *fields))
+    return reports[0].union(reports[1])
 
 
 def decode_all_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +107,7 @@ def upgrade_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "upgrade_ride_messages")
     upgraded = work.new_topic(f"{RIDE_TOPIC}_upgraded")
     upgrade_topic(work.ride_topic, upgraded, work.registry, work.quarantine)
-    origin = struct_of(
-        old_partition_id=IntegerType(), old_msg_offset=LongType(), old_schema_id=LongType()
-    )
-    return upgraded.read(headers=origin).select(
+    return upgraded.read(ORIGIN_HEADERS).select(
         *(F.col(f"old_{name}").alias(name) for name in MESSAGE_POSITION),
         "old_schema_id",
         F.hex("msg_key").alias("key_hex"),
@@ -90,6 +115,21 @@ def upgrade_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rekey_ride_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the ride topic to one of twelve partitions keyed by route, and return its messages."""
+    work = Workspace(spark, data_dir, "rekey_ride_topic")
+    by_route = work.new_topic(f"{RIDE_TOPIC}_by_route").create()
+    rekey_topic(work.ride_topic, by_route, work.registry, work.quarantine)
+    return by_route.read(ORIGIN_HEADERS).select(
+        *(F.col(f"old_{name}").alias(name) for name in MESSAGE_POSITION),
+        F.col("partition_id").alias("new_partition"),
+        F.col("msg_offset").alias("new_offset"),
+        "msg_timestamp",
+        F.hex("msg_key").alias("key_hex"),
+        F.hex("msg_value").alias("value_hex"),
+    )
+
+
 def compact_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the statistics topic, in two loads, into a table of only the newest figures."""
     work = Workspace(spark, data_dir, "compact_window_stats")

@@ -4,8 +4,9 @@ import logging
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from cabflow.functions.times import local_day
 from cabflow.schemas import RIDE_TOPIC, WINDOW_STATS_TOPIC
 from cabflow.sources.filesystem import new_work_folder
 from cabflow.sources.registry import TableRegistry
@@ -17,6 +18,8 @@ from cabflow.streaming.runner import Output, StreamOptions, run
 
 _log = logging.getLogger(__name__)
 
+_SNAPSHOTS_KEPT = 3
+
 
 class Workspace:
     """Reads from a data folder, and writes by name into a new folder of its own."""
@@ -37,8 +40,9 @@ class Workspace:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name)
 
-    def replay(self, rows: DataFrame, arrival: str = "received_at") -> Replay:
-        return Replay(rows, arrival, self.path("replay"))
+    def replay(self, rows: DataFrame, lot: Column | None = None) -> Replay:
+        """A replay by the day on which rides were received, unless another ``lot`` is given."""
+        return Replay(rows, local_day("received_at") if lot is None else lot, self.path("replay"))
 
     @cached_property
     def registry(self) -> TableRegistry:
@@ -68,7 +72,7 @@ class Workspace:
         return AppendLog(self.spark, self.path(name))
 
     def snapshot(self, name: str) -> Snapshot:
-        return Snapshot(self.spark, self.path(name))
+        return Snapshot(self.spark, self.path(name), keep=_SNAPSHOTS_KEPT)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), keys)

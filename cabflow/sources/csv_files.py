@@ -1,35 +1,67 @@
 """CSV files as numbered lines. Large files are read in parallel, split by split."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators.sizing import join_lookup
-from cabflow.sources.filesystem import materialize
+from cabflow.sources.filesystem import Folder, materialize
 from cabflow.sources.sinks import cached
 from cabflow.sources.tables import batch_bytes
 
 _SPLIT = ("file_path", "split_start")
 
+_log = logging.getLogger(__name__)
+
+# Gives the name under which a file is reported, from its whole path.
+FileNaming = Callable[[Column], Column]
+
+
+def base_name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def folder_name(path: Column) -> Column:
+    """For files that are delivered alone in a folder ``file_name=<name>.d``.
+
+    That is a way to bring in any name, even one that Spark would hide or take for an archive.
+    Awkward characters are percent-encoded, as Spark's partitioned writer does it.
+    """
+    return _percent_decoded(F.regexp_extract(path, r"/file_name=([^/]*)\.d/[^/]+$", 1))
+
+
+class SkippedFiles:
+    """Warns once of each file in a folder that Spark won't read because of its name."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder, self._reported = Folder(spark, path), set()
+
+    def report(self) -> None:
+        for name in sorted(set(self._folder.hidden_names()) - self._reported):
+            self._reported.add(name)
+            _log.warning("%s/%s is skipped: its name starts with _ or .", self._folder.path, name)
+
 
 @contextmanager
 def open_csv_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """The lines of a file, a folder or a pattern of files, for the length of a block."""
+    SkippedFiles(spark, path).report()
     # Numbering takes two passes, and the cache holds both to the same splits.
     with cached(_with_splits(spark.read.text(path, lineSep="\n"))) as text:
         yield number_lines(text)
 
 
 def watch_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The text of the files that appear in a folder. Give each batch to ``number_lines``."""
+    """The text of the files that appear below a folder. Give each batch to ``number_lines``."""
     # By default Spark skips files that were last changed a week before the newest one.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")
-    return _with_splits(reader.text(path, lineSep="\n"))
+    return _with_splits(reader.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, naming: FileNaming = base_name) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text``, for whole files in reading order.
 
     A line's number is its place in its split plus the lines in the file's earlier splits, so
@@ -39,15 +71,18 @@ def number_lines(text: DataFrame) -> DataFrame:
     splits = counted.groupBy(*_SPLIT).agg(F.max("_row").alias("_last"), F.count("*").alias("_size"))
     last_line = F.sum("_size").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = materialize(splits.select(*_SPLIT, (last_line - F.col("_last")).alias("_shift")))
-    # The path is a URI, in which a plus sign stands for itself.
-    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     return join_lookup(counted, shifts, _SPLIT, spread_by=["_row"]).select(
-        F.url_decode(encoded_name).alias("file_name"),
+        naming(_percent_decoded(F.col("file_path"))).alias("file_name"),
         (F.col("_row") + F.col("_shift")).alias("line_no"),
         "line_text",
     )
 
 
+def _percent_decoded(text: Column) -> Column:
+    """Unlike in a web form, a plus sign in a path stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _with_splits(text: DataFrame) -> DataFrame:
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -7,6 +7,8 @@ from contextlib import closing
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder that the submitting process and all executors can reach."""
@@ -24,9 +26,6 @@ class Folder:
         """Its full address, which also holds for clients that lack Hadoop's configuration."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
-    def is_on_local_disk(self) -> bool:
-        return self._fs.getScheme() == "file"
-
     def shares_file_system(self, other: "Folder") -> bool:
         return self._fs.getUri() == other._fs.getUri()
 
@@ -38,22 +37,28 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of its entries, without those that Spark treats as hidden."""
+        return [name for name in self._listing() if not name.startswith(_HIDDEN)]
+
+    def hidden_names(self) -> list[str]:
+        """The sorted names of the entries that Spark's readers pass over."""
+        return [name for name in self._listing() if name.startswith(_HIDDEN)]
+
+    def _listing(self) -> list[str]:
         if not self.exists():
             return []
         entries = self._fs.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Joining in the JVM costs one gateway call instead of several per entry.
         joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def create(self) -> "Folder":
         self._fs.mkdirs(self._path)
         return self
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small new file in this folder."""
-        with closing(self._fs.create((self / name)._path, False)) as stream:
+    def write_text(self, name: str, text: str, replace: bool = False) -> None:
+        """Write a small file in this folder. It must be new, unless it is to be replaced."""
+        with closing(self._fs.create((self / name)._path, replace)) as stream:
             stream.write(text.encode())
 
     def read_text(self, name: str) -> str:
@@ -65,6 +70,10 @@ class Folder:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete it with its content. This is only for folders that the caller has just made."""
+        self._fs.delete(self._path, True)
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark.sparkContext._jvm, class_name)
 

@@ -1,6 +1,7 @@
 """The schema registry, which gives meaning to the ids in message frames."""
 
 import json
+import logging
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -13,13 +14,15 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.functions.avro_schema import Layout, parse_layout
+from cabflow.functions.avro_schema import Layout, UnsupportedTypeError, parse_layout
 from cabflow.schemas import REGISTRY_SCHEMA
 from cabflow.sources.stores import Snapshot
 
 # Jobs plan with the registry in memory. A larger table is not a registry.
 MAX_REGISTRY_ROWS = 50_000
 
+_log = logging.getLogger(__name__)
+
 
 def key_subject(topic: str) -> str:
     return f"{topic}-key"
@@ -42,6 +45,15 @@ class SchemaVersion:
     def layout(self) -> Layout:
         return parse_layout(self.schema_text)
 
+    @cached_property
+    def is_supported(self) -> bool:
+        """Whether messages of this version can be decoded. If not, that is logged once."""
+        try:
+            return self.layout.kind == "record"
+        except UnsupportedTypeError as error:
+            _log.warning("version %d of %s is unreadable: %s", self.version_no, self.subject, error)
+            return False
+
 
 class SchemaRegistry(ABC):
     """Looks up and registers schemas. Jobs ask it while they plan, never from a task."""
@@ -60,25 +72,34 @@ class SchemaRegistry(ABC):
             raise LookupError(f"no schema is registered under {subject!r}")
         return versions[-1]
 
+    def supported(self, subject: str) -> list[SchemaVersion]:
+        return [version for version in self.versions(subject) if version.is_supported]
+
     def layouts(self, subject: str) -> dict[int, Layout]:
-        """The layouts of a subject's versions, by schema id."""
-        return {version.schema_id: version.layout for version in self.versions(subject)}
+        """The layouts of a subject's supported versions, by schema id.
+
+        Readers treat any other version as unknown, so it costs only the messages that name it.
+        """
+        return {version.schema_id: version.layout for version in self.supported(subject)}
 
     def register(self, subject: str, schema_text: str) -> SchemaVersion:
         """The subject's newest version with this layout; one is added if there is none."""
         layout = parse_layout(schema_text)
-        known = [version for version in self.versions(subject) if version.layout == layout]
+        known = [version for version in self.supported(subject) if version.layout == layout]
         return known[-1] if known else self._add(subject, schema_text)
 
     def share(self, source_topic: str, target_topic: str) -> None:
         """Register a topic's schemas for another, so that messages copied there stay readable."""
         for subject in (key_subject, value_subject):
-            # The same text keeps its id under any subject.
-            newest = {v.schema_id: v for v in self.versions(subject(source_topic))}
-            present = self.layouts(subject(target_topic))
-            for version in sorted(newest.values(), key=lambda version: version.version_no):
-                if version.schema_id not in present:
-                    self._add(subject(target_topic), version.schema_text)
+            self.copy_subject(subject(source_topic), subject(target_topic))
+
+    def copy_subject(self, source: str, target: str) -> None:
+        """Register a subject's schemas under another. The same text keeps its id under any."""
+        newest = {version.schema_id: version for version in self.versions(source)}
+        present = {version.schema_id for version in self.versions(target)}
+        for version in sorted(newest.values(), key=lambda version: version.version_no):
+            if version.schema_id not in present:
+                self._add(target, version.schema_text)
 
 
 class TableRegistry(SchemaRegistry):
@@ -90,9 +111,9 @@ class TableRegistry(SchemaRegistry):
 
     def __init__(self, spark: SparkSession, path: str, seed: str | None = None):
         self._table = Snapshot(spark, path)
-        self._known_commits: list[str] = []
+        self._known_commit: str | None = None
         self._known: list[SchemaVersion] = []
-        if seed is not None and not self._table.commits():
+        if seed is not None and not self._table.newest():
             self._known = _versions_in(spark.read.schema(REGISTRY_SCHEMA).parquet(seed))
 
     def versions(self, subject: str) -> list[SchemaVersion]:
@@ -110,13 +131,13 @@ class TableRegistry(SchemaRegistry):
         )
         table = pa.Table.from_pylist([asdict(version) for version in (*known, added)])
         self._table.write(self._table.spark.createDataFrame(table, REGISTRY_SCHEMA).coalesce(1))
-        self._known_commits, self._known = self._table.commits(), [*known, added]
+        self._known_commit, self._known = self._table.newest(), [*known, added]
         return added
 
     def _all_versions(self) -> list[SchemaVersion]:
         """The table is read again only if another job has added to it."""
-        if (commits := self._table.commits()) != self._known_commits:
-            self._known_commits, self._known = commits, _versions_in(self._table.read())
+        if (commit := self._table.newest()) != self._known_commit:
+            self._known_commit, self._known = commit, _versions_in(self._table.read())
         return self._known
 
 

@@ -83,7 +83,8 @@ class Fork:
     """Sends each row to the first branch that takes it.
 
     If all sinks are logs on one file system, one partitioned write fills them all, and their files
-    then share one set of columns. Otherwise each sink computes the rows for itself.
+    then share one set of columns. Otherwise the sinks take turns on the cached rows. Either way
+    the rows are computed once.
     """
 
     def __init__(self, *branches: Branch):
@@ -100,7 +101,8 @@ class Fork:
             for number, branch in enumerate(self.branches)
         ]
         if not self._are_neighbouring_logs():
-            return any([sink.write(share, label) for sink, share in shares])
+            with cached(routed):
+                return any([sink.write(share, label) for sink, share in shares])
         if all(log.has(label) for log, _ in shares):
             return False
         staged = self.branches[0].sink.folder / f"_fork-{uuid.uuid4().hex}"

@@ -1,8 +1,8 @@
 """Result tables on plain Parquet that survive retries and replays.
 
-Every write lands in a hidden folder and is then renamed to ``<number>-<label>``, so it appears
-whole or not at all, and a label that is offered again is skipped. Nothing is overwritten or
-deleted. A store has one writer at a time and, like a streaming checkpoint, needs a file system
+Every write lands in a hidden folder and is then renamed to its number, so it appears whole or not
+at all, and a label that is offered again is skipped. A write costs the same however many came
+before it. A store has one writer at a time and, like a streaming checkpoint, needs a file system
 that renames folders atomically.
 """
 
@@ -10,9 +10,12 @@ import datetime
 import json
 import re
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from typing import Any, Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +25,12 @@ from cabflow.sources.filesystem import Folder
 # A date, or its ISO text, which also serves for years that Python's dates can't hold.
 Day = datetime.date | str
 
+_LABEL_FILE = "_label"
+
+# Now and then the writer notes its commit's number, for others to start their search from.
+_HINT_FILE = "_recent"
+_HINT_EVERY = 32
+
 
 class Sink(Protocol):
     """Anything that takes batches of rows: a store, a topic or a printer."""
@@ -31,26 +40,38 @@ class Sink(Protocol):
 
 
 class CommitFolder:
-    """The numbered, labelled writes in one folder."""
+    """The numbered, labelled writes in one folder.
+
+    A commit holds its own label, and its successor files that label under ``_labels``. A stream
+    labels its batches ``<query>@<batch>`` and can only ever repeat the last, so such a label is
+    not filed if the same query's next batch follows it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
+        self._labels = self.folder / "_labels"
+        self._last_seen: int | None = None
 
     def commits(self) -> list[str]:
-        """The folder names of all writes, oldest first."""
+        """The folder names of all writes, oldest first. This lists the whole store."""
         return self.folder.names()
 
     def has(self, label: str | None) -> bool:
-        return any(commit.partition("-")[2] == label for commit in self.commits())
+        return self._is_taken(label, self.note(_LABEL_FILE))
 
     def newest(self) -> str | None:
-        return max(self.commits(), default=None)
+        """The folder name of the last write, found by counting on from a recent one."""
+        if (number := self._recent_number()) is None:
+            return None
+        while self._holds(number + 1):
+            number += 1
+        self._last_seen = number
+        return _commit_name(number)
 
     def next_number(self) -> int:
-        newest = self.newest()
-        return int(newest.partition("-")[0]) + 1 if newest else 0
+        return int(self.newest() or -1) + 1
 
     def commit(
         self,
@@ -59,25 +80,52 @@ class CommitFolder:
         notes: Mapping[str, str] | None = None,
     ) -> bool:
         """Let ``write_files`` fill a new folder, add small text files, and make it the newest."""
-        if label is not None and not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label may hold only letters, digits and '_.-': {label!r}")
-        if self.has(label):
+        if label is not None and not re.fullmatch(r"\w[\w.@-]*", label):
+            raise ValueError(f"a label is a word that may also hold '.@-': {label!r}")
+        previous = self.note(_LABEL_FILE)
+        if self._is_taken(label, previous):
             return False
-        attempt = uuid.uuid4().hex
-        target = self.folder / f"{self.next_number():010d}-{label or attempt}"
-        pending = self.folder.create() / f"_pending-{attempt}"
+        query, in_stream, _ = previous.rpartition("@")
+        if previous and not (in_stream and (label or "").startswith(f"{query}@")):
+            (self._labels / previous).create()
+
+        number = self.next_number()
+        pending = self.folder.create() / f"_pending-{uuid.uuid4().hex}"
         write_files(pending.path)
-        for name, text in (notes or {}).items():
+        for name, text in {_LABEL_FILE: label or "", **(notes or {})}.items():
             pending.write_text(name, text)
-        pending.move_to(target)
+        pending.move_to(self.folder / _commit_name(number))
+        if number and number % _HINT_EVERY == 0:
+            self.folder.write_text(_HINT_FILE, str(number), replace=True)
         return True
 
+    def _is_taken(self, label: str | None, newest_label: str) -> bool:
+        return label is not None and (label == newest_label or (self._labels / label).exists())
+
+    def _holds(self, number: int | None) -> bool:
+        return number is not None and (self.folder / _commit_name(number)).exists()
+
+    def _recent_number(self) -> int | None:
+        """Some commit near the end. Only a store that is young or expires commits is listed."""
+        if self._holds(self._last_seen):
+            return self._last_seen
+        if (self.folder / _HINT_FILE).exists():
+            # The writer may be in the middle of replacing the hint.
+            with suppress(Py4JJavaError, ValueError):
+                if self._holds(hinted := int(self.folder.read_text(_HINT_FILE))):
+                    return hinted
+        return max(map(int, self.commits()), default=None)
+
     def note(self, name: str) -> str:
         """A text file of the newest commit; empty if there is no commit."""
         newest = self.newest()
         return (self.folder / newest).read_text(name) if newest else ""
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:010d}"
+
+
 class _ParquetStore(CommitFolder):
     """A commit names its columns and the older parts that it builds on, so opening runs no job."""
 
@@ -119,10 +167,35 @@ class AppendLog(_ParquetStore):
 
 
 class Snapshot(AppendLog):
-    """A table that every write replaces as a whole."""
+    """A table that every write replaces as a whole.
+
+    With ``keep``, this object removes its own writes once so many newer ones exist, which gives
+    readers that long to finish. It never removes what an earlier run wrote.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("a snapshot must keep at least its newest write")
+        super().__init__(spark, path)
+        self.keep = keep
+        self._own_writes: deque[Folder] = deque()
+
+    def commit(
+        self,
+        write_files: Callable[[str], None],
+        label: str | None,
+        notes: Mapping[str, str] | None = None,
+    ) -> bool:
+        made = self.folder / _commit_name(self.next_number())
+        written = super().commit(write_files, label, notes)
+        if written and self.keep is not None:
+            self._own_writes.append(made)
+            if len(self._own_writes) > self.keep:
+                self._own_writes.popleft().remove()
+        return written
 
     def live_commits(self) -> list[str]:
-        return self.commits()[-1:]
+        return [newest] if (newest := self.newest()) else []
 
 
 class KeyedTable(_ParquetStore):
@@ -148,7 +221,9 @@ class KeyedTable(_ParquetStore):
             # A commit is only rewritten once those after it have together grown to its size.
             sizes = [(self.folder / commit).size_in_bytes() for commit in live]
             first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), 0)
-            self._add_version(self._newest_rows(live[first:]), None, beneath=live[:first])
+            # In key order, the files let a reader of a few keys skip nearly all of them.
+            folded = self._newest_rows(live[first:]).sortWithinPartitions(*self.keys)
+            self._add_version(folded, None, beneath=live[:first])
         return written
 
     def read(self) -> DataFrame:

@@ -5,15 +5,20 @@ topic is keyed, ``msg_key``. The topic gives each message its place and time. Co
 not part of ``MESSAGE_SCHEMA`` travel along as message headers.
 """
 
+import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cabflow.schemas import MESSAGE_SCHEMA
+from cabflow.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA
+from cabflow.sources.filesystem import Folder
+from cabflow.sources.sinks import cached
 from cabflow.sources.stores import CommitFolder, Sink
 from cabflow.sources.tables import stream_parquet
 
@@ -23,6 +28,9 @@ _BATCH_MESSAGES_PER_CORE = 2_000_000
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
+# Each write notes the next offset of every partition.
+_ENDS_FILE = "_ends.json"
+
 
 class Topic(Sink, Protocol):
     """A named log of messages."""
@@ -40,14 +48,18 @@ class Topic(Sink, Protocol):
 class FolderTopic:
     """A topic kept as Parquet, or a captured copy of one.
 
-    Each write appears whole and at most once per label. Every writing task is a partition, so
-    publishing needs no shuffle and a busy key can't overload one. Later writes have greater
-    offsets in all partitions.
+    Each write appears whole and at most once per label. A key's partition is its CRC-32 modulo
+    ``partitions``, and the messages without a key of one task share a partition. Offsets count on
+    without gaps, in the order of the rows. Every task writes to all partitions itself, so
+    publishing needs no shuffle and a busy key overloads no task.
+
+    Messages that are passed on from another topic keep the position and the time that they carry.
     """
 
     spark: SparkSession
     name: str
     path: str
+    partitions: int = 12
 
     def read(self, headers: Sequence[StructField] = ()) -> DataFrame:
         reader = self.spark.read.schema(StructType([*MESSAGE_SCHEMA, *headers]))
@@ -58,23 +70,59 @@ class FolderTopic:
 
     def read_last_write(self) -> DataFrame:
         """The messages that were published last, together."""
-        last = CommitFolder(self.spark, self.path).commits()[-1:]
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*(f"{self.path}/{c}" for c in last))
+        last = [f"{self.path}/{newest}"] if (newest := self._log.newest()) else []
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*last)
+
+    def create(self) -> "FolderTopic":
+        """Make the topic readable, as an empty one if it is new."""
+        self._log.folder.create()
+        return self
 
     def write(self, rows: DataFrame, label: str | None = None) -> bool:
-        log = CommitFolder(self.spark, self.path)
-        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        messages = rows.select(
-            (row_in_task + (log.next_number() << _ROW_BITS)).alias("msg_offset"),
-            F.spark_partition_id().alias("partition_id"),
-            F.lit(self.name).alias("topic"),
-            _key_of(rows).alias("msg_key"),
-            "msg_value",
-            F.current_timestamp().alias("msg_timestamp"),
-            F.lit(_CREATE_TIME).alias("timestamp_type"),
-            *_header_names(rows),
+        return self._log.commit(lambda path: self._write_files(rows, path), label)
+
+    @cached_property
+    def _log(self) -> CommitFolder:
+        return CommitFolder(self.spark, self.path)
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        ends = Counter(dict(json.loads(self._log.note(_ENDS_FILE) or "[]")))
+        stamps = {"msg_timestamp": F.current_timestamp(), "timestamp_type": F.lit(_CREATE_TIME)}
+        filled = {name: stamp for name, stamp in stamps.items() if name not in rows.columns}
+        filled |= {"topic": F.lit(self.name), "msg_key": _key_of(rows)}
+        is_placed = set(MESSAGE_POSITION) <= set(rows.columns)
+
+        with cached(rows if is_placed else self._partitioned(rows)) as placed:
+            if is_placed:
+                last = placed.groupBy("partition_id").agg(F.max("msg_offset") + 1)
+                ends |= Counter(dict(last.collect()))
+            else:
+                filled["msg_offset"] = self._next_offsets(placed, ends)
+            messages = placed.withColumns(filled).select(*MESSAGE_SCHEMA.names, *_header_names(rows))
+            messages.write.parquet(path)
+        Folder(self.spark, path).write_text(_ENDS_FILE, json.dumps(list(ends.items())))
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        """Add ``partition_id``, and a ``_serial`` that counts through a task's rows for each."""
+        spread = F.coalesce(F.crc32(_key_of(rows)), F.spark_partition_id())
+        serial = F.monotonically_increasing_id()
+        return (
+            rows.withColumn("partition_id", (spread % self.partitions).cast("int"))
+            .withColumn("_serial", serial)
+            .sortWithinPartitions("partition_id", "_serial")
+            .withColumn("_serial", serial)
         )
-        return log.commit(messages.write.parquet, label)
+
+    def _next_offsets(self, partitioned: DataFrame, ends: Counter) -> Column:
+        """Give each task its own stretch of offsets in each partition, and move ``ends`` on."""
+        stretch = F.shiftright("_serial", _ROW_BITS) * self.partitions + F.col("partition_id")
+        stretches = sorted(partitioned.groupBy(stretch).agg(F.min("_serial"), F.count("*")).collect())
+        shifts = [0] * (stretches[-1][0] + 1 if stretches else 0)
+        for number, first_serial, count in stretches:
+            shifts[number] = ends[number % self.partitions] - first_serial
+            ends[number % self.partitions] += count
+        shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<long>"), stretch.cast("int"))
+        return F.col("_serial") + shift
 
 
 @dataclass(frozen=True)

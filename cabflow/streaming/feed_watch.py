@@ -37,7 +37,8 @@ def divert_late_rides(
     whole feed through one task.
     """
     router = _LateRideRouter(fronts, on_time, late, quarantine, grace_seconds)
-    return [Output("late_rides", rides, "append", router)]
+    # The router looks at its batch several times, and the tee has it read only once.
+    return [Output("late_rides", rides, "append", Tee(router))]
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class _LateRideRouter:
             return False
         reason = F.when(F.col("vendor_id").isNull(), "null_vendor")
         seen, unusable = split_by_reason(rows, reason.otherwise(unusable_time_reason(DROPOFF)))
-        if self.fronts.commits():
+        if self.fronts.newest():
             seen = seen.unionByName(self.fronts.read(), allowMissingColumns=True)
         judged = (
             with_earlier_max(seen, ["vendor_id"], ["record_id"], "received_at", DROPOFF, _FRONT)
@@ -109,33 +110,34 @@ def vendor_silences(rides: DataFrame, alerts: Sink, quiet_seconds: int = 600) ->
 
 
 def match_reversals(
-    rides: DataFrame, log: Sink, within_hours: int = 24, salts: int = 16
+    rides: DataFrame, log: Sink, within_hours: int = 24, grid: int = 4
 ) -> list[Output]:
     """Log each reversal when it arrives, and again with every charge that it cancels.
 
     A stream-stream join that forgets charges after ``within_hours``. An outer join would hold
     unmatched reversals back until later rides move the watermark, and lose those at the stream's
-    end; here ``settled_reversals`` shows them at once. Copies of one charge are spread over
-    ``salts`` keys of the join's state, and each reversal is sent to all of these.
+    end; here ``settled_reversals`` shows them at once.
+
+    Each key of the join is a square of ``grid`` by ``grid`` cells. A charge fills one of its rows
+    and a reversal one of its columns, so every pair meets once, and a flood of copies on either
+    side is divided by ``grid``.
     """
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
+    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
         return rows.select(
             F.col("record_id").alias(f"{name}_id"),
             F.col("received_at").alias(f"{name}_at"),
             *TRIP_IDENTITY,
             F.abs("total_amount").alias("refunded_amount"),
+            F.pmod(F.hash("record_id"), F.lit(grid)).alias(f"{name}_line"),
+            F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias(f"{other}_line"),
         ).withWatermark(f"{name}_at", f"{WATERMARK_SECONDS} seconds")
 
-    charges = side(rides.where(is_positive("total_amount")), "charge")
-    reversals = side(rides.where(F.col("total_amount") < 0), "reversal")
+    charges = side(rides.where(is_positive("total_amount")), "charge", "reversal")
+    reversals = side(rides.where(F.col("total_amount") < 0), "reversal", "charge")
     deadline = F.col("charge_at") + F.make_interval(hours=F.lit(within_hours))
     matches = (
-        reversals.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .join(
-            charges.withColumn("salt", F.pmod(F.hash("charge_id"), F.lit(salts))),
-            [*TRIP_IDENTITY, "refunded_amount", "salt"],
-        )
+        reversals.join(charges, [*TRIP_IDENTITY, "refunded_amount", "charge_line", "reversal_line"])
         .where(F.col("reversal_at").between(F.col("charge_at"), deadline))
         .select(
             "reversal_id",
@@ -144,7 +146,7 @@ def match_reversals(
             seconds_between("charge_at", "reversal_at").alias("delay_sec"),
         )
     )
-    arrivals = reversals.select("reversal_id", "refunded_amount")
+    arrivals = reversals.where("charge_line = 0").select("reversal_id", "refunded_amount")
     entries = matches.unionByName(arrivals, allowMissingColumns=True)
     return [Output("reversals", entries, "append", log)]
 

@@ -18,7 +18,13 @@ from cabflow.schemas import (
     RIDE_SCHEMA,
     struct_of,
 )
-from cabflow.sources.csv_files import number_lines, watch_csv_folder
+from cabflow.sources.csv_files import (
+    FileNaming,
+    SkippedFiles,
+    base_name,
+    number_lines,
+    watch_csv_folder,
+)
 from cabflow.sources.filesystem import Folder
 from cabflow.sources.registry import SchemaRegistry, SchemaVersion, value_subject
 from cabflow.sources.sinks import Branch, Fork, Through
@@ -116,19 +122,29 @@ class _Lander:
         return True
 
 
-def load_csv_folder(spark: SparkSession, path: str, rides: Sink, quarantine: Sink) -> list[Output]:
-    """Load each CSV file that appears in a folder once. Files must be moved in whole."""
-    text = watch_csv_folder(spark, path)
-    return [Output("csv_files", text, "append", _Loader(rides, quarantine))]
+def load_csv_folder(
+    spark: SparkSession, path: str, rides: Sink, quarantine: Sink, naming: FileNaming = base_name
+) -> list[Output]:
+    """Load each CSV file that appears below a folder once. Files must be moved in whole.
+
+    Spark does not see names that start with ``_`` or ``.``. Such files are reported at the start
+    and with every batch, and ``csv_files.folder_name`` shows how to deliver them.
+    """
+    loader = _Loader(rides, quarantine, naming, SkippedFiles(spark, path))
+    loader.skipped.report()
+    return [Output("csv_files", watch_csv_folder(spark, path), "append", loader)]
 
 
 @dataclass(frozen=True)
 class _Loader:
     rides: Sink
     quarantine: Sink
+    naming: FileNaming
+    skipped: SkippedFiles
 
     def write(self, rows: DataFrame, label: str | None = None) -> bool:
-        return load_csv(number_lines(rows), self.rides, self.quarantine, label)
+        self.skipped.report()
+        return load_csv(number_lines(rows, self.naming), self.rides, self.quarantine, label)
 
 
 def first_sightings(rides: DataFrame, sink: Sink) -> list[Output]:

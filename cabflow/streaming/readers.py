@@ -4,10 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cabflow.operators.messages import read_results, read_rides
+from cabflow.operators.messages import read_results, read_rides, result_fields
 from cabflow.operators.split import Split
 from cabflow.schemas import MESSAGE_POSITION, RIDE_FIELDS
-from cabflow.sources.registry import SchemaRegistry, value_subject
+from cabflow.sources.registry import SchemaRegistry
 from cabflow.sources.sinks import Tee, Through
 from cabflow.sources.stores import Sink
 from cabflow.sources.topics import Topic
@@ -29,7 +29,7 @@ def follow_results(
     topic: Topic, registry: SchemaRegistry, sink: Sink, quarantine: Sink
 ) -> list[Output]:
     """Give ``sink`` each message of a result topic, with the fields of its latest schema."""
-    fields = registry.latest(value_subject(topic.name)).layout.spark_type()
+    fields = result_fields(registry, topic.name)
 
     def read(messages: DataFrame) -> Split:
         return read_results(messages, registry, topic.name, fields)

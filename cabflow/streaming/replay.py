@@ -1,71 +1,59 @@
 """Running a streaming job over stored history, in the order in which it arrived."""
 
-import math
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from cabflow.functions.times import local_day
 from cabflow.sources.filesystem import Folder
-from cabflow.sources.tables import batch_bytes
 from cabflow.streaming.runner import Output, StreamOptions, running
 
 
 class Replay:
-    """Feeds a table to ``stream`` by local day of its ``arrival`` column, oldest day first.
+    """Feeds a table to ``stream`` lot by lot, in the order of the lots' values as text.
 
-    The table is laid out by day under the new folder ``path`` in one parallel pass. Days then
-    enter the watched folder by one rename per batch, so a batch may have any number of files.
+    A ``lot`` is usually the day of arrival. The table is laid out by lot under the new folder
+    ``path`` in one parallel pass. Lots then enter the watched folder by one rename per batch, so a
+    batch may have any number of files, and neither their size nor the cluster decides the cuts.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, path: str):
+    def __init__(self, rows: DataFrame, lot: Column, path: str):
         self._rows = rows
         spark = rows.sparkSession
         self._root = Folder(spark, path)
         self._staged = self._root / "staged"
-        by_day = rows.withColumn("arrival_day", local_day(arrival))
-        by_day.write.partitionBy("arrival_day").parquet(self._staged.path)
+        rows.withColumn("replay_lot", lot).write.partitionBy("replay_lot").parquet(self._staged.path)
         self._feed = (self._root / "feed").create()
         self.stream = spark.readStream.schema(rows.schema).parquet(
             self._feed.path, recursiveFileLookup=True
         )
 
-    def daily_batches(self) -> list[list[str]]:
-        """One batch for each day that has not been released yet."""
-        return [[day] for day in self._staged.names()] or [[]]
+    def batches(self, lots_each: int = 1) -> list[Sequence[str]]:
+        """The lots that have not been released yet, so many to a batch; at least an empty one."""
+        return list(batched(self._staged.names(), lots_each)) or [()]
 
-    def sized_batches(self, at_least: int) -> list[list[str]]:
-        """Runs of whole days that suit the cluster's size, for jobs that any cut will do for."""
-        days = self._staged.names()
-        by_size = math.ceil(self._staged.size_in_bytes() / batch_bytes(self._rows.sparkSession))
-        count = min(len(days), max(at_least, by_size)) or 1
-        return [days[n * len(days) // count : (n + 1) * len(days) // count] for n in range(count)]
-
-    def release(self, days: Sequence[str]) -> None:
-        """Let the stream see these days, all at once. No days make a batch without rows."""
+    def release(self, lots: Sequence[str]) -> None:
+        """Let the stream see these lots, all at once. No lots make a batch without rows."""
         name = f"{len(self._feed.names()):06d}"
         batch = self._root / name
-        if not days:
+        if not lots:
             self._rows.limit(0).write.parquet(batch.path)
-        for day in days:
-            (self._staged / day).move_to(batch.create() / day)
+        for lot in lots:
+            (self._staged / lot).move_to(batch.create() / lot)
         batch.move_to(self._feed / name)
 
     def play(
         self, outputs: Iterable[Output], batches: Sequence[Sequence[str]], checkpoint_root: str
     ) -> None:
-        """Start the outputs, give them exactly one micro-batch per batch of days, and stop them.
+        """Start the outputs, give them exactly one micro-batch per batch of lots, and stop them.
 
-        Spark closes windows one batch after the watermark passed them, so end with an empty
-        batch to have the last ones emitted.
+        An output that fills a shared log must come before its followers. Spark closes windows one
+        batch after the watermark passed them, so end with an empty batch to have the last emitted.
         """
-        sizes = (sum((self._staged / day).size_in_bytes() for day in days) for days in batches)
         # Idle batches would move the watermark at moments that depend on timing.
-        options = StreamOptions(
-            checkpoint_root, "0 seconds", idle_batches=False, batch_bytes=max(sizes, default=0)
-        )
+        options = StreamOptions(checkpoint_root, "0 seconds", idle_batches=False)
         with running(outputs, options) as queries:
-            for days in batches:
-                self.release(days)
+            for lots in batches:
+                self.release(lots)
                 for query in queries:
                     query.processAllAvailable()

@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cabflow.operators.sizing import tasks_worth
 from cabflow.sources.filesystem import Folder
 from cabflow.sources.stores import Sink
+from cabflow.sources.tables import batch_bytes
 
 DEFAULT_TRIGGER = "1 second"
 
@@ -35,15 +35,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# On a local disk the default manager forks processes for every file, and Hadoop keeps checksums.
-_LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -52,13 +43,38 @@ class StreamOptions:
     Each query keeps its checkpoint in its own subfolder of ``checkpoint_root``. ``trigger`` is
     the time between micro-batches; with ``None`` the queries work off the input that is there
     and end. ``idle_batches`` lets Spark run a batch without input to act on a new watermark.
-    Where ``batch_bytes`` is known in advance, state gets no more partitions than a batch can use.
+
+    A query's first start fixes its number of ``state_partitions`` for good. It defaults to the
+    session's shuffle partitions, or where those are not set, to the number of cores.
     """
 
     checkpoint_root: str
     trigger: str | None = DEFAULT_TRIGGER
     idle_batches: bool = True
-    batch_bytes: int | None = None
+    state_partitions: int | None = None
+
+
+@dataclass(frozen=True)
+class SharedLog:
+    """A folder that one output fills and others follow, so that costly work is done only once.
+
+    It is Spark's own file sink, so each row arrives exactly once and followers need not list the
+    folder. With ``whole_batches``, a follower never splits what was written as one batch. A
+    ``retention`` such as ``"6h"`` bounds the sink's list of files in an endless run. Like a topic's,
+    it must be longer than any follower ever lags.
+    """
+
+    path: str
+    whole_batches: bool = False
+    retention: str | None = None
+
+    def follow(self, rows: DataFrame) -> DataFrame:
+        """The stream of ``rows`` as it comes out of the log."""
+        spark = rows.sparkSession
+        limit = {} if self.whole_batches else {"maxBytesPerTrigger": batch_bytes(spark)}
+        # With this folder in place, a follower trusts the sink's list from the very start.
+        (Folder(spark, self.path) / "_spark_metadata").create()
+        return spark.readStream.schema(rows.schema).options(**limit).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -68,7 +84,7 @@ class Output:
     name: str
     rows: DataFrame
     mode: str
-    sink: Sink
+    sink: Sink | SharedLog
 
 
 def run(
@@ -78,8 +94,16 @@ def run(
 
     If one fails, the others are stopped and its error is raised. Setting ``stop`` ends them all.
     """
-    with running(outputs, options) as queries:
-        supervise(queries, until_all_end=options.trigger is None, stop=stop)
+    stages = [outputs := list(outputs)]
+    if options.trigger is None:
+        # A follower would end at once if it started before its log had been filled.
+        stages = [
+            [output for output in outputs if isinstance(output.sink, SharedLog) == fills_log]
+            for fills_log in (True, False)
+        ]
+    for stage in stages:
+        with running(stage, options) as queries:
+            supervise(queries, until_all_end=options.trigger is None, stop=stop)
 
 
 @contextmanager
@@ -121,7 +145,7 @@ def _start(output: Output, options: StreamOptions) -> StreamingQuery:
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # The id lasts as long as the checkpoint does, so only a true replay repeats a label.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not output.sink.write(batch, f"{query_id}-{batch_id}"):
+        if not output.sink.write(batch, f"{query_id}@{batch_id}"):
             # State is only committed by computing the batch.
             batch.write.format("noop").mode("append").save()
 
@@ -131,23 +155,24 @@ def _start(output: Output, options: StreamOptions) -> StreamingQuery:
         .outputMode(output.mode)
         .trigger(**trigger)
         .option("checkpointLocation", checkpoint.path)
-        .foreachBatch(deliver)
     )
-    with _settings(spark, _query_settings(spark, checkpoint, options)):
+    if isinstance(log := output.sink, SharedLog):
+        expiry = {"retention": log.retention} if log.retention and options.trigger else {}
+        writer = writer.format("parquet").options(path=log.path, **expiry)
+    else:
+        writer = writer.foreachBatch(deliver)
+    with _settings(spark, _query_settings(spark, options)):
         return writer.start()
 
 
-def _query_settings(
-    spark: SparkSession, checkpoint: Folder, options: StreamOptions
-) -> dict[str, str]:
+def _query_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
     """What a query needs, and defaults for what the session leaves open."""
-    defaults = _STREAM_DEFAULTS | (_LOCAL_DISK_DEFAULTS if checkpoint.is_on_local_disk() else {})
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    # A checkpoint fixes the number of state partitions for good, so a cluster gets room to grow.
-    roomy = max(1 if checkpoint.is_on_local_disk() else 200, spark.sparkContext.defaultParallelism)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or roomy)
-    if options.batch_bytes is not None:
-        partitions = tasks_worth(options.batch_bytes, at_most=partitions)
+    unset = {k: value for k, value in _STREAM_DEFAULTS.items() if spark.conf.get(k, None) is None}
+    partitions = (
+        options.state_partitions
+        or spark.conf.get("spark.sql.shuffle.partitions", None)
+        or spark.sparkContext.defaultParallelism
+    )
     return unset | {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(options.idle_batches),

@@ -172,6 +172,8 @@ def csv_lines() -> list[dict]:
     return [
         *builders.csv_file("mixed.csv", [*odd, *short, *short]),
         *builders.csv_file("clean +ü 100%.csv", [csv_line()] * 3 + [csv_line(vendor_id="2")]),
+        *builders.csv_file("_late.csv", [csv_line(), "nothing"]),
+        *builders.csv_file(".a:b [1].csv.gz", [csv_line()]),
         *builders.csv_file("header_only.csv", []),
         *builders.csv_file("all_bad.csv", ["nothing"]),
         {"file_name": "no_header.csv", "line_no": 1, "line_text": csv_line()},

@@ -69,6 +69,25 @@ def test_from_the_topic_to_a_backfilled_table(spark, cabflow, tmp_path):
     assert DayTable(spark, str(tmp_path / "stats")).read().first().window_trip_count == 2
 
 
+def test_each_named_group_reads_on_from_its_own_commits(cabflow):
+    def read_as(group: str, command: str = "read-rides") -> list[dict]:
+        printed = cabflow(f"{command} TOPICS --group {group} --checkpoint ~/c --quarantine ~/dead")
+        return sum(printed.values(), [])
+
+    cabflow("publish --input ~/csv TOPICS --quarantine ~/bad")
+    assert [ride["key_vendor_id"] for ride in read_as("billing")] == [1, 1]
+    cabflow("publish --input ~/csv/clean.csv TOPICS --quarantine ~/bad")
+    assert [ride["msg_offset"] for ride in read_as("billing")] == [2]
+    assert len(read_as("audit/eu")) == 3
+
+    cabflow("rekey TOPICS --to-topic by_route --quarantine ~/unmoved")
+    cabflow(
+        "retract TOPICS --topic by_route --to-topic trip_stats_window"
+        " --checkpoint ~/c --once --quarantine ~/unreadable"
+    )
+    assert [stats["window_trip_count"] for stats in read_as("billing", "read-results")] == [2]
+
+
 def test_a_refused_file_fails_the_load_but_not_the_other_files(spark, cabflow, tmp_path):
     cabflow("load --input ~/csv --output ~/rides --quarantine ~/bad --whole-files", status=1)
     cabflow("watch --input ~/csv --output ~/watched --quarantine ~/bad2 --checkpoint ~/c --once")

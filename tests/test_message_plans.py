@@ -1,6 +1,8 @@
 """Plans that read or write Avro messages, against results worked out message by message."""
 
+import datetime
 import itertools
+import zlib
 from collections import Counter
 from functools import cached_property
 
@@ -14,6 +16,7 @@ from cabflow.schemas import (
     PICKUP_ZONE,
     RIDE_FIELDS,
     ROUTE,
+    TRIP_IDENTITY,
     WINDOW_BOUNDS,
     WINDOW_FIGURES,
 )
@@ -94,14 +97,14 @@ def test_result_of_the_ride_topic(spark, tables, plan, aggregate):
     assert_same_rows(plan(spark, tables.dir), list(map(flat, aggregate(tables.streamed_rides))))
 
 
-def test_ride_stream_app(spark, tables):
-    rides, columns = tables.streamed_rides, ("avg_duration_sec", "avg_total_amount", "trip_count")
+def stacked_results(rides: Rows, in_dropoff_windows: Rows) -> Rows:
+    columns = ("avg_duration_sec", "avg_total_amount", "trip_count")
     results = {
         "rides": [{"trip_count": len(rides)}],
         "trip_stats": brute_force.route_stats(rides),
         "trip_pick_up_count_window": brute_force.pickup_counts(rides),
-        "trip_drop_off_count_window": brute_force.dropoff_counts(rides),
-        "trip_stats_window": brute_force.window_stats(rides),
+        "trip_drop_off_count_window": brute_force.dropoff_counts(in_dropoff_windows),
+        "trip_stats_window": brute_force.window_stats(in_dropoff_windows),
     }
     expected = []
     for name, rows in results.items():
@@ -109,9 +112,40 @@ def test_ride_stream_app(spark, tables):
             figures = [None, None, *(v for k, v in row.items() if k not in ("window", *ROUTE))]
             keys = pick(flat(row), ("window_start", *ROUTE))
             expected.append({"result_name": name, **keys, **dict(zip(columns, figures[-3:]))})
+    return expected
+
+
+def test_ride_stream_app(spark, tables):
+    expected = stacked_results(tables.streamed_rides, tables.streamed_rides)
     assert_same_rows(ride_topic.ride_stream_app(spark, tables.dir), expected)
 
 
+def test_ride_stream_app_update(spark, tables):
+    arrivals = map(dict.__or__, tables.messages, tables.streamed_rides)
+    days = grouped(arrivals, lambda row: brute_force.local_day(row["msg_timestamp"]))
+    watermarks, in_time = [plain_avro.EPOCH] * 2, []
+    for _, batch in sorted(days.items()):
+        usable = [row for row in batch if row[DROPOFF] and row[DROPOFF] <= row["msg_timestamp"]]
+        in_time += [row for row in usable if brute_force.window(row[DROPOFF])["end"] > watermarks[-2]]
+        reached = (row[DROPOFF] - datetime.timedelta(minutes=1) for row in usable)
+        watermarks.append(max([watermarks[-1], *reached]))
+    expected = stacked_results(tables.streamed_rides, in_time)
+    assert_same_rows(ride_topic.ride_stream_app_update(spark, tables.dir), expected)
+
+
+def test_stream_retract_reversed_rides(spark, tables):
+    def trip(ride: dict, sign: int) -> tuple:
+        return *pick(ride, TRIP_IDENTITY).values(), sign * ride["total_amount"]
+
+    rides = (pick(row, RIDE_FIELDS) for row in tables.readable(tables.messages))
+    # As text, NaN equals NaN.
+    distinct = {str(ride).replace("-0.0,", "0.0,"): ride for ride in rides}.values()
+    cancelled = {trip(ride, -1) for ride in distinct if ride["total_amount"] < 0}
+    standing = [r for r in distinct if not r["total_amount"] < 0 and trip(r, 1) not in cancelled]
+    expected = list(map(flat, brute_force.window_stats(standing)))
+    assert_same_rows(ride_topic.stream_retract_reversed_rides(spark, tables.dir), expected)
+
+
 def test_stream_publish_window_stats(spark, tables):
     expected = [
         flat(row) | {"value_hex": as_hex(tables.registry.write(row, STATS_VALUE))}
@@ -190,6 +224,49 @@ def test_resume_ride_read_back(spark, tables):
     assert_same_rows(topic_readers.resume_ride_read_back(spark, tables.dir), expected)
 
 
+def test_read_topics_as_groups(spark, tables):
+    commits = table_rows(tables.dir, "consumer_commits")
+    positions = {
+        (commit["group_name"], commit["topic"], commit["partition_id"]): commit["next_offset"]
+        for commit in sorted(commits, key=lambda row: (row["committed_at"], row["next_offset"]))
+    }
+
+    def reading(row: dict) -> dict:
+        record = tables.registry.read(row["msg_value"], f"{row['topic']}-value") or {}
+        outcome, shown = "skipped" if row["msg_value"] is None else "rejected", [None] * 4
+        for needed, time, amount in (
+            (RIDE_FIELDS, DROPOFF, "total_amount"),
+            (["window"], "window_start", "avg_window_total_amount"),
+        ):
+            if set(needed) <= set(record):
+                outcome, shown = "delivered", pick(flat(record), (*ROUTE, time, amount)).values()
+        fields = dict(zip((*ROUTE, "event_time", "amount"), shown))
+        return pick(row, ("topic", *MESSAGE_POSITION)) | {"outcome": outcome} | fields
+
+    messages = once(tables.messages) + once(table_rows(tables.dir, "window_stat_messages"))
+    groups = {commit["group_name"] for commit in commits}
+    expected = [
+        {"group_name": group} | row
+        for row in map(reading, messages)
+        for group in groups
+        if row["msg_offset"] >= positions.get((group, row["topic"], row["partition_id"]), -(2**63))
+    ]
+    assert_same_rows(topic_readers.read_topics_as_groups(spark, tables.dir), expected)
+
+
+def test_rekey_ride_topic(spark, tables):
+    expected, sizes = [], Counter()
+    readable = tables.readable(once(tables.messages))
+    for row in sorted(readable, key=lambda row: tuple(pick(row, MESSAGE_POSITION).values())):
+        key = framed_hex(tables.registry.next_id, row, **dict.fromkeys(ROUTE, INT))
+        partition = zlib.crc32(bytes.fromhex(key)) % 12
+        place = {"new_partition": partition, "new_offset": sizes[partition]}
+        content = {"key_hex": key, "value_hex": as_hex(row["msg_value"])}
+        expected.append(pick(row, MESSAGE_POSITION) | place | pick(row, ["msg_timestamp"]) | content)
+        sizes[partition] += 1
+    assert_same_rows(topic_readers.rekey_ride_topic(spark, tables.dir), expected)
+
+
 def test_decode_all_schema_versions(spark, tables):
     fields = (*RIDE_FIELDS, "airport_fee", "meter_note")
     columns = (*MESSAGE_POSITION, "schema_id", "version_no", *fields)

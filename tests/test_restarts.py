@@ -14,16 +14,17 @@ from pyspark.errors import StreamingQueryException
 from cabflow.functions.times import SLIDING_HALF_HOURS
 from cabflow.jobs.stats_tables import StatsCompactor
 from cabflow.operators import demand, sketches
+from cabflow.operators.messages import read_window_stats
 from cabflow.operators.ride_stats import dropoff_counts, flatten_window
 from cabflow.plans import plan_sql, publishing, ride_topic, topic_readers
 from cabflow.plans.workspace import Workspace
 from cabflow.schemas import DROPOFF_ZONE, PICKUP_ZONE, ROUTE, STATS_FIELDS, WINDOW_STATS_TOPIC
 from cabflow.sources.tables import read_table
-from cabflow.streaming import closing_windows, feed_watch, ingest, route_updates
+from cabflow.streaming import closing_windows, feed_watch, ingest, retractions, route_updates
 from cabflow.streaming.ride_app import topic_feed
 from cabflow.streaming.runner import Output
 from tests import builders, edge_cases
-from tests.builders import at, ride
+from tests.builders import at, framed, message, ride
 from tests.checks import Crash, Rows, assert_same_rows, rows_of, run_sql
 
 RIDES = edge_cases.rides()
@@ -148,6 +149,32 @@ def test_keyed_updates(spark, work, edge_dir):
     assert topic.read_last_write().count() < at_once.count() < messages.count()
 
 
+def test_reversals_correct_and_withdraw_what_was_published(work):
+    def fare(zone: int, amount: float) -> dict:
+        return message(0, framed(ride(route=(zone, 9), total_amount=amount)))
+
+    portions = [
+        [fare(1, 10), fare(1, 20), fare(2, 10), fare(3, -10)],
+        [fare(1, -20), fare(2, -10), fare(3, 10), fare(4, 10)],
+        [fare(1, 20), fare(2, -10), fare(4, 10), fare(4, -11)],
+    ]
+    topic = work.new_topic(WINDOW_STATS_TOPIC)
+    outputs = retractions.retract_reversed_rides(
+        work.ride_topic.read_stream(),
+        work.ride_topic.name,
+        topic,
+        work.registry,
+        work.path("memory"),
+        work.quarantine,
+    )
+    run_in_portions(work, "ride_messages", sum(portions, []), lambda: outputs)
+    sent = read_window_stats(topic.read(), work.registry, topic.name).accepted
+    means = sent.orderBy(PICKUP_ZONE, "msg_offset").select(PICKUP_ZONE, "avg_window_total_amount")
+    assert means.collect() == [(1, 15), (1, 10), (2, 10), (4, 10)]
+    withdrawn = topic.read().where("msg_value IS NULL").select("msg_key")
+    assert withdrawn.collect() == sent.where(f"{PICKUP_ZONE} = 2").select("msg_key").collect()
+
+
 def test_landing(spark, work, edge_dir):
     table = ingest.LandingTable(spark, work.path("landed"))
     latest = work.registry.latest("rides_avro-value")

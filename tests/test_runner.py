@@ -7,11 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cabflow.functions.times import SLIDING_HALF_HOURS
-from cabflow.plans.ride_topic import last_published_stats, publish_window_stats
-from cabflow.schemas import DROPOFF, DROPOFF_COUNTS_TOPIC, WINDOW_STATS_TOPIC
+from cabflow.operators.messages import read_window_stats
+from cabflow.plans.ride_topic import (
+    last_published_stats,
+    publish_window_stats,
+    publish_with_restarts,
+    ride_stream_app,
+)
+from cabflow.schemas import DROPOFF, DROPOFF_COUNTS_TOPIC, PICKUP_COUNTS_TOPIC, WINDOW_STATS_TOPIC
 from cabflow.streaming.ride_app import Aggregation, ride_app, topic_feed
 from cabflow.streaming.runner import Output, StreamOptions, run, running, supervise
-from tests import builders
+from tests import builders, plain_avro
 from tests.builders import DAY, at, framed, message, ride
 from tests.checks import Crash, rows_of
 
@@ -89,7 +95,7 @@ def test_only_complete_mode_counts_a_ride_behind_the_watermark(
     assert emitted(120), "a clock that is decades ahead must not close the honest rides' windows"
     assert bool(emitted(150)) == (mode != "append")
     if mode != "complete":
-        assert work.log(f"{name}_set_aside").read().first().reason == "future_time"
+        assert work.log("unusable_dropoffs").read().first().reason == "future_time"
 
 
 def test_the_application_can_slide_its_windows(work, send):
@@ -115,3 +121,39 @@ def test_the_publisher_goes_on_after_a_crash_without_rereading(work, send, tmp_p
         (stats,) = last_published_stats(work, topic).collect()
         assert (stats.window_trip_count, stats.avg_window_total_amount) == (3, 15.75)
         assert topic.read().count() == 2
+
+
+@pytest.mark.parametrize(("watermark_on", "last_count"), [("dropoff", 2), ("pickup", 1)])
+def test_late_pickups_count_unless_the_watermark_follows_them(work, send, watermark_on, last_count):
+    feed, name = topic_feed(work.ride_topic, work.registry), PICKUP_COUNTS_TOPIC
+    updating = Aggregation(mode="update", watermark_on=watermark_on)
+    outputs = ride_app(feed, work.registry, {}, [name], work.log, updating)
+    with running(outputs, StreamOptions(work.checkpoints, "0 seconds")) as queries:
+        for batch in ([ride(20), ride(130)], [ride(160)], [ride(21)]):
+            send(*batch)
+            queries[0].processAllAvailable()
+    assert max(row.trip_pickup_count for row in work.log(name).read().collect()) == last_count
+
+
+def test_the_restarted_publisher_stops_with_input_left_even_on_a_one_day_topic(work, tmp_path):
+    messages = [message(0, framed(ride()), partition_id=partition) for partition in range(3)]
+    builders.add_file(tmp_path, "ride_messages", messages)
+    topic = publish_with_restarts(work)
+    published = read_window_stats(topic.read(), work.registry, topic.name).accepted
+    assert [row.window_trip_count for row in published.orderBy("msg_timestamp").collect()] == [2, 3]
+
+
+def test_a_time_whose_window_overflows_does_not_stop_the_application(work, tmp_path):
+    # Made up for the test: the greatest and the least dropoff that can be decoded at all.
+    usual = plain_avro.encode(at(20), builders.TIME)
+    extremes = (plain_avro.varint(sign * ((2**63 - 1) // 1000)) for sign in (1, -1))
+    values = [framed(ride(20)).replace(usual, time) for time in (usual, *extremes)]
+    builders.add_file(tmp_path, "ride_messages", [message(0, value) for value in values])
+    counts = ride_stream_app(work.spark, work.data_dir).select("result_name", "trip_count")
+    assert sorted(counts.collect()) == [
+        ("rides", 3),
+        (DROPOFF_COUNTS_TOPIC, 1),
+        (PICKUP_COUNTS_TOPIC, 3),
+        ("trip_stats", 3),
+        (WINDOW_STATS_TOPIC, 1),
+    ]

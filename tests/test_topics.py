@@ -4,21 +4,25 @@ import io
 import json
 import urllib.error
 import urllib.request
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType
 
-from cabflow.jobs.publish import publish_table, upgrade_topic
-from cabflow.jobs.read_back import resume_reading
+from cabflow.jobs.migrate import ORIGIN_HEADERS, rekey_topic, upgrade_topic
+from cabflow.jobs.publish import publish_table
+from cabflow.jobs.read_back import from_offsets, read_as_groups, ride_decoding
 from cabflow.operators.messages import read_rides
+from cabflow.operators.topic_health import offset_audit
 from cabflow.schemas import DROPOFF, MESSAGE_SCHEMA, RIDE_TOPIC, struct_of
 from cabflow.sources.registry import HttpRegistry, TableRegistry
 from cabflow.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
+from cabflow.streaming import ingest
 from tests import builders, edge_cases
-from tests.builders import LATEST_ID, OLD_ID, at, framed, message, record, ride
-from tests.checks import rows_of
+from tests.builders import DAY, LATEST_ID, OLD_ID, at, framed, message, record, ride
+from tests.checks import Crash, grouped, physical_plan, rows_of
 
 FIRST, SECOND = (json.dumps(record("Count", count=kind)) for kind in ("int", "long"))
 
@@ -144,7 +148,75 @@ def test_a_reader_that_has_caught_up_finds_nothing_pending(spark, work, tmp_path
     delivered = []
     for run in ("first", "second"):
         rides, rejects, new = (work.log(f"{run}/{log}") for log in ("rides", "rejects", "commits"))
-        resume_reading(work.ride_topic, work.registry, "ride-console", commits, rides, rejects, new)
+        decode = ride_decoding(work.registry, RIDE_TOPIC)
+        read_as_groups(work.ride_topic, decode, {"ride-console": rides}, commits, rejects, new)
         commits = new.read()
         delivered.append([not log.read().isEmpty() for log in (rides, rejects)])
     assert delivered == [[True, True], [False, False]]
+
+
+def test_nothing_is_committed_that_was_not_delivered(spark, work, tmp_path):
+    builders.add_file(tmp_path, "ride_messages", [message(0, framed(ride()))])
+    none, decode = builders.frame(spark, "consumer_commits", []), ride_decoding(work.registry, RIDE_TOPIC)
+    with pytest.raises(RuntimeError, match=Crash.MESSAGE):
+        read_as_groups(work.ride_topic, decode, {"a": Crash()}, none, work.quarantine, work.log("new"))
+    assert work.log("new").newest() is None
+
+
+def test_the_scan_skips_what_was_read_on_any_number_of_partitions(work, tmp_path):
+    rows = [message(offset, None, partition_id=at) for at in (0, 299, 300) for offset in (4, 5)]
+    builders.add_file(tmp_path, "ride_messages", rows)
+    unread = work.ride_topic.read().where(from_offsets(dict.fromkeys(range(300), 5)))
+    assert "GreaterThanOrEqual(msg_offset,5)" in physical_plan(unread)
+    positions = sorted(unread.select("partition_id", "msg_offset").collect())
+    assert positions == [(0, 5), (299, 5), (300, 4), (300, 5)]
+
+
+def test_a_key_keeps_its_partition_and_its_order_and_offsets_have_no_gaps(spark, work):
+    for first in (0, 500):
+        numbers = spark.range(first, first + 500, numPartitions=4)
+        key = "cast(string(nullif(least(id % 9, 4), 0)) AS binary) AS msg_key"
+        work.new_topic("numbers").write(numbers.selectExpr(key, "x'00' AS msg_value", "id"))
+    topic = work.new_topic("numbers")
+    rows = rows_of(topic.read(struct_of(id=LongType())).orderBy("msg_offset"))
+    keyed = (row for row in rows if row["msg_key"])
+    assert all(row["partition_id"] == zlib.crc32(row["msg_key"]) % 12 for row in keyed)
+    assert len(rows) == 1000
+    for own in grouped(rows, lambda row: row["partition_id"]).values():
+        assert [row["msg_offset"] for row in own] == list(range(len(own)))
+        assert [row["id"] for row in own] == sorted(row["id"] for row in own)
+    assert offset_audit(topic.read()).where("missing_count + redelivered_count > 0").isEmpty()
+
+
+def test_validating_and_then_landing_drops_redeliveries_and_keeps_the_days(spark, work, tmp_path):
+    first = message(40, framed(ride()), partition_id=3)
+    second = message(47, framed(ride()), partition_id=3, msg_timestamp=at(DAY))
+    builders.add_file(tmp_path, "ride_messages", [first, second, first, message(41, b"")])
+    valid, table = work.new_topic("valid"), ingest.LandingTable(spark, work.path("landed"))
+    work.drain(ingest.dead_letters(work.ride_topic, work.registry, valid, work.quarantine))
+    work.drain(ingest.land_rides(valid.read_stream(), work.registry.latest("rides_avro-value"), table))
+    landed = table.read().selectExpr("partition_id", "msg_offset", "string(landing_day)")
+    assert sorted(landed.collect()) == [(3, 40, "2025-03-03"), (3, 47, "2025-03-04")]
+
+
+def test_an_unsupported_schema_version_costs_only_its_own_messages(spark, work, tmp_path):
+    text = json.dumps(record("Ride", vendor_id="int", photo=["null", "bytes"]))
+    version = dict(schema_id=99, subject="rides_avro-value", version_no=5, schema_text=text)
+    builders.add_file(tmp_path, "schema_versions", [version])
+    rows = [message(0, framed(ride())), message(1, b"\0\0\0\0\x63\2\0")]
+    rides, rejected = read_rides(builders.frame(spark, "ride_messages", rows), work.registry, RIDE_TOPIC)
+    assert rides.select("msg_offset").collect() == [(0,)]
+    assert rejected.select("schema_id", "reason").collect() == [(99, "unknown_schema")]
+    work.registry.share(RIDE_TOPIC, "copy")
+    assert work.registry.register("copy-value", FIRST).version_no == 5
+
+
+def test_rekeying_goes_on_where_it_stopped(work, tmp_path):
+    target = work.new_topic("by_route").create()
+    for offsets in ((3, 5), (8, 9), ()):
+        added = [message(offset, framed(ride())) for offset in offsets * 2]
+        builders.add_file(tmp_path, "ride_messages", added + [message(n + 1, b"") for n in offsets[1:]])
+        rekey_topic(work.ride_topic, target, work.registry, work.quarantine)
+    moved = target.read(ORIGIN_HEADERS).select("msg_offset", "old_msg_offset")
+    assert sorted(moved.collect()) == [(0, 3), (1, 5), (2, 8), (3, 9)]
+    assert sorted(work.quarantine.read().select("msg_offset").collect()) == [(6,), (10,)]
