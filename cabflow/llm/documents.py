@@ -44,6 +44,14 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
+def items_from(array: Column, start: Column, count: int) -> list[Column]:
+    """So many items from the place ``start``, counted from 1, with nulls beyond either end.
+
+    Inside a lambda, ``slice`` would copy the whole array for each call.
+    """
+    return [F.get(array, start + (step - 1)) for step in range(count)]
+
+
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """``columns`` beside a struct ``row`` of the caller's own, whose names then can't clash."""
     named = (column.alias(name) for name, column in columns.items())

@@ -15,6 +15,7 @@ from cabflow.llm.documents import (
     boxed,
     document_key,
     indexes,
+    items_from,
     join_stored,
     let,
     unboxed,
@@ -45,9 +46,11 @@ class Sketcher:
             return F.transform(indexes(shingles), lambda start: shingle_hash(tokens, start))
 
         def shingle_hash(tokens: Column, start: Column) -> Column:
-            return F.shiftrightunsigned(F.xxhash64(F.slice(tokens, start, self.shingle_words)), 1)
+            shingle = items_from(tokens, start, self.shingle_words)
+            return F.shiftrightunsigned(F.xxhash64(*shingle), 1)
 
-        hashes = let(words(F.lower(F.coalesce(text, F.lit("")))), shingle_hashes)
+        lowered = words(F.lower(F.coalesce(text, F.lit(""))))
+        hashes = let(F.transform(lowered, lambda word: F.xxhash64(word)), shingle_hashes)
         return F.sort_array(F.array_distinct(self.rescale(hashes)))
 
     def rescale(self, finer_sketch: Column) -> Column:

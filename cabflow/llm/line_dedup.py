@@ -16,6 +16,7 @@ from cabflow.llm.documents import (
     boxed,
     document_key,
     indexes,
+    items_from,
     join_stored,
     let,
     unboxed,
@@ -41,31 +42,30 @@ class Winnowing:
     def fingerprints(self, hashes: Column) -> Column:
         """The picks of one document: ``fingerprint``, its place ``at`` and the lines ``around``.
 
-        Places count the line hashes from 1. ``around`` reaches as far as a window that holds the
-        pick can, and ``left`` says how many of its lines stand before the pick.
+        Places count the line hashes from 1. ``around`` reaches as far to either side as a window
+        that holds the pick can, with nulls beyond the ends of the document.
         """
         reach = self.window - 1
 
+        def gram(start: Column) -> Column:
+            return F.xxhash64(*items_from(hashes, start, self.gram))
+
         def pick(grams: Column, start: Column) -> Column:
-            window = F.slice(grams, start, self.window)
+            window = F.array(*items_from(grams, start, self.window))
             return (start - 1 + F.array_position(window, F.array_min(window))).cast("int")
 
         def posting(grams: Column, at: Column) -> Column:
-            left = F.least(at - 1, F.lit(reach))
             return F.struct(
                 F.element_at(grams, at).alias("fingerprint"),
                 at.alias("at"),
-                left.alias("left"),
-                F.slice(hashes, at - left, left + self.gram + reach).alias("around"),
+                F.array(*items_from(hashes, at - reach, self.run + reach)).alias("around"),
             )
 
         def postings(grams: Column) -> Column:
             picks = F.transform(indexes(F.size(grams) - reach), lambda start: pick(grams, start))
             return F.transform(F.array_distinct(picks), lambda at: posting(grams, at))
 
-        starts = indexes(F.size(hashes) - self.gram + 1)
-        grams = F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, self.gram)))
-        return let(grams, postings)
+        return let(F.transform(indexes(F.size(hashes) - self.gram + 1), gram), postings)
 
 
 def remove_repeated_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
@@ -119,13 +119,14 @@ def _repeated_places(keyed: DataFrame, winnowing: Winnowing) -> DataFrame:
 
     # Each way to extend a match to a full run is compared with the first run of the same lines.
     # Overlapping runs then add up to the longest match, without any pair of positions being formed.
+    to_the_left = F.explode(F.sequence(F.lit(0), F.lit(winnowing.window - 1)))
     extents = materialize(
-        matches.withColumn("skipped", F.explode(F.sequence(F.lit(0), "left")))
+        matches.withColumn("left", to_the_left)
         .select(
-            F.slice("around", F.col("skipped") + 1, winnowing.run).alias("run"),
-            F.struct("doc", F.expr("at - left + skipped").alias("start")).alias("origin"),
+            F.slice("around", winnowing.window - F.col("left"), winnowing.run).alias("run"),
+            F.struct("doc", (F.col("at") - F.col("left")).alias("start")).alias("origin"),
         )
-        .where(F.size("run") == winnowing.run)
+        .where(F.forall("run", F.isnotnull))
     )
     firsts = (
         extents.groupBy("run")
@@ -133,11 +134,11 @@ def _repeated_places(keyed: DataFrame, winnowing: Winnowing) -> DataFrame:
         .where("first < last")
         .drop("last")
     )
-    start = F.col("origin.start")
+    places = F.sequence("origin.start", F.col("origin.start") + winnowing.run - 1)
     return (
         join_stored(extents, materialize(firsts), "run")
         .where("origin > first")
-        .select("origin.doc", F.explode(F.sequence(start, start + winnowing.run - 1)).alias("place"))
+        .select("origin.doc", F.explode(places).alias("place"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )

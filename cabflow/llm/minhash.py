@@ -84,7 +84,7 @@ class Likeness:
 
 
 def _odd_numbers(count: int) -> np.ndarray:
-    """Fixed odd numbers that look random. Multiplying by one reorders hashes without merging any."""
+    """Fixed odd numbers that look random. As factors, they reorder hashes and merge none."""
     return scramble(np.arange(1, count + 1, dtype=np.uint64)) | 1
 
 
@@ -145,8 +145,8 @@ class Block:
 
         by_size = np.argsort(self._list_sizes[lists], kind="stable")
         prefix, skipped = np.split(by_size, [len(lists) - needed + 1])
-        sizes = self._list_sizes[lists[prefix]]
-        posted = self._postings[np.repeat(self._list_starts[lists[prefix]], sizes) + counting(sizes)]
+        starts, sizes = self._list_starts[lists[prefix]], self._list_sizes[lists[prefix]]
+        posted = self._postings[np.repeat(starts, sizes) + counting(sizes)]
         counts = np.bincount(posted, minlength=len(wanted))
         members = np.flatnonzero(wanted & (counts > 0))
         counts = counts[members]

@@ -115,10 +115,11 @@ def _signed(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _guests(postings: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``hosts`` of each ``node`` that shares a list of its prefix with another node's prefix."""
+    """The ``hosts`` of each ``node`` whose prefix shares a list with another node's."""
     lists = postings.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
     # Lists of one are the shortest of all. They fill the first places of a prefix, to no effect.
     places_left = F.size("lists") - likeness.matches + 1
+    prefix = F.slice("lists.list", 1, places_left)
     prefixes = materialize(
         postings.join(materialize(lists), "list")
         .groupBy("node")
@@ -127,7 +128,7 @@ def _guests(postings: DataFrame, likeness: Likeness) -> DataFrame:
             F.sum("size").alias("centrality"),
         )
         .where(places_left > 0)
-        .select("node", "centrality", F.explode(F.slice("lists.list", 1, places_left)).alias("list"))
+        .select("node", "centrality", F.explode(prefix).alias("list"))
     )
     hosts = (
         prefixes.groupBy("list")
@@ -144,7 +145,8 @@ def _link_guests(visitors: DataFrame, likeness: Likeness, block_size: int) -> Da
     load = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_MEMBER)).alias("load")
     visits = visitors.select(F.explode("hosts").alias("host"), "node", load, "text")
     blocks_needed = F.ceil(F.sum("load") / block_size).cast("int")
-    crowds = materialize(visits.groupBy("host").agg(blocks_needed.alias("blocks")).where("blocks > 1"))
+    hosts = visits.groupBy("host").agg(blocks_needed.alias("blocks"))
+    crowds = materialize(hosts.where("blocks > 1"))
 
     seated = join_lookup(visits, crowds, ["host"], "left", ["node"]).fillna({"blocks": 1})
     own_block, everywhere = _block_of(F.col("blocks")), indexes(F.col("blocks"))

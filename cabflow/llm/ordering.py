@@ -46,7 +46,8 @@ def cut_points(rows: DataFrame, keys: Sequence[Column], parts: int, draw: Column
         return F.array_compact(cuts)
 
     ordered = (F.sort_array(F.collect_list(F.struct(key.alias("key")))) for key in keys)
-    cuts = sample.agg(*(let(values, evenly_spaced).alias(f"c{i}") for i, values in enumerate(ordered)))
+    spaced = (let(values, evenly_spaced) for values in ordered)
+    cuts = sample.agg(*(column.alias(f"cuts{number}") for number, column in enumerate(spaced)))
     texts = cuts.select(*map(F.to_json, cuts.columns)).first()
     return [F.from_json(F.lit(text), field.dataType) for text, field in zip(texts, cuts.schema)]
 

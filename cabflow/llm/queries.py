@@ -75,7 +75,7 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sixteen shards of equally many documents, laid out for filters on source, language and size."""
+    """Sixteen shards of equally many documents, for filters on source, language and size."""
     data = whole_text().cast("binary")
     described = read_corpus_table(spark, data_dir).select(
         "doc_id",
@@ -97,7 +97,7 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, whether it is too short or repetitive, and the cascade's verdict."""
+    """Each document's measures, whether it is short or repetitive, and the cascade's verdict."""
     docs = read_corpus_table(spark, data_dir)
     judged = quality.apply_cascade(docs, quality.plan_cascade(docs), quality.MEASURES)
     base_failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")

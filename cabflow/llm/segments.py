@@ -47,7 +47,7 @@ def maximal_segments(scores: Iterable[float]) -> list[tuple[int, int, float]]:
 class Gumbel:
     """The law of the best segment in an ordinary sequence (Karlin and Altschul, 1990).
 
-    Among ``n`` items, ``rate * n * exp(-decay * s)`` segments are expected to reach the score ``s``.
+    Among ``n`` items, ``rate * n * exp(-decay * s)`` segments are expected to score ``s`` or more.
     """
 
     rate: float

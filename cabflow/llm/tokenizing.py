@@ -188,7 +188,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
 
 def round_trip(text: Column, model: PieceModel) -> Column:
-    """A struct of the text's ``ids`` and of what they are ``decoded`` to, from one Python worker."""
+    """A struct of the text's ``ids`` and what they are ``decoded`` to, from one Python worker."""
 
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(model)

@@ -39,6 +39,7 @@ _PASSAGE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
 _FINDING = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
+_SEGMENTS = pa.struct({"length": pa.int64(), "scores": pa.list_(pa.float64())})
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Training:
 
 
 class _Words:
-    """The lower-cased words of some texts: runs of letters and digits, hashed whole and as stems."""
+    """Some texts' runs of letters and digits in lower case, hashed whole and as stems."""
 
     def __init__(self, texts: pa.Array):
         self.data, self.bounds = flat_bytes(pc.utf8_lower(texts))
@@ -126,13 +127,13 @@ class Calibration:
     slope: float = 0.0
 
     def evidence(self, scores: list[float], length: int) -> float:
-        """The summed surprise of the significant segments, or else the best one's, on a log scale."""
+        """The surprise of all significant segments, or else of the best one, on a log scale."""
         surprises = [self.law.surprise(score, length) for score in scores]
         significant = sum(value for value in surprises if value >= -math.log(self.significance))
         return math.log1p(max([significant, *surprises]))
 
     def probability(self, scores: list[float], length: int) -> float:
-        return (1 + math.tanh((self.intercept + self.slope * self.evidence(scores, length)) / 2)) / 2
+        return float(_logistic(self.intercept + self.slope * self.evidence(scores, length)))
 
 
 @dataclass(frozen=True)
@@ -199,9 +200,9 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
             )
             for row, result in zip(rows, found):
                 results[row] = result
-        return pa.array(results, pa.struct({"length": pa.int64(), "scores": pa.list_(pa.float64())}))
+        return pa.array(results, _SEGMENTS)
 
-    scorer = F.arrow_udf(cross_score, "struct<length long, scores array<double>>")
+    scorer = F.arrow_udf(cross_score, from_arrow_type(_SEGMENTS))
     scored = examples.select("toxic", scorer("fold", "text").alias("found"))
     rows = sorted(map(tuple, scored.select("toxic", "found.*").collect()))
     return ToxicityModel(lexicon, _calibrate(rows, weights, settings))
@@ -223,11 +224,12 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataF
         return pa.array(signatures, pa.list_(pa.int64()))
 
     texts = docs.select("doc_id", whole_text().alias("text"))
+    example = F.struct(F.xxhash64("doc_id", "text"), F.monotonically_increasing_id())
     sample = materialize(
         join_stored(texts, materialize(picked), "doc_id").select(
             "toxic",
             "text",
-            F.struct(F.xxhash64("doc_id", "text"), F.monotonically_increasing_id()).alias("example"),
+            example.alias("example"),
             F.arrow_udf(sign, "array<long>")("text").alias("signature"),
         )
     )
@@ -322,9 +324,13 @@ def _calibrate(rows: list[tuple], class_weights: list[float], settings: Training
     start, pull = np.array([-1.0, 0.0]), 0.01
     curve = start
     for _ in range(100):
-        chances = (1 + np.tanh(inputs @ curve / 2)) / 2
+        chances = _logistic(inputs @ curve)
         gradient = inputs.T @ (weights * (labels - chances)) - pull * (curve - start)
         curvature = (inputs.T * (weights * chances * (1 - chances))) @ inputs + pull * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         curve = curve + step / max(1.0, np.abs(step).max())
     return replace(bare, intercept=float(curve[0]), slope=max(0.0, float(curve[1])))
+
+
+def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2

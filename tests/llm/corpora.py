@@ -18,7 +18,8 @@ CLASHING = ["row", "doc", "lines", "data", "group", "lot", "rank", "_salt", "_pl
 def prose(seed: int, words: int) -> str:
     """Words of random letters, so that texts of different seeds share nothing by chance."""
     dice = random.Random(seed)
-    return " ".join("".join(dice.choices("abcdeéghiklmnoprstuü", k=dice.randint(3, 8))) for _ in range(words))
+    spellings = (dice.choices("abcdeéghiklmnoprstuü", k=dice.randint(3, 8)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def edited(text: str, seed: int, changes: int) -> str:

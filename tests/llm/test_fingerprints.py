@@ -40,7 +40,8 @@ def test_sketches_merge_and_rescale_exactly(spark):
 
 def test_containment_in_a_whole_collection(spark):
     library = fingerprints.collection_sketch(documents(spark, [(1, BOOK), (2, prose(5, 2000))]))
-    rows = [(1, PARAGRAPH), (2, f"{prose(5, 2000)} {prose(6, 2000)}"), (None, prose(7, 400)), (4, None)]
+    half_known = f"{prose(5, 2000)} {prose(6, 2000)}"
+    rows = [(1, PARAGRAPH), (2, half_known), (None, prose(7, 400)), (4, None)]
     found = fingerprints.containment_in_collection(documents(spark, rows * 2, clash=True), library)
     assert len(found := found.collect()) == 8 and keeps_clashing_columns(found)
     shares = {row.doc_id: row.containment for row in found}
@@ -49,7 +50,8 @@ def test_containment_in_a_whole_collection(spark):
 
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows(), clash=True).withColumn("text_sketch", F.lit("replaced"))
-    compared = compare_texts(docs.withColumn("same", F.col("text")), "text", "same", sketcher=Sketcher(1))
+    twice = docs.withColumn("same", F.col("text"))
+    compared = compare_texts(twice, "text", "same", sketcher=Sketcher(1))
     assert len(rows := compared.collect()) == len(odd_rows()) and keeps_clashing_columns(rows)
     for row in rows:
         assert len(row.text_sketch) == len(shingles(row.text))

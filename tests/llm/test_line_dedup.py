@@ -33,7 +33,7 @@ def test_later_runs_go_whole_and_short_ones_stay(spark):
         (4, "x\ny\nz\nx\ny\nz\nx"),
     ]
     cleaned = remove_repeated_lines(documents(spark, rows))
-    assert sorted(map(tuple, cleaned.select("doc_id", "n_lines", "removed_lines", "text").collect())) == [
+    assert sorted(cleaned.select("doc_id", "n_lines", "removed_lines", "text").collect()) == [
         (1, 6, [], "a\nb\nc\nd\ne\nf"),
         (2, 7, [2, 4, 5, 6], "intro\n\noutro"),
         (3, 5, [], "a\nb\nother\ne\nf"),
@@ -54,5 +54,10 @@ def test_texts_of_few_distinct_lines_and_odd_rows(spark, winnowing):
         assert (row.removed_lines, row.text) == expected[row.doc_id]
 
 
+def test_a_text_of_very_many_lines(spark):
+    lines = "\n".join(map(str, range(50_000)))
+    assert remove_repeated_lines(documents(spark, [(1, f"{lines}\n{lines}")])).first().text == lines
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0

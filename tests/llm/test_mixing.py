@@ -66,8 +66,8 @@ def test_capped_hot_and_odd_sources_in_any_row_order(spark):
 
 
 def test_the_sample_is_the_head_of_the_pareto_order(spark):
-    dice = random.Random(0)
-    rows = [(n, "all", dice.randint(1, 9), (0.0, 1.0, 1.0, 3.0, 40.0)[n % 5]) for n in range(20_000)]
+    dice, likings = random.Random(0), (0.0, 1.0, 1.0, 3.0, 40.0)
+    rows = [(n, "all", dice.randint(1, 9), likings[n % 5]) for n in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, words long, liking double")
     weigh = mixing.named_weights({"all": 1.0})
     plan = mixing.plan_mix(docs, weigh, 1.4, size=F.col("words"), preference=F.col("liking"))

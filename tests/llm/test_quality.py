@@ -17,6 +17,8 @@ from tests.llm.corpora import (
     words_of,
 )
 
+FRAGMENTS = ["a b " * 3, "a ", "é#\n", "\x0b\n", "\x85"]
+
 
 def measured(text: str | None) -> tuple[int, ...]:
     words, lines = words_of(text), (text or "").split("\n")
@@ -36,7 +38,7 @@ def objections(text: str) -> set[str]:
 
 
 @settings(max_examples=300)
-@given(st.text() | st.lists(st.sampled_from(["a b " * 3, "a ", "é#\n", "\x0b\n", "\x85"])).map("".join))
+@given(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_measures_of_any_text(text):
     assert tuple(getattr(Text(text), name) for name in MEASURES) == measured(text)
 
@@ -76,7 +78,8 @@ def test_rules_are_ordered_by_what_they_add_per_second():
             frozenset(): 900,
         },
     )
-    assert [rule.name for rule in trial.order(rules)] == ["best", "rare", "slow", "idle", "overlapping"]
+    ordered = [rule.name for rule in trial.order(rules)]
+    assert ordered == ["best", "rare", "slow", "idle", "overlapping"]
 
 
 def test_the_trial_puts_the_cheap_rule_first_and_the_cascade_stops_there(spark):

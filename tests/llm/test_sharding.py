@@ -40,7 +40,8 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
 
     bounds = sharding.shard_bounds(written, ["x", "y"])
     for name, (low, high) in {"x": (8, 15), "y": (1e14, 1e16)}.items():
-        chosen = {row.shard for row in sharding.shards_to_read(bounds, {name: (low, high)}).collect()}
+        overlapping = sharding.shards_to_read(bounds, {name: (low, high)})
+        chosen = {row.shard for row in overlapping.collect()}
         needed = {row.shard for rows in shards for row in rows if low <= row[name] <= high}
         assert needed <= chosen and len(chosen) <= 8
 

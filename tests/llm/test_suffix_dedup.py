@@ -73,7 +73,8 @@ def test_planted_repeats_and_odd_rows(spark, search):
 
 def test_the_boundary_is_one_hundred_bytes():
     outcomes = brute_force(planted_rows())
-    assert [outcomes[doc_id][0] for doc_id in range(10, 16)] == [[], [(1, 101)], [], [], [], [(1, 1000)]]
+    spans = [outcomes[doc_id][0] for doc_id in range(10, 16)]
+    assert spans == [[], [(1, 101)], [], [], [], [(1, 1000)]]
 
 
 def test_the_query_on_the_sample(spark, small_dir):

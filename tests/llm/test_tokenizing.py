@@ -64,7 +64,7 @@ def test_pieces_that_span_words_or_can_never_be_reached():
 
 def test_any_ids_are_decoded_as_the_library_does(model, library):
     dice = random.Random(1)
-    likely = [0, 1, 2, library.piece_to_id("▁"), library.piece_to_id("▁▁"), *model.byte_ids().values()]
+    likely = [0, 1, 2, *library.piece_to_id(["▁", "▁▁"]), *model.byte_ids().values()]
     lists = [dice.choices(likely[:5] * 30 + likely + [500, 900], k=n % 7) for n in range(5000)]
     lists += [dice.choices(range(len(model.pieces)), k=30) for _ in range(200)]
     decoded = tokenizing.Decoder(model).decode(pa.array([[7], *lists], pa.list_(pa.int32()))[1:])
@@ -80,7 +80,8 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
     ).collect()
     assert len(rows) == len(odd_rows()) and keeps_clashing_columns(rows)
     for row in rows:
-        assert (row.ids, row.back, row.none) == (library.encode(row.text or ""), row.text or "", None)
+        text = row.text or ""
+        assert (row.ids, row.back, row.none) == (library.encode(text), text, None)
     assert documents(spark, []).select(tokenizing.encode(F.col("text"), model)).collect() == []
 
 

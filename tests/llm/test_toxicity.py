@@ -52,7 +52,8 @@ def test_all_maximal_segments_are_found(scores):
 def test_p_values_of_ordinary_sequences_are_uniform_at_any_length():
     dice = np.random.default_rng(0)
     lengths = np.array([100, 1000] * 300)
-    best = np.array([max(s for *_, s in maximal_segments(dice.normal(-0.5, 1, n))) for n in lengths])
+    found = (maximal_segments(dice.normal(-0.5, 1, length)) for length in lengths)
+    best = np.array([max(score for *_, score in segments) for segments in found])
     law = Gumbel.fit(best, lengths, floor=0.1)
     p_values = np.exp([-law.surprise(score, length) for score, length in zip(best, lengths)])
     assert law.decay == pytest.approx(1, abs=0.15)
