@@ -180,8 +180,9 @@ def _read(
     if args.group is None:
         _run(args, follow(topic, registry, printer, _quarantine(args)))
         return
-    positions = Snapshot(_spark(), f"{args.checkpoint}/group={quote(args.group, safe='')}/{topic.name}")
-    commits = positions.read() if positions.newest() else _spark().createDataFrame([], COMMIT_SCHEMA)
+    spark, folder = _spark(), f"{args.checkpoint}/group={quote(args.group, safe='')}"
+    positions = Snapshot(spark, f"{folder}/{topic.name}")
+    commits = positions.read() if positions.newest() else spark.createDataFrame([], COMMIT_SCHEMA)
     decode = decoding(registry, topic.name)
     read_as_groups(topic, decode, {args.group: printer}, commits, _quarantine(args), positions)
 

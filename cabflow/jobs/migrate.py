@@ -33,8 +33,8 @@ def upgrade_topic(source: Topic, target: Topic, registry: SchemaRegistry, quaran
     """Copy each message of a ride topic, rewritten under that topic's latest schema."""
     registry.share(source.name, target.name)
     subject = value_subject(source.name)
-    latest = registry.latest(subject)
-    inspected = inspect_for_upgrade(in_topic_order(source.read()), registry.layouts(subject), latest)
+    layouts, latest = registry.layouts(subject), registry.latest(subject)
+    inspected = inspect_for_upgrade(in_topic_order(source.read()), layouts, latest)
     _move(inspected, F.col("msg_key"), encode_frame(latest), target, quarantine)
 
 
@@ -67,7 +67,9 @@ def rekey_topic(
     _move(new, encode_frame(key), F.col("msg_value"), target, quarantine)
 
 
-def _move(inspected: DataFrame, key: Column, value: Column, target: Topic, quarantine: Sink) -> None:
+def _move(
+    inspected: DataFrame, key: Column, value: Column, target: Topic, quarantine: Sink
+) -> None:
     """Publish the readable messages with a key and a value that may use their records' fields."""
 
     def as_messages(readable: DataFrame) -> DataFrame:

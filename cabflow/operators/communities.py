@@ -72,17 +72,19 @@ def _with_neighbours(zones: DataFrame, *fields: str) -> DataFrame:
 
 
 def _over_neighbours(term: Callable[[Column], Column]) -> Column:
-    return F.aggregate("neighbours", F.lit(0.0), lambda total, other: total + term(other))
+    """The sum of a term over a zone's neighbours, skipping nulls."""
+    zero = F.lit(0.0)
+    return F.aggregate("neighbours", zero, lambda total, tie: total + F.coalesce(term(tie), zero))
 
 
 def _assess(zones: DataFrame) -> DataFrame:
-    """Store each zone with its ``links`` to groups, and the ``target`` and ``gain`` of its best move."""
+    """Store each zone with its ``links`` to groups, and its best move's ``target`` and ``gain``."""
     volume = F.sum("degree").over(Window.partitionBy("community")).alias("volume")
     informed = _with_neighbours(zones.select(*_ZONE, "community", volume), "community", "volume")
     degree = F.col("degree")
 
     def weight_to(community: Column) -> Column:
-        return _over_neighbours(lambda tie: (tie["community"] == community).cast("int") * tie["weight"])
+        return _over_neighbours(lambda tie: F.when(tie["community"] == community, tie["weight"]))
 
     def link(group: Column) -> Column:
         """A group's pull on a zone is the weight between them beyond what chance would give."""
@@ -91,7 +93,8 @@ def _assess(zones: DataFrame) -> DataFrame:
         return F.struct(pull.alias("pull"), group.alias("group"), weight.alias("weight"))
 
     groups = F.array_distinct(F.transform("neighbours", lambda tie: tie.dropFields("weight")))
-    links = F.transform(F.filter(groups, lambda group: group["community"] != F.col("community")), link)
+    others = F.filter(groups, lambda group: group["community"] != F.col("community"))
+    links = F.transform(others, link)
     home_pull = weight_to(F.col("community")) - degree * (F.col("volume") - degree)
     best = F.array_max("links")
     moves = {"target": best["group"]["community"], "gain": 2 * (best["pull"] - home_pull)}
@@ -118,7 +121,7 @@ def _move_zones(members: DataFrame) -> DataFrame:
         across = matches("community", "target") + matches("target", "community")
         common = F.least(other["weight"], other["degree"] * F.col("degree"))
         harm = across * (other["weight"] - common) - alongside * common
-        return F.when(other["merit"] > F.col("merit"), harm).otherwise(0.0)
+        return F.when(other["merit"] > F.col("merit"), harm)
 
     crowding = F.col("degree") * (degree_of_better("community") + degree_of_better("target"))
     ranked = members.withColumns({"crowding": crowding, "merit": F.struct("gain", "location_id")})

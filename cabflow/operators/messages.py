@@ -37,6 +37,11 @@ def in_topic_order(messages: DataFrame) -> DataFrame:
     return ranges.sortWithinPartitions(*MESSAGE_POSITION)
 
 
+def last_per_key(messages: DataFrame) -> DataFrame:
+    """Each ``msg_key`` with its last ``msg_value``, as a compacted topic would hold them."""
+    return messages.groupBy("msg_key").agg(F.max_by("msg_value", "msg_offset").alias("msg_value"))
+
+
 def decode_rides_unchecked(
     messages: DataFrame,
     version: SchemaVersion,

@@ -98,8 +98,8 @@ class FolderTopic:
                 ends |= Counter(dict(last.collect()))
             else:
                 filled["msg_offset"] = self._next_offsets(placed, ends)
-            messages = placed.withColumns(filled).select(*MESSAGE_SCHEMA.names, *_header_names(rows))
-            messages.write.parquet(path)
+            columns = [*MESSAGE_SCHEMA.names, *_header_names(rows)]
+            placed.withColumns(filled).select(columns).write.parquet(path)
         Folder(self.spark, path).write_text(_ENDS_FILE, json.dumps(list(ends.items())))
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
@@ -116,7 +116,8 @@ class FolderTopic:
     def _next_offsets(self, partitioned: DataFrame, ends: Counter) -> Column:
         """Give each task its own stretch of offsets in each partition, and move ``ends`` on."""
         stretch = F.shiftright("_serial", _ROW_BITS) * self.partitions + F.col("partition_id")
-        stretches = sorted(partitioned.groupBy(stretch).agg(F.min("_serial"), F.count("*")).collect())
+        counted = partitioned.groupBy(stretch).agg(F.min("_serial"), F.count("*"))
+        stretches = sorted(counted.collect())
         shifts = [0] * (stretches[-1][0] + 1 if stretches else 0)
         for number, first_serial, count in stretches:
             shifts[number] = ends[number % self.partitions] - first_serial

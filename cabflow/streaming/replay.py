@@ -22,7 +22,8 @@ class Replay:
         spark = rows.sparkSession
         self._root = Folder(spark, path)
         self._staged = self._root / "staged"
-        rows.withColumn("replay_lot", lot).write.partitionBy("replay_lot").parquet(self._staged.path)
+        by_lot = rows.withColumn("replay_lot", lot)
+        by_lot.write.partitionBy("replay_lot").parquet(self._staged.path)
         self._feed = (self._root / "feed").create()
         self.stream = spark.readStream.schema(rows.schema).parquet(
             self._feed.path, recursiveFileLookup=True

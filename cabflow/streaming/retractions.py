@@ -83,16 +83,17 @@ class _Corrector:
         with cached(inspect_values(rows, layouts, RIDE_SCHEMA)) as inspected:
             self.quarantine.write(inspected.where("reason IS NOT NULL").drop("record"), label)
             readable = inspected.where("reason IS NULL").select("record.*")
-            new = readable.where(fits_in_windows(DROPOFF))
-            new = new.withColumn("result", F.struct(HALF_HOURS.over(DROPOFF).alias("window"), *ROUTE))
+            result = F.struct(HALF_HOURS.over(DROPOFF).alias("window"), *ROUTE)
+            new = readable.where(fits_in_windows(DROPOFF)).withColumn("result", result)
             self.rides.write(new.distinct(), label)
             with cached(self._changes(new.select("result").distinct())) as changes:
                 stats = changes.select("result.*", "figures.*")
-                self.target.write(keyed_window_messages(stats, self.target.name, self.registry), label)
+                messages = keyed_window_messages(stats, self.target.name, self.registry)
+                self.target.write(messages, label)
                 return self.published.write(changes, label)
 
     def _changes(self, touched: DataFrame) -> DataFrame:
-        """Each touched ``result`` whose ``figures`` differ from those published; null if it is gone."""
+        """Each touched ``result`` with new ``figures``, which are null if it has lost its rides."""
         bounds = ("result.window.start", "result.window.end")
         nearby = self.rides.read().where(around_times_of(touched, *bounds, DROPOFF))
         stats = window_stats(standing_rides(nearby.join(touched, "result", "left_semi")))

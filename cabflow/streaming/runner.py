@@ -60,8 +60,8 @@ class SharedLog:
 
     It is Spark's own file sink, so each row arrives exactly once and followers need not list the
     folder. With ``whole_batches``, a follower never splits what was written as one batch. A
-    ``retention`` such as ``"6h"`` bounds the sink's list of files in an endless run. Like a topic's,
-    it must be longer than any follower ever lags.
+    ``retention`` such as ``"6h"`` bounds the sink's list of files in an endless run. Like a
+    topic's, it must be longer than any follower ever lags.
     """
 
     path: str

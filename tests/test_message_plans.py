@@ -126,7 +126,7 @@ def test_ride_stream_app_update(spark, tables):
     watermarks, in_time = [plain_avro.EPOCH] * 2, []
     for _, batch in sorted(days.items()):
         usable = [row for row in batch if row[DROPOFF] and row[DROPOFF] <= row["msg_timestamp"]]
-        in_time += [row for row in usable if brute_force.window(row[DROPOFF])["end"] > watermarks[-2]]
+        in_time += [r for r in usable if brute_force.window(r[DROPOFF])["end"] > watermarks[-2]]
         reached = (row[DROPOFF] - datetime.timedelta(minutes=1) for row in usable)
         watermarks.append(max([watermarks[-1], *reached]))
     expected = stacked_results(tables.streamed_rides, in_time)
@@ -262,7 +262,8 @@ def test_rekey_ride_topic(spark, tables):
         partition = zlib.crc32(bytes.fromhex(key)) % 12
         place = {"new_partition": partition, "new_offset": sizes[partition]}
         content = {"key_hex": key, "value_hex": as_hex(row["msg_value"])}
-        expected.append(pick(row, MESSAGE_POSITION) | place | pick(row, ["msg_timestamp"]) | content)
+        time = pick(row, ["msg_timestamp"])
+        expected.append(pick(row, MESSAGE_POSITION) | place | time | content)
         sizes[partition] += 1
     assert_same_rows(topic_readers.rekey_ride_topic(spark, tables.dir), expected)
 

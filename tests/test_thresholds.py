@@ -167,9 +167,10 @@ def test_the_audit_counts_gaps_redeliveries_and_strictly_backward_clocks(result_
 
 
 def test_the_message_at_the_committed_offset_is_still_pending(result_of):
+    place = {"topic": RIDE_TOPIC, "partition_id": 0}
     commits = [
-        dict(group_name=group, topic=RIDE_TOPIC, partition_id=0, next_offset=at_, committed_at=at(n))
-        for group, at_, n in [("a", 18, 0), ("a", 10, 1), ("a", 11, 1), ("b", 18, 0)]
+        place | {"group_name": group, "next_offset": offset, "committed_at": at(minute)}
+        for group, offset, minute in [("a", 18, 0), ("a", 10, 1), ("a", 11, 1), ("b", 18, 0)]
     ]
     topics = {"ride_messages": MESSAGES, "window_stat_messages": [], "consumer_commits": commits}
     assert result_of(topic_readers.consumer_lag, **topics) == [

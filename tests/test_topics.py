@@ -157,10 +157,11 @@ def test_a_reader_that_has_caught_up_finds_nothing_pending(spark, work, tmp_path
 
 def test_nothing_is_committed_that_was_not_delivered(spark, work, tmp_path):
     builders.add_file(tmp_path, "ride_messages", [message(0, framed(ride()))])
-    none, decode = builders.frame(spark, "consumer_commits", []), ride_decoding(work.registry, RIDE_TOPIC)
+    none, new = builders.frame(spark, "consumer_commits", []), work.log("commits")
+    decode = ride_decoding(work.registry, RIDE_TOPIC)
     with pytest.raises(RuntimeError, match=Crash.MESSAGE):
-        read_as_groups(work.ride_topic, decode, {"a": Crash()}, none, work.quarantine, work.log("new"))
-    assert work.log("new").newest() is None
+        read_as_groups(work.ride_topic, decode, {"a": Crash()}, none, work.quarantine, new)
+    assert new.newest() is None
 
 
 def test_the_scan_skips_what_was_read_on_any_number_of_partitions(work, tmp_path):
@@ -194,7 +195,8 @@ def test_validating_and_then_landing_drops_redeliveries_and_keeps_the_days(spark
     builders.add_file(tmp_path, "ride_messages", [first, second, first, message(41, b"")])
     valid, table = work.new_topic("valid"), ingest.LandingTable(spark, work.path("landed"))
     work.drain(ingest.dead_letters(work.ride_topic, work.registry, valid, work.quarantine))
-    work.drain(ingest.land_rides(valid.read_stream(), work.registry.latest("rides_avro-value"), table))
+    latest = work.registry.latest("rides_avro-value")
+    work.drain(ingest.land_rides(valid.read_stream(), latest, table))
     landed = table.read().selectExpr("partition_id", "msg_offset", "string(landing_day)")
     assert sorted(landed.collect()) == [(3, 40, "2025-03-03"), (3, 47, "2025-03-04")]
 
@@ -204,7 +206,8 @@ def test_an_unsupported_schema_version_costs_only_its_own_messages(spark, work,
     version = dict(schema_id=99, subject="rides_avro-value", version_no=5, schema_text=text)
     builders.add_file(tmp_path, "schema_versions", [version])
     rows = [message(0, framed(ride())), message(1, b"\0\0\0\0\x63\2\0")]
-    rides, rejected = read_rides(builders.frame(spark, "ride_messages", rows), work.registry, RIDE_TOPIC)
+    messages = builders.frame(spark, "ride_messages", rows)
+    rides, rejected = read_rides(messages, work.registry, RIDE_TOPIC)
     assert rides.select("msg_offset").collect() == [(0,)]
     assert rejected.select("schema_id", "reason").collect() == [(99, "unknown_schema")]
     work.registry.share(RIDE_TOPIC, "copy")
@@ -215,7 +218,8 @@ def test_rekeying_goes_on_where_it_stopped(work, tmp_path):
     target = work.new_topic("by_route").create()
     for offsets in ((3, 5), (8, 9), ()):
         added = [message(offset, framed(ride())) for offset in offsets * 2]
-        builders.add_file(tmp_path, "ride_messages", added + [message(n + 1, b"") for n in offsets[1:]])
+        added += [message(offset + 1, b"") for offset in offsets[1:]]
+        builders.add_file(tmp_path, "ride_messages", added)
         rekey_topic(work.ride_topic, target, work.registry, work.quarantine)
     moved = target.read(ORIGIN_HEADERS).select("msg_offset", "old_msg_offset")
     assert sorted(moved.collect()) == [(0, 3), (1, 5), (2, 8), (3, 9)]

@@ -22,7 +22,7 @@ from tests.checks import physical_plan, rows_of
 
 @pytest.fixture
 def meter(spark):
-    """``meter.passing(column, type)`` is that column, and counts in ``meter.rows`` as it is read."""
+    """``meter.passing(column, type)`` is that column, counted in ``meter.rows`` when read."""
     rows = spark.sparkContext.accumulator(0)
 
     def count(value):
@@ -36,26 +36,27 @@ def meter(spark):
 
 
 def test_publishing_parses_each_line_once(spark, work, meter):
-    lines = builders.frame(spark, "ride_csv_lines", builders.csv_file("a", [csv_line(), "junk"] * 5))
-    topic = work.new_topic(RIDE_TOPIC)
+    file = builders.csv_file("a.csv", [csv_line(), "junk"] * 5)
+    lines, topic = builders.frame(spark, "ride_csv_lines", file), work.new_topic(RIDE_TOPIC)
     metered = lines.withColumn("line_text", meter.passing("line_text", "string"))
     load_csv(metered, ride_publisher(topic, work.registry), work.quarantine)
     assert (topic.read().count(), work.quarantine.read().count(), meter.rows.value) == (5, 5, 11)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        lambda work: upgrade_topic(work.ride_topic, work.new_topic("new"), work.registry, work.quarantine),
-        lambda work: ride_topic.ride_stream_app(work.spark, work.data_dir),
-    ],
-    ids=["upgrade", "application"],
-)
+def upgrade(work):
+    upgrade_topic(work.ride_topic, work.new_topic("new"), work.registry, work.quarantine)
+
+
+def application(work):
+    ride_topic.ride_stream_app(work.spark, work.data_dir)
+
+
+@pytest.mark.parametrize("job", [upgrade, application])
 def test_each_message_is_decoded_once(work, tmp_path, meter, monkeypatch, job):
     values = [framed(ride()), b"", framed(ride(), builders.OLD_ID)]
     builders.add_file(tmp_path, "ride_messages", [message(*each) for each in enumerate(values)])
-    body_of = messages.frame_body
-    monkeypatch.setattr(messages, "frame_body", lambda frame: meter.passing(body_of(frame), "binary"))
+    body = messages.frame_body
+    monkeypatch.setattr(messages, "frame_body", lambda frame: meter.passing(body(frame), "binary"))
     job(work)
     assert meter.rows.value == len(values)
 
