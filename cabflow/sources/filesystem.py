@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 _HIDDEN = ("_", ".")
 
+# The work folders that the innermost ``temporary_work`` block of this thread has made.
+_temporary: ContextVar[list["Folder"] | None] = ContextVar("temporary", default=None)
+
 
 class Folder:
     """A folder that the submitting process and all executors can reach."""
@@ -95,7 +100,23 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared root that nothing has used yet."""
-    return f"{shared_root(spark).rstrip('/')}/cabflow/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark).rstrip('/')}/cabflow/{purpose}-{uuid.uuid4().hex}"
+    if (made := _temporary.get()) is not None:
+        made.append(Folder(spark, path))
+    return path
+
+
+@contextmanager
+def temporary_work() -> Iterator[None]:
+    """Remove, when the block ends, the work folders and stored tables that were made in it."""
+    made: list[Folder] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -103,6 +124,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts their lineage and makes their size known.
     """
-    path = new_work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_only(rows.sparkSession, lambda: rows)
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """As ``materialize``, and then remove whatever ``compute`` stored on its way to the rows."""
+    path = new_work_folder(spark, "stage")
+    with temporary_work():
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cabflow.sources.filesystem import Folder
+from cabflow.sources.filesystem import Folder, temporary_work
 from cabflow.sources.stores import Sink
 from cabflow.sources.tables import batch_bytes
 
@@ -142,6 +142,7 @@ def _start(output: Output, options: StreamOptions) -> StreamingQuery:
     spark = output.rows.sparkSession
     checkpoint = Folder(spark, options.checkpoint_root) / output.name
 
+    @temporary_work()
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # The id lasts as long as the checkpoint does, so only a true replay repeats a label.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
