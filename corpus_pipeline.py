@@ -5,6 +5,8 @@ last return the columns they were given. A null text counts as empty, so the fir
 Nulls in other columns are passed on, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from cabflow.llm.documents import boxed, whole_text
 from cabflow.llm.minhash import Likeness
 from cabflow.llm.piece_model import PieceModel
 from cabflow.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_corpus_table
-from cabflow.sources.filesystem import materialize
+from cabflow.sources.filesystem import materialize_only
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,5 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is stored as Parquet and reread."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
