@@ -22,7 +22,7 @@ from cabflow.llm.documents import (
     unboxed,
     whole_text,
 )
-from cabflow.sources.filesystem import materialize
+from cabflow.sources.filesystem import materialize, materialize_only
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -79,7 +79,7 @@ def remove_repeated_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -
     delete nothing from each other.
     """
     keyed = boxed(docs, doc=document_key(), lines=F.split(whole_text(), "\n"))
-    repeats = materialize(_repeated_places(keyed, winnowing))
+    repeats = materialize_only(docs.sparkSession, lambda: _repeated_places(keyed, winnowing))
     marked = join_stored(keyed, repeats, "doc", "left")
 
     lines, places = F.col("lines"), F.col("places")
