@@ -163,8 +163,9 @@ def _sweep(text: _Text, seeds: Iterable[Batch], depth: int, upward: bool) -> Ite
             queue.push(numbers + induced_through[buckets], suffixes, common)
         if upward:
             # The empty suffix comes before all others and induces the last one.
-            queue.push(free_slots[symbols[-1:]], np.array([len(symbols) - 1]), np.zeros(1, np.uint8))
-            free_slots[symbols[-1]] += 1
+            last = np.array([len(symbols) - 1])
+            queue.push(free_slots[symbols[last]], last, np.zeros(1, np.uint8))
+            free_slots[symbols[last]] += 1
             prefixes.start_from_empty(symbols[-1])
 
         done, reported = [], 0
@@ -178,7 +179,8 @@ def _sweep(text: _Text, seeds: Iterable[Batch], depth: int, upward: bool) -> Ite
             opens = starts_of_runs(buckets)
             slots = free_slots[buckets] + places - np.maximum.accumulate(places * opens)
             np.add.at(free_slots, buckets, 1)
-            queue.push(slots, longer[order], prefixes.induced(common, sources[order], buckets, opens))
+            shared = prefixes.induced(common, sources[order], buckets, opens)
+            queue.push(slots, longer[order], shared)
 
             done.append((suffixes, common))
             if queue.popped - reported >= _BATCH or queue.popped == size:

@@ -24,7 +24,7 @@ from cabflow.llm.documents import boxed, document_key, indexes, join_stored, unb
 from cabflow.llm.minhash import Block, Likeness
 from cabflow.llm.ordering import shuffle_tasks
 from cabflow.operators.sizing import join_lookup
-from cabflow.sources.filesystem import materialize
+from cabflow.sources.filesystem import materialize, materialize_only
 
 # A block has about so many members, where a long text counts once more for so many shingles.
 BLOCK_SIZE = 400
@@ -40,7 +40,7 @@ def near_duplicate_groups(
     its own. A null or blank text has no shingles and is linked with nothing. A null id is the
     component id only where no linked document has one.
     """
-    members = _members(docs, likeness, block_size)
+    members = materialize_only(docs.sparkSession, lambda: _members(docs, likeness, block_size))
     leaders = members.where("linked").groupBy("group").agg(F.min("doc_id").alias("leader"))
     led = join_stored(members, materialize(leaders), "group", "left")
     component = F.coalesce("leader", "doc_id")
@@ -55,7 +55,8 @@ def drop_near_duplicates(
 
     Rows with a null or blank text are linked with nothing, so all of them stay.
     """
-    members = materialize(_members(docs, likeness, block_size).where("linked"))
+    rows = materialize_only(docs.sparkSession, lambda: _members(docs, likeness, block_size))
+    members = rows.where("linked")
     firsts = materialize(members.groupBy("group").agg(F.min("doc").alias("first")))
     surplus = materialize(
         join_stored(members, firsts, "group")

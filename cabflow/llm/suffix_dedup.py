@@ -29,7 +29,7 @@ from cabflow.llm.documents import boxed, document_key, join_stored, unboxed, who
 from cabflow.llm.induced_sort import MAX_DEPTH, Batch, sort_suffixes
 from cabflow.llm.suffix_queue import Spill
 from cabflow.operators.sizing import join_lookup
-from cabflow.sources.filesystem import Folder, materialize, new_work_folder
+from cabflow.sources.filesystem import Folder, materialize, materialize_only, new_work_folder
 
 # Anchors are found for so many windows at a time. The low bits of a hash then hold its place.
 _STRIDE = 1 << 16
@@ -72,7 +72,9 @@ def remove_repeated_substrings(docs: DataFrame, search: Search = Search()) -> Da
     """
     keyed = boxed(docs, doc=document_key(), data=whole_text().cast("binary"))
     texts = keyed.select("doc", "data").where(F.length("data") >= search.length)
-    spans = materialize(_maximal_spans(_repeated_windows(texts, search), search.length))
+    spans = materialize_only(
+        docs.sparkSession, lambda: _maximal_spans(_repeated_windows(texts, search), search.length)
+    )
     none = F.array().cast(spans.schema["removed_spans"].dataType)
     marked = join_stored(keyed, spans, "doc", "left")
     removed = F.coalesce("removed_spans", none)
