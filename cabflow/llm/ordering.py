@@ -34,9 +34,12 @@ def cut_points(rows: DataFrame, keys: Sequence[Column], parts: int, draw: Column
     """For each key, a constant array of its own values that cut the rows into near-equal parts.
 
     Each value is wrapped in a struct with the field ``key``, so that null is a value too. They
-    come from a sample of some rows per part, which the row hash ``draw`` picks.
+    come from a sample of some rows per part, which the row hash ``draw`` picks. Rows with the same
+    hash count once, so that a flood of one row can't swell the sample.
     """
-    sample = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < parts * _SAMPLES_PER_PART)
+    picked = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < parts * _SAMPLES_PER_PART)
+    wrapped = (F.struct(key.alias("key")).alias(f"key{number}") for number, key in enumerate(keys))
+    sample = picked.select(draw.alias("draw"), *wrapped).distinct().drop("draw")
 
     def evenly_spaced(values: Column) -> Column:
         spacing = F.size(values) / parts
@@ -45,9 +48,8 @@ def cut_points(rows: DataFrame, keys: Sequence[Column], parts: int, draw: Column
         )
         return F.array_compact(cuts)
 
-    ordered = (F.sort_array(F.collect_list(F.struct(key.alias("key")))) for key in keys)
-    spaced = (let(values, evenly_spaced) for values in ordered)
-    cuts = sample.agg(*(column.alias(f"cuts{number}") for number, column in enumerate(spaced)))
+    ordered = {name: F.sort_array(F.collect_list(name)) for name in sample.columns}
+    cuts = sample.agg(*(let(values, evenly_spaced).alias(name) for name, values in ordered.items()))
     texts = cuts.select(*map(F.to_json, cuts.columns)).first()
     return [F.from_json(F.lit(text), field.dataType) for text, field in zip(texts, cuts.schema)]
 

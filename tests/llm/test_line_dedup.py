@@ -61,3 +61,10 @@ def test_a_text_of_very_many_lines(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_of_two_texts_with_one_id_the_same_one_comes_first_in_any_row_order(spark):
+    rows = [(1, "a\nb\nc\nleft"), (1, "a\nb\nc\nright")]
+    cleaned = (remove_repeated_lines(documents(spark, order)) for order in (rows, rows[::-1]))
+    first, second = ({row.text for row in docs.collect()} for docs in cleaned)
+    assert first == second and first in ({rows[0][1], "right"}, {"left", rows[1][1]})

@@ -78,8 +78,10 @@ def test_planted_groups_and_odd_rows(spark, block_size):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(2, prose(1, 99)), (1, edited(prose(1, 99), 0, 1)), (None, prose(1, 99)), *odd_rows()]
-    kept = drop_near_duplicates(documents(spark, rows, clash=True)).collect()
-    assert Counter((row.doc_id, row.text) for row in kept) == Counter({rows[1], *odd_rows()})
+    tied = [(5, prose(5, 99)), (5, edited(prose(5, 99), 0, 1))]
+    kept = drop_near_duplicates(documents(spark, rows + tied, clash=True)).collect()
+    outcomes = [Counter({rows[1], winner, *odd_rows()}) for winner in tied]
+    assert Counter((row.doc_id, row.text) for row in kept) in outcomes
     assert keeps_clashing_columns(kept)
 
 

@@ -1,12 +1,13 @@
 """The curve's defining property, and the balance and pruning power of its shards."""
 
+import zlib
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.llm import sharding
-from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows
+from cabflow.llm import queries, sharding
+from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows, stored_rows
 
 
 def by_shard(rows: list) -> list[list]:
@@ -63,3 +64,13 @@ def test_weights_are_balanced_instead_of_rows(spark):
 
 def test_no_documents(spark):
     assert sharding.assign_shards(documents(spark, []), ["source", "doc_id"], 16).count() == 0
+
+
+def test_the_query_on_the_sample(spark, sample_dir):
+    rows = queries.curve_shards(spark, sample_dir).collect()
+    assert {row[:3] for row in rows} == {
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()))
+        for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text")
+    }
+    counts = list(map(len, by_shard(rows)))
+    assert len(counts) == 16 and max(counts) - min(counts) <= 1

@@ -63,12 +63,14 @@ def planted_rows() -> list[tuple]:
     ids=["standard", "cramped"],
 )
 def test_planted_repeats_and_odd_rows(spark, search):
-    rows = planted_rows()
-    found = remove_repeated_substrings(documents(spark, rows, clash=True), search).collect()
+    rows, tied = planted_rows(), [(500, f"<{prose(500, 40)}>"), (500, f"[{prose(500, 40)}]")]
+    found = remove_repeated_substrings(documents(spark, rows + tied, clash=True), search).collect()
     expected = brute_force(rows, search.length)
-    assert len(found) == len(rows) and keeps_clashing_columns(found)
-    for row in found:
+    assert len(found) == len(rows + tied) and keeps_clashing_columns(found)
+    for row in (row for row in found if row.doc_id != 500):
         assert (list(map(tuple, row.removed_spans)), row.kept_bytes) == expected[row.doc_id]
+    sizes = sorted(len(row.kept_bytes) for row in found if row.doc_id == 500)
+    assert sizes == [2, len(tied[0][1].encode())]
 
 
 def test_the_boundary_is_one_hundred_bytes():
