@@ -153,7 +153,8 @@ def _pieces(texts: DataFrame, search: Search) -> DataFrame:
         size = run["last"] - run["first"] + search.length
         return run.withField("data", F.substring("data", run["first"] + 1, size))
 
-    routed = join_stored(texts, materialize(routes), "owner")
+    # Routes take a few percent of the texts' own size, which is never worth a broadcast.
+    routed = texts.join(materialize(routes).hint("merge"), "owner")
     return routed.select("doc", F.inline(F.transform("runs", with_data)))
 
 
