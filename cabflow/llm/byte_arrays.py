@@ -19,12 +19,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts, each about as large as suits the cache."""
+def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of whole texts, of at most ``size`` bytes or else a single text."""
     _, bounds = flat_bytes(texts)
     first = 0
     while first < len(texts):
-        end = max(first + 1, np.searchsorted(bounds, bounds[first] + _CHUNK_BYTES, "right") - 1)
+        end = max(first + 1, np.searchsorted(bounds, bounds[first] + size, "right") - 1)
         yield texts.slice(first, end - first)
         first = end
 

@@ -24,7 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.byte_arrays import flat_bytes, marked_spans, octets, scramble, starts_of_runs
+from cabflow.llm.byte_arrays import (
+    chunks,
+    flat_bytes,
+    marked_spans,
+    octets,
+    scramble,
+    starts_of_runs,
+)
 from cabflow.llm.documents import boxed, document_key, join_stored, unboxed, whole_text
 from cabflow.llm.induced_sort import MAX_DEPTH, Batch, sort_suffixes
 from cabflow.llm.suffix_queue import Spill
@@ -35,6 +42,9 @@ from cabflow.sources.filesystem import Folder, materialize, materialize_only, ne
 _STRIDE = 1 << 16
 _PLACE_MASK = np.uint64(2 * _STRIDE - 1)
 
+# Anchors are counted within so much text before they are shuffled.
+_BATCH_BYTES = 8 << 20
+
 # A long document is a different home every so many bytes.
 _HOME_BYTES = 1 << 16
 
@@ -129,7 +139,11 @@ def _pieces(texts: DataFrame, search: Search) -> DataFrame:
     """The text of each run of windows that may be repeated and that share a ``home``."""
 
     def post_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_postings(batch, search) for batch in batches if batch.num_rows)
+        for batch in batches:
+            owners = batch["owner"].to_numpy()
+            for chunk in chunks(batch["data"], _BATCH_BYTES):
+                yield _postings(owners, chunk, search)
+                owners = owners[len(chunk) :]
 
     postings = texts.select("owner", "data").mapInArrow(
         post_anchors, "anchor long, owner long, first int, last int, count int, salt int"
@@ -170,13 +184,13 @@ def _joined_up(runs: Column) -> Column:
     return F.zip_with(heads, tails, lambda head, tail: head.withField("last", tail["last"]))
 
 
-def _postings(batch: pa.RecordBatch, search: Search) -> pa.RecordBatch:
+def _postings(owners: np.ndarray, batch: pa.Array, search: Search) -> pa.RecordBatch:
     """A row per run of windows with one anchor, which occurs ``count`` times in the run.
 
     Where this batch alone makes an anchor crowded, each of its rows says so by its count, and all
     but one are salted. No task then gets more than ``crowd`` of an anchor's rows from one batch.
     """
-    data, bounds = flat_bytes(batch["data"])
+    data, bounds = flat_bytes(batch)
     strides = range(0, len(data) - search.length + 1, _STRIDE)
     found = (_anchored_runs(data, bounds, start, search) for start in strides)
     anchors, texts, firsts, lasts, counts = map(np.concatenate, zip(*found))
@@ -186,7 +200,7 @@ def _postings(batch: pa.RecordBatch, search: Search) -> pa.RecordBatch:
     totals = np.add.reduceat(counts[order], np.flatnonzero(opens))
     crowded = (totals > search.crowd)[np.cumsum(opens) - 1]
     counts[order[crowded]] = search.crowd + 1
-    owners, salts = batch["owner"].to_numpy()[texts], np.zeros(len(anchors), np.int32)
+    owners, salts = owners[texts], np.zeros(len(anchors), np.int32)
     salted = order[crowded & ~opens]
     salts[salted] = (owners[salted] + firsts[salted]).astype(np.int32)
 
@@ -303,11 +317,13 @@ def _maximal_spans(windows: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def rest(data: pa.Scalar, removed: list[dict]) -> bytes:
-        whole = data.as_py()
+def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def rest(whole: bytes, removed: list[dict]) -> bytes:
         starts = [0, *(span["end"] for span in removed)]
         ends = [*(span["start"] for span in removed), len(whole)]
         return b"".join(whole[start:end] for start, end in zip(starts, ends))
 
-    return pa.array(map(rest, texts, spans.to_pylist()), pa.binary(), size=len(texts))
+    for texts, spans in batches:
+        removals = (removed.as_py() for removed in spans)
+        for chunk in chunks(texts):
+            yield pa.array(list(map(rest, chunk.to_pylist(), removals)), pa.binary())
