@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cabflow.llm.ordering import long_array, range_count
+from cabflow.llm.ordering import long_array, shuffle_tasks
 from cabflow.llm.warc import CAPTURE, archive_files, read_records, rows_of
 from cabflow.sources.filesystem import Folder, materialize, new_work_folder
 
@@ -90,17 +90,18 @@ def index_captures(spark: SparkSession, folder: str, merge_lines: int = 200_000)
     """
     files = archive_files(spark, folder)
     run_count, records = files.agg(F.count("*"), F.sum("records")).first()
-    parts = range_count(files)
+    parts = shuffle_tasks(files)
     runs = _write_runs(files, stride=max(1, (records or 0) // (parts * _SAMPLES_PER_PART)))
 
     samples = sorted(chain.from_iterable(row[0] for row in runs.select("samples").collect()))
     splitters = samples[_SAMPLES_PER_PART::_SAMPLES_PER_PART]
     spread = runs.select("run").repartitionByRange(max(run_count, 1), "run")
     blocks = _cut_blocks(spread, splitters, min(1024, max(1, merge_lines // max(run_count, 1))))
+    by_part = blocks.repartitionById(len(splitters) + 1, "part")
 
     # A run needs its next block when its previous one's last line has been merged. In the order
     # of those lines, the blocks therefore arrive exactly when the tree asks for them.
-    arriving = blocks.repartition("part").sortWithinPartitions("part", "after")
+    arriving = by_part.sortWithinPartitions("part", "after")
     merged = materialize(arriving.mapInArrow(_merge_parts, from_arrow_schema(_MERGED)))
 
     sizes = dict(merged.groupBy("part").count().collect())

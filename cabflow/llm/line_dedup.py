@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.documents import (
-    WORD,
     boxed,
     document_key,
     indexes,
@@ -78,42 +77,56 @@ def remove_repeated_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -
     A null text stays null and has no lines. Rows with the same id and text are one document and
     delete nothing from each other.
     """
-    keyed = boxed(docs, doc=document_key(), lines=F.split(whole_text(), "\n"))
-    repeats = materialize_only(docs.sparkSession, lambda: _repeated_places(keyed, winnowing))
-    marked = join_stored(keyed, repeats, "doc", "left")
-
-    lines, places = F.col("lines"), F.col("places")
-    numbers = indexes(F.size(lines))
-    filled = F.filter(numbers, lambda number: _trimmed(F.element_at(lines, number)) != "")
-    removed = let(filled, lambda of: F.transform(places, lambda place: F.element_at(of, place)))
-    marked = marked.withColumn(
-        "removed_lines", F.when(places.isNotNull(), removed).otherwise(indexes(F.lit(0)))
-    )
-    kept = F.transform(
-        F.array_except(numbers, "removed_lines"), lambda number: F.element_at(lines, number)
-    )
+    lines = F.split("row.text", "\n")
     return unboxed(
-        marked,
-        text=F.when(places.isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")),
+        _marked(docs, winnowing),
+        text=_remaining_text(),
         n_lines=F.when(F.col("row.text") != "", F.size(lines)).otherwise(0).cast("long"),
-        removed_lines=F.col("removed_lines"),
+        removed_lines=F.when(F.isnull("places"), indexes(F.lit(0))).otherwise(let(lines, _removed)),
     )
 
 
-def is_emptied() -> Column:
-    """On the result of ``remove_repeated_lines``: whether all of a document's words are gone."""
-    return (F.size("removed_lines") > 0) & ~whole_text().rlike(WORD)
+def dedup_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
+    """As ``remove_repeated_lines``, but adding no column, and dropping rows that lose all words."""
+    has_lines_left = F.size("places") < F.size(_filled_lines(F.col("row.text")))
+    survivors = _marked(docs, winnowing).where(F.isnull("places") | has_lines_left)
+    return unboxed(survivors.withColumn("row", F.col("row").withField("text", _remaining_text())))
+
+
+def _marked(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Each ``row`` with the ``places`` of its repeated lines, which are null if it has none."""
+    repeats = materialize_only(docs.sparkSession, lambda: _repeated_places(docs, winnowing))
+    return join_stored(boxed(docs, doc=document_key()), repeats, "doc", "left")
+
+
+def _removed(lines: Column) -> Column:
+    """The places among the non-blank lines as numbers among all lines."""
+    filled = F.filter(indexes(F.size(lines)), lambda at: _trimmed(F.element_at(lines, at)) != "")
+    return let(filled, lambda numbers: F.transform("places", lambda at: F.element_at(numbers, at)))
+
+
+def _remaining_text() -> Column:
+    def joined_up(lines: Column) -> Column:
+        kept = F.array_except(indexes(F.size(lines)), _removed(lines))
+        return F.array_join(F.transform(kept, lambda at: F.element_at(lines, at)), "\n")
+
+    text = F.col("row.text")
+    return F.when(F.isnull("places"), text).otherwise(let(F.split(text, "\n"), joined_up))
 
 
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_WHITE_SPACE))
 
 
-def _repeated_places(keyed: DataFrame, winnowing: Winnowing) -> DataFrame:
+def _filled_lines(text: Column) -> Column:
+    return F.array_remove(F.transform(F.split(text, "\n"), _trimmed), "")
+
+
+def _repeated_places(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Per document with repeats, their sorted ``places`` among its non-blank lines."""
-    filled = F.array_remove(F.transform("lines", _trimmed), "")
-    hashes = F.transform(filled, lambda line: F.xxhash64(line))
-    positions = materialize(keyed.select("doc", F.inline(let(hashes, winnowing.fingerprints))))
+    hashes = F.transform(_filled_lines(whole_text()), lambda line: F.xxhash64(line))
+    picks = F.inline(let(hashes, winnowing.fingerprints))
+    positions = materialize(docs.select(document_key().alias("doc"), picks))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = join_stored(positions, materialize(shared), "fingerprint")
 

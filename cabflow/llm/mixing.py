@@ -7,6 +7,7 @@ here is a built-in expression, and no text is shuffled to decide.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,23 @@ Weigher = Callable[[DataFrame], DataFrame]
 _BANDS = 1 << 14
 
 
+@dataclass(frozen=True)
+class Mix:
+    """Sources divide ``share`` of the corpus's size by weight, each up to ``max_copies`` of itself.
+
+    A document's ``size`` is its number of words unless given. Inclusion probabilities are
+    proportional to ``preference``, by default the logarithm of the size, which favours full texts
+    over stubs a little.
+    """
+
+    weigh: Weigher
+    share: float = 1.0
+    max_copies: int = 3
+    size: Column | None = None
+    preference: Column | None = None
+    seed: int = 0
+
+
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weigher:
     """Weights by the name of the source."""
     named = (F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items())
@@ -60,71 +78,55 @@ def source_targets(sources: DataFrame, share: float, max_copies: int) -> DataFra
         words_per_weight = level
 
 
-def plan_mix(
-    docs: DataFrame,
-    weigh: Weigher,
-    share: float = 1.0,
-    max_copies: int = 3,
-    size: Column | None = None,
-    preference: Column | None = None,
-    seed: int = 0,
-) -> DataFrame:
+def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """Add ``size``, its source's ``source_size`` and ``target``, and the ``copies`` to take.
 
-    ``size`` is the number of words unless given. Inclusion probabilities are proportional to
-    ``preference``, by default the logarithm of the size, which favours full texts over stubs a
-    little. A sample ends where its size comes nearest to the target, so a source misses its
-    target by half a document at most. The result depends only on the rows and the seed.
+    A sample ends where its size comes nearest to the target, so a source misses its target by
+    half a document at most. The result depends only on the rows and the seed.
 
-    A null source is a source. A null size is 0, and a document whose preference is null or 0
-    gets whole copies only. Rows that agree in id, null or not, source and size draw one lot.
+    A null source is a source. A null text or size counts 0, and a document whose preference is
+    null or 0 gets whole copies only. Rows that agree in id, null or not, source and size draw one
+    lot together.
     """
-    size = word_count(whole_text()) if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    sized = boxed(
-        docs,
-        group=F.struct("source"),
-        size=size,
-        preference=F.lit(None) if preference is None else F.greatest(preference, F.lit(0.0)),
-    )
-    draw = F.xxhash64(F.lit(seed), "row.doc_id", "row.source", "size")
+    return unboxed(_planned(docs, mix), "size", "source_size", "target", "copies")
+
+
+def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The mixed corpus: each row as often as ``plan_mix`` says, with its own columns only."""
+    return unboxed(_planned(docs, mix).select("row", F.explode(indexes(F.col("copies")))))
+
+
+def _planned(docs: DataFrame, mix: Mix) -> DataFrame:
+    size = word_count(whole_text()) if mix.size is None else F.zeroifnull(mix.size.cast("long"))
+    given = F.lit(None) if mix.preference is None else F.greatest(mix.preference, F.lit(0))
+    sized = boxed(docs, group=F.struct("source"), size=size, preference=given.cast("double"))
+    draw = F.xxhash64(F.lit(mix.seed), "row.doc_id", "row.source", "size")
     drawn = sized.withColumns(
         {
-            "preference": F.coalesce(F.col("preference").cast("double"), F.log1p("size")),
+            "preference": F.coalesce("preference", F.log1p("size")),
             "lot": (F.shiftrightunsigned(draw, 12) + 0.5) / (1 << 52),
         }
     )
     lots = materialize(drawn.drop("row"))
-    quotas = _with_cutoffs(lots, _quotas(lots, weigh, share, max_copies))
+    quotas = _with_cutoffs(lots, _quotas(lots, mix))
 
     sampled = (_inclusion() >= 1) | (_rank() < F.col("cutoff"))
     copies = (F.col("whole_copies") + sampled.cast("int")).cast("int")
-    planned = join_lookup(drawn, quotas, ["group"], spread_by=["lot"])
-    return unboxed(planned, "size", "source_size", "target", copies=copies)
-
-
-def mix_sources(docs: DataFrame, weigh: Weigher, **options) -> DataFrame:
-    """The mixed corpus: each row as often as ``plan_mix`` says, with its own columns only.
-
-    The options are those of ``plan_mix``.
-    """
-    given = {name: options[name] for name in ("size", "preference") if name in options}
-    own = boxed(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")}, **given)
-    planned = plan_mix(own, weigh, **options | {name: F.col(name) for name in given})
-    return unboxed(planned.select("row", F.explode(indexes(F.col("copies")))))
+    return join_lookup(drawn, quotas, ["group"], spread_by=["lot"]).withColumn("copies", copies)
 
 
-def _quotas(lots: DataFrame, weigh: Weigher, share: float, max_copies: int) -> DataFrame:
+def _quotas(lots: DataFrame, mix: Mix) -> DataFrame:
     """Per source: its whole copies, the size of its sample, and the probability per preference."""
     sources = lots.groupBy("group").agg(
         F.sum("size").alias("source_size"),
         # Decimals add up to the same in any order, which keeps reruns equal.
         F.sum((F.col("preference") * F.col("size")).cast("decimal(28,6)")).alias("preferred"),
     )
-    weighed = materialize(weigh(materialize(sources.withColumn("source", F.col("group.source")))))
+    weighed = materialize(mix.weigh(materialize(sources.select("*", "group.source"))))
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     wanted = F.col("target") - whole * F.col("source_size")
     chance = F.coalesce(F.try_divide(wanted, F.col("preferred").cast("double")), F.lit(0.0))
-    return source_targets(weighed, share, max_copies).select(
+    return source_targets(weighed, mix.share, mix.max_copies).select(
         "group",
         "source_size",
         "target",

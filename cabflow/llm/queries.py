@@ -49,7 +49,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     docs = read_corpus_table(spark, data_dir)
     sizes = materialize(docs.select("doc_id", "source", word_count(whole_text()).alias("size")))
-    plan = mixing.plan_mix(sizes, mixing.cycled_weights(SOURCE_WEIGHTS), size=F.col("size"))
+    mix = mixing.Mix(mixing.cycled_weights(SOURCE_WEIGHTS), size=F.col("size"))
+    plan = mixing.plan_mix(sizes, mix)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 

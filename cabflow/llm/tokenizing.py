@@ -11,7 +11,7 @@ import codecs
 import math
 import re
 from array import array
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import ahocorasick
@@ -26,17 +26,22 @@ from cabflow.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceM
 _WORD_START = re.compile(r"(?<! ) ")
 _SPACE_AFTER_WORD = re.compile(r"[^ ] ")
 
+# Scripts without spaces make words of whole paragraphs, which seldom come again.
+_LONGEST_REMEMBERED = 48
+
 
 class _Memo(dict):
-    """Remembers the results of a function, and forgets them all once it holds ``limit``."""
+    """Remembers a function's results for short keys, and forgets all once it holds ``limit``."""
 
     def __init__(self, compute: Callable, limit: int):
         self._compute, self._limit = compute, limit
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: str | tuple):
+        value = self._compute(key)
         if len(self) >= self._limit:
             self.clear()
-        value = self[key] = self._compute(key)
+        if len(key) <= _LONGEST_REMEMBERED:
+            self[key] = value
         return value
 
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cabflow.llm.line_dedup import Winnowing, remove_repeated_lines
+from cabflow.llm.line_dedup import Winnowing, dedup_lines, remove_repeated_lines
 from tests.llm.corpora import documents, in_corpus_order, keeps_clashing_columns, odd_rows
 
 
@@ -54,9 +54,10 @@ def test_texts_of_few_distinct_lines_and_odd_rows(spark, winnowing):
         assert (row.removed_lines, row.text) == expected[row.doc_id]
 
 
-def test_a_text_of_very_many_lines(spark):
+def test_only_a_text_that_loses_all_of_its_very_many_lines_is_dropped(spark):
     lines = "\n".join(map(str, range(50_000)))
-    assert remove_repeated_lines(documents(spark, [(1, f"{lines}\n{lines}")])).first().text == lines
+    docs = documents(spark, [(1, f"{lines}\n{lines}"), (2, f" \n{lines}"), (3, None), (4, " ")])
+    assert dict(dedup_lines(docs).drop("source").collect()) == {1: lines, 3: None, 4: " "}
 
 
 def test_no_documents(spark):

@@ -50,15 +50,15 @@ def test_capped_hot_and_odd_sources_in_any_row_order(spark):
     names = [name for name, count in counts.items() for _ in range(count)]
     rows = [(n, prose(n, 10 + n * 37 % 400), name) for n, name in enumerate(names)]
     rows += [*((*row, None) for row in odd_rows()), (8000, "", "void")]
-    weigh = mixing.cycled_weights((5, 2, 1))
+    mix = mixing.Mix(mixing.cycled_weights((5, 2, 1)))
 
-    planned = mixing.plan_mix(documents(spark, rows, clash=True), weigh).collect()
+    planned = mixing.plan_mix(documents(spark, rows, clash=True), mix).collect()
     assert len(planned) == len(rows) and keeps_clashing_columns(planned)
     assert all(row.size == len(words_of(row.text)) for row in planned)
     assert_reaches_targets(planned)
 
     docs = documents(spark, rows[::-1], clash=True).withColumn("copies", F.lit(9))
-    mixed = mixing.mix_sources(docs, weigh)
+    mixed = mixing.mix_sources(docs, mix)
     assert mixed.columns == docs.columns
     assert Counter((row.doc_id, row.copies) for row in mixed.collect()) == Counter(
         (row.doc_id, 9) for row in planned for _ in range(row.copies)
@@ -70,7 +70,8 @@ def test_the_sample_is_the_head_of_the_pareto_order(spark):
     rows = [(n, "all", dice.randint(1, 9), likings[n % 5]) for n in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, words long, liking double")
     weigh = mixing.named_weights({"all": 1.0})
-    plan = mixing.plan_mix(docs, weigh, 1.4, size=F.col("words"), preference=F.col("liking"))
+    mix = mixing.Mix(weigh, share=1.4, size=F.col("words"), preference=F.col("liking"))
+    plan = mixing.plan_mix(docs, mix)
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "source", "size"), 12) / 2**52
     planned = plan.withColumn("lot", lot).collect()
 
@@ -90,4 +91,5 @@ def test_the_sample_is_the_head_of_the_pareto_order(spark):
 
 
 def test_no_documents(spark):
-    assert mixing.mix_sources(documents(spark, []), mixing.cycled_weights((1,))).count() == 0
+    mix = mixing.Mix(mixing.cycled_weights((1,)))
+    assert mixing.mix_sources(documents(spark, []), mix).count() == 0
