@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm import line_dedup, mixing, near_dedup, quality, tokenizing
-from cabflow.llm.documents import boxed, whole_text
+from cabflow.llm.documents import whole_text
 from cabflow.llm.minhash import Likeness
 from cabflow.llm.piece_model import PieceModel
 from cabflow.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_corpus_table
@@ -26,15 +26,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines, and drop the documents that thereby lose all their words.
 
-    ``n_chars`` follows a text that changes. Repeated rows delete nothing from each other.
+    ``n_chars`` is counted anew. Repeated rows delete nothing from each other.
     """
-    own = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    cleaned = line_dedup.remove_repeated_lines(own).where(~line_dedup.is_emptied())
-    edited = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.size("removed_lines") > 0, edited).otherwise(F.col("row"))
-    return cleaned.select(F.inline(F.array(row)))
+    cleaned = line_dedup.dedup_lines(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, or not at all, so that the sources reach their weights."""
-    return mixing.mix_sources(docs, mixing.cycled_weights(SOURCE_WEIGHTS))
+    return mixing.mix_sources(docs, mixing.Mix(mixing.cycled_weights(SOURCE_WEIGHTS)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
