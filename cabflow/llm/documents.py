@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.sizing import fits_broadcast
@@ -10,6 +10,19 @@ from cabflow.operators.sizing import fits_broadcast
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session says otherwise.
+
+    Spark's own limit is sixteen times that, and both the executor and the worker keep the several
+    buffers of that size which a batch passes through.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, empty where it is null."""

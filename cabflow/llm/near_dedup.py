@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected_components
-from cabflow.llm.documents import boxed, document_key, indexes, join_stored, unboxed, whole_text
+from cabflow.llm.documents import (
+    boxed,
+    document_key,
+    indexes,
+    join_stored,
+    unboxed,
+    use_small_batches,
+    whole_text,
+)
 from cabflow.llm.minhash import Block, Likeness
 from cabflow.llm.ordering import shuffle_tasks
 from cabflow.operators.sizing import join_lookup
@@ -110,6 +118,7 @@ def _signed(docs: DataFrame, likeness: Likeness) -> DataFrame:
             pa.struct(fields | {"signature": pa.list_(pa.int64())}),
         )
 
+    use_small_batches(docs.sparkSession)
     signer = F.arrow_udf(sign, "struct<n_shingles long, set_hash binary, signature array<long>>")
     signed = docs.select("doc_id", document_key().alias("doc"), signer(whole_text()).alias("set"))
     return signed.select("doc_id", "doc", "set.*", F.monotonically_increasing_id().alias("number"))

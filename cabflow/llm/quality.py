@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.documents import boxed, unboxed, whole_text
+from cabflow.llm.documents import boxed, unboxed, use_small_batches, whole_text
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -206,6 +206,7 @@ def _timed(rules: Sequence[Rule], text: str) -> Iterator[tuple[str, bool, float]
 
 
 def _judged(docs: DataFrame, cascade: Sequence[Rule], measures: Sequence[str]) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     fields = pa.struct({"rejected_by": pa.string()} | dict.fromkeys(measures, pa.int64()))
 
     def verdict(text: Text) -> tuple:

@@ -17,10 +17,11 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm.byte_arrays import chunks, flat_bytes
+from cabflow.llm.documents import use_small_batches
 from cabflow.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 _WORD_START = re.compile(r"(?<! ) ")
@@ -48,7 +49,7 @@ class _Memo(dict):
 class Encoder:
     """Encodes texts in one task. It remembers up to ``memory`` words, and as many token pairs."""
 
-    def __init__(self, model: PieceModel, memory: int = 500_000):
+    def __init__(self, model: PieceModel, memory: int = 300_000):
         tokens = {p: token for token, p in enumerate(model.pieces) if model.kinds[token] == NORMAL}
         self._leading = " " * model.leading_space
         self._scores = {piece: model.scores[token] for piece, token in tokens.items()}
@@ -175,6 +176,7 @@ def encode(text: Column, model: PieceModel) -> Column:
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return Encoder(model).encode_all(batches)
 
+    use_small_batches(SparkSession.active())
     # Without the flag, Catalyst repeats the call wherever its result is used.
     return F.arrow_udf(encode_texts, "array<int>").asNondeterministic()(text)
 
@@ -200,5 +202,6 @@ def round_trip(text: Column, model: PieceModel) -> Column:
         for ids in Encoder(model).encode_all(batches):
             yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
+    use_small_batches(SparkSession.active())
     both = F.arrow_udf(encode_and_decode, "struct<ids array<int>, decoded string>")
     return both.asNondeterministic()(text)
