@@ -111,7 +111,10 @@ def compare_texts(
     """Sketch several text columns, and compare the first with each of the others in its row.
 
     Adds ``<column>_sketch`` for each, and ``<other>_resemblance`` and ``<other>_containment``,
-    the share of the first text that the other holds.
+    the share of the first text that the other holds. These replace columns of the same names.
+
+    Texts of any length are sketched whole, and a null or blank one has the empty sketch. Each row
+    is compared by itself, so repeated rows agree and no rows give no rows.
     """
     sketches = {f"{name}_sketch": sketcher.sketch(F.col(name)) for name in (text, *others)}
     measures = {

@@ -75,7 +75,8 @@ def remove_repeated_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -
     they stay. Adds ``n_lines`` and ``removed_lines``, the line numbers from 1.
 
     A null text stays null and has no lines. Rows with the same id and text are one document and
-    delete nothing from each other.
+    delete nothing from each other; of two texts with one id, that with the smaller hash is earlier,
+    and null ids come last. The results replace columns of the same names. No rows give no rows.
     """
     lines = F.split("row.text", "\n")
     return unboxed(

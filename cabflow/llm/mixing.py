@@ -86,7 +86,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A null source is a source. A null text or size counts 0, and a document whose preference is
     null or 0 gets whole copies only. Rows that agree in id, null or not, source and size draw one
-    lot together.
+    lot together. The results replace columns of the same names, and no rows give no rows.
     """
     return unboxed(_planned(docs, mix), "size", "source_size", "target", "copies")
 

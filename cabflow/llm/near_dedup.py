@@ -46,7 +46,8 @@ def near_duplicate_groups(
 
     The component id is the smallest ``doc_id`` that links lead to, and a row is kept if that is
     its own. A null or blank text has no shingles and is linked with nothing. A null id is the
-    component id only where no linked document has one.
+    component id only where no linked document has one. Repeated rows each get the same result,
+    texts of any length are shingled whole, and no rows give no rows.
     """
     members = materialize_only(docs.sparkSession, lambda: _members(docs, likeness, block_size))
     leaders = members.where("linked").groupBy("group").agg(F.min("doc_id").alias("leader"))

@@ -179,7 +179,8 @@ def apply_cascade(
     """Add the named measures of ``Text``, ``kept``, and ``rejected_by``, the first rule to object.
 
     A null text is empty, so it has no words and the standard rules reject it. Every row is judged
-    by its own text alone.
+    by its own whole text alone, so repeated rows agree and no rows give no rows. The results
+    replace columns of the same names.
     """
     judged = _judged(docs, cascade, measures)
     fields = {name: F.col("verdict")[name] for name in (*measures, "rejected_by")}

@@ -87,7 +87,8 @@ def assign_shards(
     instead, and a weight that is null or below 1 counts as 1.
 
     Rows in one cell are ordered by ``doc_id`` and may be cut into several shards, so that a hot
-    cell unbalances nothing. Repeated rows get slots of their own.
+    cell unbalances nothing. Repeated rows get slots of their own, and null ids come first. The
+    results replace columns of the same names. With fewer rows than shards, some shards are empty.
     """
     levels, values = 1 << bits, [F.col(name) for name in dimensions]
     cuts = cut_points(docs, values, levels, draw=F.xxhash64("doc_id", *values))

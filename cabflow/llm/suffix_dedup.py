@@ -78,7 +78,9 @@ def remove_repeated_substrings(docs: DataFrame, search: Search = Search()) -> Da
     because a span may end inside a character.
 
     A null text is empty. Rows with the same id and text are one document and remove nothing from
-    each other.
+    each other; of two texts with one id, that with the smaller hash is earlier, and null ids come
+    last. A long text is spread over several shards. The results replace columns of the same
+    names, and no rows give no rows.
     """
     keyed = boxed(docs, doc=document_key(), data=whole_text().cast("binary"))
     texts = keyed.select("doc", "data").where(F.length("data") >= search.length)

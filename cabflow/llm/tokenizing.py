@@ -170,7 +170,8 @@ class Decoder:
 def encode(text: Column, model: PieceModel) -> Column:
     """The ids that the SentencePiece library gives the whole text, without begin or end ids.
 
-    A null or empty text has none.
+    A null or empty text has none, and there is no limit on length. As an expression, this leaves
+    the rows and their other columns as they are.
     """
 
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -168,7 +168,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has ``start`` and exclusive ``end`` in characters from 0, ``log_odds`` and
     ``p_value``. Only the text is looked at. A null or empty one has no passages, and scores like
-    any other text without them.
+    any other text without them. Long texts are scanned whole, repeated rows score alike, and the
+    results replace columns of the same names.
     """
 
     def find_passages(texts: pa.Array) -> pa.Array:

@@ -69,7 +69,8 @@ def write_archives(
     time break ties. Repeated rows give equal records.
 
     A null ``html`` is an empty payload, a null URL is ``about:blank``, and a missing time is the
-    start of 1970. Characters that a URL can't hold are percent-encoded.
+    start of 1970. Characters that a URL can't hold are percent-encoded. A payload of any length
+    is stored whole, other columns are ignored, and no pages give an archive without files.
     """
     seconds = F.lit(None) if captured_at is None else F.unix_seconds(captured_at)
     capture = F.struct(

@@ -34,6 +34,12 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def shingles(text: str | None) -> set[tuple]:
+    """The runs of five words with A to Z in lower case, or all words if there are fewer."""
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
+
+
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank, one-word and very long texts, a null id, and a repeated row."""
     repeated = (first_id + 6, "\n".join(prose(900 + line, 12) for line in range(5)))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm import fingerprints
 from cabflow.llm.fingerprints import Sketcher, compare_texts
-from tests.llm.corpora import documents, edited, keeps_clashing_columns, odd_rows, prose
-from tests.llm.test_near_dedup import shingles
+from tests.llm.corpora import documents, edited, keeps_clashing_columns, odd_rows, prose, shingles
 
 PARAGRAPH, BOOK = prose(1, 400), f"{prose(2, 20_000)} {prose(1, 400)} {prose(3, 20_000)}"
 

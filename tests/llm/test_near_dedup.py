@@ -1,7 +1,6 @@
 """Near-duplicate groups against a comparison of all pairs of shingle sets."""
 
 import random
-import string
 from collections import Counter
 from itertools import combinations
 
@@ -19,17 +18,10 @@ from tests.llm.corpora import (
     keeps_clashing_columns,
     odd_rows,
     prose,
+    shingles,
     stored_rows,
-    words_of,
 )
 
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def shingles(text: str | None) -> set[tuple]:
-    words = words_of((text or "").translate(LOWER))
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
-
 
 def brute_force(rows: list[tuple], percent: int) -> Counter:
     sets = {doc_id: shingles(text) for doc_id, text in rows}
