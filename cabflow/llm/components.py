@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.documents import join_stored
+from cabflow.llm.hot_keys import join_skewed
 from cabflow.sources.filesystem import materialize
 
 
@@ -35,14 +35,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least one."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    moved = join_stored(edges, onward, "root", "left")
+    moved = join_skewed(edges, onward, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lesser neighbours over to the least of them."""
     least = _least_neighbours(edges)
-    return join_stored(edges, least, "node").select("root", "least").union(least)
+    return join_skewed(edges, least, "node").select("root", "least").union(least)
 
 
 def _are_stars(edges: DataFrame) -> bool:

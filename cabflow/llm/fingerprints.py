@@ -22,6 +22,7 @@ from cabflow.llm.documents import (
     whole_text,
     words,
 )
+from cabflow.llm.hot_keys import join_skewed
 from cabflow.sources.filesystem import materialize
 
 _LARGEST_HASH = (1 << 63) - 1
@@ -98,7 +99,7 @@ def containment_in_collection(
     hashes = keyed.select("doc", F.explode(sketcher.sketch(F.col("text"))).alias("hash"))
     known = materialize(collection.select("hash", F.lit(1.0).alias("found")))
     shares = (
-        join_stored(hashes, known, "hash", "left")
+        join_skewed(materialize(hashes), known, "hash", "left")
         .groupBy("doc")
         .agg(F.avg(F.coalesce("found", F.lit(0.0))).alias("containment"))
     )

@@ -21,6 +21,7 @@ from cabflow.llm.documents import (
     unboxed,
     whole_text,
 )
+from cabflow.llm.hot_keys import join_skewed
 from cabflow.sources.filesystem import materialize, materialize_only
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -129,7 +130,7 @@ def _repeated_places(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     picks = F.inline(let(hashes, winnowing.fingerprints))
     positions = materialize(docs.select(document_key().alias("doc"), picks))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matches = join_stored(positions, materialize(shared), "fingerprint")
+    matches = join_skewed(positions, materialize(shared), "fingerprint")
 
     # Each way to extend a match to a full run is compared with the first run of the same lines.
     # Overlapping runs then add up to the longest match, without any pair of positions being formed.
@@ -150,7 +151,7 @@ def _repeated_places(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     )
     places = F.sequence("origin.start", F.col("origin.start") + winnowing.run - 1)
     return (
-        join_stored(extents, materialize(firsts), "run")
+        join_skewed(extents, materialize(firsts), "run")
         .where("origin > first")
         .select("origin.doc", F.explode(places).alias("place"))
         .groupBy("doc")

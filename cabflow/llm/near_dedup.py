@@ -29,6 +29,7 @@ from cabflow.llm.documents import (
     use_small_batches,
     whole_text,
 )
+from cabflow.llm.hot_keys import join_skewed
 from cabflow.llm.minhash import Block, Likeness
 from cabflow.llm.ordering import shuffle_tasks
 from cabflow.operators.sizing import join_lookup
@@ -51,7 +52,7 @@ def near_duplicate_groups(
     """
     members = materialize_only(docs.sparkSession, lambda: _members(docs, likeness, block_size))
     leaders = members.where("linked").groupBy("group").agg(F.min("doc_id").alias("leader"))
-    led = join_stored(members, materialize(leaders), "group", "left")
+    led = join_skewed(members, materialize(leaders), "group", "left")
     component = F.coalesce("leader", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
     return led.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -68,14 +69,15 @@ def drop_near_duplicates(
     members = rows.where("linked")
     firsts = materialize(members.groupBy("group").agg(F.min("doc").alias("first")))
     surplus = materialize(
-        join_stored(members, firsts, "group")
+        join_skewed(members, firsts, "group")
         .groupBy("doc", (F.col("doc") == F.col("first")).alias("stays"))
         .count()
         .where("not stays or count > 1")
     )
     keyed = boxed(docs, doc=document_key())
     unique = join_stored(keyed, surplus, "doc", "left_anti")
-    repeated = join_stored(keyed, surplus.where("stays"), "doc", "left_semi")
+    # Stored apart, the few repeated rows are known to be few, and no text is shuffled for them.
+    repeated = join_stored(keyed, materialize(surplus.where("stays")), "doc", "left_semi")
     return unboxed(unique.union(repeated.dropDuplicates(["doc"])))
 
 
@@ -99,7 +101,7 @@ def _members(docs: DataFrame, likeness: Likeness, block_size: int) -> DataFrame:
     roots = _link_guests(materialize(visits), likeness, block_size)
 
     ends = roots.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
-    return join_stored(rows, materialize(ends), "node", "left").select(
+    return join_skewed(rows, materialize(ends), "node", "left").select(
         "doc_id",
         "doc",
         "n_shingles",
@@ -132,7 +134,7 @@ def _guests(postings: DataFrame, likeness: Likeness) -> DataFrame:
     places_left = F.size("lists") - likeness.matches + 1
     prefix = F.slice("lists.list", 1, places_left)
     prefixes = materialize(
-        postings.join(materialize(lists), "list")
+        join_skewed(postings, materialize(lists), "list")
         .groupBy("node")
         .agg(
             F.sort_array(F.collect_list(F.struct("size", "list"))).alias("lists"),
@@ -147,7 +149,7 @@ def _guests(postings: DataFrame, likeness: Likeness) -> DataFrame:
         .where("size > 1")
         .select("list", F.col("best.node").alias("host"))
     )
-    hosted = prefixes.join(materialize(hosts), "list")
+    hosted = join_skewed(prefixes, materialize(hosts), "list")
     return hosted.groupBy("node").agg(F.collect_set("host").alias("hosts"))
 
 
