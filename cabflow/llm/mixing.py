@@ -20,8 +20,11 @@ from cabflow.sources.filesystem import materialize
 # Adds ``weight`` to a table with one row per ``source``, which also has its ``source_size``.
 Weigher = Callable[[DataFrame], DataFrame]
 
-# Ranks are first counted in so many bands, and only the band where a sample ends is sorted.
-_BANDS = 1 << 14
+# Ranks are counted in so many bands. The band where a sample ends is divided in the same way, until
+# it has few enough ranks to be sorted or the lots have no more bits to tell them apart.
+_BANDS = 1 << 8
+_SORTED_RANKS = 1 << 8
+_FINEST_BANDS = 1 << 48
 
 
 @dataclass(frozen=True)
@@ -155,24 +158,36 @@ def _size_before(order: str) -> Column:
 def _with_cutoffs(lots: DataFrame, quotas: DataFrame) -> DataFrame:
     """Add to each quota the ``cutoff``, which is the first rank that its sample leaves out."""
     ranked = join_lookup(lots, quotas, ["group"], spread_by=["lot"]).withColumn("rank", _rank())
-    banded = ranked.where(F.col("rank") < 1).withColumn(
-        "band", F.when(_inclusion() >= 1, -1).otherwise(F.floor(F.col("rank") * _BANDS))
-    )
-    missing = F.col("wanted") - _size_before("band")
-    last_bands = materialize(
-        banded.groupBy("group", "wanted", "band")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("missing", missing)
-        .where((F.col("missing") >= 0) & (F.col("missing") < F.col("size")))
-        .select("group", "band", "missing")
-    )
+    candidates = ranked.where(F.col("rank") < 1).withColumnRenamed("wanted", "missing")
     first_left_out = F.min(F.when(F.col("overshoots"), F.col("rank")))
     cutoffs = (
-        join_lookup(banded, last_bands, ["group", "band"], spread_by=["lot"])
-        .groupBy("group", "band", "missing", "rank")
+        _near_cutoffs(candidates)
+        .groupBy("group", "band_end", "missing", "rank")
         .agg(F.sum("size").alias("size"))
         .withColumn("overshoots", _size_before("rank") + F.col("size") / 2 > F.col("missing"))
         .groupBy("group")
-        .agg(F.coalesce(first_left_out, (F.max("band") + 1) / _BANDS).alias("cutoff"))
+        .agg(F.coalesce(first_left_out, F.max("band_end")).alias("cutoff"))
     )
     return materialize(quotas.join(cutoffs, "group", "left").fillna({"cutoff": 1.0}))
+
+
+def _near_cutoffs(candidates: DataFrame, bands: int = _BANDS) -> DataFrame:
+    """The few candidates in the band of ranks where their source's sample ends.
+
+    Their ``missing`` words then count from the start of that band, which reaches to ``band_end``.
+    This is a radix selection: a band that still holds many ranks is divided again.
+    """
+    columns = ["group", "lot", "rank", "size", "missing"]
+    banded = candidates.select(*columns, F.floor(F.col("rank") * bands).alias("band"))
+    crowded = (F.count("*") > _SORTED_RANKS) & (F.min("rank") < F.max("rank"))
+    last_bands = materialize(
+        banded.groupBy("group", "missing", "band")
+        .agg(F.sum("size").alias("size"), crowded.alias("crowded"))
+        .withColumn("missing", F.col("missing") - _size_before("band"))
+        .where((F.col("missing") >= 0) & (F.col("missing") < F.col("size")))
+        .drop("size")
+    )
+    near = join_lookup(banded.drop("missing"), last_bands, ["group", "band"], spread_by=["lot"])
+    if bands >= _FINEST_BANDS or last_bands.where("crowded").isEmpty():
+        return near.withColumn("band_end", (F.col("band") + 1) / bands)
+    return _near_cutoffs(materialize(near.select(columns)), bands * _BANDS)

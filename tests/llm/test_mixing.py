@@ -65,7 +65,9 @@ def test_capped_hot_and_odd_sources_in_any_row_order(spark):
     )
 
 
-def test_the_sample_is_the_head_of_the_pareto_order(spark):
+@pytest.mark.parametrize("sorted_ranks", [256, 1], ids=["one division", "several divisions"])
+def test_the_sample_is_the_head_of_the_pareto_order(spark, monkeypatch, sorted_ranks):
+    monkeypatch.setattr(mixing, "_SORTED_RANKS", sorted_ranks)
     dice, likings = random.Random(0), (0.0, 1.0, 1.0, 3.0, 40.0)
     rows = [(n, "all", dice.randint(1, 9), likings[n % 5]) for n in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, words long, liking double")
