@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.operators.skew import Lanes
+
 # The largest stored table that is sent to every executor.
 BROADCAST_LIMIT_BYTES = 16 << 20
 
-# A key of a lookup join is split this many ways. Adaptive execution splits it further.
-_SALTS = 16
-
 
 def stored_bytes(rows: DataFrame) -> int:
     """The size that Spark derives from the files behind ``rows``; huge where it can't tell."""
@@ -29,13 +28,14 @@ def join_lookup(
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """An inner or left join to a stored table that is much smaller than ``rows``.
+    """An inner, left, semi or anti join to a stored table with few rows per key.
 
-    The lookup is broadcast if its size allows. Otherwise each key's rows are spread over many
-    tasks by ``spread_by``, all columns unless given, and its lookup rows are copied to each.
+    The lookup is broadcast if its size allows. Otherwise the keys of ``rows`` are counted, and a
+    crowded one is spread over as many tasks as its share calls for, by ``spread_by``, all columns
+    unless given. Only such keys' lookup rows are copied, so the lookup may grow with the data.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by or rows.columns), F.lit(_SALTS)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    # The task that reads a row tells exact copies apart, and is the same when it is retried.
+    identity = [*(spread_by or rows.columns), F.spark_partition_id()]
+    return Lanes(rows, keys, identity).join(lookup, how)

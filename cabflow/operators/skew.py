@@ -1,9 +1,9 @@
-"""Windows that stay balanced when one key holds much of the data."""
+"""Windows and joins that stay balanced when one key holds much of the data."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.times import MICROS_PER_SECOND, floor_div
@@ -16,13 +16,16 @@ LANES_PER_TASK = 4
 # A key with fewer rows than this is not worth splitting.
 LEAST_LANE_ROWS = 20_000
 
+# A stream can't be counted beforehand, so each of its keys gets this many lanes.
+STREAM_LANES = 16
+
 _LANE = "_lane"
 _BUCKETS_PER_TASK = 32
 _MINUTE_MICROS = 60 * MICROS_PER_SECOND
 
 
 class Lanes:
-    """Salting for windows, applied only to the keys that need it.
+    """Salting for windows and joins, applied only to the keys that need it.
 
     A first pass counts ``rows`` in hash buckets of their ``keys``. The buckets' number depends on
     the cluster and not on the data, so that pass hardly shuffles. A bucket with more rows than a
@@ -33,16 +36,11 @@ class Lanes:
     ``crowded`` into a few stand-in rows, which ``fill`` copies into every lane of their key.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], identity: Sequence[str]):
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], identity: Sequence[Column | str]):
+        self._keys = keys
         self._key_hash = F.xxhash64(*keys)
-        bucket = F.pmod(self._key_hash, F.lit(_BUCKETS_PER_TASK * tasks))
-        sizes = dict(rows.groupBy(bucket).count().collect())
-        room = max(sum(sizes.values()) / (LANES_PER_TASK * tasks), LEAST_LANE_ROWS)
-        split = [f"{at}L, {math.ceil(size / room)}" for at, size in sizes.items() if size > room]
-        self._lanes = F.lit(1)
-        if split:
-            self._lanes = F.coalesce(F.expr(f"map({', '.join(split)})")[bucket], self._lanes)
+        lanes = F.lit(STREAM_LANES) if rows.isStreaming else _lanes_needed(rows, self._key_hash)
+        self._lanes = F.lit(1) if lanes is None else lanes
         self._dealt = rows.withColumn(_LANE, F.pmod(F.hash(*identity), self._lanes))
         self.crowded = rows.where(self._lanes > 1)
         self.window = Window.partitionBy(_LANE, *keys)
@@ -50,13 +48,40 @@ class Lanes:
     def fill(self, *stand_ins: DataFrame) -> DataFrame:
         """Each row in one lane of its key, and each stand-in, marked ``STAND_IN``, in all."""
         filled = self._dealt.withColumn(STAND_IN, F.lit(False))
-        every_lane = F.explode(F.sequence(F.lit(0), self._lanes - 1)).alias(_LANE)
         for rows in stand_ins:
-            copies = rows.select("*", every_lane, F.lit(True).alias(STAND_IN))
+            copies = self.copied(rows).withColumn(STAND_IN, F.lit(True))
             filled = filled.unionByName(copies, allowMissingColumns=True)
         # With the key's hash in it, the lane alone settles nearly every comparison in the sort.
         return filled.withColumn(_LANE, F.xxhash64(self._key_hash, _LANE))
 
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Each row of another table once for every lane of its key."""
+        return table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), self._lanes - 1)))
+
+    def join(self, table: DataFrame, how: str) -> DataFrame:
+        """An inner, left, semi or anti join of the rows to ``table``, lane by lane."""
+        for key in self._keys:
+            # Equal numbers of different widths hash differently, and would miss their lanes.
+            own = self._dealt.schema[key].dataType
+            if table.schema[key].dataType.simpleString() != own.simpleString():
+                table = table.withColumn(key, F.col(key).try_cast(own))
+        return self._dealt.join(self.copied(table), [*self._keys, _LANE], how).drop(_LANE)
+
+
+def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether ``Lanes`` would split any key. Only the columns behind the keys are read."""
+    return _lanes_needed(rows, F.xxhash64(*keys)) is not None
+
+
+def _lanes_needed(rows: DataFrame, key_hash: Column) -> Column | None:
+    """The number of lanes of a row's key, or nothing if one is enough for every key."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(key_hash, F.lit(_BUCKETS_PER_TASK * tasks))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    room = max(sum(sizes.values()) / (LANES_PER_TASK * tasks), LEAST_LANE_ROWS)
+    split = [f"{at}L, {math.ceil(size / room)}" for at, size in sizes.items() if size > room]
+    return F.coalesce(F.expr(f"map({', '.join(split)})")[bucket], F.lit(1)) if split else None
+
 
 def leave_lanes(filled: DataFrame) -> DataFrame:
     """The rows without their stand-ins."""

@@ -1,5 +1,7 @@
 """The ways that only large or skewed data takes, forced here on small tables."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,7 @@ def test_no_result_depends_on_a_table_being_small(spark, edge_dir, monkeypatch,
     when_small = rows_of(all_plans()[name](spark, edge_dir))
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(sizing, "stored_bytes", lambda _: 1 << 50)
+    monkeypatch.setattr(skew, "LEAST_LANE_ROWS", 1)
     assert_same_rows(all_plans()[name](spark, edge_dir), when_small, tolerance=1e-9)
 
 
@@ -74,6 +77,35 @@ def test_only_a_lookup_of_proven_size_is_broadcast(spark, set_conf):
     assert "BroadcastHashJoin" in physical_plan(sizing.join_lookup(rows, stored, ["id"]))
 
 
+@pytest.fixture
+def flooded(spark, monkeypatch, set_conf):
+    """A third of the rows are one and the same, some keys are null, and no lookup is small."""
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(skew, "LEAST_LANE_ROWS", 1)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    numbers = spark.range(60_000, numPartitions=100).selectExpr("if(id % 3 = 0, 0, id) AS n")
+    return numbers.selectExpr("int(nullif(n % 20000, 7)) AS key", "n")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_split_lookup_join_equals_a_plain_one(spark, flooded, how):
+    # These keys are wider than the rows' own, and one of them lies beyond their range.
+    key = F.when(F.col("id") == 1, 1 << 40).otherwise(F.col("id"))
+    lookup = materialize(spark.range(15_000).withColumn("key", key))
+    joined = sizing.join_lookup(flooded, lookup, ["key"], how)
+    assert Counter(joined.collect()) == Counter(flooded.join(lookup, "key", how).collect())
+
+
+def test_a_flood_spreads_with_the_cluster_and_few_lookup_rows_are_copied(spark, flooded, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "100")
+    lookup = materialize(spark.range(20_000).selectExpr("int(id) AS key"))
+    joined = sizing.join_lookup(flooded, lookup, ["key"]).select("n", F.spark_partition_id())
+    floods = Counter(task for n, task in joined.collect() if n == 0).values()
+    assert sum(floods) == 20_000 and len(floods) > 32 and max(floods) <= 20_000 / 10
+    assert skew.Lanes(flooded, ["key"], ["n"]).copied(lookup).count() < 1.125 * 20_000
+
+
 def test_copies_match_across_the_signs_of_zero_and_through_nan(rides_of):
     nan = float("nan")
     pairs = [{"extra": 0.0}, {"extra": -0.0}, {"extra": nan}, {"extra": nan}]
