@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators.sizing import fits_broadcast
+from cabflow.operators.sizing import fits_broadcast, join_lookup
+from cabflow.operators.skew import has_crowded_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -80,10 +81,13 @@ def unboxed(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
     return computed.select(*(F.col("row").getField(name).alias(name) for name in own), *added)
 
 
-def join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join to a stored table that has one row per key and may be as large as ``rows``.
+def join_documents(rows: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+    """Join by ``doc``, the ``document_key``, to a stored table that has one row per document.
 
-    It is broadcast where its files prove it small. Otherwise both sides are shuffled for this
-    join alone, which is what lets adaptive execution split a hot key of ``rows``.
+    It is broadcast where its files prove it small, and otherwise a flood of one repeated row is
+    spread over many tasks. To find such a row the texts must be read once more, so the bare ids
+    are counted first, which usually rules it out.
     """
-    return rows.join(F.broadcast(stored) if fits_broadcast(stored) else stored, key, how)
+    if fits_broadcast(stored) or has_crowded_key(rows, ["doc.number"]):
+        return join_lookup(rows, stored, ["doc"], how, spread_by=["doc"])
+    return rows.join(stored, "doc", how)

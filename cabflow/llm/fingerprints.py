@@ -16,7 +16,7 @@ from cabflow.llm.documents import (
     document_key,
     indexes,
     items_from,
-    join_stored,
+    join_documents,
     let,
     unboxed,
     whole_text,
@@ -103,7 +103,7 @@ def containment_in_collection(
         .groupBy("doc")
         .agg(F.avg(F.coalesce("found", F.lit(0.0))).alias("containment"))
     )
-    return unboxed(join_stored(keyed, materialize(shares), "doc", "left"), "containment")
+    return unboxed(join_documents(keyed, materialize(shares), "left"), "containment")
 
 
 def compare_texts(

@@ -16,7 +16,7 @@ from cabflow.llm.documents import (
     document_key,
     indexes,
     items_from,
-    join_stored,
+    join_documents,
     let,
     unboxed,
     whole_text,
@@ -98,7 +98,7 @@ def dedup_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFram
 def _marked(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Each ``row`` with the ``places`` of its repeated lines, which are null if it has none."""
     repeats = materialize_only(docs.sparkSession, lambda: _repeated_places(docs, winnowing))
-    return join_stored(boxed(docs, doc=document_key()), repeats, "doc", "left")
+    return join_documents(boxed(docs, doc=document_key()), repeats, "left")
 
 
 def _removed(lines: Column) -> Column:

@@ -24,7 +24,7 @@ from cabflow.llm.documents import (
     boxed,
     document_key,
     indexes,
-    join_stored,
+    join_documents,
     unboxed,
     use_small_batches,
     whole_text,
@@ -75,9 +75,9 @@ def drop_near_duplicates(
         .where("not stays or count > 1")
     )
     keyed = boxed(docs, doc=document_key())
-    unique = join_stored(keyed, surplus, "doc", "left_anti")
+    unique = join_documents(keyed, surplus, "left_anti")
     # Stored apart, the few repeated rows are known to be few, and no text is shuffled for them.
-    repeated = join_stored(keyed, materialize(surplus.where("stays")), "doc", "left_semi")
+    repeated = join_documents(keyed, materialize(surplus.where("stays")), "left_semi")
     return unboxed(unique.union(repeated.dropDuplicates(["doc"])))
 
 
@@ -97,7 +97,7 @@ def _members(docs: DataFrame, likeness: Likeness, block_size: int) -> DataFrame:
     guests = _guests(nodes.select("node", F.explode("signature").alias("list")), likeness)
     invited = nodes.select("node", "doc", "n_shingles").join(guests, "node")
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
-    visits = join_stored(texts, materialize(invited), "doc").dropDuplicates(["node"]).drop("doc")
+    visits = join_documents(texts, materialize(invited)).dropDuplicates(["node"]).drop("doc")
     roots = _link_guests(materialize(visits), likeness, block_size)
 
     ends = roots.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
@@ -167,7 +167,7 @@ def _link_guests(visitors: DataFrame, likeness: Likeness, block_size: int) -> Da
     inner = seated.withColumn("seats", F.transform(seats, lambda at: _seat(at, at, True, True)))
     roots = connected_components(_join_blocks(inner.withColumn("class", F.col("node")), likeness))
 
-    crowded = join_stored(seated.where("blocks > 1"), roots, "node", "left")
+    crowded = join_lookup(seated.where("blocks > 1"), roots, ["node"], "left", spread_by=["host"])
     classed = crowded.withColumn("class", F.coalesce("root", "node"))
     stray_blocks = F.ceil((F.sum("load") - F.max("load")) / block_size).cast("int")
     divided = materialize(

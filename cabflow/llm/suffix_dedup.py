@@ -32,7 +32,7 @@ from cabflow.llm.byte_arrays import (
     scramble,
     starts_of_runs,
 )
-from cabflow.llm.documents import boxed, document_key, join_stored, unboxed, whole_text
+from cabflow.llm.documents import boxed, document_key, join_documents, unboxed, whole_text
 from cabflow.llm.induced_sort import MAX_DEPTH, Batch, sort_suffixes
 from cabflow.llm.suffix_queue import Spill
 from cabflow.operators.sizing import join_lookup
@@ -88,7 +88,7 @@ def remove_repeated_substrings(docs: DataFrame, search: Search = Search()) -> Da
         docs.sparkSession, lambda: _maximal_spans(_repeated_windows(texts, search), search.length)
     )
     none = F.array().cast(spans.schema["removed_spans"].dataType)
-    marked = join_stored(keyed, spans, "doc", "left")
+    marked = join_documents(keyed, spans, "left")
     removed = F.coalesce("removed_spans", none)
     cut = F.arrow_udf(_cut_out, "binary")
     return unboxed(marked, removed_spans=removed, kept_bytes=cut("data", removed))
@@ -103,7 +103,7 @@ def _repeated_windows(texts: DataFrame, search: Search) -> DataFrame:
         F.unhex(F.sha2("data", 256)).alias("digest"),
     )
     copies = materialize(_split_off_copies(materialize(whole), "digest")[1])
-    originals = join_stored(texts, copies.select("doc"), "doc", "left_anti")
+    originals = join_documents(texts, copies.select("doc"), "left_anti")
     pieces = materialize(_pieces(originals.withColumn("owner", F.xxhash64("doc")), search))
 
     variants, piece_copies = _split_off_copies(pieces.where("crowded"), "home", "data")

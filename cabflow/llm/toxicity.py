@@ -25,9 +25,10 @@ from cabflow.llm.byte_arrays import (
     span_hashes,
     starts_of_runs,
 )
-from cabflow.llm.documents import boxed, join_stored, unboxed, whole_text
+from cabflow.llm.documents import boxed, unboxed, whole_text
 from cabflow.llm.minhash import Likeness
 from cabflow.llm.segments import Gumbel, maximal_segments
+from cabflow.operators.sizing import join_lookup
 from cabflow.sources.filesystem import materialize
 
 # A word that is too rare to judge takes the score of its first bytes, which covers inflections.
@@ -227,7 +228,7 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataF
     texts = docs.select("doc_id", whole_text().alias("text"))
     example = F.struct(F.xxhash64("doc_id", "text"), F.monotonically_increasing_id())
     sample = materialize(
-        join_stored(texts, materialize(picked), "doc_id").select(
+        join_lookup(texts, materialize(picked), ["doc_id"]).select(
             "toxic",
             "text",
             example.alias("example"),
@@ -238,8 +239,8 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataF
     postings = sample.select("example", "toxic", F.explode("signature").alias("value"))
     postings = postings.select("example", F.xxhash64("toxic", "value").alias("list"))
     firsts = materialize(postings.groupBy("list").agg(F.min("example").alias("first")))
-    copies = join_stored(postings, firsts, "list").where("example > first").select("example")
-    distinct = join_stored(sample, materialize(copies), "example", "left_anti")
+    copies = join_lookup(postings, firsts, ["list"]).where("example > first").select("example")
+    distinct = join_lookup(sample, materialize(copies), ["example"], "left_anti")
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")
     return distinct.select("toxic", fold.alias("fold"), "text"), weights
 
