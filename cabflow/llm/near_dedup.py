@@ -164,7 +164,7 @@ def _link_guests(visitors: DataFrame, likeness: Likeness, block_size: int) -> Da
     seated = join_lookup(visits, crowds, ["host"], "left", ["node"]).fillna({"blocks": 1})
     own_block, everywhere = _block_of(F.col("blocks")), indexes(F.col("blocks"))
     seats = F.when(F.col("node") == F.col("host"), everywhere).otherwise(F.array(own_block))
-    inner = seated.withColumn("seats", F.transform(seats, lambda at: _seat(at, at, True, True)))
+    inner = seated.withColumn("seats", F.transform(seats, lambda at: _seat(at, True, True)))
     roots = connected_components(_join_blocks(inner.withColumn("class", F.col("node")), likeness))
 
     crowded = join_lookup(seated.where("blocks > 1"), roots, ["node"], "left", spread_by=["host"])
@@ -180,11 +180,12 @@ def _link_guests(visitors: DataFrame, likeness: Likeness, block_size: int) -> Da
     if divided.isEmpty():
         return roots
     as_target = F.transform(
-        indexes(F.col("stray_blocks")), lambda strays: _seat(strays, own_block, False, True)
+        indexes(F.col("stray_blocks")),
+        lambda strays: _seat(_pairing(strays, own_block), False, True),
     )
     as_probe = F.transform(
         F.filter(everywhere, lambda _: F.col("class") != F.col("largest")),
-        lambda block: _seat(_block_of(F.col("stray_blocks")), block, True, False),
+        lambda block: _seat(_pairing(_block_of(F.col("stray_blocks")), block), True, False),
     )
     across = join_lookup(classed, divided, ["host"], spread_by=["node"])
     links = _join_blocks(across.withColumn("seats", F.concat(as_target, as_probe)), likeness)
@@ -196,11 +197,15 @@ def _block_of(blocks: Column) -> Column:
     return (F.pmod(F.xxhash64("host", "node"), blocks) + 1).cast("int")
 
 
-def _seat(probes: Column, targets: Column, is_probe: bool, is_target: bool) -> Column:
+def _pairing(probes: Column, targets: Column) -> Column:
+    """Numbers a host's joins of a block of probes with a block of targets, without gaps."""
+    return (probes - 1).cast("long") * F.col("blocks") + targets
+
+
+def _seat(pairing: Column, is_probe: bool, is_target: bool) -> Column:
     """A guest's part in the join of one block of probes with one block of targets."""
     return F.struct(
-        probes.alias("probes"),
-        targets.alias("targets"),
+        pairing.cast("long").alias("pairing"),
         F.lit(is_probe).alias("is_probe"),
         F.lit(is_target).alias("is_target"),
     )
@@ -216,7 +221,9 @@ def _join_blocks(seated: DataFrame, likeness: Likeness) -> DataFrame:
         ends = guests["node"].to_numpy()[pairs]
         return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
 
-    keys = ["host", "probes", "targets"]
+    # A host's blocks take the tasks in turn. A hash would give some tasks several and others none.
+    tasks = shuffle_tasks(seated)
+    turn = F.pmod(F.hash("host") + F.col("pairing"), F.lit(tasks)).cast("int")
     seats = seated.select("host", "node", "class", "text", F.inline("seats"))
-    by_block = seats.repartition(shuffle_tasks(seated), *keys).groupBy(*keys)
-    return by_block.applyInArrow(join_block, "one long, other long")
+    dealt = seats.withColumn("task", turn).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "host", "pairing").applyInArrow(join_block, "one long, other long")
