@@ -159,7 +159,8 @@ def try_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int =
 
     timed = F.arrow_udf(time_rules, "array<struct<rule string, rejects boolean, cost double>>")
     sample = docs.select("text").sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
-    outcomes = sample.select(timed(whole_text()).alias("outcomes"))
+    # Without the flag, the trial also runs in an inferred filter, in a second worker per task.
+    outcomes = sample.select(timed.asNondeterministic()(whole_text()).alias("outcomes"))
     rejecting = F.filter("outcomes", lambda outcome: outcome["rejects"])["rule"]
     tallies = (
         outcomes.select(rejecting.alias("rejecting"), F.inline("outcomes"))

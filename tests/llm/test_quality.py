@@ -91,6 +91,13 @@ def test_the_trial_puts_the_cheap_rule_first_and_the_cascade_stops_there(spark):
     assert {(row.rejected_by, row.kept) for row in judged.collect()} == {("cheap", False)}
 
 
+def test_the_trial_runs_a_rule_once_per_document(spark):
+    calls = spark.sparkContext.accumulator(0)
+    counted = Rule("counted", lambda _: calls.add(1))
+    quality.try_rules(documents(spark, [(n, prose(n, 5)) for n in range(30)]), [counted])
+    assert calls.value == 30
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows(), clash=True)
     judged = quality.apply_cascade(docs, RULES, MEASURES).collect()
