@@ -2,8 +2,9 @@
 
 Groups of consecutive lines are hashed, and the least hash in each window of groups becomes a
 fingerprint. Two copies of a long enough run are certain to pick the same fingerprint at the same
-place. Only positions whose fingerprint occurs twice go on: their match is extended to the left
-and to the right, and every copy but the first is deleted.
+place. A line can be a whole paragraph, so every long line is a fingerprint as well, which finds
+the runs of few lines but many bytes. Only positions whose fingerprint occurs twice go on: their
+match is extended to the left and to the right, and every copy but the first is deleted.
 """
 
 from dataclasses import dataclass
@@ -29,23 +30,35 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Hashes groups of ``gram`` lines, and picks the least of every ``window`` such hashes."""
+    """Hashes groups of ``gram`` lines, and picks the least of every ``window`` such hashes.
 
-    gram: int = 2
-    window: int = 2
+    A repeat counts from ``run_bytes`` bytes, however few its lines, and from ``run`` lines,
+    however short they are. Anything less, under a short sentence, may well match by chance.
+    """
+
+    gram: int = 1
+    window: int = 3
+    run_bytes: int = 50
 
     @property
     def run(self) -> int:
         """The number of lines from which a repeated run is certain to be found."""
         return self.gram + self.window - 1
 
-    def fingerprints(self, hashes: Column) -> Column:
-        """The picks of one document: ``fingerprint``, its place ``at`` and the lines ``around``.
+    def fingerprints(self, lines: Column) -> Column:
+        """The picks among one document's lines: ``fingerprint``, and its place ``at`` from 1.
 
-        Places count the line hashes from 1. ``around`` reaches as far to either side as a window
-        that holds the pick can, with nulls beyond the ends of the document.
+        ``around`` has the hashes and ``sizes`` the bytes of the lines as far to either side as a
+        run that holds the pick can reach, with nulls beyond the ends of the document.
         """
-        reach = self.window - 1
+        measured = F.struct(
+            F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+            F.transform(lines, lambda line: F.octet_length(line)).alias("sizes"),
+        )
+        return let(measured, lambda both: self._postings(both["hashes"], both["sizes"]))
+
+    def _postings(self, hashes: Column, sizes: Column) -> Column:
+        reach = self.run - 1
 
         def gram(start: Column) -> Column:
             return F.xxhash64(*items_from(hashes, start, self.gram))
@@ -54,26 +67,34 @@ class Winnowing:
             window = F.array(*items_from(grams, start, self.window))
             return (start - 1 + F.array_position(window, F.array_min(window))).cast("int")
 
+        def is_long(at: Column) -> Column:
+            """Every run that counts only by its bytes has such a line."""
+            return F.element_at(sizes, at).cast("long") * reach >= self.run_bytes
+
         def posting(grams: Column, at: Column) -> Column:
+            own = F.when(is_long(at), F.element_at(hashes, at))
             return F.struct(
-                F.element_at(grams, at).alias("fingerprint"),
+                own.otherwise(F.element_at(grams, at)).alias("fingerprint"),
                 at.alias("at"),
                 F.array(*items_from(hashes, at - reach, self.run + reach)).alias("around"),
+                F.array(*items_from(sizes, at - reach, self.run + reach)).alias("sizes"),
             )
 
         def postings(grams: Column) -> Column:
-            picks = F.transform(indexes(F.size(grams) - reach), lambda start: pick(grams, start))
-            return F.transform(F.array_distinct(picks), lambda at: posting(grams, at))
+            picks = F.transform(indexes(F.size(hashes) - reach), lambda start: pick(grams, start))
+            long_lines = F.filter(indexes(F.size(hashes)), is_long)
+            return F.transform(F.array_union(picks, long_lines), lambda at: posting(grams, at))
 
         return let(F.transform(indexes(F.size(hashes) - self.gram + 1), gram), postings)
 
 
 def remove_repeated_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
-    """Delete from ``text`` each run of ``winnowing.run`` or more lines that also starts earlier.
+    """Delete from ``text`` each run of lines that also starts earlier, unless it is short.
 
+    A short run has both under ``winnowing.run_bytes`` bytes and under ``winnowing.run`` lines.
     Earlier is in an earlier document or higher up in the same one, judged on the input. Lines are
-    compared without the white space around them. Blank lines neither count nor break a run, and
-    they stay. Adds ``n_lines`` and ``removed_lines``, the line numbers from 1.
+    compared and measured without the white space around them. Blank lines neither count nor break
+    a run, and they stay. Adds ``n_lines`` and ``removed_lines``, the line numbers from 1.
 
     A null text stays null and has no lines. Rows with the same id and text are one document and
     delete nothing from each other; of two texts with one id, that with the smaller hash is earlier,
@@ -126,22 +147,26 @@ def _filled_lines(text: Column) -> Column:
 
 def _repeated_places(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Per document with repeats, their sorted ``places`` among its non-blank lines."""
-    hashes = F.transform(_filled_lines(whole_text()), lambda line: F.xxhash64(line))
-    picks = F.inline(let(hashes, winnowing.fingerprints))
-    positions = materialize(docs.select(document_key().alias("doc"), picks))
+    # Selected beside the picks, the key would hash the whole text again for each of them.
+    keyed = docs.select(document_key().alias("doc"), "text")
+    picks = F.inline(let(_filled_lines(whole_text()), winnowing.fingerprints))
+    positions = materialize(keyed.select("doc", picks))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = join_skewed(positions, materialize(shared), "fingerprint")
 
-    # Each way to extend a match to a full run is compared with the first run of the same lines.
+    # Each extension of a match that counts is compared with the first run of the same lines.
     # Overlapping runs then add up to the longest match, without any pair of positions being formed.
-    to_the_left = F.explode(F.sequence(F.lit(0), F.lit(winnowing.window - 1)))
+    length, left = F.col("length"), F.col("left")
+    run, sizes = (F.slice(name, winnowing.run - left, length) for name in ("around", "sizes"))
+    # This is null for a run that would reach beyond its document.
+    n_bytes = F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
     extents = materialize(
-        matches.withColumn("left", to_the_left)
+        matches.withColumn("length", F.explode(indexes(F.lit(winnowing.run))))
+        .withColumn("left", F.explode(F.sequence(F.lit(0), length - 1)))
+        .where(n_bytes >= F.when(length < winnowing.run, winnowing.run_bytes).otherwise(0))
         .select(
-            F.slice("around", winnowing.window - F.col("left"), winnowing.run).alias("run"),
-            F.struct("doc", (F.col("at") - F.col("left")).alias("start")).alias("origin"),
+            run.alias("run"), F.struct("doc", (F.col("at") - left).alias("start")).alias("origin")
         )
-        .where(F.forall("run", F.isnotnull))
     )
     firsts = (
         extents.groupBy("run")
@@ -149,7 +174,7 @@ def _repeated_places(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
         .where("first < last")
         .drop("last")
     )
-    places = F.sequence("origin.start", F.col("origin.start") + winnowing.run - 1)
+    places = F.sequence("origin.start", F.col("origin.start") + F.size("run") - 1)
     return (
         join_skewed(extents, materialize(firsts), "run")
         .where("origin > first")

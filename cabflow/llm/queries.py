@@ -56,7 +56,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that the corpus has earlier."""
+    """Each document without the runs of lines, from 50 bytes or three lines, seen earlier."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir)).select(
         "doc_id", "n_lines", _count("removed_lines").alias("n_removed"), "removed_lines", "text"
     )

@@ -5,22 +5,26 @@ lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1)::INTEGER AS number
     FROM texts
 ),
-runs AS (
+ahead AS (
     SELECT doc_id, number,
-           list(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')) OVER (
-               PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING
-           ) AS run
+           list(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')) OVER three AS contents,
+           list(number) OVER three AS numbers
     FROM lines
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+),
+runs AS (
+    SELECT doc_id, number, contents[1:n] AS run, numbers[1:n] AS covered
+    FROM ahead JOIN (VALUES (1), (2), (3)) AS lengths(n) ON n <= len(contents)
 ),
 repeats AS (
-    SELECT *, len(run) = 3 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1 AS later
+    SELECT doc_id, covered
     FROM runs
+    WHERE len(run) = 3 OR strlen(array_to_string(run, '')) >= 50
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
 ),
 removed AS (
-    SELECT doc_id, number, true AS gone
-    FROM repeats
-    QUALIFY bool_or(later) OVER (PARTITION BY doc_id ORDER BY number ROWS 2 PRECEDING)
+    SELECT DISTINCT doc_id, unnest(covered) AS number, true AS gone FROM repeats
 ),
 outcomes AS (
     SELECT doc_id,

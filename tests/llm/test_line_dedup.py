@@ -5,21 +5,25 @@ import random
 import pytest
 
 from cabflow.llm.line_dedup import Winnowing, dedup_lines, remove_repeated_lines
-from tests.llm.corpora import documents, in_corpus_order, keeps_clashing_columns, odd_rows
+from tests.llm.corpora import documents, in_corpus_order, keeps_clashing_columns, odd_rows, prose
 
+WINNOWINGS = [Winnowing(), Winnowing(1, 1), Winnowing(2, 2), Winnowing(2, 5)]
 
-def brute_force(rows: list[tuple], run: int) -> dict:
+
+def brute_force(rows: list[tuple], run: int, run_bytes: int) -> dict:
     """Per id, the numbers of the removed lines and the text that is left."""
     seen, outcomes = set(), {}
     for doc_id, text in in_corpus_order(rows):
         lines = dict(enumerate((text or "").split("\n"), 1))
         filled = [number for number, line in lines.items() if line.encode().strip()]
         removed = set()
-        for start in range(len(filled) - run + 1):
-            numbers = filled[start : start + run]
-            content = tuple(lines[number].encode().strip() for number in numbers)
-            removed.update(numbers if content in seen else ())
-            seen.add(content)
+        for length in range(1, run + 1):
+            for start in range(len(filled) - length + 1):
+                numbers = filled[start : start + length]
+                content = tuple(lines[number].encode().strip() for number in numbers)
+                if length == run or sum(map(len, content)) >= run_bytes:
+                    removed.update(numbers if content in seen else ())
+                    seen.add(content)
         rest = "\n".join(line for number, line in lines.items() if number not in removed)
         outcomes[doc_id] = sorted(removed), text and rest
     return outcomes
@@ -41,14 +45,42 @@ def test_later_runs_go_whole_and_short_ones_stay(spark):
     ]
 
 
-@pytest.mark.parametrize("winnowing", [Winnowing(), Winnowing(1, 1), Winnowing(2, 5)], ids=str)
+def test_long_repeats_of_one_or_two_lines_go(spark):
+    paragraph, half, other_half = prose(1, 400), "h" * 25, "o" * 25
+    cases = [
+        (f"title\n{paragraph}\nend\n{half}\n{other_half}\n{'é' * 25}\n{'s' * 49}", []),
+        (paragraph, [1]),
+        (f"new\ntitle\n\n {paragraph}\r\nnewer", [2, 4]),
+        (f"{paragraph}\nend\ntitle", [1, 2]),
+        (f"{half}\n{other_half}", [1, 2]),
+        (f"{other_half}\n{half}", []),
+        (f"  {'s' * 49}  \n{'é' * 25}", [2]),
+        (f"{prose(2, 60)}\n{prose(2, 60)}", [2]),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    found = sorted(remove_repeated_lines(docs).select("doc_id", "removed_lines").collect())
+    assert [row.removed_lines for row in found] == [removed for _, removed in cases]
+    assert {row.doc_id for row in dedup_lines(docs).collect()} == {0, 2, 3, 5, 6, 7}
+
+
+@pytest.mark.parametrize("winnowing", WINNOWINGS, ids=str)
+def test_lines_of_all_sizes(spark, winnowing):
+    dice = random.Random(1)
+    lines = ["x" * size for size in range(60)]
+    rows = [(n, "\n".join(dice.choices(lines, k=dice.randint(1, 12)))) for n in range(600)]
+    found = remove_repeated_lines(documents(spark, rows), winnowing).collect()
+    expected = brute_force(rows, winnowing.run, winnowing.run_bytes)
+    assert {row.doc_id: (row.removed_lines, row.text) for row in found} == expected
+
+
+@pytest.mark.parametrize("winnowing", WINNOWINGS, ids=str)
 def test_texts_of_few_distinct_lines_and_odd_rows(spark, winnowing):
     dice = random.Random(0)
     lines = ["a", "b", " b\r", "c", "d", "", "\t"]
     rows = [(n, "\n".join(dice.choices(lines, k=dice.randint(1, 40)))) for n in range(200)]
     rows += [*odd_rows(), (9100, odd_rows()[5][1][5000:]), (-1, "a\n" * 30)]
     found = remove_repeated_lines(documents(spark, rows, clash=True), winnowing).collect()
-    expected = brute_force(rows, winnowing.run)
+    expected = brute_force(rows, winnowing.run, winnowing.run_bytes)
     assert len(found) == len(rows) and keeps_clashing_columns(found)
     for row in found:
         assert (row.removed_lines, row.text) == expected[row.doc_id]
