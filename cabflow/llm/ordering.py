@@ -50,6 +50,33 @@ def cut_points(rows: DataFrame, keys: Sequence[Column], parts: int, draw: Column
 
     ordered = {name: F.sort_array(F.collect_list(name)) for name in sample.columns}
     cuts = sample.agg(*(let(values, evenly_spaced).alias(name) for name, values in ordered.items()))
+    return _constants(cuts)
+
+
+def exact_cut_points(rows: DataFrame, keys: Sequence[Column], parts: int) -> list[Column]:
+    """As ``cut_points``, but from all ``n`` rows: cut ``i`` has the rank ``i * n // parts``."""
+    names = [f"key{number}" for number in range(len(keys))]
+    wrapped = rows.select(*(F.struct(key.alias("key")) for key in keys)).toDF(*names)
+
+    # The keys' values follow each other in one table, so that a single sweep ranks them all.
+    stacked = wrapped.withColumn("turn", F.explode(indexes(F.lit(len(keys)))))
+    own = (F.when(F.col("turn") == n, F.col(name)).alias(name) for n, name in enumerate(names, 1))
+    counts = stacked.groupBy("turn", *own).count()
+    ranked = with_running_totals(counts, [F.col("turn"), *map(F.col, names)], below=F.col("count"))
+
+    def cuts_before(rank: str) -> Column:
+        scaled = f"cast({rank} as decimal(19)) * {parts * len(keys)}"
+        return F.expr(f"({scaled} + below_total - 1) div below_total")
+
+    first, end = cuts_before("below"), cuts_before("below + count")
+    reached = ranked.where(first < end).withColumn("cut", F.explode(F.sequence(first, end - 1)))
+    inner = reached.where(F.col("cut") % parts != 0)
+    ordered = (F.sort_array(F.collect_list(name)).alias(name) for name in names)
+    return _constants(inner.agg(*ordered))
+
+
+def _constants(cuts: DataFrame) -> list[Column]:
+    """The arrays of a table's only row as constants."""
     texts = cuts.select(*map(F.to_json, cuts.columns)).first()
     return [F.from_json(F.lit(text), field.dataType) for text, field in zip(texts, cuts.schema)]
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.documents import boxed, let, unboxed
-from cabflow.llm.ordering import cut_points, long_array, part_of, with_running_totals
+from cabflow.llm.ordering import exact_cut_points, long_array, part_of, with_running_totals
 from cabflow.operators.sizing import join_lookup
 from cabflow.sources.filesystem import materialize
 
@@ -81,8 +81,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` and ``slot``, the row's gapless place in its shard.
 
-    Each dimension, of any sortable type, is quantised to ``2 ** bits`` levels of about equally
-    many rows, with null lowest. Shards are consecutive runs of the curve. Their row counts differ
+    Each dimension, of any sortable type, is quantised to ``2 ** bits`` levels at the exact quantiles
+    of all rows, with null lowest. Shards are consecutive runs of the curve. Their row counts differ
     by one at most; with a whole-number ``weight`` such as bytes, their weights are near equal
     instead, and a weight that is null or below 1 counts as 1.
 
@@ -91,7 +91,7 @@ def assign_shards(
     results replace columns of the same names. With fewer rows than shards, some shards are empty.
     """
     levels, values = 1 << bits, [F.col(name) for name in dimensions]
-    cuts = cut_points(docs, values, levels, draw=F.xxhash64("doc_id", *values))
+    cuts = exact_cut_points(docs, values, levels)
     cell = [part_of(value, own_cuts, levels) for value, own_cuts in zip(values, cuts)]
     amount = F.lit(1) if weight is None else F.greatest(weight.cast("long"), F.lit(1))
     located = boxed(docs, curve_index=hilbert_index(cell, bits), amount=amount)

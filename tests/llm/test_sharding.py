@@ -1,8 +1,10 @@
 """The curve's defining property, and the balance and pruning power of its shards."""
 
 import zlib
+from bisect import bisect_right
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,22 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
         assert needed <= chosen and len(chosen) <= 8
 
 
+def test_levels_are_the_quantiles_of_all_rows(spark):
+    names, count = ["size", "tag"], 20_011
+    tag = "if(id % 3 = 0, null, string(id % 997)) as tag"
+    docs = spark.range(count).selectExpr("id as doc_id", "id * id as size", tag)
+    rows = sharding.assign_shards(docs, names, 16).collect()
+    levels = []
+    for name in names:
+        values = [(row[name] is not None, row[name] or 0) for row in rows]
+        ordered = sorted(values)
+        cuts = [ordered[cut * count // 256] for cut in range(1, 256)]
+        levels.append([bisect_right(cuts, value) for value in values])
+    cells = spark.createDataFrame(pa.table([*levels, range(count)], [*names, "number"]))
+    expected = cells.select("number", sharding.hilbert_index([*map(F.col, names)], 8)).collect()
+    assert sum(rows[number].curve_index != index for number, index in expected) == 0
+
+
 def test_odd_rows_and_a_flood_of_one_row_stay_balanced(spark):
     rows = [*odd_rows(), *[(1, "same", "hot")] * 200]
     docs = documents(spark, rows, clash=True).withColumn("shard", F.lit("replaced"))
