@@ -27,6 +27,7 @@ from cabflow.llm.byte_arrays import (
 )
 from cabflow.llm.documents import boxed, unboxed, whole_text
 from cabflow.llm.minhash import Likeness
+from cabflow.llm.near_dedup import near_duplicate_groups
 from cabflow.llm.segments import Gumbel, maximal_segments
 from cabflow.operators.sizing import join_lookup
 from cabflow.sources.filesystem import materialize
@@ -184,9 +185,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Null labels and ids are ignored, and of conflicting labels 1 wins. A group of exact or near
-    copies counts once. The calibration sees each example only through a lexicon that was learnt
-    without it. With no toxic example, every text scores below one half.
+    Null labels and ids are ignored, and of conflicting labels 1 wins. A group of copies, linked
+    by a confirmed 80% of common shingles, counts once in each class. The calibration sees each
+    example only through a lexicon that was learnt without it. With no toxic example, every text
+    scores below one half.
     """
     examples, weights = _examples(docs, labels, settings.examples_per_class)
     *partial, lexicon = _lexicons(_token_counts(examples), settings)
@@ -219,28 +221,20 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataF
     lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 12) / (1 << 52)
     picked = verdicts.where(lot * F.get(F.array(*map(F.lit, weights)), F.col("toxic")) < 1)
 
-    likeness = Likeness(coordinates=4)
-
-    def sign(texts: pa.Array) -> pa.Array:
-        signatures = [likeness.signature(shingles) for shingles in likeness.shingle_sets(texts)]
-        return pa.array(signatures, pa.list_(pa.int64()))
-
     texts = docs.select("doc_id", whole_text().alias("text"))
-    example = F.struct(F.xxhash64("doc_id", "text"), F.monotonically_increasing_id())
+    # Ids may repeat, so the examples are numbered anew.
     sample = materialize(
-        join_lookup(texts, materialize(picked), ["doc_id"]).select(
-            "toxic",
-            "text",
-            example.alias("example"),
-            F.arrow_udf(sign, "array<long>")("text").alias("signature"),
-        )
+        join_lookup(texts, materialize(picked), ["doc_id"])
+        .withColumn("draw", F.xxhash64("doc_id", "text"))
+        .withColumn("doc_id", F.monotonically_increasing_id())
+    )
+    groups = materialize(near_duplicate_groups(sample, Likeness(percent=80)))
+    firsts = (
+        join_lookup(sample.drop("text"), groups, ["doc_id"])
+        .groupBy("toxic", "component_id")
+        .agg(F.min_by("doc_id", "draw").alias("doc_id"))
     )
-    # Copies agree in nearly every coordinate, so all but one are behind another in some list.
-    postings = sample.select("example", "toxic", F.explode("signature").alias("value"))
-    postings = postings.select("example", F.xxhash64("toxic", "value").alias("list"))
-    firsts = materialize(postings.groupBy("list").agg(F.min("example").alias("first")))
-    copies = join_lookup(postings, firsts, ["list"]).where("example > first").select("example")
-    distinct = join_lookup(sample, materialize(copies), ["example"], "left_anti")
+    distinct = join_lookup(sample, materialize(firsts.select("doc_id")), ["doc_id"], "left_semi")
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")
     return distinct.select("toxic", fold.alias("fold"), "text"), weights
 

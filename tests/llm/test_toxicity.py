@@ -89,6 +89,18 @@ def test_unseen_and_odd_rows(spark, model):
     assert {row.doc_id for row in rows if row.score >= 0.5} == {doc_id for doc_id, _ in toxic}
 
 
+def test_only_confirmed_copies_are_left_out_of_the_examples(spark):
+    sharing_a_footer = [f"{prose(n, 40)}\n{prose(99, 60)}" for n in range(30)]
+    story = prose(100, 300)
+    texts = [*sharing_a_footer, story, story, edited(story, 0, 1), f"{story} {INSULTS[0]}"]
+    labels = [(n, int(INSULTS[0] in text)) for n, text in enumerate(texts)]
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    docs = documents(spark, [*enumerate(texts), (0, texts[0])])
+    rows = toxicity._examples(docs, known, per_class=1000)[0].collect()
+    assert sorted(row.text for row in rows if "\n" in row.text) == sorted(sharing_a_footer)
+    assert sorted(row.toxic for row in rows if "\n" not in row.text) == [0, 1]
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     none = documents(spark, [])
     blank = toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int"))
