@@ -132,7 +132,13 @@ def _group(parser: ArgumentParser) -> None:
 
 
 def _printing(parser: ArgumentParser) -> None:
-    parser.add_argument("--print-to", help="let the executors print into files in this folder")
+    target = parser.add_mutually_exclusive_group()
+    target.add_argument(
+        "--print-to", help="the folder that the executors print into (default: CHECKPOINT/printed)"
+    )
+    target.add_argument(
+        "--terminal", action="store_true", help="print here instead, every row through this process"
+    )
 
 
 def _aggregates(parser: ArgumentParser) -> None:

@@ -167,7 +167,10 @@ def _quarantine(args: Namespace) -> AppendLog:
 
 
 def _printer(args: Namespace, name: str) -> Printer:
-    return Printer(name, args.print_to and f"{args.print_to.rstrip('/')}/{name}")
+    if args.terminal:
+        return Printer(name)
+    folder = args.print_to or f"{args.checkpoint.rstrip('/')}/printed"
+    return Printer(name, f"{folder.rstrip('/')}/{name}")
 
 
 def _read(

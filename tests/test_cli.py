@@ -40,22 +40,34 @@ def test_from_csv_files_to_printed_statistics(spark, cabflow, tmp_path):
     rejects = AppendLog(spark, str(tmp_path / "bad")).read()
     assert rejects.select("file_name", "line_no").collect() == [("mixed.csv", 3)]
 
-    read_rides = "read-rides TOPICS --checkpoint ~/reader --once --quarantine ~/unreadable"
+    read_rides = (
+        "read-rides TOPICS --checkpoint ~/reader --once --quarantine ~/unreadable --terminal"
+    )
     assert [ride["key_vendor_id"] for ride in cabflow(read_rides)["rides_avro"]] == [1, 1]
     assert cabflow(read_rides) == {}
 
-    printed = cabflow("stream TOPICS --checkpoint ~/app --once")
+    printed = cabflow("stream TOPICS --checkpoint ~/app --once --terminal")
     assert {ride["store_and_fwd_flag"] for ride in printed.pop("rides")} == {"N", LONG_FLAG}
     counts = {title: [list(row.values())[-1] for row in rows] for title, rows in printed.items()}
     titles = ("trip_stats", "trip_pick_up_count_window", "trip_drop_off_count_window")
     assert counts == dict.fromkeys(titles, [2])
 
-    results = cabflow("read-results TOPICS --checkpoint ~/reader --once --quarantine ~/unreadable")
+    results = cabflow(
+        "read-results TOPICS --checkpoint ~/reader --once --quarantine ~/unreadable --terminal"
+    )
     (stats,) = results["trip_stats_window"]
     assert stats["window"]["start"] == "2025-03-03T00:00:00.000+05:30"
     assert (stats["avg_window_total_amount"], stats["window_trip_count"]) == (15.0, 2)
 
 
+def test_the_executors_print_into_files_by_default(spark, cabflow, tmp_path):
+    cabflow("publish --input ~/csv TOPICS --quarantine ~/bad")
+    assert cabflow("read-rides TOPICS --checkpoint ~/reader --once --quarantine ~/dead") == {}
+    assert cabflow("stream TOPICS --results rides --checkpoint ~/app --once") == {}
+    for folder in ("reader/printed/rides_avro", "app/printed/rides"):
+        assert spark.read.text(f"{tmp_path}/{folder}/0*").count() == 2
+
+
 def test_from_the_topic_to_a_backfilled_table(spark, cabflow, tmp_path):
     cabflow("publish --input ~/csv TOPICS --quarantine ~/bad")
     cabflow("validate TOPICS --to-topic valid --checkpoint ~/c --once --quarantine ~/dead")
@@ -63,7 +75,9 @@ def test_from_the_topic_to_a_backfilled_table(spark, cabflow, tmp_path):
     for topic in ("valid", "upgraded"):
         cabflow(f"land TOPICS --topic {topic} --output ~/{topic} --checkpoint ~/c/{topic} --once")
         assert spark.read.parquet(str(tmp_path / topic)).dropna(subset=DROPOFF).count() == 2
-    printed = cabflow("stream TOPICS --landed ~/valid --results trip_stats --checkpoint ~/c --once")
+    printed = cabflow(
+        "stream TOPICS --landed ~/valid --results trip_stats --checkpoint ~/c --once --terminal"
+    )
     assert [stats["trip_count"] for stats in printed["trip_stats"]] == [2]
     cabflow("backfill --rides ~/valid --output ~/stats --days 2025-03-03")
     assert DayTable(spark, str(tmp_path / "stats")).read().first().window_trip_count == 2
@@ -71,7 +85,9 @@ def test_from_the_topic_to_a_backfilled_table(spark, cabflow, tmp_path):
 
 def test_each_named_group_reads_on_from_its_own_commits(cabflow):
     def read_as(group: str, command: str = "read-rides") -> list[dict]:
-        printed = cabflow(f"{command} TOPICS --group {group} --checkpoint ~/c --quarantine ~/dead")
+        printed = cabflow(
+            f"{command} TOPICS --group {group} --checkpoint ~/c --quarantine ~/dead --terminal"
+        )
         return sum(printed.values(), [])
 
     cabflow("publish --input ~/csv TOPICS --quarantine ~/bad")
