@@ -6,7 +6,8 @@ and the sketch of a collection is the union of its members' sketches. Everything
 built-in expression.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,16 +112,36 @@ def compare_texts(
 ) -> DataFrame:
     """Sketch several text columns, and compare the first with each of the others in its row.
 
-    Adds ``<column>_sketch`` for each, and ``<other>_resemblance`` and ``<other>_containment``,
-    the share of the first text that the other holds. These replace columns of the same names.
+    Adds ``<column>_sketch`` and ``<column>_fingerprint`` for each, and ``<other>_resemblance`` and
+    ``<other>_containment``, the share of the first text that the other holds. These replace columns
+    of the same names.
+
+    A short text may keep no hash, and an empty sketch says nothing about it. Its fingerprint, which
+    is otherwise the sketch, then has all its shingles, and it is compared on the full shingle sets.
 
     Texts of any length are sketched whole, and a null or blank one has the empty sketch. Each row
     is compared by itself, so repeated rows agree and no rows give no rows.
     """
     sketches = {f"{name}_sketch": sketcher.sketch(F.col(name)) for name in (text, *others)}
+
+    def sketch(name: str) -> Column:
+        return F.col(f"{name}_sketch")
+
+    def full_set(name: str) -> Column:
+        return replace(sketcher, scale=1).sketch(F.col("row").getField(name))
+
+    def fingerprint(name: str) -> Column:
+        return F.when(F.size(sketch(name)) > 0, sketch(name)).otherwise(full_set(name))
+
+    def compare(measure: Callable[[Column, Column], Column], other: str) -> Column:
+        both_kept = (F.size(sketch(text)) > 0) & (F.size(sketch(other)) > 0)
+        estimate = F.when(both_kept, measure(sketch(text), sketch(other)))
+        return estimate.otherwise(measure(full_set(text), full_set(other)))
+
+    prints = {f"{name}_fingerprint": fingerprint(name) for name in (text, *others)}
     measures = {
-        f"{other}_{name}": measure(F.col(f"{text}_sketch"), F.col(f"{other}_sketch"))
+        f"{other}_{name}": compare(measure, other)
         for other in others
         for name, measure in (("resemblance", resemblance), ("containment", containment))
     }
-    return unboxed(boxed(rows, **sketches), *sketches, **measures)
+    return unboxed(boxed(rows, **sketches), *sketches, **prints, **measures)

@@ -24,6 +24,19 @@ def test_estimates_follow_the_exact_sets(spark, scale, tolerance):
         assert row.text != PARAGRAPH or row.other_containment == 1
 
 
+def test_texts_that_keep_no_hash_are_told_apart_and_compared_exactly(spark):
+    pairs = [(prose(n, 6), prose(n + shift, 7)) for n in range(40) for shift in (0, 100)]
+    pairs += [(prose(n, 6), other) for n in range(40) for other in (prose(n, 200), None)]
+    rows = spark.createDataFrame(pairs, "text string, other string")
+    bare = [row for row in compare_texts(rows, "text", "other").collect() if not row.text_sketch]
+    assert {bool(row.other_sketch) for row in bare} == {False, True}
+    for row in bare:
+        ours, theirs = shingles(row.text), shingles(row.other)
+        assert row.other_resemblance == len(ours & theirs) / len(ours | theirs)
+        assert row.other_containment == len(ours & theirs) / len(ours)
+    assert len({tuple(row.text_fingerprint) for row in bare}) == len({row.text for row in bare})
+
+
 def test_sketches_merge_and_rescale_exactly(spark):
     fine, coarse = Sketcher(scale=1), Sketcher(scale=20)
     one, other = F.lit(prose(1, 900)), F.lit(prose(2, 900))
