@@ -1,16 +1,19 @@
 """Taking rides in as they come: validating, landing and de-duplicating them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType, TimestampType
 
 from cabflow.functions.rides import is_undecoded
-from cabflow.functions.times import local_day
+from cabflow.functions.times import half_hour_no, local_day
 from cabflow.jobs.csv_load import load_csv
 from cabflow.operators.messages import decode_rides_unchecked, drop_redeliveries, inspect_values
 from cabflow.schemas import (
+    DROPOFF,
     MESSAGE_POSITION,
     MESSAGE_SCHEMA,
     RIDE_FIELDS,
@@ -150,22 +153,36 @@ class _Loader:
 def first_sightings(rides: DataFrame, sink: Sink) -> list[Output]:
     """Append each distinct ride once, in the batch that first brings it.
 
-    A copy may come any time later, so every ride is remembered. This is an aggregate and not
-    ``dropDuplicates``, which on a stream would shuffle a flood of copies to a single task.
+    A copy may come any time later, so every ride is remembered. Rides are looked up in the state
+    store one at a time, so a task never holds its share of a batch, as an aggregate would.
     """
-    # In a stream, the current time is the batch's time, and a replayed batch gets the same again.
-    batch_time = F.col("batch_time")
-    seen = (
-        rides.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RIDE_FIELDS)
-        .agg(
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-            # Grouping turns -0.0 into 0.0; these are the amounts as they came.
-            *(F.first(name).alias(f"sent_{name}") for name in RIDE_FLOATS),
-        )
+    compared = (_comparable(name) if name in RIDE_FLOATS else name for name in RIDE_FIELDS)
+    # The state is sorted by key, so the half hour keeps rides that arrive together close in it.
+    key = F.struct(half_hour_no(DROPOFF).alias("half_hour"), *compared)
+    new = (
+        _without_nearby_copies(rides.select(*RIDE_FIELDS))
+        .select(key.alias("ride"), *RIDE_FLOATS)
+        .dropDuplicates(["ride"])
+        .select(*(name if name in RIDE_FLOATS else f"ride.{name}" for name in RIDE_FIELDS))
     )
-    as_sent = {name: F.col(f"sent_{name}") for name in RIDE_FLOATS}
-    new = seen.where("is_new").withColumns(as_sent).select(*RIDE_FIELDS)
     # Inside the stream's plan, a test of all fields makes constraint inference take minutes.
     decoded = Through(lambda batch: batch.where(~is_undecoded()), sink)
-    return [Output("first_sightings", new, "update", decoded)]
+    return [Output("first_sightings", new, "append", decoded)]
+
+
+def _comparable(name: str) -> Column:
+    """A float with only one zero and one NaN, because the state store compares keys as bytes."""
+    zero, nan = (F.lit(value).cast("float") for value in (0.0, float("nan")))
+    sent = F.col(name)
+    return F.when(sent == 0, zero).when(F.isnan(sent), nan).otherwise(sent).alias(name)
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each Arrow batch, so that no flood of copies is shuffled to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
