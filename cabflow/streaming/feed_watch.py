@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.rides import is_positive
-from cabflow.functions.times import WATERMARK_SECONDS, add_seconds, seconds_between
+from cabflow.functions.times import HOUR_SECONDS, WATERMARK_SECONDS, add_seconds, seconds_between
 from cabflow.operators.history import last_arrival
 from cabflow.operators.lateness import unusable_time_reason
+from cabflow.operators.sizing import join_lookup
 from cabflow.operators.skew import with_earlier_max
 from cabflow.operators.split import split_by_reason
 from cabflow.schemas import DROPOFF, TRIP_IDENTITY
+from cabflow.sources.filesystem import materialize
 from cabflow.sources.sinks import Branch, Fork, Tee, Through
-from cabflow.sources.stores import Sink, Snapshot
+from cabflow.sources.stores import AppendLog, Sink, Snapshot
 from cabflow.streaming.runner import Output
 
 _FRONT = "vendor_front"
+_PAYMENT = (*TRIP_IDENTITY, "total_amount")
 
 
 def divert_late_rides(
@@ -110,7 +113,7 @@ def vendor_silences(rides: DataFrame, alerts: Sink, quiet_seconds: int = 600) ->
 
 
 def match_reversals(
-    rides: DataFrame, log: Sink, within_hours: int = 24, grid: int = 4
+    rides: DataFrame, log: Sink, within_hours: int = 24, grid: int = 4, memory: str | None = None
 ) -> list[Output]:
     """Log each reversal when it arrives, and again with every charge that it cancels.
 
@@ -121,9 +124,22 @@ def match_reversals(
     Each key of the join is a square of ``grid`` by ``grid`` cells. A charge fills one of its rows
     and a reversal one of its columns, so every pair meets once, and a flood of copies on either
     side is divided by ``grid``.
-    """
 
-    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
+    That puts every charge into the join's state ``grid`` times, though few are ever reversed. Given
+    a ``memory`` folder, charges wait in a table there, and enter the join only once a reversal
+    names their trip and amount. Each batch rewrites that table, so this is for large batches.
+    """
+    outputs, wait_seconds = [], WATERMARK_SECONDS
+    if memory is not None:
+        wait_seconds += within_hours * HOUR_SECONDS
+        needed = rides.select("record_id", "received_at", *_PAYMENT)
+        admitted = AppendLog(rides.sparkSession, f"{memory}/admitted")
+        waiting = Snapshot(rides.sparkSession, f"{memory}/waiting", keep=2)
+        screen = _ChargeScreen(waiting, admitted, wait_seconds)
+        outputs.append(Output("screened_charges", needed, "append", screen, is_followed=True))
+        rides = admitted.follow(needed)
+
+    def side(rows: DataFrame, name: str, other: str, late_seconds: int) -> DataFrame:
         return rows.select(
             F.col("record_id").alias(f"{name}_id"),
             F.col("received_at").alias(f"{name}_at"),
@@ -131,10 +147,10 @@ def match_reversals(
             F.abs("total_amount").alias("refunded_amount"),
             F.pmod(F.hash("record_id"), F.lit(grid)).alias(f"{name}_line"),
             F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias(f"{other}_line"),
-        ).withWatermark(f"{name}_at", f"{WATERMARK_SECONDS} seconds")
+        ).withWatermark(f"{name}_at", f"{late_seconds} seconds")
 
-    charges = side(rides.where(is_positive("total_amount")), "charge", "reversal")
-    reversals = side(rides.where(F.col("total_amount") < 0), "reversal", "charge")
+    charges = side(rides.where(is_positive("total_amount")), "charge", "reversal", wait_seconds)
+    reversals = side(_reversals(rides), "reversal", "charge", WATERMARK_SECONDS)
     deadline = F.col("charge_at") + F.make_interval(hours=F.lit(within_hours))
     matches = (
         reversals.join(charges, [*TRIP_IDENTITY, "refunded_amount", "charge_line", "reversal_line"])
@@ -148,7 +164,34 @@ def match_reversals(
     )
     arrivals = reversals.where("charge_line = 0").select("reversal_id", "refunded_amount")
     entries = matches.unionByName(arrivals, allowMissingColumns=True)
-    return [Output("reversals", entries, "append", log)]
+    return [*outputs, Output("reversals", entries, "append", log)]
+
+
+def _reversals(rides: DataFrame) -> DataFrame:
+    return rides.where(F.col("total_amount") < 0)
+
+
+@dataclass(frozen=True)
+class _ChargeScreen:
+    """Admits each reversal at once, and each charge once, when a reversal first names it."""
+
+    waiting: Snapshot
+    admitted: Sink
+    wait_seconds: int
+
+    def write(self, rows: DataFrame, label: str | None = None) -> bool:
+        # Those who wait are committed last, so a half-finished batch is redone from the old ones.
+        if self.waiting.has(label):
+            return False
+        known = rows.unionByName(self.waiting.read()) if self.waiting.newest() else rows
+        refunds = _reversals(known).withColumn("total_amount", -F.col("total_amount"))
+        named = materialize(refunds.select(*_PAYMENT).distinct())
+        charges = join_lookup(known, named, _PAYMENT, "left_semi")
+        self.admitted.write(_reversals(rows).unionByName(charges), label)
+        # Reversals stay too, because the next batch may bring their charge at the same instant.
+        oldest = add_seconds(last_arrival(known), -self.wait_seconds)
+        recent = known.where(F.col("received_at") >= oldest)
+        return self.waiting.write(join_lookup(recent, named, _PAYMENT, "left_anti"), label)
 
 
 def settled_reversals(log: DataFrame) -> DataFrame:
